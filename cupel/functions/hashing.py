@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_quoted
@@ -32,3 +32,12 @@ def key_hash(keys: Sequence[str]) -> Column:
     Different keys may share a hash, so it is only used to route and preselect rows.
     """
     return F.xxhash64(*all_quoted(keys))
+
+
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A window over the rows of each key.
+
+    Spark sorts by the first eight bytes of a row where it can. Ids such as ``OR000001234`` mostly
+    share those, so leading with the hash spares it most comparisons of whole rows.
+    """
+    return Window.partitionBy(key_hash(keys), *all_quoted(keys))

@@ -8,7 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # from_json stops after the first value and would accept a record followed by anything, such as a
 # second record. Each line is therefore parsed inside an array that must go on to this member.
@@ -36,14 +40,16 @@ def _as_written(line: Column, name: str) -> Column:
 
 
 def _sole_object(line: Column, shape: StructType | MapType) -> Column:
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":""}}]'))
-    parsed = F.from_json(wrapped, ArrayType(shape), _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    # Spark reads on after some errors, and only the error column tells that it has done so.
+    wrapper = StructType().add("values", ArrayType(shape)).add("error", StringType())
 
-    def first_if_alone(values: Column) -> Column:
+    def first_if_alone(parsed: Column) -> Column:
+        values = parsed["values"]
         alone = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-        return F.when(alone, F.get(values, 0))
+        return F.when(parsed["error"].isNull() & alone, F.get(values, 0))
 
-    return _once(parsed, first_if_alone)
+    return _once(F.from_json(wrapped, wrapper, _STANDARD_JSON), first_if_alone)
 
 
 def _once(value: Column, use) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, all_quoted, column, same_values
+from cupel.functions.hashing import per_key
 from cupel.operators.dedup import Versioning
 from cupel.operators.steps import stack
 
@@ -28,9 +29,7 @@ def upsert_outcomes(stored: DataFrame, incoming: DataFrame, versioning: Versioni
     images of an update. A stored row that wins or ties is ``unchanged``.
     """
     both = stack(stored.withColumn("_new", F.lit(False)), incoming.withColumn("_new", F.lit(True)))
-    contest = Window.partitionBy(*all_quoted(versioning.keys)).orderBy(
-        *versioning.winner_first(incoming), "_new"
-    )
+    contest = per_key(versioning.keys).orderBy(*versioning.winner_first(incoming), "_new")
     new, won = F.col("_new"), F.lag("_new").over(contest).isNull()
     outcome = (
         F.when(won & new & F.lead("_new").over(contest).isNull(), INSERT)

@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cupel.functions.columns import all_quoted, as_tuple, column, unused_name
-from cupel.functions.hashing import FINGERPRINT, fingerprint
+from cupel.functions.hashing import FINGERPRINT, fingerprint, per_key
 from cupel.operators.steps import AUDIT_COLUMNS, stack
 
 
@@ -45,7 +45,7 @@ def _terms(ranking: Ranking) -> tuple[Prefer, ...]:
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given sort order."""
     place = unused_name(df, "_place")
-    window = Window.partitionBy(*all_quoted(keys)).orderBy(*order)
+    window = per_key(keys).orderBy(*order)
     return df.withColumn(place, F.row_number().over(window)).where(f"{place} = 1").drop(place)
 
 

@@ -62,6 +62,10 @@ class ChangeFeed:
         """Hide the deletes that a replica keeps so that no late row can revive their keys."""
         return replica.where(~F.col(DELETED)).drop(DELETED)
 
+    def current(self, feed: DataFrame) -> DataFrame:
+        """The table that the whole feed leaves: the deciding row of each key that is not deleted."""
+        return self.live(self.versioning.current(self.events(feed)))
+
     def deleted_keys(self, feed: DataFrame) -> DataFrame:
         """The keys whose last commit deleted them, with that commit in ``deleted_in_version``."""
         last = self.keyed(feed).groupBy(*all_quoted(self.keys)).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, all_quoted, column
-from cupel.functions.hashing import fingerprint
+from cupel.functions.hashing import fingerprint, key_hash, per_key
 from cupel.operators.dedup import Versioning, count_copies
 from cupel.operators.steps import stack
 from cupel.operators.timeline import Look, Timeline, following, max_before, previous
@@ -75,7 +75,7 @@ def as_of_dates(df: DataFrame, versioning: Versioning, dates: Sequence[date]) ->
     ahead = F.filter(all_dates, lambda day: column(versioning.clock) <= day.cast("timestamp"))
     # Reducing to one version per key and period first leaves few rows to repeat for later dates.
     dated = df.withColumn("_since", F.get(ahead, 0)).where("_since IS NOT NULL")
-    until = F.lead("_since").over(Window.partitionBy(*all_quoted(versioning.keys)).orderBy("_since"))
+    until = F.lead("_since").over(per_key(versioning.keys).orderBy("_since"))
     held = F.filter(
         all_dates, lambda day: (day >= F.col("_since")) & (F.isnull("_until") | (day < F.col("_until")))
     )
@@ -129,7 +129,7 @@ def daily_state_counts(
     """
     day = F.to_date(column(versioning.clock))
     in_range = df.where(day <= last_day).withColumn("_day", F.greatest(day, F.lit(first_day)))
-    by_key = Window.partitionBy(*all_quoted(versioning.keys)).orderBy("_day")
+    by_key = per_key(versioning.keys).orderBy("_day")
     stays = versioning.current(in_range, per=["_day"]).select(
         column(state).alias("state"), "_day", F.lead("_day").over(by_key).alias("_left")
     )
@@ -161,7 +161,7 @@ def compact_log(df: DataFrame, versioning: Versioning, cutoff: Column) -> DataFr
     version = versioning.comparable(df)
     recent = F.when(column(versioning.clock) >= cutoff, version)
     return (
-        df.groupBy(*all_quoted(versioning.keys), recent.alias("_recent"))
+        df.groupBy(key_hash(versioning.keys), *all_quoted(versioning.keys), recent.alias("_recent"))
         .agg(F.max_by(F.struct("*"), version).alias("_kept"), F.count("*").alias("source_rows"))
         .select("_kept.*", "source_rows")
     )

@@ -8,35 +8,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
-from cupel.operators.dedup import keep_first
+from cupel.operators.dedup import count_copies, keep_first
 from cupel.operators.skew import lookup
 from cupel.operators.timeline import Timeline, sum_before
 from cupel.sources.stored import StoredTable
+from cupel.sources.workspace import Workspace
 
 
 def learn_bounds(
-    training: DataFrame, group: str, value: str, min_rows: int = 10, reach: int = 3
+    space: Workspace, training: DataFrame, group: str, value: str, min_rows: int = 10, reach: int = 3
 ) -> DataFrame:
-    """Tukey's fences per group: ``low`` and ``high``, ``reach`` interquartile ranges beyond the quartiles.
+    """Tukey's fences: ``low`` and ``high`` lie ``reach`` interquartile ranges beyond the quartiles.
 
-    Groups with fewer than ``min_rows`` values get no bounds; ``training_rows`` says how many they
-    had. The quartiles are exact. They come from running counts over each group's distinct values, so
-    no group's values are gathered.
+    One row per group with at least ``min_rows`` values, which ``training_rows`` counts. The
+    quartiles are exact. They come from running counts over each group's distinct values, so no
+    group's values are gathered.
     """
     values = training.select(column(group).alias("group"), column(value).alias("value")).dropna()
-    timeline = Timeline(values, ["group"], ["value"])
-    counts = timeline.gather(values).groupBy("group", "value").agg(F.count("*").alias("rows"))
+    counts = space.materialize(count_copies(values, "rows"))
     sizes = counts.groupBy("group").agg(F.sum("rows").alias("training_rows"))
-    ranked = timeline.walk(counts, below=sum_before(F.col("rows")))
-    sized = lookup(ranked, sizes.where(F.col("training_rows") >= min_rows), ["group"], "inner", values)
+    ranked = Timeline(counts, ["group"], ["value"]).walk(counts, below=sum_before(F.col("rows")))
+    sized = lookup(ranked, sizes, ["group"], "inner", like=counts)
 
     def quartile(number: int) -> Column:
         reached = 4 * (F.zeroifnull("below") + F.col("rows")) >= number * F.col("training_rows")
         return F.min(F.when(reached, F.col("value")))
 
     margin = reach * (quartile(3) - quartile(1))
-    return sized.groupBy(F.col("group").alias(group), "training_rows").agg(
-        (quartile(1) - margin).alias("low"), (quartile(3) + margin).alias("high")
+    return (
+        sized.where(F.col("training_rows") >= min_rows)
+        .groupBy(F.col("group").alias(group), "training_rows")
+        .agg((quartile(1) - margin).alias("low"), (quartile(3) + margin).alias("high"))
     )
 
 

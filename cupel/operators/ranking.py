@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,30 +21,26 @@ def sorted_with_rank(df: DataFrame, by: Sequence[str], rank: str = "sort_rank")
     stretch of their own. They all share a rank, so a huge tie can stay spread over many tasks.
     """
     by = all_quoted(by)
-    position = F.struct(*by)
-    probed = probe(df.select(by)).select(CutPoints.encode(position)).collect()
-    cuts = CutPoints.decode([text for (text,) in probed], df.select(by).schema)
+    probed = probe(df.select(by)).select(CutPoints.encode(F.struct("*"))).collect()
+    cuts = CutPoints((text for (text,) in probed), df.select(by).schema)
 
     placed = (
-        df.withColumn("_passed", cuts.passed_by(position))
-        .withColumn("_on_cut", F.get(cuts.points, F.col("_passed") - 1).eqNullSafe(position))
+        cuts.count_passed(df.withColumn("_position", F.struct(*by)), "_position", "_passed")
+        .withColumn("_on_cut", cuts.point(F.col("_passed") - 1).eqNullSafe(F.col("_position")))
         .selectExpr(
             *all_quoted(df.columns),
             "2 * _passed - int(_on_cut) AS _stretch",
             "if(_on_cut, spark_partition_id(), 0) AS _share",
         )
     )
-    # One row per stretch: at most twice as many as there are probed rows, plus one.
-    offsets = (
-        placed.groupBy("_stretch")
-        .count()
-        .selectExpr("_stretch", "sum(count) OVER (ORDER BY _stretch) - count AS _offset")
-    )
+    # One count per stretch: at most twice as many as there are probed rows, plus one.
+    sizes = dict(placed.groupBy("_stretch").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    offset = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_stretch")
     local_rank = F.rank().over(Window.partitionBy("_stretch", "_share").orderBy(*by))
     return (
         placed.repartitionByRange("_stretch", "_share")
-        .join(F.broadcast(offsets), "_stretch", "left")
-        .withColumn(rank, F.col("_offset") + local_rank)
+        .withColumn(rank, offset + local_rank)
         .orderBy("_stretch", "_share", *by)
-        .drop("_stretch", "_share", "_offset")
+        .drop("_stretch", "_share")
     )

@@ -7,22 +7,21 @@ tasks: every row is processed, and the result is the same whatever the probe fin
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cupel.functions.columns import all_quoted
 from cupel.functions.hashing import key_hash
 from cupel.session import shuffle_partitions, small_table
 
-# One row in this many is probed, so groups of a few times this size get split.
+# One row in this many is probed, so groups of a few times this size get split. By default a session
+# with more shuffle partitions, being sized for more data, probes more thinly.
 ROWS_PER_PROBE_SETTING = "spark.cupel.rowsPerProbe"
-_ROWS_PER_PROBE = 10_000
-_PROBES_PER_PARTITION = 8
-_MIN_PROBES, _MAX_PROBES = 256, 50_000
+_ROWS_PER_PROBE = (10_000, 1_000_000)
+_PROBED_ROWS = (256, 50_000)
 
 # Join sides that measure up to this many bytes are broadcast.
 BROADCAST_BYTES_SETTING = "spark.cupel.broadcastBytes"
@@ -36,43 +35,53 @@ _EXACT_TIMES = {
 
 
 def probe(df: DataFrame) -> DataFrame:
-    """A uniform draw of rows: a few per shuffle partition, and never more than 50,000."""
+    """A uniform draw of rows, sorted: a few per shuffle partition, and never more than 50,000."""
     spark = df.sparkSession
-    rows_per_probe = int(spark.conf.get(ROWS_PER_PROBE_SETTING, str(_ROWS_PER_PROBE)))
-    wanted = min(max(_PROBES_PER_PARTITION * shuffle_partitions(spark), _MIN_PROBES), _MAX_PROBES)
-    drawn = df.sample(1.0 / rows_per_probe, seed=1).withColumn("_lot", F.rand(2))
-    return drawn.orderBy("_lot").limit(wanted).drop("_lot")
+    usual_spacing = _within(_ROWS_PER_PROBE, 50 * shuffle_partitions(spark))
+    spacing = int(spark.conf.get(ROWS_PER_PROBE_SETTING, str(usual_spacing)))
+    drawn = df.sample(1.0 / spacing, seed=1).withColumn("_lot", F.rand(2))
+    few = drawn.orderBy("_lot").limit(_within(_PROBED_ROWS, 8 * shuffle_partitions(spark)))
+    return few.drop("_lot").orderBy(all_quoted(df.columns))
+
+
+def _within(limits: tuple[int, int], value: int) -> int:
+    return min(max(value, limits[0]), limits[1])
 
 
-@dataclass(frozen=True)
 class CutPoints:
-    """Probed rows that divide a sort order into stretches of similar size."""
+    """Probed rows that divide a sort order into stretches of similar size.
+
+    They are collected as text and go back into the plan as constants, so every task and every retry
+    cuts in the same places.
+    """
 
-    points: Column
-    count: int
+    def __init__(self, encoded_in_order: Iterable[str], shape: StructType):
+        self._points = list(dict.fromkeys(encoded_in_order))
+        self._type = ArrayType(shape.toNullable())
 
     @staticmethod
     def encode(position: Column) -> Column:
-        """A position (a struct) as text, the form in which it is collected."""
+        """A position, which is a struct, as the text to collect."""
         return F.to_json(position, _EXACT_TIMES)
 
-    @classmethod
-    def decode(cls, encoded: Sequence[str], shape: StructType) -> CutPoints:
-        """Collected positions as one constant, which is the same in every task and every retry."""
-        distinct = sorted(set(encoded))
-        text = F.lit(f"[{','.join(distinct)}]")
-        points = F.from_json(text, f"array<struct<{shape.toNullable().toDDL()}>>", _EXACT_TIMES)
-        return cls(F.sort_array(points), len(distinct))
+    def point(self, index: Column) -> Column:
+        """The cut point at an index from 0, or null if there is none."""
+        return F.get(self._constant(self._points), index)
 
-    def passed_by(self, position: Column) -> Column:
-        """How many cut points lie at or before a position, found by binary search."""
-        strides = [1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))]
+    def count_passed(self, df: DataFrame, position: str, name: str) -> DataFrame:
+        """Add how many cut points lie at or before each position, or 0 for a null position.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.points, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
+        This is a binary search with one projection per halving, which Spark compiles to plain code.
+        """
+        df, passed = df.withColumn(name, F.lit(0)), F.col(name)
+        for bit in reversed(range(len(self._points).bit_length())):
+            middles = self._constant(self._points[2**bit - 1 :: 2 ** (bit + 1)])
+            beyond = (F.get(middles, passed) <= F.col(position)).eqNullSafe(True)
+            df = df.withColumn(name, 2 * passed + beyond.cast("int"))
+        return df
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def _constant(self, points: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(points)}]"), self._type, _EXACT_TIMES)
 
 
 def lookup(

@@ -38,9 +38,9 @@ AUDIT_COLUMNS = (INGESTED_AT, SOURCE_LAYER)
 TEXT_STEPS = ("upper", "lower", "trim")
 
 
-def clean(df: DataFrame, steps: Iterable[Step]) -> DataFrame:
+def clean(df: DataFrame, steps: Iterable[Step], now: Column | None = None) -> DataFrame:
     """Apply the steps and stamp the audit columns, as every refinement does."""
-    return with_audit_columns(apply_steps(df, steps))
+    return with_audit_columns(apply_steps(df, steps), now)
 
 
 def apply_steps(df: DataFrame, steps: Iterable[Step]) -> DataFrame:
@@ -75,12 +75,13 @@ def step_type(step: Step) -> str:
     return str(step.get("type", "")).lower()
 
 
-def with_audit_columns(df: DataFrame) -> DataFrame:
+def with_audit_columns(df: DataFrame, now: Column | None = None) -> DataFrame:
     """End each row with its processing time and source layer, replacing any earlier values.
 
-    On a stream the time is that of the micro-batch, and stays the same when the batch is replayed.
+    The time is ``now`` or else that of the query, which on a stream is the micro-batch.
     """
-    stamps = {INGESTED_AT: F.current_timestamp(), SOURCE_LAYER: F.lit(SOURCE_LAYER_NAME)}
+    now = F.current_timestamp() if now is None else now
+    stamps = {INGESTED_AT: now, SOURCE_LAYER: F.lit(SOURCE_LAYER_NAME)}
     return df.drop(*AUDIT_COLUMNS).withColumns(stamps)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_quoted
-from cupel.functions.hashing import key_hash
+from cupel.functions.hashing import key_hash, per_key
 from cupel.operators.skew import CutPoints, probe
 
 
@@ -86,44 +86,45 @@ class Timeline:
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = all_quoted(keys), all_quoted(order)
-        self._key_hash = key_hash(keys).alias("_key_hash")
-        positions = like.select(self._key_hash, *self._order)
+        self._keys, self._order = keys, all_quoted(order)
+        positions = like.select(key_hash(keys).alias("_key_hash"), *self._order)
         probed = probe(positions).select("_key_hash", CutPoints.encode(F.struct("*"))).collect()
         hits = Counter(key for key, _ in probed)
-        self._hot = sorted(key for key, count in hits.items() if count > 1)
-        if self._hot:
-            points = [position for key, position in probed if hits[key] > 1]
-            self._cuts = CutPoints.decode(points, positions.schema)
+        self._hot = [key for key, count in hits.items() if count > 1]
+        self._cuts = CutPoints((point for key, point in probed if hits[key] > 1), positions.schema)
 
     def gather(self, df: DataFrame) -> DataFrame:
         """Partition by key if none is hot, so that a reduction and the walk share one shuffle."""
-        return df if self._hot else df.repartition(*self._keys)
+        return df if self._hot else df.repartition(*all_quoted(self._keys))
 
     def walk(self, df: DataFrame, **looks: Look) -> DataFrame:
         """Add one column for each named look."""
         if not self._hot:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
+            window = per_key(self._keys).orderBy(*self._order)
             return df.withColumns({n: look.along(look.value, window) for n, look in looks.items()})
 
         is_hot = F.expr(f"_key_hash IN ({', '.join(f'{key}L' for key in self._hot)})")
-        number = F.when(is_hot, self._cuts.passed_by(F.struct("_key_hash", *self._order)))
-        own_slice = F.struct(F.struct(*self._keys).alias("key"), number.alias("number"))
-        sliced = df.withColumn("_key_hash", self._key_hash).withColumn("_slice", own_slice)
-
-        # One row per slice of a hot key: at most twice as many as there are probed rows.
-        position = F.struct(*self._order)
-        summaries = sliced.where(is_hot).groupBy("_slice").agg(
-            *[look.summarize(look.value, position).alias(n) for n, look in looks.items()]
+        placed = df.withColumn("_key_hash", key_hash(self._keys)).withColumn(
+            "_position", F.when(is_hot, F.struct("_key_hash", *self._order))
         )
-        across = Window.partitionBy("_slice.key").orderBy("_slice.number")
-        carried = F.struct(*[look.along(F.col(n), across).alias(n) for n, look in looks.items()])
-        carries = summaries.select("_slice", carried.alias("_carried"))
+        sliced = self._cuts.count_passed(placed, "_position", "_slice").drop("_position")
+        own_slice = F.struct(F.struct(*all_quoted(self._keys)).alias("key"), "_slice")
+        carries = self._carries(sliced.where(is_hot), own_slice, looks)
 
-        within = Window.partitionBy("_key_hash", "_slice").orderBy(*self._order)
+        within = per_key([*self._keys, "_slice"]).orderBy(*self._order)
         answers = {
-            n: look.combine(look.along(look.value, within), F.col("_carried")[n])
-            for n, look in looks.items()
+            name: look.combine(look.along(look.value, within), F.col("_carried")[name])
+            for name, look in looks.items()
         }
-        joined = sliced.join(F.broadcast(carries), "_slice", "left")
-        return joined.withColumns(answers).drop("_key_hash", "_slice", "_carried")
+        joined = sliced.join(F.broadcast(carries), F.when(is_hot, own_slice) == F.col("_to"), "left")
+        return joined.withColumns(answers).drop("_key_hash", "_slice", "_to", "_carried")
+
+    def _carries(self, hot_rows: DataFrame, own_slice: Column, looks: dict[str, Look]) -> DataFrame:
+        """What each slice of a hot key learns from the others: at most two rows per probed row."""
+        position = F.struct(*self._order)
+        summaries = hot_rows.groupBy(own_slice.alias("_to")).agg(
+            *[look.summarize(look.value, position).alias(name) for name, look in looks.items()]
+        )
+        across = Window.partitionBy("_to.key").orderBy("_to._slice")
+        learned = [look.along(F.col(name), across).alias(name) for name, look in looks.items()]
+        return summaries.select("_to", F.struct(*learned).alias("_carried"))

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.functions.columns import all_quoted
 from cupel.operators.changes import (
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
+    INSERT,
     UNCHANGED,
     diff_states,
 )
-from cupel.operators.history import with_validity
+from cupel.operators.history import VALID_FROM, with_validity
 from cupel.operators.rules import FAIL, Tally
 from cupel.operators.steps import AUDIT_COLUMNS, Step, clean
 from cupel.plans.spec import CHANGES, QUARANTINE, RAW, SILVER, STAGING, Configuration, TableSpec
@@ -32,6 +35,7 @@ METRICS = "metrics"
 
 # A quarantined row keeps its source row, as it arrived, in this struct column.
 SOURCE_ROW = "_source_row"
+_BATCH_TIME = "_batch_time"
 
 # The name and description of each output, given the spec's table name.
 _NAMES = {
@@ -98,7 +102,7 @@ class Refinery:
         tallies = []
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            tallies.append(self._store(rows, batch, start_over=batch.is_first))
+            tallies.append(self._store_batch(rows, batch))
             if after_batch:
                 after_batch(tallies[-1])
 
@@ -108,7 +112,7 @@ class Refinery:
             source = self._read_raw_copy(source)
             if self._schema:
                 self._spark.catalog.refreshTable(self.catalog_name(RAW))
-        runner.catch_up(self._cleaned(source), self._stream_progress(full_refresh), handle)
+        runner.catch_up(_timed(source), self._stream_progress(full_refresh), handle)
         return tallies
 
     def start(self, every: str) -> list[StreamingQuery]:
@@ -117,15 +121,12 @@ class Refinery:
         if RAW in self.spec.outputs:
             queries.append(self._start_raw_copy(source, every))
             source = self._read_raw_copy(source)
-
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            self._store(rows, batch, start_over=batch.is_first)
-
-        return [*queries, runner.start(self._cleaned(source), self._stream_progress(), handle, every)]
+        refining = runner.start(_timed(source), self._stream_progress(), self._store_batch, every)
+        return [*queries, refining]
 
     def load(self, raw: DataFrame, batch: Batch | None = None) -> Tally:
         """Refine a DataFrame of raw rows, outside the stream. A ``batch`` makes retries harmless."""
-        return self._store(self._cleaned(raw), batch)
+        return self._store(raw.withColumn(_BATCH_TIME, _now()), batch)
 
     def replay_quarantine(self, repairs: Iterable[Step]) -> None:
         """Apply repair steps to the quarantined source rows, and refine those that now pass.
@@ -134,12 +135,17 @@ class Refinery:
         """
         base = self.quarantine.snapshot()
         held = self.quarantine.read(base).select(f"{SOURCE_ROW}.*", SOURCE_ROW)
-        repaired = clean(held, [*repairs, *self.spec.transformations])
+        repaired = clean(held, [*repairs, *self.spec.transformations], _now())
         batch = Batch("quarantine", base.version)
         concurrently(self._spark, self._valid_row_writers(repaired, batch, start_over=False))
         self.quarantine.write(self._rules.rejected(repaired), base, replacing=base.folders)
         self._publish()
 
+    def rule_totals(self) -> DataFrame:
+        """The rows that have passed and failed each rule since the tables were last built anew."""
+        totals = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows")]
+        return self.metrics.read().groupBy("rule_name", "action").agg(*totals)
+
     def read_source(self) -> DataFrame:
         """All rows that the spec's source holds now."""
         if self.spec.bronze_table:
@@ -180,13 +186,14 @@ class Refinery:
         latest = int(used.removeprefix("refine-")) if used else 0
         return f"{self._progress}/refine-{latest + afresh:06d}"
 
-    def _cleaned(self, raw: DataFrame) -> DataFrame:
-        if QUARANTINE in self.spec.outputs:
-            raw = raw.withColumn(SOURCE_ROW, F.struct("*"))
-        return clean(raw, self.spec.transformations)
+    def _store_batch(self, raw: DataFrame, batch: Batch) -> Tally:
+        return self._store(raw, batch, start_over=batch.is_first)
 
-    def _store(self, rows: DataFrame, batch: Batch | None, start_over: bool = False) -> Tally:
-        """Write cleaned rows to every output. Each reads them itself, so no batch is cached whole."""
+    def _store(self, raw: DataFrame, batch: Batch | None, start_over: bool = False) -> Tally:
+        """Refine rows into every output. Each reads them itself, so no batch is cached whole."""
+        if QUARANTINE in self.spec.outputs:
+            raw = raw.withColumn(SOURCE_ROW, F.struct(*all_quoted(raw.drop(_BATCH_TIME).columns)))
+        rows = clean(raw, self.spec.transformations, F.col(_BATCH_TIME)).drop(_BATCH_TIME)
         checked = self._rules.tally(rows) if self._rules.having(FAIL) else None
         if checked:
             checked.enforce()
@@ -228,21 +235,26 @@ class Refinery:
             return
         versioning = self.spec.versioning
         if self.spec.scd_type == 2:
-            rebuilt = with_validity(valid, versioning)
-        else:
-            rebuilt = versioning.current(valid)
-        if CHANGES in self.spec.outputs:
-            changes = diff_states(self.silver.read(), rebuilt, versioning.keys, AUDIT_COLUMNS)
-            self._record_changes(batch, changes)
-        self.silver.replace(rebuilt, batch)
+            self.silver.replace(with_validity(valid, versioning), batch, [*versioning.keys, VALID_FROM])
+            return
+        old, rebuilt = self.silver.read(), versioning.current(valid)
+        if CHANGES in self.spec.outputs and old.dtypes == rebuilt.dtypes:
+            self._record_changes(batch, diff_states(old, rebuilt, versioning.keys, AUDIT_COLUMNS))
+        elif CHANGES in self.spec.outputs:
+            # Rows with other columns cannot be compared, so the feed starts again from nothing.
+            self.changes.replace(self._as_feed(rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT))), batch)
+        self.silver.replace(rebuilt, batch, versioning.keys)
 
     def _record_changes(self, batch: Batch | None, outcomes: DataFrame) -> None:
+        self.changes.append(self._as_feed(outcomes), batch)
+
+    def _as_feed(self, outcomes: DataFrame) -> DataFrame:
+        """The real changes, numbered by the silver version that is about to be stored."""
         commit = {
             COMMIT_VERSION: F.lit(self.silver.snapshot().version + 1).cast("bigint"),
             COMMIT_TIMESTAMP: F.current_timestamp(),
         }
-        changes = outcomes.where(F.col(CHANGE_TYPE) != UNCHANGED).withColumns(commit)
-        self.changes.append(changes.hint("rebalance"), batch)
+        return outcomes.where(F.col(CHANGE_TYPE) != UNCHANGED).withColumns(commit).hint("rebalance")
 
     def _metric_rows(self, tally: Tally, batch: Batch | None) -> DataFrame:
         number = batch.number if batch else None
@@ -262,6 +274,15 @@ class Refinery:
                 catalog.publish(getattr(self, output), self.catalog_name(output), comment, properties)
 
 
+def _timed(stream: DataFrame) -> DataFrame:
+    """Add the time of each micro-batch, which is the same for all outputs and for a replay."""
+    return stream.withColumn(_BATCH_TIME, F.current_timestamp())
+
+
+def _now() -> Column:
+    return F.lit(datetime.now(timezone.utc))
+
+
 def refineries(space: Workspace, config: Configuration) -> dict[str, Refinery]:
     """The refinery of each configured table, by table name. Creates the target schema if needed."""
     schema = None

@@ -7,3 +7,23 @@ a ``work_dir`` argument carry on from an earlier run when they are given the sam
 Where SQL can state a job's result, the constant after the job does so in DuckDB's dialect, and the
 tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs by name: every function in this package that takes ``spark`` and ``data_dir``."""
+    modules = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in map(importlib.import_module, modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -20,9 +20,10 @@ def learn_price_bounds(spark: SparkSession, data_dir: str, work_dir: str | None
     """Store a plausible price range per article from before March, and count later lines outside it."""
     lines = Shop(spark, data_dir).raw("order_lines").withColumn("sku", F.upper("sku"))
     past = F.col("updated_at") < midnight("2025-03-01")
-    stored = Workspace(spark, work_dir).table("price_bounds")
+    space, training = Workspace(spark, work_dir), lines.where(past & (F.col("unit_price") > 0))
+    stored = space.table("price_bounds")
     stored.replace(
-        learn_bounds(lines.where(past & (F.col("unit_price") > 0)), "sku", "unit_price").selectExpr(
+        learn_bounds(space, training, "sku", "unit_price").selectExpr(
             "sku",
             "training_rows",
             "CAST(low AS decimal(14, 2)) AS low_price",

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.audits import harmed_keys
 from cupel.operators.changes import CHANGE_TYPE, COMMIT_VERSION, INSERT, PREIMAGE
-from cupel.operators.profiling import harmed_keys
 from cupel.operators.rules import FAILED_RULES, RuleSet, RuleViolation
 from cupel.plans.refinery import SOURCE_ROW, Refinery
 from cupel.plans.spec import CHANGES, QUARANTINE, SILVER, STAGING, TableSpec

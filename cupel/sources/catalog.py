@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.columns import all_quoted, quoted, sql_text
 from cupel.sources.folders import SharedPath
-from cupel.sources.stored import WRITE, StoredTable, grouped_for_writing
+from cupel.sources.stored import StoredTable, by_partition, writing_partitions
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -63,8 +63,8 @@ def create_table(
 
 def append_rows(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append to a named table with these partition columns, matching columns by position."""
-    with grouped_for_writing(rows, partition_by) as grouped:
-        grouped.write.insertInto(_name(name))
+    with writing_partitions(rows.sparkSession, partition_by):
+        by_partition(rows, partition_by).write.insertInto(_name(name))
 
 
 def publish(
@@ -78,10 +78,8 @@ def publish(
     """
     spark, snapshot = table.spark, table.snapshot()
     registered = f"{name}__v{snapshot.version}"
-    partition_by = [WRITE, *snapshot.partition_by]
-    create_table(
-        spark, registered, snapshot.file_schema, comment, properties, partition_by, table.data_path
-    )
+    columns, levels = snapshot.file_schema, snapshot.levels
+    create_table(spark, registered, columns, comment, properties, levels, table.data_path)
     if snapshot.folders:
         root = SharedPath(spark, table.data_path).qualified()
         partitions = " ".join(_partition(root, folder) for folder in snapshot.folders)

@@ -4,7 +4,7 @@ Overwriting partitions in place loses rows if the job dies halfway, and leaves a
 when a partition's last key moves away. So every change is an ordinary Parquet write into a new
 folder, followed by one small file that lists the folders which now make up the table::
 
-    <table>/data/_write=<id>/<partition folders>/part-*.parquet
+    <table>/data/_write=<id>/_chunk=<n>/<partition folders>/part-*.parquet
     <table>/versions/<number>.json
 
 Readers see a change wholly or not at all, and a DataFrame that was read earlier stays valid. The
@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import unquote
@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.functions.columns import all_quoted, column, quoted
+from cupel.functions.columns import all_quoted, column, quoted, sql_text
 from cupel.session import setting
 from cupel.sources.folders import SharedPath
 
-WRITE = "_write"
+WRITE, CHUNK = "_write", "_chunk"
 FOLDER = "_folder"
 
 # Text that survives as a folder name. Spark reads empty text back as null, file systems limit a
@@ -81,8 +81,13 @@ class Snapshot:
     @property
     def file_schema(self) -> StructType:
         """The columns as they are stored."""
-        added = [StructField(name, StringType()) for name in [*self.side_columns.values(), WRITE]]
-        return StructType([*self.schema, *added])
+        added = [*self.side_columns.values(), WRITE, CHUNK]
+        return StructType([*self.schema, *(StructField(name, StringType()) for name in added)])
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that name the nested folders, outermost first."""
+        return [WRITE, CHUNK, *self.partition_by]
 
     def selections(self) -> list[tuple[list[str], str]]:
         """SQL columns and conditions whose union turns the stored columns into the table's.
@@ -100,6 +105,21 @@ class Snapshot:
         return [(plain, filed), ([restored.get(name, name) for name in plain], f"NOT ({filed})")]
 
 
+@dataclass(frozen=True)
+class Located:
+    """Some folders of a snapshot, and their rows with the extra column ``_folder``."""
+
+    rows: DataFrame
+    folders: Collection[str]
+
+    def holding(self, found: DataFrame) -> Located:
+        """Only the folders that the ``found`` rows came from. No file of the others is opened."""
+        # No more names are collected than the snapshot lists.
+        names = [name for (name,) in found.select(FOLDER).dropna().distinct().collect()]
+        chosen = f"{FOLDER} IN ({', '.join(map(sql_text, names))})" if names else "false"
+        return Located(self.rows.where(chosen), [unquote(name) for name in names])
+
+
 class StoredTable:
     """A table in a shared folder. ``partition_by`` only matters for writing."""
 
@@ -124,29 +144,25 @@ class StoredTable:
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest. Later writes do not affect the result."""
-        snapshot = snapshot or self.snapshot()
-        return self._read(snapshot, snapshot.folders)
+        return self._read(snapshot or self.snapshot())
 
-    def read_located(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
-        """The rows of some folders, each with its folder in the column ``_folder``."""
-        depth = len(snapshot.partition_by) + 1
+    def located(self, snapshot: Snapshot) -> Located:
+        """The rows of a snapshot with their folders, for deciding which of these to replace."""
+        depth = len(snapshot.levels)
         file = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
-        return self._read(snapshot, folders, f"substring_index({file}, '/', {depth}) AS {FOLDER}")
-
-    @staticmethod
-    def folders_of(located: DataFrame) -> set[str]:
-        """The folders that located rows came from. There are no more than the snapshot lists."""
-        found = located.select(FOLDER).distinct().collect()
-        return {unquote(folder) for (folder,) in found if folder is not None}
+        rows = self._read(snapshot, f"substring_index({file}, '/', {depth}) AS {FOLDER}")
+        return Located(rows, snapshot.folders)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the table holds the batch already."""
         self.write(rows, self.snapshot(), batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
         """Make the rows the whole table. They may be computed from it and have other columns."""
         base = self.snapshot()
-        self.write(rows, base, batch, replacing=base.folders)
+        self.write(rows, base, batch, base.folders, sort_by)
 
     def write(
         self,
@@ -154,8 +170,13 @@ class StoredTable:
         base: Snapshot,
         batch: Batch | None = None,
         replacing: Collection[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
-        """Store the version after ``base``: its folders, less ``replacing``, plus the rows."""
+        """Store the version after ``base``: its folders, less ``replacing``, plus the rows.
+
+        With ``sort_by``, the rows are cut into chunks of neighbouring keys, each in a folder of its
+        own. A later change then replaces a task's worth of rows, even in a huge partition.
+        """
         if base.holds(batch):
             return
         if unknown := set(replacing) - set(base.folders):
@@ -170,7 +191,7 @@ class StoredTable:
             "version": layout.version,
             "schema": layout.schema.jsonValue(),
             "partition_by": layout.partition_by,
-            "folders": kept + self._write_folders(rows, layout),
+            "folders": kept + self._write_folders(rows, layout, sort_by),
             "last_batches": {**base.last_batches, **({batch.stream: batch.number} if batch else {})},
         }
         version_file = SharedPath(self.spark, f"{self.path}/versions/{layout.version:012d}.json")
@@ -179,57 +200,59 @@ class StoredTable:
         except FileExistsError as clash:
             raise ConcurrentWrite(f"{self.path} changed after version {base.version}") from clash
 
-    def compact(self) -> None:
+    def compact(self, sort_by: Sequence[str] = ()) -> None:
         """Rewrite the table into few, well-sized files after many small changes."""
         base = self.snapshot()
-        self.write(self.read(base).hint("rebalance"), base, replacing=base.folders)
+        self.write(self.read(base), base, replacing=base.folders, sort_by=sort_by)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not use: replaced or left by a crash."""
         latest = self.snapshot()
-        pattern = "/".join([f"{WRITE}=*", *["*=*"] * len(latest.partition_by)])
-        found = set(SharedPath(self.spark, self.data_path).glob(pattern))
+        data = SharedPath(self.spark, self.data_path)
         in_progress = f"{WRITE}={latest.version + 1:012d}"
-        unused = sorted(name for name in found - set(latest.folders) if name < in_progress)
-        return [f"{self.data_path}/{name}" for name in unused]
+        in_use = {folder.partition("/")[0] for folder in latest.folders}
+        unused = {write for write in data.glob(f"{WRITE}=*") if write < in_progress} - in_use
+        for write in in_use:
+            unused |= set(data.glob(write + "/*=*" * (len(latest.levels) - 1)))
+        return [f"{self.data_path}/{name}" for name in sorted(unused - set(latest.folders))]
 
-    def _read(self, snapshot: Snapshot, folders: Collection[str], *extra: str) -> DataFrame:
+    def _read(self, snapshot: Snapshot, *extra: str) -> DataFrame:
         if snapshot.version == 0:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         reader = self.spark.read.schema(snapshot.file_schema).option("basePath", self.data_path)
-        files = reader.parquet(*[f"{self.data_path}/{name}" for name in sorted(folders)])
+        files = reader.parquet(*[f"{self.data_path}/{folder}" for folder in snapshot.folders])
         parts = [files.where(rows).selectExpr(*cols, *extra) for cols, rows in snapshot.selections()]
         return reduce(DataFrame.union, parts)
 
-    def _write_folders(self, rows: DataFrame, layout: Snapshot) -> list[str]:
-        name = f"{WRITE}={layout.version:012d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.data_path}/{name}"
-        if not layout.partition_by:
-            rows.write.parquet(target)
-            return [name]
-
+    def _write_folders(self, rows: DataFrame, layout: Snapshot, sort_by: Sequence[str]) -> list[str]:
         for partition, side in layout.side_columns.items():
             value = column(partition)
             fits = (F.octet_length(value) <= _MAX_FOLDER_BYTES) & value.rlike(_FOLDER_TEXT)
             rows = rows.withColumns({side: F.when(~fits, value), partition: F.when(fits, value)})
-        with grouped_for_writing(rows, layout.partition_by) as grouped:
-            grouped.write.partitionBy(*layout.partition_by).parquet(target)
-        partitions = SharedPath(self.spark, target).glob("/".join(["*=*"] * len(layout.partition_by)))
-        return [f"{name}/{partition}" for partition in partitions]
-
-
-@contextmanager
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows, arranged so that writing them within the block gives well-sized files.
-
-    Rebalancing gathers each partition, but splits a hot one over many tasks. Small partitions are
-    not all left to one task, since each needs a file of its own anyway.
-    """
-    if not partition_by:
-        yield rows
-        return
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
-        yield rows.hint("rebalance", *map(column, partition_by))
+
+        write = f"{WRITE}={layout.version:012d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.data_path}/{write}"
+        with writing_partitions(rows.sparkSession, layout.partition_by):
+            if sort_by:
+                order = all_quoted([*layout.partition_by, *sort_by])
+                chunks = rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id())
+                writer = chunks.sortWithinPartitions(CHUNK, *order).write
+                writer.parquet(target, partitionBy=[CHUNK, *layout.partition_by])
+            else:
+                writer = by_partition(rows, layout.partition_by).write
+                writer.parquet(f"{target}/{CHUNK}=0", partitionBy=list(layout.partition_by))
+        return SharedPath(self.spark, self.data_path).glob(write + "/*=*" * (len(layout.levels) - 1))
+
+
+def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather the rows of each partition for writing, but split a hot partition over many tasks."""
+    return rows.hint("rebalance", *map(column, partition_by)) if partition_by else rows
+
+
+def writing_partitions(spark: SparkSession, partition_by: Sequence[str]) -> AbstractContextManager:
+    """Keep Spark from leaving many small partitions to one task. Each needs its own file anyway."""
+    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return setting(spark, smallest_task, "1") if partition_by else nullcontext()
 
 
 def _describe(snapshot: Snapshot) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cupel.functions.csv_lines import csv_record
 from cupel.functions.json_lines import json_record
 from cupel.functions.parsing import read_text
 from cupel.operators.steps import stack
-from cupel.session import concurrently
+from cupel.session import cached, concurrently
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
 from cupel.streaming.runner import catch_up
@@ -113,14 +114,9 @@ class FileIngest:
         )
         good = parsed.where("record IS NOT NULL").select(FILE_NAME, "record.*")
         bad = parsed.where("record IS NULL").drop("record").hint("rebalance")
-        parsed.persist()
-        try:
-            concurrently(
-                self._spark,
-                [lambda: self.records.append(good, batch), lambda: self.quarantine.append(bad, batch)],
-            )
-        finally:
-            parsed.unpersist()
+        outputs = {self.records: good, self.quarantine: bad}
+        with cached(parsed):
+            concurrently(self._spark, [partial(t.append, rows, batch) for t, rows in outputs.items()])
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:

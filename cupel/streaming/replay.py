@@ -11,13 +11,14 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import shuffle_partitions
 from cupel.sources.folders import SharedPath
 from cupel.sources.workspace import Workspace
 from cupel.streaming.ingest import FILE_NAME
 from cupel.streaming.runner import Handler, catch_up, stream_parquet
 
 _DELIVERY = "_delivery"
-_LINES_PER_PIECE = 1_000_000
+_MIN_PIECE_LINES, _MAX_PIECE_LINES = 10_000, 1_000_000
 
 
 class Deliveries:
@@ -84,9 +85,12 @@ class FileReplay(Deliveries):
         delivery: Column,
         header: bool = False,
         name: str = "replay",
-        lines_per_piece: int = _LINES_PER_PIECE,
+        lines_per_piece: int | None = None,
     ):
         super().__init__(space, name)
+        tasks = shuffle_partitions(space.spark)
+        if lines_per_piece is None:
+            lines_per_piece = min(_MIN_PIECE_LINES + lines.count() // (4 * tasks), _MAX_PIECE_LINES)
         pieced = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
         first_line = F.min(F.struct("line_no", "line_text")).alias("first")
         starts = pieced.groupBy(FILE_NAME, "piece").agg(F.min(delivery).alias("due"), first_line)
@@ -101,6 +105,5 @@ class FileReplay(Deliveries):
         if header:
             continued = pieces.where("missing_header IS NOT NULL")
             content = content.union(continued.select(*place, "missing_header.*"))
-        tasks = int(space.spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = content.repartition(tasks, *place).sortWithinPartitions(*place, "line_no")
         ordered.drop("line_no").write.partitionBy(*place).text(str(self._waiting))

@@ -10,8 +10,8 @@ broadcast and the table is only scanned, and otherwise both sides are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,9 @@ from cupel.operators.changes import (
 from cupel.operators.dedup import Versioning
 from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, with_validity
 from cupel.operators.skew import fits_broadcast, lookup
-from cupel.sources.stored import FOLDER, Batch, StoredTable
+from cupel.operators.steps import stack
+from cupel.session import cached
+from cupel.sources.stored import FOLDER, Batch, Located, StoredTable
 
 Listener = Callable[[DataFrame], object]
 
@@ -56,27 +58,25 @@ def upsert(
     if not base.folders:
         if on_outcomes:
             on_outcomes(incoming.withColumn(CHANGE_TYPE, F.lit(INSERT)))
-        table.write(incoming, base, batch)
+        table.write(incoming, base, batch, sort_by=keys)
         return
 
-    with _cached(incoming):
-        side = _join_side(incoming, keys)
+    with cached(incoming):
+        side, whole = _join_side(incoming, keys), table.located(base)
 
-        def rivals(folders) -> DataFrame:
-            return join_on_keys(table.read_located(base, folders), side(incoming), keys, "semi")
+        def rivals(part: Located) -> DataFrame:
+            return join_on_keys(part.rows, side(incoming), keys, "semi")
 
         # The first pass reads the key columns alone, and tells the second which folders to open.
-        stored = rivals(table.folders_of(rivals(base.folders)) if base.folders[1:] else base.folders)
-        with _cached(upsert_outcomes(stored, incoming, versioning)) as outcomes:
-            beaten = rows_of(outcomes, PREIMAGE)
-            stale = table.folders_of(beaten)
+        stored = rivals(whole.holding(rivals(whole)) if len(whole.folders) > 1 else whole)
+        with cached(upsert_outcomes(stored, incoming, versioning)) as outcomes:
+            beaten, winners = rows_of(outcomes, PREIMAGE), rows_of(outcomes, INSERT, POSTIMAGE)
+            stale = whole.holding(beaten)
             if on_outcomes:
                 on_outcomes(outcomes.drop(FOLDER))
-            winners = rows_of(outcomes, INSERT, POSTIMAGE)
-            if stale or not winners.isEmpty():
-                kept = join_on_keys(table.read_located(base, stale), side(beaten), keys, "anti")
-                merged = kept.unionByName(winners.hint("rebalance")).drop(FOLDER)
-                table.write(merged, base, batch, replacing=stale)
+            if stale.folders or not winners.isEmpty():
+                merged = join_on_keys(stale.rows, side(beaten), keys, "anti").unionByName(winners)
+                table.write(merged.drop(FOLDER), base, batch, stale.folders, sort_by=keys)
 
 
 def extend_history(
@@ -90,8 +90,9 @@ def extend_history(
     base = table.snapshot()
     if base.holds(batch):
         return
+    sort_by = [*versioning.keys, VALID_FROM]
     if not base.folders:
-        table.write(with_validity(rows, versioning), base, batch)
+        table.write(with_validity(rows, versioning), base, batch, sort_by=sort_by)
         return
 
     # Structs make a null key match itself and a null clock sort first.
@@ -100,22 +101,23 @@ def extend_history(
 
     key = F.struct(*all_quoted(versioning.keys)).alias("_key")
     reopened = F.isnotnull("_since") & (F.col(IS_CURRENT) | (moment(VALID_TO) > F.col("_since")))
-    with _cached(rows.groupBy(key).agg(F.min(moment(versioning.clock)).alias("_since"))) as earliest:
-        small = fits_broadcast(earliest)
+    earliest = rows.groupBy(key).agg(F.min(moment(versioning.clock)).alias("_since"))
+    with cached(earliest):
+        small, whole = fits_broadcast(earliest), table.located(base)
 
-        def ranges(folders) -> DataFrame:
-            stored = table.read_located(base, folders).withColumn("_key", key)
+        def ranges(part: Located) -> DataFrame:
+            stored = part.rows.withColumn("_key", key)
             if small:
                 return stored.join(F.broadcast(earliest), "_key", "left")
             return lookup(stored, earliest, ["_key"])
 
-        stale = table.folders_of(ranges(base.folders).where(reopened))
+        stale = whole.holding(ranges(whole).where(reopened))
         affected = ranges(stale)
         versions = affected.where(reopened).withColumnRenamed(VALID_FROM, versioning.clock)
-        with _cached(versions.select(all_quoted(rows.columns)).union(rows)) as combined:
+        with cached(versions.select(all_quoted(rows.columns)).union(rows)) as combined:
             settled = affected.where(~reopened).select(all_quoted(base.schema.names))
             history = settled.unionByName(with_validity(combined, versioning))
-            table.write(history, base, batch, replacing=stale)
+            table.write(history, base, batch, stale.folders, sort_by)
 
 
 def append_unseen(
@@ -128,16 +130,18 @@ def append_unseen(
     base = table.snapshot()
     if base.holds(batch):
         return
-    with _cached(rows.distinct()) as distinct:
-        unseen = distinct
-        if base.folders:
-            side = _join_side(distinct, rows.columns)
-            nearby = table.read(base).where(_in_partitions(distinct, table.partition_by))
-            seen = join_on_keys(nearby, side(distinct), rows.columns, "semi")
-            unseen = join_on_keys(distinct, side(seen), rows.columns, "anti")
+    unseen = rows.distinct()
+    if base.folders:
+        seen = table.read(base).where(_in_partitions(rows, table.partition_by))
+        if fits_broadcast(rows):
+            seen = join_on_keys(seen, F.broadcast(rows), rows.columns, "semi")
+        both = stack(rows, seen.withColumn("_seen", F.lit(True)))
+        times_seen = both.groupBy(all_quoted(rows.columns)).agg(F.count("_seen").alias("_seen"))
+        unseen = times_seen.where("_seen = 0").drop("_seen")
+    with cached(unseen) if on_new else nullcontext():
         if on_new:
             on_new(unseen)
-        table.write(unseen.hint("rebalance"), base, batch)
+        table.write(unseen, base, batch)
 
 
 def add_counts(
@@ -192,12 +196,3 @@ def _in_partitions(rows: DataFrame, partition_by: Sequence[str]) -> Column:
 def _join_side(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """How to offer these keys, or any subset of them, to a join."""
     return F.broadcast if fits_broadcast(rows.select(all_quoted(keys))) else lambda side: side
-
-
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache for the length of a block. Lineage is kept, so a lost block is computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()

@@ -46,8 +46,13 @@ def either(request):
 
 
 @pytest.fixture
-def space(spark, tmp_path):
-    return Workspace(spark, str(tmp_path / "work"))
+def space_of(tmp_path):
+    return lambda session: Workspace(session, str(tmp_path / "work"))
+
+
+@pytest.fixture
+def space(spark, space_of):
+    return space_of(spark)
 
 
 @pytest.fixture(scope="session")

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import math
-import pkgutil
 from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -15,7 +13,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import cupel.shop
+from cupel.shop import all_jobs
 
 SHOP_TABLES = (
     "bronze_customers",
@@ -51,15 +49,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(df: DataFrame) -> int:
+    """How many files the scans of a plan open."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(leaves.apply(n).selectedPartitions().totalNumberOfFiles() for n in range(leaves.size()))
+
+
 def shop_jobs() -> dict[str, tuple[Callable, str | None]]:
     """Every job of the shop, with the SQL that states its result if there is any."""
-    jobs = {}
-    for found in pkgutil.iter_modules(cupel.shop.__path__, "cupel.shop."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return jobs
+    return {
+        name: (job, getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+        for name, job in all_jobs().items()
+    }
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

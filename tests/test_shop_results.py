@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, run_sql, shop_jobs
+from tests.support import assert_same_table, plan_of, run_sql, shop_jobs
 
 JOBS = shop_jobs()
 SESSIONS = {"small_dir": "spark", "odd_dir": "strained", "empty_dir": "spark"}
@@ -18,7 +19,9 @@ def results(request):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(job, session, folder):
-        return job(session, folder).toArrow()
+        result = job(session, folder)
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
+        return result.toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         yield {
