@@ -35,12 +35,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    refining, verifying = command("refine", _refine), command("verify", _verify)
-    for configured in (refining, verifying):
+    refining = command("refine", _refine)
+    for configured in (refining, command("verify", _verify), command("compact", _compact)):
         configured.add_argument("config", help="the JSON configuration")
         configured.add_argument("work_dir", help="the shared folder for tables and progress")
         configured.add_argument(
-            "--set", action="append", default=[], metavar="NAME=VALUE", help="fills ${NAME} in paths"
+            "--set", action="append", default=[], metavar="NAME=VALUE", help="a value for ${NAME}"
         )
     mode = refining.add_mutually_exclusive_group()
     mode.add_argument("--full-refresh", action="store_true", help="ignore earlier progress")
@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     running = command("run", _run_job)
     running.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'jobs' lists")
     running.add_argument("data_dir", help="the folder that holds the shop's tables")
-    running.add_argument("--output", help="write the result to this new folder instead of showing it")
+    running.add_argument("--output", help="write the result to this new folder")
     return parser
 
 
@@ -82,6 +82,13 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
             verify(table.spec, table.read_source(), table.silver.read()).show()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the stored tables into well-sized files, and list the folders now unused."""
+    for table in refineries(Workspace(spark, options.work_dir), _configuration(options)).values():
+        for folder in table.compact():
+            print(folder)
+
+
 def _suggest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a draft configuration for a new table."""
     draft = draft_spec(options.table_name, suggest(spark.read.parquet(options.path)))

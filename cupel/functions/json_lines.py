@@ -36,7 +36,9 @@ def _as_written(line: Column, name: str) -> Column:
     value = _value_pattern()
     member = rf'"{re.escape(name)}"\s*+:\s*+({value})|{_STRING}\s*+:\s*+(?:{value})'
     text = F.regexp_extract(line, rf"\A\s*+(?:[{{,]\s*+(?:{member})\s*+)*+\}}", 1)
-    return F.regexp_substr(text, F.lit(r"(?s)\A[-\d\[{].*"))
+    # Walking through all members is costly, so it is done only where this name may need it.
+    may_be_unquoted = line.rlike(re.escape(name) + _HAS_UNQUOTED_VALUE)
+    return F.when(may_be_unquoted, F.regexp_substr(text, F.lit(r"(?s)\A[-\d\[{].*")))
 
 
 def _sole_object(line: Column, shape: StructType | MapType) -> Column:
@@ -66,7 +68,7 @@ def json_record(line: Column, fields: list[str]) -> Column:
 
     def restore_spelling(record: Column) -> Column:
         decoded = [record[name].alias(name) for name in fields]
-        verbatim = [F.coalesce(_as_written(line, name), record[name]).alias(name) for name in fields]
+        verbatim = [F.ifnull(_as_written(line, name), record[name]).alias(name) for name in fields]
         values = F.when(line.rlike(_HAS_UNQUOTED_VALUE), F.struct(*verbatim))
         return F.when(record.isNotNull(), values.otherwise(F.struct(*decoded)))
 

@@ -77,11 +77,11 @@ def unusual_days(
     min_days: int = 7,
     max_spreads: float = 8,
 ) -> DataFrame:
-    """The days on which an aggregate is far from its ``usual`` value, the median of the days before.
+    """The days on which an aggregate is far from its ``usual`` value, the median of earlier days.
 
-    Far means by more than half that value and by more than ``max_spreads`` times the ``spread``, the
-    median deviation of those days. Medians keep one bad day from hiding the next. The windows run
-    over one row per day and measure.
+    Far means by more than half that value and by more than ``max_spreads`` times the ``spread``,
+    the median deviation of those days. Medians keep one bad day from hiding the next. The windows
+    run over one row per day and measure.
     """
     daily = (
         df.groupBy(column(day))
@@ -89,7 +89,8 @@ def unusual_days(
         .unpivot(column(day), list(measures), "measure", "observed")
         .dropna()
     )
-    before = Window.partitionBy("measure").orderBy(F.unix_date(column(day))).rangeBetween(-days_back, -1)
+    calendar = Window.partitionBy("measure").orderBy(F.unix_date(column(day)))
+    before = calendar.rangeBetween(-days_back, -1)
     deviations = F.sort_array(F.transform("_past", lambda past: F.abs(past - F.col("usual"))))
     allowed = F.greatest(max_spreads * F.col("spread"), F.abs("usual") / 2)
     return (

@@ -18,23 +18,24 @@ COMMIT_VERSION = "_commit_version"
 COMMIT_TIMESTAMP = "_commit_timestamp"
 INSERT, PREIMAGE, POSTIMAGE, DELETE = "insert", "update_preimage", "update_postimage", "delete"
 
-# Not a change: a stored row that an upsert offered nothing better for.
-UNCHANGED = "unchanged"
+# Not changes: a stored row that an upsert offered nothing better for, or nothing at all.
+UNCHANGED, UNTOUCHED = "unchanged", "untouched"
 
 
 def upsert_outcomes(stored: DataFrame, incoming: DataFrame, versioning: Versioning) -> DataFrame:
     """What an upsert does. Both inputs have one row per key, and extra stored columns are kept.
 
     ``_change_type`` marks a new key as an insert, and a beaten row and its successor as the two
-    images of an update. A stored row that wins or ties is ``unchanged``.
+    images of an update. A stored row that wins or ties is ``unchanged``, and one without a rival is
+    ``untouched``.
     """
     both = stack(stored.withColumn("_new", F.lit(False)), incoming.withColumn("_new", F.lit(True)))
     contest = per_key(versioning.keys).orderBy(*versioning.winner_first(incoming), "_new")
     new, won = F.col("_new"), F.lag("_new").over(contest).isNull()
+    alone = F.lead("_new").over(contest).isNull()
     outcome = (
-        F.when(won & new & F.lead("_new").over(contest).isNull(), INSERT)
-        .when(won & new, POSTIMAGE)
-        .when(won, UNCHANGED)
+        F.when(won & new, F.when(alone, INSERT).otherwise(POSTIMAGE))
+        .when(won, F.when(alone, UNTOUCHED).otherwise(UNCHANGED))
         .when(~new, PREIMAGE)
     )
     return both.withColumn(CHANGE_TYPE, outcome).where(F.isnotnull(CHANGE_TYPE)).drop("_new")
@@ -74,8 +75,8 @@ def diff_exports(
     """The feed between each full export and the one before, the first being all inserts.
 
     Gives the newer export's date, the keys, the ``watched`` columns and ``_change_type``. Rows
-    without a key are ignored. Each other row is offered as new to its own export and as old to the next, so that a single aggregation both
-    settles double listings and pairs the states.
+    without a key are ignored. Each other row is offered as new to its own export and as old to the
+    next, so that a single aggregation both settles double listings and pairs the states.
     """
     # One row per export, so the calendar bounds both the window and the broadcast.
     calendar = (

@@ -35,8 +35,8 @@ class ChangeFeed:
     """How to read a feed of the table with these keys.
 
     A key's deciding row is that of its highest commit. Within a commit a delete wins, then the
-    greatest row by the ``tie_break`` columns and then by the others. Rows without a key are ignored,
-    and a row without a type, as in a first load, is an insert.
+    greatest row by the ``tie_break`` columns and then by the others. Rows without a key are
+    ignored, and a row without a type, as in a first load, is an insert.
     """
 
     keys: Sequence[str]
@@ -63,7 +63,7 @@ class ChangeFeed:
         return replica.where(~F.col(DELETED)).drop(DELETED)
 
     def current(self, feed: DataFrame) -> DataFrame:
-        """The table that the whole feed leaves: the deciding row of each key that is not deleted."""
+        """The table that the whole feed leaves: the deciding row of each key, unless it deletes."""
         return self.live(self.versioning.current(self.events(feed)))
 
     def deleted_keys(self, feed: DataFrame) -> DataFrame:

@@ -75,13 +75,12 @@ def as_of_dates(df: DataFrame, versioning: Versioning, dates: Sequence[date]) ->
     ahead = F.filter(all_dates, lambda day: column(versioning.clock) <= day.cast("timestamp"))
     # Reducing to one version per key and period first leaves few rows to repeat for later dates.
     dated = df.withColumn("_since", F.get(ahead, 0)).where("_since IS NOT NULL")
-    until = F.lead("_since").over(per_key(versioning.keys).orderBy("_since"))
-    held = F.filter(
-        all_dates, lambda day: (day >= F.col("_since")) & (F.isnull("_until") | (day < F.col("_until")))
-    )
+    next_period = F.lead("_since").over(per_key(versioning.keys).orderBy("_since"))
+    since, until = F.col("_since"), F.col("_until")
+    held = F.filter(all_dates, lambda day: (day >= since) & (until.isNull() | (day < until)))
     return (
         versioning.current(dated, per=["_since"])
-        .withColumn("_until", until)
+        .withColumn("_until", next_period)
         .select(F.explode(held).alias("as_of_date"), *all_quoted(df.columns))
     )
 

@@ -16,7 +16,12 @@ from cupel.sources.workspace import Workspace
 
 
 def learn_bounds(
-    space: Workspace, training: DataFrame, group: str, value: str, min_rows: int = 10, reach: int = 3
+    space: Workspace,
+    training: DataFrame,
+    group: str,
+    value: str,
+    min_rows: int = 10,
+    reach: int = 3,
 ) -> DataFrame:
     """Tukey's fences: ``low`` and ``high`` lie ``reach`` interquartile ranges beyond the quartiles.
 
@@ -44,7 +49,7 @@ def learn_bounds(
 
 @dataclass(frozen=True)
 class LearnedFill:
-    """Predicts a label from one clue: the commonest label seen with it, or else the commonest of all.
+    """Predicts a label from one clue: the commonest seen with it, or else the commonest of all.
 
     The model is a table with a row per clue, whose null clue holds the overall answer. It is joined
     to the rows rather than collected, because the number of clues grows with the data.
@@ -53,7 +58,9 @@ class LearnedFill:
     model: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, clue: Column, label: Column, table: StoredTable) -> LearnedFill:
+    def fit(
+        cls, training: DataFrame, clue: Column, label: Column, table: StoredTable
+    ) -> LearnedFill:
         """Learn from the labelled rows, and store the model. Ties go to the smallest label."""
         counts = (
             training.where(label.isNotNull())
@@ -63,7 +70,8 @@ class LearnedFill:
             .groupBy("_clue", "_label")
             .agg(F.sum("count").alias("count"))
         )
-        table.replace(keep_first(counts, ["_clue"], [F.desc("count"), F.asc("_label")]).drop("count"))
+        commonest = keep_first(counts, ["_clue"], [F.desc("count"), F.asc("_label")])
+        table.replace(commonest.drop("count"))
         return cls(table.read())
 
     def predict(self, df: DataFrame, clue: Column, name: str) -> DataFrame:

@@ -26,10 +26,10 @@ def without_placeholders(uses: DataFrame, value: str, user: str, max_users: int)
 
 
 def clusters(space: Workspace, uses: DataFrame, max_users: int) -> DataFrame:
-    """Cluster rows of ``id`` and ``value``: one row per id, with ``cluster_id`` and ``cluster_size``.
+    """Cluster rows of ``id`` and ``value``: each id with its ``cluster_id`` and ``cluster_size``.
 
-    Ids that share a value are linked, unless the value is null, empty or a placeholder. A cluster is
-    named after its smallest id.
+    Ids that share a value are linked, unless the value is null, empty or a placeholder. A cluster
+    is named after its smallest id.
     """
     known = uses.where("id IS NOT NULL")
     shared = without_placeholders(known.where("value <> ''").distinct(), "value", "id", max_users)
@@ -38,7 +38,8 @@ def clusters(space: Workspace, uses: DataFrame, max_users: int) -> DataFrame:
     members = connected_components(space, links)
 
     sizes = members.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    clustered = lookup(members, sizes, ["parent"]).unionByName(sizes.withColumn("node", F.col("parent")))
+    roots = sizes.withColumn("node", F.col("parent"))
+    clustered = lookup(members, sizes, ["parent"]).unionByName(roots)
     return (
         known.select("id")
         .distinct()
@@ -77,7 +78,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
     """Link each node, and its other parents, to its least parent."""
     compared = lookup(links, _least_parents(links), ["node"], like=like)
-    return compared.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    moved = compared.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return moved.distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -1,8 +1,14 @@
-"""Finding people who signed up again with their address spelt a little differently."""
+"""Finding people who signed up again with their address spelt a little differently.
+
+Addresses that are one typing error apart share a block: the text around the error. The members of a
+block are not paired with one another. Each is filed under its country and age, and looks up the
+smallest id under every country and age that could be its own, so the work grows with the number of
+accounts however crowded a block is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.emails import address, tidy_address
@@ -20,22 +26,23 @@ def misspelt_duplicates(space: Workspace, sightings: DataFrame, max_users: int)
     ``sightings`` has ``id``, ``email``, ``age``, ``country`` and ``seen_at``; unknown details are
     null. A pair is reported once, as ``id`` and the smaller ``duplicate_of``, with both addresses,
     the kind of ``difference`` and the evidence: ``same_country``, ``age_gap`` and a ``confidence``
-    that is high if both agree, medium if one is unknown and low if both are. Pairs whose details
-    contradict each other are left out, and so are those that an exact address links anyway.
+    that is high if both agree, medium if one is unknown and low if both are.
 
-    Addresses that are one error apart share a block. Each block is sorted by country and age and
-    only neighbours are compared, so a person with three accounts shows as a chain of two pairs.
+    Pairs whose details contradict each other are left out. Every id that has a smaller plausible
+    match is reported, unless an exact address already ties it to a smaller id. Where several
+    accounts are alike, each is paired with the first of them rather than with all.
     """
-    accounts = space.materialize(_accounts(sightings, max_users))
-    block = Window.partitionBy("block").orderBy("country", "age", "address", "spellings", "id")
-    account = F.struct(*accounts.columns)
-    neighbours = (
-        _in_blocks(_with_a_near_address(accounts))
-        .select(account.alias("a"), F.lag(account).over(block).alias("b"))
-        .where("a.id <> b.id AND NOT arrays_overlap(a.spellings, b.spellings)")
-        .selectExpr("if(a.id > b.id, a, b) AS a", "if(a.id > b.id, b, a) AS b")
+    everyone = space.materialize(_accounts(sightings, max_users))
+    accounts = space.materialize(_with_a_near_address(everyone))
+    pairs = (
+        _candidates(_sharing_a_block(_in_blocks(accounts)))
+        .join(accounts.alias("a"), F.expr("a.account = later"))
+        .join(accounts.alias("b"), F.expr("b.account = earlier"))
+        .where("NOT arrays_overlap(a.spellings, b.spellings)")
+        # Blocks and accounts have travelled as hashes. This discards any chance collision.
+        .where("levenshtein(a.address, b.address, 2) >= 0")
     )
-    judged = neighbours.selectExpr(
+    judged = pairs.selectExpr(
         "a.id AS id",
         "b.id AS duplicate_of",
         "a.spellings[0] AS email",
@@ -48,8 +55,7 @@ def misspelt_duplicates(space: Workspace, sightings: DataFrame, max_users: int)
         "abs(bigint(a.age) - b.age) AS age_gap",
     )
     unknown = F.isnull("same_country").cast("int") + F.isnull("age_gap").cast("int")
-    plausible = judged.where(f"same_country IS NOT FALSE AND (age_gap <= {_MAX_AGE_GAP}) IS NOT FALSE")
-    best = keep_first(plausible, ["id", "duplicate_of"], [unknown, "email", "matched_email"])
+    best = keep_first(judged, ["id", "duplicate_of"], [unknown, "email", "matched_email"])
     exact_links = _exact_links(accounts)
     return best.join(exact_links, exact_links.columns, "anti").withColumn(
         "confidence", F.lit(["high", "medium", "low"])[unknown]
@@ -59,7 +65,7 @@ def misspelt_duplicates(space: Workspace, sightings: DataFrame, max_users: int)
 def _accounts(sightings: DataFrame, max_users: int) -> DataFrame:
     """One row per id and tidied address, with its outermost spellings and latest known details."""
 
-    def latest(name: str):
+    def latest(name: str) -> Column:
         known = F.when(F.isnotnull(name), F.struct("seen_at", name))
         return F.max(known)[name].alias(name)
 
@@ -74,45 +80,76 @@ def _accounts(sightings: DataFrame, max_users: int) -> DataFrame:
             latest("country"),
         )
     )
-    return without_placeholders(accounts, "address", "id", max_users)
+    personal = without_placeholders(accounts, "address", "id", max_users)
+    return personal.withColumn("account", F.xxhash64("id", "address"))
 
 
 def _with_a_near_address(accounts: DataFrame) -> DataFrame:
-    """Sift out the accounts that nothing resembles, shuffling only hashes.
+    """Sift out the accounts that nothing resembles, which are most, shuffling only hashes.
 
     Two addresses are at most one error apart only if dropping at most one character from each makes
-    them equal. A hash collision merely lets an account through to the exact comparison.
+    them equal.
     """
-    remainders = accounts.selectExpr(
-        "xxhash64(id, address) AS account", "address", "explode(sequence(0, length(address))) AS at"
-    ).selectExpr("account", "xxhash64(left(address, at) || substr(address, at + 2)) AS remainder")
-    sharing = Window.partitionBy("remainder")
-    shared = F.min("account").over(sharing) < F.max("account").over(sharing)
-    near = remainders.withColumn("shared", shared).where("shared").select("account").distinct()
-    return accounts.join(near, F.xxhash64("id", "address") == F.col("account"), "semi")
+    shortened = _cut_everywhere(accounts).selectExpr(
+        "account", "xxhash64(head || substr(rest, 2)) AS block"
+    )
+    near = _sharing_a_block(shortened).select("account").distinct()
+    return accounts.join(near, "account", "semi")
 
 
 def _in_blocks(accounts: DataFrame) -> DataFrame:
-    """Repeat each account for every ``block``: the text around a place where an error could be.
+    """Repeat each account for every place where a character may be missing, wrong or swapped."""
+    blocks = """array(
+        xxhash64(head, '', rest),
+        xxhash64(head, '', substr(rest, 2)),
+        xxhash64(head, least(left(rest, 2), reverse(left(rest, 2))), substr(rest, 3)))"""
+    return _cut_everywhere(accounts).selectExpr(
+        "account", "id", "country", "age", f"explode(array_distinct({blocks})) AS block"
+    )
 
-    The members of a block differ in one spot only, so the alphabet bounds their number.
-    """
-    around = """
-        array(
-            named_struct('head', head, 'spot', '', 'tail', rest),
-            named_struct('head', head, 'spot', '', 'tail', substr(rest, 2)),
-            named_struct(
-                'head', head,
-                'spot', least(left(rest, 2), reverse(left(rest, 2))),
-                'tail', substr(rest, 3)))
-    """
+
+def _cut_everywhere(accounts: DataFrame) -> DataFrame:
+    cuts = accounts.withColumn("at", F.expr("explode(sequence(0, length(address)))"))
+    return cuts.selectExpr("*", "left(address, at) AS head", "substr(address, at + 1) AS rest")
+
+
+def _sharing_a_block(members: DataFrame) -> DataFrame:
+    """A block's addresses differ in one character and are no placeholders, so it stays small."""
+    block = Window.partitionBy("block")
+    shared = F.min("account").over(block) < F.max("account").over(block)
+    return members.withColumn("shared", shared).where("shared").drop("shared")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pair a ``later`` account with the ``earlier`` one that heads each slot it could belong in."""
+    age = F.col("age").cast("bigint")
+    plausible = {
+        "country": F.array("country"),
+        "age": F.sequence(age - _MAX_AGE_GAP, age + _MAX_AGE_GAP),
+    }
+    filed = seeking = members
+    for detail, values in plausible.items():
+        own_slot = F.coalesce(_slot(F.col(detail)), F.lit("unknown"))
+        filed = filed.withColumn(detail, F.explode(F.array(own_slot, F.lit("any"))))
+        slots = F.array_append(F.transform(values, _slot), "unknown")
+        sought = F.when(F.isnull(detail), F.lit(["any"])).otherwise(slots)
+        seeking = seeking.withColumn(detail, F.explode(sought))
+
+    place = ["block", *plausible]
+    heads = filed.groupBy(place).agg(F.min(F.struct("id", "account")).alias("head"))
     return (
-        accounts.withColumn("at", F.expr("explode(sequence(0, length(address)))"))
-        .selectExpr("*", "left(address, at) AS head", "substr(address, at + 1) AS rest")
-        .selectExpr(*accounts.columns, f"explode(array_distinct({around})) AS block")
+        seeking.join(heads, place)
+        .where("id > head.id")
+        .selectExpr("account AS later", "head.account AS earlier")
+        .distinct()
     )
 
 
+def _slot(value: Column) -> Column:
+    """The slot of a known value. No value can give the name ``unknown`` or ``any``."""
+    return F.concat(F.lit("="), value.cast("string"))
+
+
 def _exact_links(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr("id", "explode(spellings) AS spelling").selectExpr(
         "id", "min(id) OVER (PARTITION BY spelling) AS duplicate_of"

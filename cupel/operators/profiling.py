@@ -35,7 +35,8 @@ def text_profile(df: DataFrame) -> DataFrame:
     cells = df.unpivot([], all_quoted(names), "column_name", "value").withColumn("rows", F.lit(1))
     # A cell that counts for nothing keeps each column in the report when the table is empty.
     weightless = small_table(df.sparkSession, [(name, None, 0) for name in names], cells.schema)
-    values = cells.union(weightless).groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
+    by_value = cells.union(weightless).groupBy("column_name", "value")
+    values = by_value.agg(F.sum("rows").alias("rows"))
     return values.groupBy("column_name").agg(
         F.expr("sum(rows) AS total_rows"),
         F.expr("sum(if(value IS NULL, rows, 0)) AS null_rows"),

@@ -116,7 +116,8 @@ class Timeline:
             name: look.combine(look.along(look.value, within), F.col("_carried")[name])
             for name, look in looks.items()
         }
-        joined = sliced.join(F.broadcast(carries), F.when(is_hot, own_slice) == F.col("_to"), "left")
+        receives = F.when(is_hot, own_slice) == F.col("_to")
+        joined = sliced.join(F.broadcast(carries), receives, "left")
         return joined.withColumns(answers).drop("_key_hash", "_slice", "_to", "_carried")
 
     def _carries(self, hot_rows: DataFrame, own_slice: Column, looks: dict[str, Look]) -> DataFrame:

@@ -96,36 +96,37 @@ class Refinery:
         """Process the rows that have arrived since the last run, stop, and return their tallies.
 
         A ``full_refresh`` ignores earlier progress and builds the tables anew, as a changed spec
-        requires. Readers keep seeing the old tables until their replacements are stored.
+        requires. Readers keep seeing the old tables until its first batch is stored.
         ``after_batch`` is called when a batch is stored but its progress is not yet recorded.
         """
-        tallies = []
+        tallies, refreshes = [], self._refreshes_so_far() + full_refresh
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            tallies.append(self._store_batch(rows, batch))
+            tallies.append(self._store_batch(refreshes, rows, batch))
             if after_batch:
                 after_batch(tallies[-1])
 
-        source = self._read_source()
+        source = self._stream_source()
         if RAW in self.spec.outputs:
             self._start_raw_copy(source).awaitTermination()
             source = self._read_raw_copy(source)
             if self._schema:
                 self._spark.catalog.refreshTable(self.catalog_name(RAW))
-        runner.catch_up(_timed(source), self._stream_progress(full_refresh), handle)
+        runner.catch_up(_timed(source), self._stream_progress(refreshes), handle)
         return tallies
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep running, looking for new rows at an interval such as ``"1 minute"``."""
-        source, queries = self._read_source(), []
+        source, queries = self._stream_source(), []
         if RAW in self.spec.outputs:
             queries.append(self._start_raw_copy(source, every))
             source = self._read_raw_copy(source)
-        refining = runner.start(_timed(source), self._stream_progress(), self._store_batch, every)
-        return [*queries, refining]
+        refreshes = self._refreshes_so_far()
+        progress, handle = self._stream_progress(refreshes), partial(self._store_batch, refreshes)
+        return [*queries, runner.start(_timed(source), progress, handle, every)]
 
     def load(self, raw: DataFrame, batch: Batch | None = None) -> Tally:
-        """Refine a DataFrame of raw rows, outside the stream. A ``batch`` makes retries harmless."""
+        """Refine a DataFrame of raw rows outside the stream. A ``batch`` makes retries harmless."""
         return self._store(raw.withColumn(_BATCH_TIME, _now()), batch)
 
     def replay_quarantine(self, repairs: Iterable[Step]) -> None:
@@ -141,6 +142,18 @@ class Refinery:
         self.quarantine.write(self._rules.rejected(repaired), base, replacing=base.folders)
         self._publish()
 
+    def compact(self) -> list[str]:
+        """Rewrite the stored tables into well-sized files, between runs.
+
+        Returns the folders that the tables no longer use, for a retention job to remove.
+        """
+        stored = [table for table in self._stored_tables().values() if table.exists()]
+        for table in stored:
+            table.compact(self._silver_order() if table is self.silver else ())
+        if stored:
+            self._publish()
+        return [folder for table in stored for folder in table.unused_folders()]
+
     def rule_totals(self) -> DataFrame:
         """The rows that have passed and failed each rule since the tables were last built anew."""
         totals = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows")]
@@ -159,7 +172,14 @@ class Refinery:
     def _name(self, output: str) -> str:
         return _NAMES[output].format(self.spec.table_name)
 
-    def _read_source(self) -> DataFrame:
+    def _stored_tables(self) -> dict[str, StoredTable]:
+        outputs = [*self.spec.outputs, METRICS]
+        return {output: getattr(self, output) for output in outputs if output != RAW}
+
+    def _silver_order(self) -> list[str]:
+        return [*self.spec.primary_keys, *([VALID_FROM] if self.spec.scd_type == 2 else [])]
+
+    def _stream_source(self) -> DataFrame:
         spec = self.spec
         if self._source is not None:
             return self._source
@@ -180,14 +200,16 @@ class Refinery:
         options = self.spec.source_options
         return runner.stream_parquet(self._spark, self.raw_path, source.schema, options)
 
-    def _stream_progress(self, afresh: bool = False) -> str:
+    def _stream_progress(self, refreshes: int) -> str:
         """Each full refresh takes the next progress folder, so that none has to be deleted."""
+        return f"{self._progress}/refine-{refreshes:06d}"
+
+    def _refreshes_so_far(self) -> int:
         used = SharedPath(self._spark, self._progress).last("refine-*")
-        latest = int(used.removeprefix("refine-")) if used else 0
-        return f"{self._progress}/refine-{latest + afresh:06d}"
+        return int(used.removeprefix("refine-")) if used else 0
 
-    def _store_batch(self, raw: DataFrame, batch: Batch) -> Tally:
-        return self._store(raw, batch, start_over=batch.is_first)
+    def _store_batch(self, refreshes: int, raw: DataFrame, batch: Batch) -> Tally:
+        return self._store(raw, batch, start_over=refreshes > 0 and batch.is_first)
 
     def _store(self, raw: DataFrame, batch: Batch | None, start_over: bool = False) -> Tally:
         """Refine rows into every output. Each reads them itself, so no batch is cached whole."""
@@ -220,14 +242,15 @@ class Refinery:
             STAGING: self.staging.replace if start_over else self.staging.append,
             SILVER: self._rebuild_silver if start_over else self._update_silver,
         }
-        return [partial(writers[name], valid, batch) for name in writers if name in self.spec.outputs]
+        wanted = [write for output, write in writers.items() if output in self.spec.outputs]
+        return [partial(write, valid, batch) for write in wanted]
 
     def _update_silver(self, valid: DataFrame, batch: Batch | None) -> None:
         if self.spec.scd_type == 2:
             extend_history(self.silver, valid, self.spec.versioning, batch)
-        else:
-            listener = partial(self._record_changes, batch) if CHANGES in self.spec.outputs else None
-            upsert(self.silver, valid, self.spec.versioning, batch, listener)
+            return
+        listener = partial(self._record_changes, batch) if CHANGES in self.spec.outputs else None
+        upsert(self.silver, valid, self.spec.versioning, batch, listener)
 
     def _rebuild_silver(self, valid: DataFrame, batch: Batch) -> None:
         if not self.silver.snapshot().folders:
@@ -235,15 +258,16 @@ class Refinery:
             return
         versioning = self.spec.versioning
         if self.spec.scd_type == 2:
-            self.silver.replace(with_validity(valid, versioning), batch, [*versioning.keys, VALID_FROM])
+            self.silver.replace(with_validity(valid, versioning), batch, self._silver_order())
             return
         old, rebuilt = self.silver.read(), versioning.current(valid)
         if CHANGES in self.spec.outputs and old.dtypes == rebuilt.dtypes:
             self._record_changes(batch, diff_states(old, rebuilt, versioning.keys, AUDIT_COLUMNS))
         elif CHANGES in self.spec.outputs:
             # Rows with other columns cannot be compared, so the feed starts again from nothing.
-            self.changes.replace(self._as_feed(rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT))), batch)
-        self.silver.replace(rebuilt, batch, versioning.keys)
+            inserts = rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT))
+            self.changes.replace(self._as_feed(inserts), batch)
+        self.silver.replace(rebuilt, batch, self._silver_order())
 
     def _record_changes(self, batch: Batch | None, outcomes: DataFrame) -> None:
         self.changes.append(self._as_feed(outcomes), batch)
@@ -267,11 +291,10 @@ class Refinery:
     def _publish(self) -> None:
         if not self._schema:
             return
-        for output in [*self.spec.outputs, METRICS]:
-            if output != RAW:
-                comment = _COMMENTS[output].format(self.spec.table_name)
-                properties = SILVER_PROPERTIES if output == SILVER else None
-                catalog.publish(getattr(self, output), self.catalog_name(output), comment, properties)
+        for output, table in self._stored_tables().items():
+            comment = _COMMENTS[output].format(self.spec.table_name)
+            properties = SILVER_PROPERTIES if output == SILVER else None
+            catalog.publish(table, self.catalog_name(output), comment, properties)
 
 
 def _timed(stream: DataFrame) -> DataFrame:
@@ -292,7 +315,9 @@ def refineries(space: Workspace, config: Configuration) -> dict[str, Refinery]:
     return {spec.table_name: Refinery(space, spec, schema) for spec in config.tables}
 
 
-def refine(space: Workspace, config: Configuration, full_refresh: bool = False) -> dict[str, Refinery]:
+def refine(
+    space: Workspace, config: Configuration, full_refresh: bool = False
+) -> dict[str, Refinery]:
     """Bring every table of a configuration up to date.
 
     The tables run side by side, each with its own progress. One that fails does not hold up the

@@ -26,7 +26,7 @@ class TableSpec:
 
     The source is the catalog table ``bronze_table`` or the Parquet folder ``bronze_path``.
     ``source_options`` go to the stream reader, for instance ``maxBytesPerTrigger``. ``scd_type`` 1
-    keeps the current row of each key and 2 its whole history. ``outputs`` lists the tables to store.
+    keeps the current row of each key and 2 its whole history. ``outputs`` lists what to store.
     """
 
     table_name: str
@@ -47,7 +47,9 @@ class TableSpec:
         checks = {
             f"outputs must be among {OUTPUTS}": set(self.outputs) <= set(OUTPUTS),
             "scd_type must be 1 or 2": self.scd_type in (1, 2),
-            "give bronze_table or bronze_path, not both": not (self.bronze_table and self.bronze_path),
+            "give bronze_table or bronze_path, not both": (
+                not (self.bronze_table and self.bronze_path)
+            ),
             "a silver table needs primary_keys and sequence_by": (
                 SILVER not in self.outputs or (self.primary_keys and self.sequence_by)
             ),
@@ -62,7 +64,7 @@ class TableSpec:
     def from_config(
         cls, entry: Mapping[str, Any], variables: Mapping[str, str] | None = None
     ) -> TableSpec:
-        """A spec from its JSON entry. ``${name}`` in ``bronze_path`` is filled from ``variables``."""
+        """A spec from its JSON entry. ``variables`` fill any ``${name}`` in ``bronze_path``."""
         if unknown := set(entry) - {known.name for known in fields(cls)}:
             raise ValueError(f"table {entry.get('table_name')}: unknown fields {sorted(unknown)}")
         if path := entry.get("bronze_path"):

@@ -17,8 +17,8 @@ def store_if_convertible(
 ) -> DataFrame:
     """Store ``df`` with its columns converted, unless that would lose a value.
 
-    Returns the ``conversion_report`` with the column ``published``. Unlike a strict cast step, which
-    stops at the first bad value, this tells the sender about every column that needs fixing.
+    Returns the ``conversion_report`` with the column ``published``. Unlike a strict cast step,
+    which stops at the first bad value, this tells the sender about every column that needs fixing.
     """
     report = conversion_report(df, type_names)
     findings = report.collect()

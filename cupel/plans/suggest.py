@@ -77,12 +77,14 @@ def suggestion_report(df: DataFrame, table_name: str) -> DataFrame:
     rows = [(s.field, s.column, json.dumps(s.entry), s.support, s.reason) for s in suggestions]
     draft = json.dumps(draft_spec(table_name, suggestions))
     rows.append(("table_spec", None, draft, None, "all of the suggestions together"))
-    columns = "spec_field string, column_name string, suggestion string, support double, reason string"
+    columns = (
+        "spec_field string, column_name string, suggestion string, support double, reason string"
+    )
     return small_table(df.sparkSession, rows, columns)
 
 
 def _profile(df: DataFrame) -> list[Row]:
-    """One small row per column. ``type`` is the type that the column has or that its text spells."""
+    """One small row per column. ``type`` is the type that the column has or its text spells."""
     fields = [field for field in df.schema if isinstance(field.dataType, AtomicType)]
     cells = [
         F.struct(
@@ -105,7 +107,7 @@ def _profile(df: DataFrame) -> list[Row]:
         "count_if(text = upper(text)) AS upper",
         f"count_if(text RLIKE {sql_text(_ADDRESS)}) AS addresses",
         "greatest(count(double), count(timestamp)) AS readable",
-        f"CASE WHEN stored_type <> 'string' THEN stored_type {spelt_type} ELSE 'string' END AS type",
+        f"CASE WHEN stored_type <> 'string' THEN stored_type {spelt_type} ELSE 'string' END type",
         "hll_sketch_estimate(hll_sketch_agg(text, 14)) AS spellings",
         "hll_sketch_estimate(hll_sketch_agg(lower(text), 14)) AS values",
         f"approx_top_k(lower(text), {_MAX_CATEGORIES + 1}) AS commonest",
@@ -122,7 +124,8 @@ def _profile(df: DataFrame) -> list[Row]:
 
 def _pick_keys(df: DataFrame, profiles: list[Row]) -> list[Row]:
     """The most varied identifier, and any other identifier that tells its rows further apart."""
-    usable = [p for p in profiles if p.type in ("string", "int", "bigint") and _mostly(p.filled, p.rows)]
+    possible = [p for p in profiles if p.type in ("string", "int", "bigint")]
+    usable = [p for p in possible if _mostly(p.filled, p.rows)]
     named = [p for p in usable if _IDENTIFIER.search(p.name)]
     if not usable:
         return []
@@ -137,7 +140,8 @@ def _pick_keys(df: DataFrame, profiles: list[Row]) -> list[Row]:
 
 def _layout(profiles: list[Row], keys: list[Row]) -> Iterator[Suggestion]:
     def pick(field: str, p: Row, reason: str) -> Suggestion:
-        return Suggestion(field, p.name, p.name, p.filled / p.rows, f"{reason}: about {p.values} values")
+        evidence = f"{reason}: about {p.values} values"
+        return Suggestion(field, p.name, p.name, p.filled / p.rows, evidence)
 
     for key in keys:
         yield pick("primary_keys", key, "identifies rows")
@@ -205,7 +209,7 @@ def _rules(p: Row, is_key: bool) -> Iterator[Suggestion]:
         limits = f"{name} {floor} AND {name} <= {math.ceil(high + margin)}"
         yield if_present("plausible", f"({limits})", f"most values lie from {low:g} to {high:g}")
     elif _mostly(p.addresses, p.filled):
-        yield if_present("is_address", f"{name} RLIKE {sql_text(_ADDRESS)}", "holds email addresses")
+        yield if_present("is_address", f"{name} RLIKE {sql_text(_ADDRESS)}", "holds addresses")
     elif p.type == "string":
         common = {item: n for item, n in p.commonest if item is not None and n >= p.filled / 200}
         if sum(common.values()) >= 0.98 * p.filled and len(common) <= p.filled / 10:

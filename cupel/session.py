@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,10 @@ _DEFAULTS = {
 
 _MAX_CONCURRENT_JOBS = 16
 
+# The values that open ``setting`` blocks have displaced, by session and key.
+_displaced: dict[tuple[SparkSession, str], list[str | None]] = {}
+_displaced_lock = threading.Lock()
+
 
 def open_session(
     app_name: str = "cupel", settings: Mapping[str, str] | None = None
@@ -35,16 +40,25 @@ def open_session(
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one session setting for the length of a block.
+
+    Blocks in several threads may overlap. The original value returns when the last of them ends.
+    """
+    with _displaced_lock:
+        displaced = _displaced.setdefault((spark, key), [])
+        displaced.append(spark.conf.get(key, None))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _displaced_lock:
+            before = displaced.pop()
+            if not displaced:
+                del _displaced[spark, key]
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 @contextmanager

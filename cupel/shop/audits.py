@@ -23,7 +23,8 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEY_SPELLING_VARIANTS_SQL = """
 WITH spelt AS (
-    SELECT 'customers' AS table_name, cust_id AS id, count(*) AS n FROM bronze_customers GROUP BY ALL
+    SELECT 'customers' AS table_name, cust_id AS id, count(*) AS n
+    FROM bronze_customers GROUP BY ALL
     UNION ALL SELECT 'orders', order_id, count(*) FROM bronze_orders GROUP BY ALL)
 SELECT table_name, lower(trim(id, ' ')) AS folded_key, count(*) AS spellings,
     first(id ORDER BY n DESC, id) AS usual_spelling, max(n) AS usual_rows,
@@ -33,7 +34,7 @@ FROM spelt WHERE folded_key <> '' GROUP BY table_name, folded_key HAVING spellin
 
 
 def future_dated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and orders that a wrong clock has frozen: no real update can outrank their row."""
+    """The customers and orders that a wrong clock has frozen: no real update outranks their row."""
     shop = Shop(spark, data_dir)
 
     def frozen(name: str) -> DataFrame:
@@ -60,7 +61,7 @@ FROM judged GROUP BY ALL HAVING bool_or(ahead)
 
 
 def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose number of order rows, or share of dropped rows, breaks with the weeks before."""
+    """The days whose number of order rows, or share of dropped rows, breaks with earlier weeks."""
     shop = Shop(spark, data_dir)
     spec = shop.spec("orders")
     measures = {"rows": F.count("*"), "dropped_share": F.avg(spec.rules.breaks(DROP).cast("int"))}
@@ -71,7 +72,8 @@ UNUSUAL_ORDER_DAYS_SQL = f"""
 WITH {ORDERS_SQL},
 days AS (
     SELECT order_date, CAST(count(*) AS DOUBLE) AS "rows",
-        count(*) FILTER ((order_id IS NOT NULL AND amount > 0) IS NOT TRUE) / count(*) AS dropped_share
+        count(*) FILTER ((order_id IS NOT NULL AND amount > 0) IS NOT TRUE) / count(*)
+            AS dropped_share
     FROM cleaned_orders WHERE order_date IS NOT NULL GROUP BY order_date)
 SELECT order_date, measure, observed, median(observed) OVER weeks AS usual,
     mad(observed) OVER weeks AS spread

@@ -63,7 +63,8 @@ def transform_cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
 TRANSFORM_CAST_TYPES_SQL = rf"""
 SELECT order_id, amount, {AMOUNT_SQL} AS amount_double,
     CASE WHEN abs(amount_double) < 3.4028235e38 THEN TRY_CAST(amount AS FLOAT) END AS amount_float,
-    CASE WHEN regexp_full_match(amount, ' *[+-]?\d+ *') THEN TRY_CAST(amount AS INT) END AS amount_int,
+    CASE WHEN regexp_full_match(amount, ' *[+-]?\d+ *') THEN TRY_CAST(amount AS INT) END
+        AS amount_int,
     TRY_CAST(trunc(amount_double) AS BIGINT) AS amount_long,
     {TIME_SQL} AS order_time, CAST(order_time AT TIME ZONE 'UTC' AS VARCHAR) AS time_text
 FROM bronze_orders
@@ -77,7 +78,7 @@ STRICT_TYPES = {
 
 
 def transform_strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store typed copies of the tables that convert without loss, and report on every conversion."""
+    """Store typed copies of the tables that convert without loss, and report on each conversion."""
     shop, space = Shop(spark, data_dir), Workspace(spark)
     attempts = [
         partial(store_if_convertible, space.table(f"{name}_typed"), shop.raw(name), type_names)

@@ -93,7 +93,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id, line_item_id
 
 
 def dedup_null_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of each order line, taking an edit that has no time yet to be the newest."""
+    """The newest version of each order line, taking an edit without a time to be the newest."""
     ranking = [Prefer("updated_at", null_wins=True), "version_number"]
     return Shop(spark, data_dir).raw("order_lines").transform(Dedup(LINE_KEY, ranking))
 
@@ -106,7 +106,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id, line_item_id
 
 
 def dedup_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest live version of each order line, and every flagged delete for a reader to apply."""
+    """The newest live version of each order line, and every flagged delete for readers to apply."""
     lines = Shop(spark, data_dir).raw("order_lines")
     return lines.transform(Dedup(LINE_KEY, "updated_at", Deletes("is_deleted")))
 
@@ -125,7 +125,9 @@ def dedup_hard_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.transform(Dedup("customer_id", "updated_at", FEED_DELETES))
 
 
-_FEED_COLUMNS = "customer_id email age country updated_at _change_type _commit_version _commit_timestamp"
+_FEED_COLUMNS = (
+    "customer_id email age country updated_at _change_type _commit_version _commit_timestamp"
+)
 
 DEDUP_HARD_DELETE_SQL = f"""
 {_fingerprinted_sql("customer_feed", _FEED_COLUMNS, "updated_at _commit_timestamp")}

@@ -11,8 +11,9 @@ from cupel.operators.feeds import ChangeFeed
 from cupel.operators.skew import lookup
 from cupel.session import concurrently
 from cupel.shop.tables import NEWEST_CUSTOMER_SQL, Shop, midnight
+from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
-from cupel.streaming.replay import TableReplay
+from cupel.streaming.runner import catch_up, stream_in_batches
 from cupel.streaming.sinks import upsert
 
 CUSTOMER_FEED = ChangeFeed(keys=["customer_id"], tie_break=["updated_at"])
@@ -25,13 +26,16 @@ _DECIDING_SQL = f"ORDER BY _commit_version DESC, deleted DESC, {NEWEST_CUSTOMER_
 _VALUES_SQL = "customer_id, email, age, country, updated_at"
 
 
-def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_change_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a replica of the other system's customers from its feed, and return the live ones."""
-    space = Workspace(spark)
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
     replica = space.table("customer_replica")
-    TableReplay(space, Shop(spark, data_dir).read("customer_feed")).run(
-        lambda rows, batch: upsert(replica, CUSTOMER_FEED.events(rows), CUSTOMER_FEED.versioning, batch)
-    )
+
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        upsert(replica, CUSTOMER_FEED.events(rows), CUSTOMER_FEED.versioning, batch)
+
+    feed = stream_in_batches(space, shop.path("customer_feed"))
+    catch_up(feed, space.progress("customer_replica"), merge)
     return CUSTOMER_FEED.live(replica.read()).drop(COMMIT_TIMESTAMP)
 
 
@@ -59,7 +63,7 @@ FROM commits WINDOW own AS (PARTITION BY customer_id ORDER BY _commit_version) Q
 
 
 def feed_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one change per customer that brings a consumer who stopped at the end of January up to date."""
+    """One change per customer, to bring a consumer that stopped after January up to date."""
     seen = F.col(COMMIT_TIMESTAMP) < midnight("2025-02-01")
     return CUSTOMER_FEED.net_changes(Shop(spark, data_dir).read("customer_feed"), seen)
 
@@ -89,12 +93,13 @@ WITH commits AS (
     FROM customer_feed WHERE customer_id IS NOT NULL GROUP BY ALL),
 facts AS (
     SELECT *, 'update_preimage' IN kinds AS pre, 'update_postimage' IN kinds AS post,
-        lag('delete' NOT IN kinds, 1, false) OVER (PARTITION BY customer_id ORDER BY _commit_version)
-            AS existed
+        lag('delete' NOT IN kinds, 1, false)
+            OVER (PARTITION BY customer_id ORDER BY _commit_version) AS existed
     FROM commits),
 findings AS (
     SELECT customer_id, _commit_version, unnest([
-        if(post AND NOT pre, 'missing_preimage', NULL), if(pre AND NOT post, 'missing_postimage', NULL),
+        if(post AND NOT pre, 'missing_preimage', NULL),
+        if(pre AND NOT post, 'missing_postimage', NULL),
         if((pre OR post OR 'delete' IN kinds) AND NOT existed, 'change_without_row', NULL),
         if('insert' IN kinds AND existed, 'insert_over_row', NULL)]) AS problem
     FROM facts)
@@ -106,7 +111,8 @@ def extract_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between one full customer export and the next."""
     exports = Shop(spark, data_dir).read("customer_extracts")
     watched = ["country", "email", "tier", "record_state"]
-    changes = diff_exports(exports, "extract_date", Versioning("customer_id", "updated_at"), watched)
+    versioning = Versioning("customer_id", "updated_at")
+    changes = diff_exports(exports, "extract_date", versioning, watched)
     return changes.select("extract_date", "customer_id", "_change_type", *watched)
 
 
@@ -124,8 +130,10 @@ carried AS (
     SELECT next_date AS extract_date, customer_id, state AS old
     FROM listed JOIN exports USING (extract_date) WHERE next_date IS NOT NULL),
 changed AS (
-    FROM listed FULL JOIN carried USING (extract_date, customer_id) WHERE state IS DISTINCT FROM old)
-SELECT extract_date, customer_id, if(old IS NULL, 'insert', 'update_postimage') AS _change_type, state.*
+    FROM listed FULL JOIN carried USING (extract_date, customer_id)
+    WHERE state IS DISTINCT FROM old)
+SELECT extract_date, customer_id, if(old IS NULL, 'insert', 'update_postimage') AS _change_type,
+    state.*
 FROM changed WHERE state IS NOT NULL
 UNION ALL
 SELECT extract_date, customer_id, if(state IS NULL, 'delete', 'update_preimage'), old.*

@@ -29,7 +29,7 @@ def _ingest(lines: DataFrame, name: str, line_format: LineFormat) -> DataFrame:
 
 
 def ingest_order_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest JSON-lines order files as they land: their records as text, and their malformed lines."""
+    """Ingest JSON-lines order files as they land: their records as text, and malformed lines."""
     return _ingest(Shop(spark, data_dir).read("order_json_lines"), "orders", ORDER_FILES)
 
 
@@ -45,7 +45,8 @@ _FIELDS_SQL = ", ".join(
 
 ORDER_RECORDS_SQL = f"""
 order_records AS (
-    SELECT file_name, landed_at, {_FIELDS_SQL}, if(object IS NULL, line_text, NULL) AS malformed_line
+    SELECT file_name, landed_at, {_FIELDS_SQL},
+        if(object IS NULL, line_text, NULL) AS malformed_line
     FROM (SELECT *, {_OBJECT_SQL} AS object FROM order_json_lines)
     WHERE trim(line_text, ' ') <> '')"""
 
@@ -82,7 +83,7 @@ FROM checked
 
 
 def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field and value type in the order files, since when it has come, and whether it is expected."""
+    """Each field and value type in the order files, when it began, and whether it is expected."""
     lines = Shop(spark, data_dir).read("order_json_lines")
     fields = lines.select("file_name", "landed_at", F.inline(json_field_types(F.col("line_text"))))
     expected = F.col("field_name").isin(*_ORDER_FIELDS) & F.col("json_type").isin("string", "null")
@@ -110,7 +111,7 @@ FROM members GROUP BY field_name, json_type
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order file, how many records came over a day late or after a newer version of their order."""
+    """Per order file, how many records came over a day late or after a newer version."""
     lines = Shop(spark, data_dir).read("order_json_lines")
     parsed = ORDER_FILES.records(lines, "line_text", "file_name", "landed_at")
     timed = parsed.select("order_id", "landed_at", order_time().alias("ordered_at"), "file_name")
@@ -141,6 +142,7 @@ compared AS (
         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
     FROM timed)
 SELECT file_name, count(*) AS record_count, count(*) FILTER (lag > 86400) AS late_records,
-    count(*) FILTER (newest_before > ordered_at) AS out_of_order_records, max(lag) AS max_lag_seconds
+    count(*) FILTER (newest_before > ordered_at) AS out_of_order_records,
+    max(lag) AS max_lag_seconds
 FROM compared GROUP BY file_name
 """

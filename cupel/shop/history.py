@@ -29,7 +29,8 @@ versions AS (
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table as it stood at the start of each month of the quarter."""
     shop = Shop(spark, data_dir)
-    return history.as_of_dates(shop.valid("customers"), shop.spec("customers").versioning, MONTH_STARTS)
+    customers, versioning = shop.valid("customers"), shop.spec("customers").versioning
+    return history.as_of_dates(customers, versioning, MONTH_STARTS)
 
 
 CUSTOMERS_AS_OF_SQL = f"WITH {CUSTOMERS_SQL}" + "UNION ALL".join(
@@ -47,9 +48,8 @@ def orders_with_customer_at_order_time(spark: SparkSession, data_dir: str) -> Da
     shop = Shop(spark, data_dir)
     orders = Workspace(spark).materialize(shop.current("orders").drop("status", "order_date"))
     details = {"email": "email", "country": "country", "customer_updated_at": "updated_at"}
-    return history.as_of_join(
-        orders, "order_timestamp", shop.valid("customers"), shop.spec("customers").versioning, details
-    )
+    customers, versioning = shop.valid("customers"), shop.spec("customers").versioning
+    return history.as_of_join(orders, "order_timestamp", customers, versioning, details)
 
 
 ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL = f"""
@@ -64,13 +64,14 @@ ASOF LEFT JOIN versions v ON o.customer_id = v.customer_id AND order_timestamp >
 def detect_changed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions that changed the email, age or country, and not just the time."""
     shop = Shop(spark, data_dir)
-    versioning = shop.spec("customers").versioning
-    return history.changed_versions(shop.valid("customers"), versioning, ["email", "age", "country"])
+    customers, versioning = shop.valid("customers"), shop.spec("customers").versioning
+    return history.changed_versions(customers, versioning, ["email", "age", "country"])
 
 
 DETECT_CHANGED_VERSIONS_SQL = f"""
 WITH {CUSTOMERS_SQL}, {_CUSTOMER_VERSIONS_SQL}
-SELECT *, md5(concat_ws('||', email, coalesce(CAST(age AS VARCHAR), 'NULL'), country)) AS content_hash,
+SELECT *,
+    md5(concat_ws('||', email, coalesce(CAST(age AS VARCHAR), 'NULL'), country)) AS content_hash,
     lag(content_hash) OVER (PARTITION BY customer_id ORDER BY updated_at) AS previous_hash
 FROM versions QUALIFY content_hash IS DISTINCT FROM previous_hash
 """
@@ -116,8 +117,10 @@ SELECT *, count(*) AS order_count FROM states GROUP BY ALL
 """
 
 
-def compact_version_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the order log with every version from March on, but only each order's last one before."""
+def compact_version_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the order log with all versions from March on, but only each order's last before."""
     shop = Shop(spark, data_dir)
     log, versioning = shop.valid("orders").drop("order_date"), shop.spec("orders").versioning
     compacted = Workspace(spark, work_dir).table("orders_compacted")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cupel.operators.dedup import count_copies
 from cupel.plans.refinery import SILVER_PROPERTIES
 from cupel.session import concurrently, small_table
-from cupel.shop.tables import ORDERS_SQL, Shop, midnight, order_time
-from cupel.sources.catalog import append_rows, create_table
+from cupel.shop.tables import ORDERS_SQL, Shop
+from cupel.sources.catalog import append_rows, create_table, declare_files
 from cupel.sources.workspace import Workspace
 from cupel.streaming.runner import start_copy
 
@@ -63,7 +63,8 @@ def load_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run_no in (1, 2):
         loaded = load_landing(shop, space).items()
-        counts += concurrently(spark, [partial(count, table, run_no, name) for table, name in loaded])
+        counting = [partial(count, table, run_no, name) for table, name in loaded]
+        counts += concurrently(spark, counting)
     return small_table(
         spark, counts, "table_name string, run_no int, stored_rows long, distinct_rows long"
     )
@@ -80,20 +81,19 @@ LOAD_LANDING_TABLES_SQL = "UNION ALL".join(
 )
 
 
-def stream_raw_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the order landing table, unchanged, into a named raw table that later stages can stream.
+def stream_raw_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Copy the landed orders, unchanged, into a named raw table that later stages can stream.
 
-    The orders before March land first. The copy is restarted for the rest and takes only those.
+    The first run takes the rows that are there, and each later run only those appended since.
     """
-    orders, space = Shop(spark, data_dir).raw("orders"), Workspace(spark)
-    schema = space.schema("bronze", LAYERS["bronze"])
-    landing, raw, raw_path = f"{schema}.orders", f"{schema}.orders_bronze_raw", space.path("raw")
-    create_table(spark, landing, LANDING_COLUMNS["orders"], "Every delivered version of the orders")
-    create_table(spark, raw, LANDING_COLUMNS["orders"], f"Copy of {landing}", location=raw_path)
-    early = (order_time() < midnight("2025-03-01")).eqNullSafe(True)
-    for arriving in (early, ~early):
-        append_rows(orders.where(arriving), landing)
-        start_copy(spark.readStream.table(landing), space.progress("raw"), raw_path).awaitTermination()
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
+    schema, columns = space.schema("bronze", LAYERS["bronze"]), LANDING_COLUMNS["orders"]
+    landing, raw = f"{schema}.landed_orders", f"{schema}.orders_copy"
+    raw_path, progress = space.path("orders_copy"), space.progress("orders_copy")
+    declare_files(spark, landing, columns, shop.path("bronze_orders"), "Orders as they land")
+    create_table(spark, raw, columns, f"Every row of {landing}, unchanged", location=raw_path)
+    start_copy(spark.readStream.table(landing), progress, raw_path).awaitTermination()
+    spark.catalog.refreshTable(raw)
     return spark.table(raw)
 
 
@@ -101,7 +101,7 @@ STREAM_RAW_COPY_SQL = "SELECT * FROM bronze_orders"
 
 
 def read_silver_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish current orders as a table partitioned by date, and read only February's partitions."""
+    """Publish current orders as a table partitioned by date, and read only February from it."""
     orders = Shop(spark, data_dir).current("orders")
     name = f"{Workspace(spark).schema('silver', LAYERS['silver'])}.silver_orders"
     create_table(spark, name, orders.schema, "Current orders", SILVER_PROPERTIES, ["order_date"])

@@ -16,8 +16,10 @@ from cupel.sources.workspace import Workspace
 PLAUSIBLE_PRICE = Rule("plausible_price", "unit_price BETWEEN low_price AND high_price")
 
 
-def learn_price_bounds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a plausible price range per article from before March, and count later lines outside it."""
+def learn_price_bounds(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store each article's plausible prices from before March, and count later lines outside."""
     lines = Shop(spark, data_dir).raw("order_lines").withColumn("sku", F.upper("sku"))
     past = F.col("updated_at") < midnight("2025-03-01")
     space, training = Workspace(spark, work_dir), lines.where(past & (F.col("unit_price") > 0))
@@ -61,13 +63,17 @@ FROM bounds b LEFT JOIN lines l ON b.sku = l.sku AND NOT past GROUP BY ALL
 """
 
 
-def learn_country_fill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def learn_country_fill(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Learn countries from email domains on the rows before February, and predict all other rows.
 
     Where a predicted row has a country of its own, ``actual_country`` shows how good the fill is.
     """
-    customers = Shop(spark, data_dir).raw("customers").withColumn("actual_country", F.upper("country"))
-    training = (F.isnotnull("country") & (F.col("updated_at") < midnight("2025-02-01"))).eqNullSafe(True)
+    raw = Shop(spark, data_dir).raw("customers")
+    customers = raw.withColumn("actual_country", F.upper("country"))
+    past = F.col("updated_at") < midnight("2025-02-01")
+    training = (F.isnotnull("country") & past).eqNullSafe(True)
     clue, model = domain(F.col("email")), Workspace(spark, work_dir).table("country_by_domain")
     fill = LearnedFill.fit(customers.where(training), clue, F.col("actual_country"), model)
     predicted = fill.predict(customers.where(~training), clue, "predicted_country")

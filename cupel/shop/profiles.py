@@ -12,7 +12,7 @@ from cupel.shop.tables import AMOUNT_SQL, Shop, order_amount, order_time, per_ta
 
 
 def profile_bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first check of a customer load: its rows, its ids, and the ids and emails that are missing."""
+    """A first check of a customer load: its rows, its ids, and missing ids and emails."""
     customers = Shop(spark, data_dir).raw("customers")
     summary = load_summary(customers, "cust_id", {"null_emails": F.isnull("email")})
     return per_table({"customers": summary.withColumnRenamed("distinct_keys", "distinct_cust_ids")})
@@ -28,9 +28,10 @@ FROM bronze_customers
 
 
 def profile_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first check of an order load: its rows, its ids, missing ids, and missing or unpaid amounts."""
+    """A first check of an order load: its rows, its ids, missing ids and bad amounts."""
     bad_amount = F.isnull("amount") | (order_amount() <= 0)
-    summary = load_summary(Shop(spark, data_dir).raw("orders"), "order_id", {"bad_amounts": bad_amount})
+    orders = Shop(spark, data_dir).raw("orders")
+    summary = load_summary(orders, "order_id", {"bad_amounts": bad_amount})
     return per_table({"orders": summary.withColumnRenamed("distinct_keys", "distinct_order_ids")})
 
 
@@ -57,7 +58,8 @@ _TEXT_COLUMNS = {
 PROFILE_COLUMNS_SQL = "UNION ALL".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS total_rows,
-        count(*) - count({name}) AS null_rows, count(*) FILTER (trim({name}, ' ') = '') AS blank_rows,
+        count(*) - count({name}) AS null_rows,
+        count(*) FILTER (trim({name}, ' ') = '') AS blank_rows,
         count(DISTINCT {name}) AS distinct_values, CAST(max(length({name})) AS INT) AS max_length
     FROM bronze_{table}
     """
@@ -67,7 +69,7 @@ PROFILE_COLUMNS_SQL = "UNION ALL".join(
 
 
 def profile_versions_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers and orders have each number of versions, and how much is mere repetition."""
+    """How many customers and orders have each number of versions, and how much is repetition."""
     shop = Shop(spark, data_dir)
     keys = {"customers": "cust_id", "orders": "order_id"}
     return per_table({name: versions_per_key(shop.raw(name), [key]) for name, key in keys.items()})
@@ -109,7 +111,7 @@ FROM bronze_orders ORDER BY sort_rank
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct orders and buyers in the raw rows, for each ``day`` and for ``all``."""
+    """Estimates of the distinct orders and buyers in the raw rows, per ``day`` and for ``all``."""
     orders = Shop(spark, data_dir).raw("orders").withColumn("order_date", F.to_date(order_time()))
     counted = {"approx_orders": "order_id", "approx_customers": "customer_id"}
     return sketches.distinct_counts(orders, "order_date", counted).selectExpr(
@@ -118,7 +120,7 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The low, middle and high order amounts of each day, to set thresholds by and to notice drift."""
+    """The low, middle and high order amounts of each day, to set thresholds and notice drift."""
     wanted = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     return sketches.quantiles(Shop(spark, data_dir).valid("orders"), "order_date", "amount", wanted)
 
@@ -127,4 +129,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that hold at least 1% of a raw table, as a shared account or a retry loop does."""
     shop = Shop(spark, data_dir)
     customers = sketches.frequent_values(shop.raw("customers"), ["cust_id"])
-    return customers.union(sketches.frequent_values(shop.raw("orders"), ["order_id", "customer_id"]))
+    orders = sketches.frequent_values(shop.raw("orders"), ["order_id", "customer_id"])
+    return customers.union(orders)

@@ -39,14 +39,15 @@ LINE_RULES = [
 
 
 def expect_rule_set(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The order lines that pass the drop rules, with their ``warnings``. Violation counts are stored."""
+    """The order lines that pass the drop rules, with ``warnings``. Violation counts are stored."""
     lines, rules = Shop(spark, data_dir).raw("order_lines"), RuleSet.from_config(LINE_RULES)
     Workspace(spark, work_dir).table("order_lines_rule_metrics").replace(rules.metrics(lines))
     return rules.with_warnings(rules.accepted(lines))
 
 
 EXPECT_RULE_SET_SQL = """
-SELECT *, concat_ws(',', if(sku IS NULL, 'has_sku', NULL), if(unit_price > 0, NULL, 'positive_price'),
+SELECT *, concat_ws(',', if(sku IS NULL, 'has_sku', NULL),
+    if(unit_price > 0, NULL, 'positive_price'),
     if(updated_at IS NULL, 'has_time', NULL)) AS warnings
 FROM bronze_order_lines WHERE order_id IS NOT NULL AND line_item_id IS NOT NULL AND quantity > 0
 """
@@ -57,19 +58,24 @@ GATES = {
         {"name": "positive_amount", "constraint": "amount > 0", "action": "drop"},
     ],
     "order_lines": [
-        {"name": "valid_version", "constraint": "(version_number > 0) IS NOT FALSE", "action": "fail"},
+        {
+            "name": "valid_version",
+            "constraint": "version_number IS NULL OR version_number > 0",
+            "action": "fail",
+        },
         {"name": "has_order_id", "constraint": "order_id IS NOT NULL", "action": "drop"},
     ],
 }
 
 
 def expect_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load orders and order lines behind fail rules. A refused load stores nothing and stops no other."""
+    """Load orders and order lines behind fail rules, each on its own. A refusal stores nothing."""
     shop, space = Shop(spark, data_dir), Workspace(spark)
     steps = {"orders": shop.spec("orders").transformations, "order_lines": []}
 
     def attempt(name: str) -> tuple:
-        spec = TableSpec(name, transformations=steps[name], expectations=GATES[name], outputs=STAGING)
+        rules = GATES[name]
+        spec = TableSpec(name, transformations=steps[name], expectations=rules, outputs=STAGING)
         gate = Refinery(space, spec)
         try:
             outcome = (gate.load(shop.raw(name)).rows, 0, "published")
@@ -77,8 +83,11 @@ def expect_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             outcome = (refusal.rows, sum(refusal.violations.values()), "failed")
         return name, *outcome, gate.staging.read().count() if gate.staging.exists() else 0
 
-    columns = "table_name string, input_rows long, violations long, outcome string, stored_rows long"
-    return small_table(spark, concurrently(spark, [partial(attempt, name) for name in GATES]), columns)
+    return small_table(
+        spark,
+        concurrently(spark, [partial(attempt, name) for name in GATES]),
+        "table_name string, input_rows long, violations long, outcome string, stored_rows long",
+    )
 
 
 EXPECT_FAIL_GATE_SQL = f"""
@@ -97,7 +106,7 @@ AGE_GATE = [{"name": "age_not_negative", "constraint": "age IS NULL OR age >= 0"
 
 
 def stream_fail_rule_halt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the customer feed month by month until a negative age halts it, and say how far it got.
+    """Stream the customer feed by month until a negative age halts it, and say how far it got.
 
     The failed month records no progress, so a restart meets it again until it is dealt with.
     """
@@ -116,7 +125,8 @@ def stream_fail_rule_halt(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = gate.staging.read() if gate.staging.exists() else small_table(spark, [], feed.schema)
     halt = F.date_from_unix_date(F.lit(halted_on))
-    outcome = F.when(F.col("batch_month") == halt, "failed").when(F.col("batch_month") > halt, "not_run")
+    batch_month = F.col("batch_month")
+    outcome = F.when(batch_month == halt, "failed").when(batch_month > halt, "not_run")
     return (
         feed.select(month, F.lit(False).alias("stored"))
         .union(stored.select(month, F.lit(True)))
@@ -193,7 +203,7 @@ AMOUNT_REPAIRS = [
 
 
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend amounts like ``$4.10`` and ``12,50`` in quarantine, and return the orders that this changes."""
+    """Mend amounts like ``$4.10`` and ``12,50`` in quarantine, and return the changed orders."""
     shop = Shop(spark, data_dir)
     raw = shop.raw("orders")
     orders = Refinery(Workspace(spark), shop.spec("orders").storing(QUARANTINE, SILVER, CHANGES))
@@ -227,7 +237,7 @@ QUALIFY recovered
 
 
 def stale_or_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the drop rules kept out of silver altogether, or left at an outdated version."""
+    """The orders that drop rules kept out of silver altogether, or left at an outdated version."""
     shop = Shop(spark, data_dir)
     spec = shop.spec("orders")
     return harmed_keys(spec.cleaned(shop.raw("orders")), spec.rules, spec.versioning)
@@ -236,7 +246,8 @@ def stale_or_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 STALE_OR_LOST_KEYS_SQL = f"""
 WITH {ORDERS_SQL},
 per_order AS (
-    SELECT order_id, count(*) FILTER (amount > 0) AS valid_rows, count(*) - valid_rows AS rejected_rows,
+    SELECT order_id, count(*) FILTER (amount > 0) AS valid_rows,
+        count(*) - valid_rows AS rejected_rows,
         max(order_timestamp) FILTER (amount > 0) AS latest_valid_at,
         max(order_timestamp) FILTER ((amount > 0) IS NOT TRUE) AS latest_rejected_at
     FROM cleaned_orders WHERE order_id IS NOT NULL GROUP BY order_id)

@@ -28,6 +28,7 @@ from cupel.shop.tables import (
 )
 from cupel.sources.workspace import Workspace
 from cupel.streaming.replay import TableReplay
+from cupel.streaming.runner import stream_in_batches
 
 
 def _run(shop: Shop, name: str, work_dir: str | None, *outputs: str) -> Refinery:
@@ -37,7 +38,7 @@ def _run(shop: Shop, name: str, work_dir: str | None, *outputs: str) -> Refinery
 
 
 def _run_configuration(shop: Shop, name: str, work_dir: str | None) -> dict[str, Refinery]:
-    """Publish into the workspace's own schema, so that separate runs do not take each other's names."""
+    """Publish into the workspace's own schema, so that no run takes the names of another."""
     space, config = Workspace(shop.spark, work_dir), shop.configuration(name)
     return refine(space, replace(config, schema=space.schema(config.schema)))
 
@@ -65,7 +66,9 @@ def stage_customers(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return _run(Shop(spark, data_dir), "customers", work_dir, RAW, STAGING).staging.read()
 
 
-STAGE_CUSTOMERS_SQL = f"WITH {CUSTOMERS_SQL} SELECT *, 'bronze' AS _source_layer FROM valid_customers"
+STAGE_CUSTOMERS_SQL = f"""
+WITH {CUSTOMERS_SQL} SELECT *, 'bronze' AS _source_layer FROM valid_customers
+"""
 
 
 def stage_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -108,7 +111,9 @@ REFINE_CONFIGURED_TABLES_SQL = f"WITH {CUSTOMERS_SQL}, {ORDERS_SQL}" + "UNION AL
 )
 
 
-def refine_added_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def refine_added_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The current order lines. Everything about this table is in ``config/order_lines.json``."""
     tables = _run_configuration(Shop(spark, data_dir), "order_lines", work_dir)
     return tables["order_lines"].silver.read()
@@ -128,14 +133,15 @@ QUALIFY row_number() OVER (PARTITION BY order_id, line_item_id
 """
 
 
-def refine_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream customers into a stored type 2 history: each version with the range when it was valid."""
-    shop, space = Shop(spark, data_dir), Workspace(spark)
-    replay = TableReplay(space, shop.raw("customers"))
-    spec = replace(shop.spec("customers"), scd_type=2, outputs=SILVER)
-    history = Refinery(space, spec, source=replay.stream())
-    for _ in replay:
-        history.run()
+def refine_customers_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Stream customers into a stored type 2 history: each version with its range of validity."""
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
+    spec = replace(shop.spec("customers"), table_name="customer_history", scd_type=2)
+    source = stream_in_batches(space, spec.bronze_path)
+    history = Refinery(space, spec.storing(SILVER), source=source)
+    history.run()
     return history.silver.read().drop(*AUDIT_COLUMNS)
 
 
@@ -154,8 +160,8 @@ FROM versions
 def resume_orders_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three scheduled runs of the order refinement, with what each read and what it left in silver.
 
-    The orders before March are there for the first run and the rest for the second. Every run starts
-    from the workspace alone, and the third finds nothing to do.
+    The orders before March are there for the first run and the rest for the second. Every run
+    starts from the workspace alone, and the third finds nothing to do.
     """
     shop, space = Shop(spark, data_dir), Workspace(spark)
     due = F.when(order_time() < midnight("2025-03-01"), 1).otherwise(2)
@@ -168,7 +174,9 @@ def resume_orders_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         read, dropped = sum(t.rows for t in tallies), sum(t.dropped_rows for t in tallies)
         stored = orders.silver.read().agg(F.count("*"), F.zeroifnull(F.sum("amount"))).first()
         runs.append((run_no, read, dropped, *stored))
-    columns = "run_no int, rows_read long, rows_dropped long, silver_rows long, silver_amount double"
+    columns = (
+        "run_no int, rows_read long, rows_dropped long, silver_rows long, silver_amount double"
+    )
     return small_table(spark, runs, columns)
 
 
@@ -205,12 +213,12 @@ def recover_customers_after_crash(spark: SparkSession, data_dir: str) -> DataFra
     restart gets that batch again, and must double nothing.
     """
     shop, space = Shop(spark, data_dir), Workspace(spark)
-    replay = TableReplay(space, shop.raw("customers"))
     spec = shop.spec("customers").storing(STAGING, QUARANTINE, SILVER)
-    customers = Refinery(space, spec, source=replay.stream())
-    for earlier_deliveries, _ in enumerate(replay):
-        with suppress(_Interruption):
-            customers.run(after_batch=None if earlier_deliveries else _interrupt)
+    source = stream_in_batches(space, spec.bronze_path)
+    with suppress(_Interruption):
+        Refinery(space, spec, source=source).run(after_batch=_interrupt)
+    customers = Refinery(space, spec, source=source)
+    customers.run()
 
     outputs = {
         "staging_rows": customers.staging,
@@ -233,7 +241,7 @@ FROM cleaned_customers c GROUP BY country
 
 
 def rebuild_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver customers with the age rule dropping rows, and list whom that removes or sets back."""
+    """Rebuild silver customers with the age rule dropping rows, and list whom that affects."""
     shop, space = Shop(spark, data_dir), Workspace(spark)
     lenient = _run(shop, "customers", space.root, SILVER)
     old = lenient.silver.read().drop(*AUDIT_COLUMNS)
@@ -244,9 +252,10 @@ def rebuild_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     strict = Refinery(space, replace(lenient.spec, expectations=rules))
     strict.run(full_refresh=True)
+    new = strict.silver.read()
     return (
         old.alias("old")
-        .join(strict.silver.read().alias("new"), F.expr("old.customer_id = new.customer_id"), "left")
+        .join(new.alias("new"), F.expr("old.customer_id = new.customer_id"), "left")
         .where(~same_values("old", "new", old.columns))
         .selectExpr(
             "old.customer_id",
@@ -265,13 +274,16 @@ rebuilt AS (
     FROM valid_customers WHERE age BETWEEN 1 AND 149
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {NEWEST_CUSTOMER_SQL}) = 1)
 SELECT o.customer_id, if(n.customer_id IS NULL, 'removed', 'replaced') AS outcome,
-    o.age AS old_age, o.updated_at AS old_updated_at, n.age AS new_age, n.updated_at AS new_updated_at
+    o.age AS old_age, o.updated_at AS old_updated_at,
+    n.age AS new_age, n.updated_at AS new_updated_at
 FROM current_customers o LEFT JOIN rebuilt n ON o.customer_id = n.customer_id
 WHERE (o.age BETWEEN 1 AND 149) IS NOT TRUE
 """
 
 
-def verify_silver_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def verify_silver_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Bring both silver tables up to date, read them back, and account for every source key."""
     shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
 
@@ -285,11 +297,13 @@ def verify_silver_tables(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 VERIFY_SILVER_TABLES_SQL = f"WITH {CUSTOMERS_SQL}, {ORDERS_SQL}" + "UNION ALL".join(
     f"""
-    SELECT '{table}' AS table_name, (SELECT count(DISTINCT {key}) FROM cleaned_{table}) AS source_keys,
+    SELECT '{table}' AS table_name,
+        (SELECT count(DISTINCT {key}) FROM cleaned_{table}) AS source_keys,
         count(*) AS silver_rows,
         (SELECT count(DISTINCT {key}) FROM cleaned_{table} ANTI JOIN current_{table} USING ({key}))
             AS lost_keys,
-        count(*) - count(DISTINCT {key}) AS duplicate_keys, count(*) FILTER ({warned}) AS warned_rows
+        count(*) - count(DISTINCT {key}) AS duplicate_keys,
+        count(*) FILTER ({warned}) AS warned_rows
     FROM current_{table}
     """
     for table, key, warned in [

@@ -1,7 +1,7 @@
 """Reports across the refined tables.
 
-Each side is reduced to a few rows per key before it is joined, so a guest account that holds a large
-share of the orders weighs no more than any other buyer.
+Each side is reduced to a few rows per key before it is joined, so a guest account that holds a
+large share of the orders weighs no more than any other buyer.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVENUE_BY_COUNTRY_MONTH_SQL = f"""
 WITH {CUSTOMERS_SQL}, {ORDERS_SQL}
-SELECT country, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS order_count,
+SELECT country, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+    count(*) AS order_count,
     count(DISTINCT customer_id) AS buyer_count, sum(amount) AS total_amount
 FROM current_orders LEFT JOIN current_customers USING (customer_id) GROUP BY ALL
 """

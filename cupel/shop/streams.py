@@ -1,10 +1,12 @@
 """Tables that are kept up to date batch by batch: deduplicated rows, counts and enriched orders.
 
-Each job replays its source in two deliveries and is stopped and restarted in between.
+Given the same ``work_dir`` again, a job takes in only the rows that have landed since its last run.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +21,33 @@ from cupel.shop.feeds import CUSTOMER_FEED
 from cupel.shop.tables import COUNTRY_SQL, CUSTOMERS_SQL, ORDERS_SQL, Shop, order_time
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
-from cupel.streaming.replay import TableReplay
+from cupel.streaming.runner import catch_up, stream_in_batches
 from cupel.streaming.sinks import add_counts, append_unseen, upsert, upsert_with_summary
 
 
-def stream_drop_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redelivered_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store each raw order row once, however late its sender delivers it again."""
-    space = Workspace(spark)
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
     delivered = space.table("orders_delivered", ["order_week"])
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        append_unseen(delivered, rows.withColumn("order_week", F.trunc(order_time(), "week")), batch)
+        dated = rows.withColumn("order_week", F.trunc(order_time(), "week"))
+        append_unseen(delivered, dated, batch)
 
-    TableReplay(space, Shop(spark, data_dir).raw("orders")).run(store)
+    catch_up(shop.stream("bronze_orders"), space.progress("orders_delivered"), store)
     return delivered.read().drop("order_week")
 
 
 STREAM_DROP_REDELIVERED_ROWS_SQL = "SELECT DISTINCT * FROM bronze_orders"
 
 
-def stream_dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest version of each order line, with the winners that a single batch would give."""
-    space = Workspace(spark)
+def stream_dedup_order_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Keep the newest version of each order line, with the winners that one batch would give."""
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
     winners = space.table("order_lines_deduplicated")
     ranking = ["updated_at", "version_number", Prefer(FINGERPRINT, highest=False)]
 
@@ -48,7 +55,8 @@ def stream_dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed = rows.dropna(subset=LINE_KEY)
         upsert(winners, with_fingerprint(keyed), Versioning(LINE_KEY, ranking), batch)
 
-    TableReplay(space, Shop(spark, data_dir).raw("order_lines")).run(merge)
+    lines = stream_in_batches(space, shop.path("bronze_order_lines"))
+    catch_up(lines, space.progress("order_lines_deduplicated"), merge)
     return winners.read()
 
 
@@ -57,9 +65,11 @@ FROM ({DEDUP_COMPOSITE_SQL}) WHERE order_id IS NOT NULL AND line_item_id IS NOT
 """
 
 
-def stream_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_by_day(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count the order rules' violations per order date, where a bad upstream release stands out."""
-    shop, space = Shop(spark, data_dir), Workspace(spark)
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
     spec, daily = shop.spec("orders"), space.table("order_quality_by_day")
     columns = {
         "valid_order_id": "null_key_rows",
@@ -75,7 +85,7 @@ def stream_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         add_counts(daily, counts, ["order_date"], batch)
 
-    TableReplay(space, shop.raw("orders")).run(count)
+    catch_up(shop.stream("bronze_orders"), space.progress("order_quality_by_day"), count)
     return daily.read()
 
 
@@ -89,30 +99,34 @@ FROM cleaned_orders GROUP BY order_date
 """
 
 
-def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers that the feed adds to and removes from each country. Repeats count once."""
-    space = Workspace(spark)
+def stream_country_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Count the customers that the feed adds to and removes from each country, ignoring repeats."""
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
     seen, totals = space.table("feed_rows_seen", ["commit_week"]), space.table("country_counts")
     country = F.coalesce(F.upper("country"), F.lit("UNKNOWN")).alias("country")
     leaves = is_type(DELETE) | is_type(PREIMAGE)
 
-    def tally(rows: DataFrame) -> DataFrame:
+    def count(batch: Batch, new_rows: DataFrame) -> None:
         added, removed = F.count_if(~leaves), F.count_if(leaves)
-        return rows.groupBy(country).agg(
+        counts = new_rows.groupBy(country).agg(
             added.alias("added"), removed.alias("removed"), (added - removed).alias("net_customers")
         )
+        add_counts(totals, counts, ["country"], batch)
 
-    def count(rows: DataFrame, batch: Batch) -> None:
-        dated = CUSTOMER_FEED.keyed(rows).withColumn("commit_week", F.trunc(COMMIT_TIMESTAMP, "week"))
-        append_unseen(seen, dated, batch, lambda new: add_counts(totals, tally(new), ["country"], batch))
+    def take_in(rows: DataFrame, batch: Batch) -> None:
+        dated = rows.withColumn("commit_week", F.trunc(COMMIT_TIMESTAMP, "week"))
+        append_unseen(seen, CUSTOMER_FEED.keyed(dated), batch, on_new=partial(count, batch))
 
-    TableReplay(space, Shop(spark, data_dir).read("customer_feed")).run(count)
+    catch_up(shop.stream("customer_feed"), space.progress("country_counts"), take_in)
     return totals.read()
 
 
 STREAM_COUNTRY_COUNTS_SQL = f"""
 WITH moves AS (
-    SELECT {COUNTRY_SQL} AS country, (_change_type IN ('delete', 'update_preimage')) IS TRUE AS leaves
+    SELECT {COUNTRY_SQL} AS country,
+        (_change_type IN ('delete', 'update_preimage')) IS TRUE AS leaves
     FROM (SELECT DISTINCT * FROM customer_feed WHERE customer_id IS NOT NULL))
 SELECT country, count(*) FILTER (NOT leaves) AS added, count(*) FILTER (leaves) AS removed,
     added - removed AS net_customers
@@ -120,11 +134,13 @@ FROM moves GROUP BY country
 """
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep order counts and revenue per day and status, as newer versions replace older ones."""
-    shop, space = Shop(spark, data_dir), Workspace(spark)
-    spec = shop.spec("orders")
-    silver, revenue = space.table("silver_orders", spec.partition_by), space.table("daily_revenue")
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
+    spec, revenue = shop.spec("orders"), space.table("daily_revenue")
+    counted = space.table("orders_counted", spec.partition_by)
 
     def total(orders: DataFrame) -> DataFrame:
         return orders.groupBy("order_date", "status").agg(
@@ -132,9 +148,9 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        upsert_with_summary(silver, spec.valid(rows), spec.versioning, revenue, total, batch)
+        upsert_with_summary(counted, spec.valid(rows), spec.versioning, revenue, total, batch)
 
-    TableReplay(space, shop.raw("orders")).run(merge)
+    catch_up(stream_in_batches(space, spec.bronze_path), space.progress("daily_revenue"), merge)
     return revenue.read()
 
 
@@ -145,10 +161,12 @@ FROM current_orders GROUP BY ALL
 """
 
 
-def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_orders(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store every valid order row with its buyer's current country and age."""
-    shop, space = Shop(spark, data_dir), Workspace(spark)
-    customers, enriched = space.table("silver_customers"), space.table("orders_enriched")
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
+    customers, enriched = space.table("current_buyers"), space.table("orders_enriched")
     customers.replace(shop.current("customers"))
     buyers = customers.read().selectExpr("customer_id", "true AS customer_known", "country", "age")
 
@@ -157,7 +175,7 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         known = joined.fillna({"customer_known": False})
         enriched.append(known.select(*rows.columns, "customer_known", "country", "age"), batch)
 
-    TableReplay(space, shop.raw("orders")).run(enrich)
+    catch_up(shop.stream("bronze_orders"), space.progress("orders_enriched"), enrich)
     return enriched.read()
 
 

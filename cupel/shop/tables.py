@@ -24,20 +24,24 @@ CUSTOMER_FILES = LineFormat.csv(
 
 
 class Shop:
-    """The tables in one data folder. The shop keeps its books in UTC, so the session is set to it."""
+    """The tables in one data folder. The session is set to UTC, in which the books are kept."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
+    def path(self, table: str) -> str:
+        """The Parquet file or folder of a table."""
+        return f"{self.data_dir}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         """A whole table, as it is stored."""
-        return self.spark.read.parquet(f"{self.data_dir}/{table}.parquet")
+        return self.spark.read.parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
         """A whole table as a stream."""
-        return stream_parquet(self.spark, f"{self.data_dir}/{table}.parquet")
+        return stream_parquet(self.spark, self.path(table))
 
     def configuration(self, name: str = "shop") -> Configuration:
         """One of the JSON configurations in ``config``, pointed at this data folder."""
@@ -99,7 +103,8 @@ ORDER_COLUMNS_SQL = f"""order_id, customer_id, {AMOUNT_SQL} AS amount,
     {DATE_SQL} AS order_date"""
 
 NEWEST_CUSTOMER_SQL = (
-    "updated_at DESC NULLS LAST, email DESC NULLS LAST, age DESC NULLS LAST, country DESC NULLS LAST"
+    "updated_at DESC NULLS LAST, email DESC NULLS LAST, age DESC NULLS LAST, "
+    "country DESC NULLS LAST"
 )
 NEWEST_ORDER_SQL = (
     "order_timestamp DESC NULLS LAST, customer_id DESC NULLS LAST, amount DESC NULLS LAST, "

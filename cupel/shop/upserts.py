@@ -1,4 +1,4 @@
-"""Merging later rows into a stored silver table: increments, backfills, moves and second sources."""
+"""Merging later rows into a stored table: increments, backfills, moves and second sources."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ from cupel.streaming.sinks import upsert
 
 
 def merge_order_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed order files into silver orders, and report the ``action`` on each of their orders."""
+    """Merge the landed order files into silver orders, and report the ``action`` on each order."""
     shop, space = Shop(spark, data_dir), Workspace(spark)
     spec = shop.spec("orders")
     silver, log = space.table("silver_orders", spec.partition_by), space.table("merge_log")
@@ -49,8 +49,8 @@ def merge_order_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert(silver, increment, spec.versioning, on_outcomes=log.append)
     outcome = F.col(CHANGE_TYPE)
     action = F.when(outcome == INSERT, "inserted").when(outcome == POSTIMAGE, "updated")
-    merged = log.read().where(outcome != PREIMAGE).withColumn("action", action.otherwise("unchanged"))
-    return merged.drop("order_date", CHANGE_TYPE)
+    merged = log.read().where(outcome != PREIMAGE).drop("order_date")
+    return merged.withColumn("action", action.otherwise("unchanged")).drop(CHANGE_TYPE)
 
 
 MERGE_ORDER_INCREMENT_SQL = f"""
@@ -96,7 +96,7 @@ FROM current_customers
 
 
 def upsert_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders as placed, upsert what happened to them since, and balance each date partition."""
+    """Store the orders as placed, upsert what happened since, and balance each date partition."""
     shop = Shop(spark, data_dir)
     spec, orders = shop.spec("orders"), shop.valid("orders")
     silver = Workspace(spark).table("silver_orders", spec.partition_by)
@@ -108,7 +108,9 @@ def upsert_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Each order is counted once in the partition where it was and once in that where it is.
     places = before.join(after, "order_id", "full").selectExpr(
-        "stack(2, old, false, new, true) AS (place, now)", "old <> new AS moved", "old IS NULL AS fresh"
+        "stack(2, old, false, new, true) AS (place, now)",
+        "old <> new AS moved",
+        "old IS NULL AS fresh",
     )
     return (
         places.where("place IS NOT NULL")
@@ -142,7 +144,9 @@ FROM places GROUP BY order_date
 """
 
 
-def upsert_two_sources(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def upsert_two_sources(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """One table of current customers from both customer systems. The newest row wins, whole.
 
     Both sources feed one query, which tracks each on its own, so the table has a single writer.
@@ -175,7 +179,7 @@ QUALIFY row_number() OVER (
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed that silver customers publish when March's rows are upserted into the earlier state."""
+    """The feed that silver customers publish when March's rows are upserted into older ones."""
     shop = Shop(spark, data_dir)
     raw = shop.raw("customers")
     recent = (F.col("updated_at") >= midnight("2025-03-01")).eqNullSafe(True)

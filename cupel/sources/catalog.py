@@ -61,6 +61,21 @@ def create_table(
     )
 
 
+def declare_files(
+    spark: SparkSession, name: str, columns: str, path: str, comment: str = ""
+) -> None:
+    """Give a table name, if it is free, to an existing Parquet folder or file, copying nothing."""
+    options = ""
+    if SharedPath(spark, path).is_file():
+        # Only a folder can be read as a stream, so a file is picked out of the one that holds it.
+        path, _, file_name = path.rpartition("/")
+        options = f"OPTIONS (pathGlobFilter {sql_text(file_name)})"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_name(name)} ({columns}) USING parquet {options} "
+        f"{_location(spark, path or '.')} COMMENT {sql_text(comment)}"
+    )
+
+
 def append_rows(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append to a named table with these partition columns, matching columns by position."""
     with writing_partitions(rows.sparkSession, partition_by):
@@ -110,7 +125,7 @@ def _partition(root: str, folder: str) -> str:
 
 
 def _labels(comment: str, properties: Mapping[str, str] | None) -> str:
-    pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in (properties or {}).items())
+    pairs = ", ".join(" = ".join(map(sql_text, pair)) for pair in (properties or {}).items())
     return f"COMMENT {sql_text(comment)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
 
 

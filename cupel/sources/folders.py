@@ -45,9 +45,14 @@ class SharedPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match the pattern, relative to the folder."""
+        matches = self._matches(pattern)
+        if not matches:
+            return []
+        # The paths leave the JVM as one text. Fetched one by one, each costs several round trips.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        paths = [status.getPath().toString() for status in self._matches(pattern)]
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\n")]
 
     def last(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches the pattern."""
@@ -59,9 +64,13 @@ class SharedPath:
         with closing(self._files.open(self._path)) as source:
             return bytes(source.readAllBytes()).decode()
 
+    def draft(self) -> SharedPath:
+        """An unused path beside this one, to be filled and then moved here."""
+        return SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+
     def create_text(self, text: str) -> None:
         """Make a small file appear all at once. Raises ``FileExistsError`` if there is one."""
-        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self.draft()
         with closing(self._files.create(draft._path, False)) as sink:
             sink.write(bytearray(text.encode()))
         draft.move_to(self)

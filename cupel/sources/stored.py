@@ -187,12 +187,13 @@ class StoredTable:
         if kept and _describe(layout) != _describe(base):
             raise ValueError(f"{self.path} holds {_describe(base)}, not {_describe(layout)}")
 
+        applied = {batch.stream: batch.number} if batch else {}
         content = {
             "version": layout.version,
             "schema": layout.schema.jsonValue(),
             "partition_by": layout.partition_by,
             "folders": kept + self._write_folders(rows, layout, sort_by),
-            "last_batches": {**base.last_batches, **({batch.stream: batch.number} if batch else {})},
+            "last_batches": {**base.last_batches, **applied},
         }
         version_file = SharedPath(self.spark, f"{self.path}/versions/{layout.version:012d}.json")
         try:
@@ -213,7 +214,7 @@ class StoredTable:
         in_use = {folder.partition("/")[0] for folder in latest.folders}
         unused = {write for write in data.glob(f"{WRITE}=*") if write < in_progress} - in_use
         for write in in_use:
-            unused |= set(data.glob(write + "/*=*" * (len(latest.levels) - 1)))
+            unused |= set(self._folders_of(write, latest))
         return [f"{self.data_path}/{name}" for name in sorted(unused - set(latest.folders))]
 
     def _read(self, snapshot: Snapshot, *extra: str) -> DataFrame:
@@ -221,10 +222,15 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         reader = self.spark.read.schema(snapshot.file_schema).option("basePath", self.data_path)
         files = reader.parquet(*[f"{self.data_path}/{folder}" for folder in snapshot.folders])
-        parts = [files.where(rows).selectExpr(*cols, *extra) for cols, rows in snapshot.selections()]
+        parts = [
+            files.where(condition).selectExpr(*columns, *extra)
+            for columns, condition in snapshot.selections()
+        ]
         return reduce(DataFrame.union, parts)
 
-    def _write_folders(self, rows: DataFrame, layout: Snapshot, sort_by: Sequence[str]) -> list[str]:
+    def _write_folders(
+        self, rows: DataFrame, layout: Snapshot, sort_by: Sequence[str]
+    ) -> list[str]:
         for partition, side in layout.side_columns.items():
             value = column(partition)
             fits = (F.octet_length(value) <= _MAX_FOLDER_BYTES) & value.rlike(_FOLDER_TEXT)
@@ -241,7 +247,11 @@ class StoredTable:
             else:
                 writer = by_partition(rows, layout.partition_by).write
                 writer.parquet(f"{target}/{CHUNK}=0", partitionBy=list(layout.partition_by))
-        return SharedPath(self.spark, self.data_path).glob(write + "/*=*" * (len(layout.levels) - 1))
+        return self._folders_of(write, layout)
+
+    def _folders_of(self, write: str, layout: Snapshot) -> list[str]:
+        pattern = write + "/*=*" * (len(layout.levels) - 1)
+        return SharedPath(self.spark, self.data_path).glob(pattern)
 
 
 def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

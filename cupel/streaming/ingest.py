@@ -114,16 +114,18 @@ class FileIngest:
         )
         good = parsed.where("record IS NOT NULL").select(FILE_NAME, "record.*")
         bad = parsed.where("record IS NULL").drop("record").hint("rebalance")
-        outputs = {self.records: good, self.quarantine: bad}
+        store_good = partial(self.records.append, good, batch)
+        store_bad = partial(self.quarantine.append, bad, batch)
         with cached(parsed):
-            concurrently(self._spark, [partial(t.append, rows, batch) for t, rows in outputs.items()])
+            concurrently(self._spark, [store_good, store_bad])
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Drop each file's first line, whatever it holds. A scan always yields lines in file order."""
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
     headers = numbered.where("at_start").groupBy("path").agg(F.min("line_id").alias("line_id"))
-    return numbered.join(headers.select("line_id"), "line_id", "anti")
+    # One number per file, which is less than the list of files that Spark holds for the batch.
+    return numbered.join(F.broadcast(headers.select("line_id")), "line_id", "anti")
 
 
 def _file_name() -> Column:

@@ -1,21 +1,21 @@
-"""Replaying stored rows into a landing folder, delivery by delivery.
+"""Replaying stored rows into a landing folder, in a chosen order of deliveries.
 
-A streaming job can then work through a backlog in portions, just as it would have met them live.
-The rows are written once, unchanged, and each delivery lands by a single rename.
+This is for backfills and archives, where it matters which rows a streaming job meets first. The
+rows are written once, unchanged, and each delivery lands by a single rename.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.session import shuffle_partitions
 from cupel.sources.folders import SharedPath
 from cupel.sources.workspace import Workspace
 from cupel.streaming.ingest import FILE_NAME
-from cupel.streaming.runner import Handler, catch_up, stream_parquet
+from cupel.streaming.runner import stream_parquet
 
 _DELIVERY = "_delivery"
 _MIN_PIECE_LINES, _MAX_PIECE_LINES = 10_000, 1_000_000
@@ -26,7 +26,6 @@ class Deliveries:
 
     def __init__(self, space: Workspace, name: str):
         self.spark = space.spark
-        self._progress = space.progress(name)
         self.folder = space.path(f"{name}/landed")
         self._waiting = SharedPath(space.spark, space.path(f"{name}/waiting"))
         SharedPath(space.spark, self.folder).make_folder()
@@ -46,28 +45,18 @@ class Deliveries:
 
 
 class TableReplay(Deliveries):
-    """The rows of a table as Parquet deliveries.
+    """The rows of a table as Parquet deliveries, numbered by the expression ``delivery``."""
 
-    ``delivery`` gives each row's delivery as a whole number. By default rows are dealt into two by
-    lot, so that versions arrive out of order and repeats arrive apart.
-    """
-
-    def __init__(
-        self, space: Workspace, rows: DataFrame, delivery: Column | None = None, name: str = "replay"
-    ):
+    def __init__(self, space: Workspace, rows: DataFrame, delivery: Column, name: str = "replay"):
         super().__init__(space, name)
         self._schema = rows.schema
-        number = F.floor(F.rand(seed=1) * 2) + 1 if delivery is None else delivery
-        rows.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(str(self._waiting))
+        numbered = rows.withColumn(_DELIVERY, delivery)
+        numbered.write.partitionBy(_DELIVERY).parquet(str(self._waiting))
 
     def stream(self) -> DataFrame:
         """The landing folder as a stream."""
-        return stream_parquet(self.spark, self.folder, self._schema, {"recursiveFileLookup": "true"})
-
-    def run(self, handle: Handler) -> None:
-        """Stream each delivery to ``handle``, stopping and restarting the stream in between."""
-        for _ in self:
-            catch_up(self.stream(), self._progress, handle)
+        options = {"recursiveFileLookup": "true"}
+        return stream_parquet(self.spark, self.folder, self._schema, options)
 
 
 class FileReplay(Deliveries):
@@ -90,20 +79,19 @@ class FileReplay(Deliveries):
         super().__init__(space, name)
         tasks = shuffle_partitions(space.spark)
         if lines_per_piece is None:
-            lines_per_piece = min(_MIN_PIECE_LINES + lines.count() // (4 * tasks), _MAX_PIECE_LINES)
+            fair_share = lines.count() // (4 * tasks)
+            lines_per_piece = min(_MIN_PIECE_LINES + fair_share, _MAX_PIECE_LINES)
         pieced = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-        first_line = F.min(F.struct("line_no", "line_text")).alias("first")
-        starts = pieced.groupBy(FILE_NAME, "piece").agg(F.min(delivery).alias("due"), first_line)
-        pieces = starts.selectExpr(
-            FILE_NAME,
-            "piece",
-            f"min(due) OVER (PARTITION BY {FILE_NAME}) AS {_DELIVERY}",
-            f"nullif(min(first) OVER (PARTITION BY {FILE_NAME}), first) AS missing_header",
-        )
-        place = [_DELIVERY, FILE_NAME, "piece"]
-        content = pieced.join(pieces, [FILE_NAME, "piece"]).select(*place, "line_no", "line_text")
+        piece, first_line = [FILE_NAME, "piece"], F.min(F.struct("line_no", "line_text"))
+        starts = pieced.groupBy(piece).agg(F.min(delivery).alias("due"), first_line.alias("first"))
+
+        content = pieced.select(*piece, "line_no", "line_text")
+        whole_file = Window.partitionBy(FILE_NAME)
         if header:
-            continued = pieces.where("missing_header IS NOT NULL")
-            content = content.union(continued.select(*place, "missing_header.*"))
-        ordered = content.repartition(tasks, *place).sortWithinPartitions(*place, "line_no")
-        ordered.drop("line_no").write.partitionBy(*place).text(str(self._waiting))
+            headers = starts.withColumn("header", F.min("first").over(whole_file))
+            content = content.union(headers.where("header <> first").select(*piece, "header.*"))
+        schedule = starts.select(*piece, F.min("due").over(whole_file).alias(_DELIVERY))
+        # The lines are gathered by piece before the join, which then needs no shuffle of its own.
+        scheduled = content.repartition(tasks, *piece).join(schedule, piece, "left")
+        ordered = scheduled.sortWithinPartitions(_DELIVERY, *piece, "line_no")
+        ordered.drop("line_no").write.partitionBy(_DELIVERY, *piece).text(str(self._waiting))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from cupel.session import small_table
 from cupel.sources.folders import SharedPath
 from cupel.sources.stored import Batch
+from cupel.sources.workspace import Workspace
 
 Handler = Callable[[DataFrame, Batch], object]
 
@@ -30,13 +32,32 @@ def stream_parquet(
     return reader.options(**(options or {})).parquet(path)
 
 
+def stream_in_batches(space: Workspace, path: str, batches: int = 2) -> DataFrame:
+    """A Parquet table as a stream that divides its backlog, so that a failure costs only a part.
+
+    A folder is read where it lies, some files at a time. Spark cannot divide a file between
+    batches, so a table that is a single file is first cut into pieces in the workspace.
+    """
+    spark, table = space.spark, space.spark.read.parquet(path)
+    if SharedPath(spark, path).is_file():
+        pieces = SharedPath(spark, space.path(f"pieces/{path.rpartition('/')[2]}"))
+        if not pieces.exists():
+            draft, piece_rows = pieces.draft(), math.ceil(table.count() / batches)
+            table.write.option("maxRecordsPerFile", piece_rows).parquet(str(draft))
+            draft.move_to(pieces)
+        path = str(pieces)
+        table = spark.read.schema(table.schema).parquet(path)
+    batch_files = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    return stream_parquet(spark, path, table.schema, {"maxFilesPerTrigger": str(batch_files)})
+
+
 def start(
     stream: DataFrame, progress: str, handle: Handler, every: str | None = None
 ) -> StreamingQuery:
     """Start passing micro-batches to ``handle``, keeping progress in the folder ``progress``.
 
-    The query ends when it has caught up, or polls at an interval such as ``"1 minute"``. Progress is
-    recorded after the handler returns, so a batch that was interrupted comes again.
+    The query ends when it has caught up, or polls at an interval such as ``"1 minute"``. Progress
+    is recorded after the handler returns, so a batch that was interrupted comes again.
     """
 
     def identify(rows: DataFrame, number: int) -> None:

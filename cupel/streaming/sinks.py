@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from cupel.operators.changes import (
     POSTIMAGE,
     PREIMAGE,
     UNCHANGED,
+    UNTOUCHED,
     apply_changes,
     join_on_keys,
     rows_of,
@@ -47,36 +49,68 @@ def upsert(
 ) -> None:
     """Keep the winning row of each key. A late or repeated row never replaces a newer one.
 
-    Keys are matched across partitions, since a new version may belong in another. Only the folders
-    that lose a row are rewritten, so inserts and late rows rewrite nothing. ``on_outcomes`` gets the
-    result of ``upsert_outcomes`` for the keys of the batch.
+    Keys are matched across partitions, since a new version may belong in another. Folders that hold
+    none of the batch's keys are never rewritten. ``on_outcomes`` gets the result of
+    ``upsert_outcomes`` for the keys of the batch.
     """
     base = table.snapshot()
     if base.holds(batch):
         return
-    keys, incoming = versioning.keys, versioning.current(rows)
+    incoming = versioning.current(rows)
+    store = partial(table.write, base=base, batch=batch, sort_by=versioning.keys)
     if not base.folders:
-        if on_outcomes:
-            on_outcomes(incoming.withColumn(CHANGE_TYPE, F.lit(INSERT)))
-        table.write(incoming, base, batch, sort_by=keys)
+        with cached(incoming) if on_outcomes else nullcontext():
+            if on_outcomes:
+                on_outcomes(incoming.withColumn(CHANGE_TYPE, F.lit(INSERT)))
+            store(incoming)
         return
 
     with cached(incoming):
-        side, whole = _join_side(incoming, keys), table.located(base)
+        few_keys = fits_broadcast(incoming.select(all_quoted(versioning.keys)))
+        merge = _merge_by_broadcast if few_keys else _merge_by_shuffle
+        merge(table.located(base), incoming, versioning, store, on_outcomes)
 
-        def rivals(part: Located) -> DataFrame:
-            return join_on_keys(part.rows, side(incoming), keys, "semi")
 
-        # The first pass reads the key columns alone, and tells the second which folders to open.
-        stored = rivals(whole.holding(rivals(whole)) if len(whole.folders) > 1 else whole)
-        with cached(upsert_outcomes(stored, incoming, versioning)) as outcomes:
-            beaten, winners = rows_of(outcomes, PREIMAGE), rows_of(outcomes, INSERT, POSTIMAGE)
-            stale = whole.holding(beaten)
-            if on_outcomes:
-                on_outcomes(outcomes.drop(FOLDER))
-            if stale.folders or not winners.isEmpty():
-                merged = join_on_keys(stale.rows, side(beaten), keys, "anti").unionByName(winners)
-                table.write(merged.drop(FOLDER), base, batch, stale.folders, sort_by=keys)
+def _merge_by_broadcast(
+    whole: Located,
+    incoming: DataFrame,
+    versioning: Versioning,
+    store: Callable[..., None],
+    on_outcomes: Listener | None,
+) -> None:
+    """Fetch the batch's rivals from the table, and rewrite only the folders where one loses."""
+    keys = versioning.keys
+
+    def rivals(part: Located) -> DataFrame:
+        return join_on_keys(part.rows, F.broadcast(incoming), keys, "semi")
+
+    # The first pass reads the key columns alone, and tells the second which folders to open.
+    stored = rivals(whole.holding(rivals(whole)) if len(whole.folders) > 1 else whole)
+    with cached(upsert_outcomes(stored, incoming, versioning)) as outcomes:
+        beaten, winners = rows_of(outcomes, PREIMAGE), rows_of(outcomes, INSERT, POSTIMAGE)
+        stale = whole.holding(beaten)
+        if on_outcomes:
+            on_outcomes(outcomes.drop(FOLDER))
+        if stale.folders or not winners.isEmpty():
+            # The beaten keys are some of the measured ones.
+            survivors = join_on_keys(stale.rows, F.broadcast(beaten), keys, "anti")
+            store(survivors.unionByName(winners).drop(FOLDER), replacing=stale.folders)
+
+
+def _merge_by_shuffle(
+    whole: Located,
+    incoming: DataFrame,
+    versioning: Versioning,
+    store: Callable[..., None],
+    on_outcomes: Listener | None,
+) -> None:
+    """Rank the batch together with all rows of the folders that hold its keys, in one shuffle."""
+    touched = whole.holding(join_on_keys(whole.rows, incoming, versioning.keys, "semi"))
+    outcomes = upsert_outcomes(touched.rows.drop(FOLDER), incoming, versioning)
+    if on_outcomes:
+        with cached(outcomes.where(F.col(CHANGE_TYPE) != UNTOUCHED)) as contested:
+            on_outcomes(contested)
+    store(rows_of(outcomes, INSERT, POSTIMAGE, UNCHANGED, UNTOUCHED), replacing=touched.folders)
 
 
 def extend_history(
@@ -191,8 +225,3 @@ def _in_partitions(rows: DataFrame, partition_by: Sequence[str]) -> Column:
         return text.isin(sorted(values - {None})) | (text.isNull() & F.lit(None in values))
 
     return all_of(among(text, {row[i] for row in found}) for i, text in enumerate(texts))
-
-
-def _join_side(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """How to offer these keys, or any subset of them, to a join."""
-    return F.broadcast if fits_broadcast(rows.select(all_quoted(keys))) else lambda side: side

@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats a few rows as a large table: keys get hot and nothing fits a broadcast."""
+    """A session that treats a few rows as a large table: keys get hot and nothing is broadcast."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_PROBE_SETTING, "4")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")

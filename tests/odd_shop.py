@@ -26,16 +26,19 @@ EMAILS = [None] * 60 + ["", "  ", "NULL", "\tt@x.test", " n@x.test", "É@x.test
 EMAILS += [f"{pad}user{n}@mail{n % 3}.test{pad}" for n in range(400) for pad in ("", " ")]
 AGES = [None, "", "0", "-1", "+7", " 41 ", "007", "149", "150", "30", "31", "41 yrs", "3.0", "1e2"]
 AGES += ["2147483647", "2147483648", "\t9", "٣"]
-COUNTRIES = [None, "", " ", "042", "42", "north", "North", "NORTH ", "Straße", "雲嶺", "a/b=c%20", "x}"]
-COUNTRIES += ["{y*", "__HIVE_DEFAULT_PARTITION__", "far " * 90, "l'île, sud", "two\nlines", "a+b", ".."]
+COUNTRIES = [None, "", " ", "042", "42", "north", "North", "NORTH ", "Straße", "雲嶺", "a/b=c%20"]
+COUNTRIES += ["x}", "{y*", "__HIVE_DEFAULT_PARTITION__", "far " * 90, "l'île, sud", "two\nlines"]
+COUNTRIES += ["a+b", ".."]
 TIMES = [None, at("1970-01-01"), at("2099-12-31"), at("2024-12-31T23:59:59.999999")]
 TIMES += [at(f"2025-0{month}-01") for month in (1, 2, 3)]
 TIMES += [at(f"2025-0{month}-1{day}T08:05:00.120") for month in (1, 2, 3) for day in range(4)]
-AMOUNTS = [None, "", "0", "-0.0", "-3.5", "NaN", "Infinity", "1e999", "12d", "0x1p3", "$4.10", "12,50"]
+AMOUNTS = [None, "", "0", "-0.0", "-3.5", "NaN", "Infinity", "1e999", "12d", "0x1p3"]
+AMOUNTS += ["$4.10", "12,50"]
 AMOUNTS += ["$1,5", "1,000.00"] + ["5", " 12.50 ", "+.5", "7.", "1.25e2", "3000000000", "20.00"] * 4
 STATUSES = [None, "", "placed", "PLACED", "Placed", "placed ", "paid", "Paid", "größer", "payé"]
 TIME_TEXTS = [None, "", "tbd", "2025", "2025-1-5", "08:05:00", "31.01.2025 08:05", "2025-02-30"]
-TIME_TEXTS += ["0000-00-00 00:00:00", "1970-01-01 00:00:00", "2099-12-31", "2025-03-01", "2025-04-01"]
+TIME_TEXTS += ["0000-00-00 00:00:00", "1970-01-01 00:00:00", "2099-12-31"]
+TIME_TEXTS += ["2025-03-01", "2025-04-01"]
 TIME_TEXTS += ["2025-03-01T05:29:59+05:30", "2025-02-28 23:59:59", "2025-01-31T23:00:00-07:00"]
 TIME_TEXTS += ["2025-01-15T08:05:00Z", "2025-01-15 08:05:00", "2025-03-31 23:59:59.999900"]
 TIME_TEXTS += [f"2025-0{month}-10 0{hour}:00:00" for month in (1, 2, 3) for hour in range(4)]
@@ -142,7 +145,8 @@ def write(folder: Path, rows: int) -> str:
         pq.write_table(pa.Table.from_pylist(drawn, schema), folder / f"{name}.parquet")
 
     orders = [json.dumps(_draw(lots, COLUMNS["bronze_orders"])) for _ in range(120)]
-    for name, texts in {"order_json_lines": JSON_LINES + orders, "customer_csv_lines": CSV_LINES}.items():
+    files = {"order_json_lines": JSON_LINES + orders, "customer_csv_lines": CSV_LINES}
+    for name, texts in files.items():
         pq.write_table(_lines(lots, texts, rows), folder / f"{name}.parquet")
     return str(folder)
 
@@ -158,5 +162,6 @@ def _lines(lots: random.Random, texts: list[str], rows: int) -> pa.Table:
         landed_at = at(f"2025-04-0{FILE_NAMES.index(name) // 2 + 1}")
         lines.append((name, lengths[name], landed_at, lots.choice(texts)))
     lots.shuffle(lines)
-    schema = pa.schema({"file_name": TEXT, "line_no": pa.int64(), "landed_at": TIME, "line_text": TEXT})
+    columns = {"file_name": TEXT, "line_no": pa.int64(), "landed_at": TIME, "line_text": TEXT}
+    schema = pa.schema(columns)
     return pa.Table.from_pylist([dict(zip(schema.names, line)) for line in lines], schema)

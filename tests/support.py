@@ -52,7 +52,8 @@ def plan_of(df: DataFrame) -> str:
 def files_read(df: DataFrame) -> int:
     """How many files the scans of a plan open."""
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
-    return sum(leaves.apply(n).selectedPartitions().totalNumberOfFiles() for n in range(leaves.size()))
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
 
 
 def shop_jobs() -> dict[str, tuple[Callable, str | None]]:
@@ -74,8 +75,16 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def without_clock(result: pa.Table) -> pa.Table:
+    """A result without its processing time, which differs from run to run but is never null."""
+    if "_ingested_at" not in result.column_names:
+        return result
+    assert result["_ingested_at"].null_count == 0
+    return result.drop_columns("_ingested_at")
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows, in any row order. Sums of doubles may differ in the last digits."""
+    """Same columns, types and rows, in any order. Sums of doubles may differ in the last digits."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

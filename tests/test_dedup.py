@@ -45,7 +45,8 @@ def test_fingerprint_spelling(spark):
     row = spark.sql(
         "SELECT 'é ' a, NULL b, TIMESTAMP '2025-01-31 08:05:00.120' c, true d, 4.50 e, '' f"
     )
-    assert with_fingerprint(row).first()[-1] == md5("é ||NULL||2025-01-31 08:05:00.12||true||4.50||")
+    as_text = "é ||NULL||2025-01-31 08:05:00.12||true||4.50||"
+    assert with_fingerprint(row).first()[-1] == md5(as_text)
     assert with_fingerprint(row, ["d", "a"]).first()[-1] == md5("true||é ")
 
 
@@ -94,7 +95,8 @@ def test_awkward_column_names_survive(spark):
 
 def test_versioning_breaks_ties_by_content_and_not_by_arrival(spark):
     rows = spark.sql("""
-        FROM VALUES (1, 5, 9, 'a', map('k', 2)), (1, 5, 8, 'b', map('k', 1)), (1, 5, 7, 'b', map('k', 2)),
+        FROM VALUES (1, 5, 9, 'a', map('k', 2)), (1, 5, 8, 'b', map('k', 1)),
+            (1, 5, 7, 'b', map('k', 2)),
             (1, 5, 6, NULL, NULL), (1, NULL, 5, 'z', NULL) AS t(id, seq, _ingested_at, v, tags)
     """)
     assert_rows(Versioning("id", "seq").current(rows).select("_ingested_at"), [(7,)])

@@ -58,7 +58,8 @@ def test_as_of_join_takes_the_version_at_or_before(either):
 
 
 def test_daily_counts_carry_states_over_quiet_days(spark):
-    rows = versions(spark, (1, 1, "old"), (1, 2, "new"), (1, 5, None), (2, 4, "new"), (2, 9, "late"))
+    states = [(1, 1, "old"), (1, 2, "new"), (1, 5, None), (2, 4, "new"), (2, 9, "late")]
+    rows = versions(spark, *states)
     counts = history.daily_state_counts(rows, BY_TIME, "state", date(2025, 1, 3), date(2025, 1, 6))
     assert_rows(
         counts.withColumn("report_date", F.day("report_date")),
@@ -88,19 +89,23 @@ def test_an_export_without_any_key_still_counts_as_an_export(spark):
 def test_a_delete_wins_its_commit_and_leaves_a_gap_in_the_history(spark):
     rows = [(1, "a", None, 0), (1, "z", "insert", 2), (1, "a", "delete", 2), (1, "b", "insert", 5)]
     feed = small_table(spark, [*rows, (2, "c", "delete", 1), (2, "c", "update_preimage", 3)], FEED)
-    assert_rows(ChangeFeed(["id"]).history(feed), [(1, "a", 0, 2, "delete"), (1, "b", 5, None, None)])
+    ranges = ChangeFeed(["id"]).history(feed)
+    assert_rows(ranges, [(1, "a", 0, 2, "delete"), (1, "b", 5, None, None)])
     assert_rows(ChangeFeed(["id"]).current(feed), [(1, "b", 5)])
 
 
 def test_a_sound_feed_has_no_gaps(spark):
-    types = [(None, 0), ("update_preimage", 1), ("update_postimage", 1), ("delete", 4), ("insert", 6)]
+    types = [(None, 0), ("update_preimage", 1), ("update_postimage", 1)]
+    types += [("delete", 4), ("insert", 6)]
     feed = small_table(spark, [(1, "v", *entry) for entry in types], FEED)
     assert ChangeFeed(["id"]).gaps(feed).isEmpty()
-    assert_rows(ChangeFeed(["id"]).gaps(feed.where("_commit_version <> 4")), [(1, 6, "insert_over_row")])
+    without_delete = feed.where("_commit_version <> 4")
+    assert_rows(ChangeFeed(["id"]).gaps(without_delete), [(1, 6, "insert_over_row")])
 
 
 def test_one_unusual_day_does_not_hide_the_next(spark):
     sizes = [100, 104, 98, 101, 97, 103, 100, 400, 20, 102]
-    rows = small_table(spark, [(date(2025, 1, n), s) for n, s in enumerate(sizes, 1)], "day date, n int")
+    days = [(date(2025, 1, n), size) for n, size in enumerate(sizes, 1)]
+    rows = small_table(spark, days, "day date, n int")
     found = unusual_days(rows, "day", {"rows": F.sum("n")})
     assert_rows(found.drop("day", "measure"), [(400, 100, 2), (20, 100.5, 2.5)])

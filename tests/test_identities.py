@@ -28,9 +28,11 @@ def components(nodes, pairs) -> dict:
 def test_clusters_follow_long_chains_hubs_and_cycles(strained, space_of):
     ids = random.Random(1).sample(range(1_000), 200)
     chain, hub, cycle = ids[:40], ids[40:180], ids[180:190]
-    pairs = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *zip(cycle, cycle[1:] + cycle)]
+    pairs = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub)]
+    pairs += zip(cycle, cycle[1:] + cycle)
     uses = [(node, f"link {n}") for n, pair in enumerate(pairs) for node in pair]
-    uses += [(node, value) for node in ids for value in (None, "", "placeholder")] + [(None, "link 0")]
+    uses += [(node, value) for node in ids for value in (None, "", "placeholder")]
+    uses += [(None, "link 0")]
 
     least = components(ids, pairs)
     sizes = Counter(least.values())
@@ -59,7 +61,8 @@ def test_each_kind_of_slip_is_found_and_weighed(spark, space):
     ]
     rows = [(f"a{n}", first, 30, "N", 1) for n, (first, *_) in enumerate(people)]
     rows += [(f"b{n}", *person[1:4], None) for n, person in enumerate(people)]
-    rows += [(f"p{n}", "none@mail.test", 30, "N", 1) for n in range(4)] + [("q", "non@mail.test", 30, "N", 1)]
+    rows += [(f"p{n}", "none@mail.test", 30, "N", 1) for n in range(4)]
+    rows += [("q", "non@mail.test", 30, "N", 1)]
     rows += [(None, "ann.le@mail.test", 30, "N", 1), ("r", None, 30, "N", 1), ("s", "", 30, "N", 1)]
     rows += [("self", email, 30, "N", 1) for email in ("ida.may@mail.test", "ida.ma@mail.test")]
     found = misspelt_duplicates(space, small_table(spark, rows * 2, SIGHTINGS), max_users=3)
@@ -87,6 +90,24 @@ def test_pairs_connect_the_same_accounts_as_comparing_all_with_all(spark, space)
     assert components(emails, found) == components(emails, close)
 
 
+def test_no_plausible_match_is_missed_in_a_crowded_block(spark, space):
+    lots = random.Random(4)
+    emails = [f"{first}{last}@m.test" for first in "abc" for last in ascii_lowercase]
+    ages, countries = [None, *range(20, 60, 2), 2**31 - 1], [None, "any", "unknown", *"NSEW"]
+    people = [(email, email, lots.choice(ages), lots.choice(countries), 1) for email in emails]
+    plausible = {
+        (a, b)
+        for (a, _, age_a, home_a, _), (b, _, age_b, home_b, _) in combinations(people, 2)
+        if one_slip_apart(a, b)
+        and (None in (age_a, age_b) or abs(age_a - age_b) <= 2)
+        and (None in (home_a, home_b) or home_a == home_b)
+    }
+    matches = misspelt_duplicates(space, small_table(spark, people, SIGHTINGS), 50)
+    found = set(bag(matches.select("duplicate_of", "id")))
+    assert found and found <= plausible
+    assert {later for _, later in found} == {later for _, later in plausible}
+
+
 def test_the_shop_job_finds_every_plausible_pair_one_edit_apart(spark, medium_dir):
     compared = """
         WITH seen AS (

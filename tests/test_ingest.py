@@ -5,11 +5,14 @@ from __future__ import annotations
 import gzip
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from cupel import Batch
 from cupel.session import setting, small_table
 from cupel.streaming.ingest import FileIngest, LineFormat
 from cupel.streaming.replay import FileReplay, TableReplay
+from cupel.streaming.runner import catch_up, stream_in_batches
 from tests.support import assert_rows
 
 
@@ -47,18 +50,39 @@ def test_a_long_file_is_restored_in_ordered_pieces_that_each_have_the_header(spa
     pieces = [path.read_text() for path in sorted(Path(replay.folder).rglob("part-*"))]
     assert pieces == ["n\n2\n", "n\n3\n4\n5\n", "n\n6\n7\n"]
 
-    ingest = FileIngest(space, "t", replay.folder, LineFormat.csv("n int"), {"maxFilesPerTrigger": "2"})
+    options = {"maxFilesPerTrigger": "2"}
+    ingest = FileIngest(space, "t", replay.folder, LineFormat.csv("n int"), options)
     ingest.run()
     assert_rows(ingest.all_lines(), [("f.csv", n, None) for n in range(2, 8)])
 
 
-def test_a_replay_delivers_every_row_once_over_two_batches(spark, space):
+def batches_of(space, stream) -> dict[Batch, list[int]]:
+    """Catch up with a stream of ids, and say which batch brought which."""
     batches = {}
 
     def note(rows, batch):
-        batches[batch] = [row.id for row in rows.collect()]
+        batches[batch] = sorted(row.id for row in rows.collect())
 
-    TableReplay(space, spark.range(100)).run(note)
+    catch_up(stream, space.progress("ids"), note)
+    return batches
+
+
+def test_a_replay_delivers_every_row_once_in_the_chosen_order(spark, space):
+    replay, batches = TableReplay(space, spark.range(100), F.expr("if(id < 70, 10, 9)")), {}
+    for _ in replay:
+        batches |= batches_of(space, replay.stream())
     assert [batch.number for batch in batches] == [0, 1]
     assert len({batch.stream for batch in batches} - {None}) == 1
-    assert all(batches.values()) and sorted(sum(batches.values(), [])) == list(range(100))
+    assert list(batches.values()) == [list(range(70, 100)), list(range(70))]
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_backlog_comes_once_in_the_wanted_number_of_batches(spark, space, tmp_path, single_file):
+    folder = tmp_path / "ids"
+    spark.range(100, numPartitions=1 if single_file else 6).write.parquet(str(folder))
+    path = str(next(folder.glob("part-*")) if single_file else folder)
+
+    batches = list(batches_of(space, stream_in_batches(space, path, batches=3)).values())
+    assert len(batches) == 3 and all(batches) and sorted(sum(batches, [])) == list(range(100))
+    assert batches_of(space, stream_in_batches(space, path, batches=3)) == {}
+    assert Path(space.path("pieces")).exists() == single_file

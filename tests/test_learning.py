@@ -20,7 +20,8 @@ from tests.support import assert_rows, at, bag, run_sql, tuples
 
 def test_bounds_come_from_exact_quartiles(either, space_of):
     lots = random.Random(4)
-    groups = {size: sorted(lots.choices(range(2 * size), k=size)) for size in (9, 10, 11, 12, 13, 900)}
+    sizes = (9, 10, 11, 12, 13, 900)
+    groups = {size: sorted(lots.choices(range(2 * size), k=size)) for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     expected = []
     for size, values in groups.items():
@@ -60,7 +61,8 @@ def test_the_country_fill_does_well_on_held_out_rows(spark, medium_dir):
     hits = sum(row[3] == row[4] for row in labelled)
     by_domain = sum(row[3] == commonest.get(domain(row[1]), commonest[None]) for row in labelled)
     by_constant = sum(row[3] == commonest[None] for row in labelled)
-    assert len(labelled) > 1_000 and hits >= by_domain - 0.01 * len(labelled) and hits > 1.5 * by_constant
+    assert len(labelled) > 1_000
+    assert hits >= by_domain - 0.01 * len(labelled) and hits > 1.5 * by_constant
 
 
 def test_the_suggested_spec_runs_as_it_is(spark, space, medium_dir):
@@ -80,7 +82,8 @@ def test_the_suggested_spec_runs_as_it_is(spark, space, medium_dir):
 def test_suggestions_for_numbers_as_text_and_composite_keys(spark, medium_dir):
     shop = Shop(spark, medium_dir)
     orders = draft_spec("orders", suggest(shop.raw("orders")))
-    casts = {s["column"]: s["target_type"] for s in orders["transformations"] if s["type"] == "cast"}
+    order_steps = orders["transformations"]
+    casts = {s["column"]: s["target_type"] for s in order_steps if s["type"] == "cast"}
     assert casts == {"amount": "double", "order_timestamp": "timestamp"}
     assert (orders["primary_keys"], orders["sequence_by"]) == (["order_id"], ["order_timestamp"])
     lines = draft_spec("lines", suggest(shop.raw("order_lines")))

@@ -80,7 +80,8 @@ def damaged(lines: list[str], alphabet: str, count: int) -> set[str]:
 
 
 def test_json_lines_agree_with_a_strict_parser(spark):
-    whole = ['{"a":"x\\"y","b":-1.50}', '{"c":[1,{"d":null}],"a":true,"c":"2"}', '{"a":"1"},{"b":{}}']
+    whole = ['{"a":"x\\"y","b":-1.50}', '{"c":[1,{"d":null}],"a":true,"c":"2"}']
+    whole += ['{"a":"1"},{"b":{}}']
     lines = damaged(whole, '{}[]",:\\ 0a\'\t', 3_000)
     names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
     records = evaluate(spark, lambda line: json_record(line, ["a", "b"]), lines)

@@ -55,12 +55,14 @@ def test_the_shop_configuration_from_catalog_tables(spark, space):
     for name, sizes in {"customers": [14, 12, 9], "orders": [16, 14, 11]}.items():
         layers = [f"{name}_bronze_raw", f"{name}_silver_staging", f"silver_{name}"]
         assert [spark.table(f"{silver}.{layer}").count() for layer in layers] == sizes
-        assert spark.sql(f"SHOW TBLPROPERTIES {silver}.silver_{name} ('quality')").first()[1] == "silver"
+        quality = spark.sql(f"SHOW TBLPROPERTIES {silver}.silver_{name} ('quality')")
+        assert quality.first().value == "silver"
         assert_rows(tables[name].rule_totals().select("failed_rows"), [(1,)] * 3)
         report = verify(tables[name].spec, tables[name].read_source(), tables[name].silver.read())
         assert_rows(report, [(name, sizes[2] + 1, sizes[2], 1, 0, 1)])
+    customers = spark.table(f"{silver}.silver_customers")
     assert_rows(
-        spark.table(f"{silver}.silver_customers").where("age <> 30").select("email", "age", "country"),
+        customers.where("age <> 30").select("email", "age", "country"),
         [
             ("p@mail.test", 41, "NORLAND"),
             ("t3@mail.test", 52, "UNKNOWN"),
@@ -112,8 +114,36 @@ def test_each_run_reads_only_new_rows_even_in_a_new_session(spark, space, spec,
     assert_rows(content(space.table("silver_things")), [(1, 5, 10), (2, 5, 20), (3, 1, 30)])
 
 
+def test_rows_loaded_before_the_first_run_stay(spark, space, spec, land):
+    things = Refinery(space, spec)
+    things.load(small_table(spark, [(1, 5, "10"), (2, 5, "20")], "id int, seq int, size string"))
+    land((1, 4, "11"), (3, 1, "30"))
+    things.run()
+    assert_rows(content(things.silver), [(1, 5, 10), (2, 5, 20), (3, 1, 30)])
+    assert things.staging.read().count() == 4
+
+
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_the_folders_that_compacting_lists_are_never_read_again(space, spec, land, scd_type):
+    things = Refinery(space, replace(spec, scd_type=scd_type, outputs=["staging", "silver"]))
+    assert things.compact() == []
+    for key in (1, 2):
+        land((key, 1, "10"))
+        things.run()
+    tables = [things.staging, things.silver, things.metrics]
+    before = [bag(table.read()) for table in tables]
+
+    unused = things.compact()
+    assert len(unused) == 6 and [bag(table.read()) for table in tables] == before
+    in_use = [file for table in tables for file in table.read().inputFiles()]
+    assert not any(folder in file for folder in unused for file in in_use)
+    assert things.run() == []
+
+
 @pytest.mark.parametrize("victim", ["staging", "silver", "changes", "progress"])
-def test_a_crash_anywhere_in_a_batch_doubles_and_loses_nothing(space, spec, land, monkeypatch, victim):
+def test_a_crash_anywhere_in_a_batch_doubles_and_loses_nothing(
+    space, spec, land, monkeypatch, victim
+):
     things, write = Refinery(space, spec), StoredTable.write
     land((1, 1, "10"))
     things.run()
@@ -135,7 +165,11 @@ def test_a_crash_anywhere_in_a_batch_doubles_and_loses_nothing(space, spec, land
     assert bag(things.silver.read()) == bag(things.staging.read().where("seq = 2"))
     assert_rows(
         content(things.changes),
-        [(1, 1, 10, "insert", 1), (1, 1, 10, "update_preimage", 2), (1, 2, 11, "update_postimage", 2)],
+        [
+            (1, 1, 10, "insert", 1),
+            (1, 1, 10, "update_preimage", 2),
+            (1, 2, 11, "update_postimage", 2),
+        ],
     )
     assert_rows(things.rule_totals(), [("sized", "drop", 2, 1)])
 
@@ -174,7 +208,8 @@ def test_a_full_refresh_may_change_columns_and_partitioning(space, spec, land):
     land((1, 1, "10"))
     schema = space.schema("silver")
     Refinery(space, spec, schema).run()
-    steps = [*spec.transformations, {"type": "derived", "column": "half", "expression": "size div 2"}]
+    halving = {"type": "derived", "column": "half", "expression": "size div 2"}
+    steps = [*spec.transformations, halving]
     things = Refinery(space, replace(spec, transformations=steps, partition_by="half"), schema)
     things.run(full_refresh=True)
     published = space.spark.table(things.catalog_name("silver"))
@@ -186,8 +221,9 @@ def test_replaying_the_quarantine_twice_equals_once(space, spec, land):
     land((1, 1, "10"), (1, 2, "11 cm"), (2, 1, "huge"))
     things = Refinery(space, spec)
     things.run()
+    repair = {"type": "derived", "column": "size", "expression": "left(size, 2)"}
     for _ in range(2):
-        things.replay_quarantine([{"type": "derived", "column": "size", "expression": "left(size, 2)"}])
+        things.replay_quarantine([repair])
         assert_rows(content(things.silver), [(1, 2, 11)])
         assert_rows(content(things.staging), [(1, 1, 10), (1, 2, 11)])
         assert_rows(things.quarantine.read().select("_source_row.*"), [(2, 1, "huge")])
@@ -213,8 +249,9 @@ def test_a_continuous_run_picks_up_rows_in_bounded_batches(spark, space, spec, l
 def test_a_failing_table_does_not_hold_up_the_others(space, spec, land):
     land((1, 1, "10"))
     never = {"name": "never", "constraint": "false", "action": "fail"}
+    doomed = replace(spec, table_name="doomed", expectations=[never])
     with pytest.raises(RuleViolation):
-        refine(space, Configuration([replace(spec, table_name="doomed", expectations=[never]), spec]))
+        refine(space, Configuration([doomed, spec]))
     assert space.table("silver_things").read().count() == 1
     assert not Path(space.path("silver_doomed")).exists()
 

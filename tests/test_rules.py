@@ -18,7 +18,8 @@ RULES = RuleSet(
 
 @pytest.fixture
 def rows(spark):
-    return small_table(spark, [(1, 5), (2, 20), (3, None), (None, -1), (1, 5)], "id int, amount int")
+    amounts = [(1, 5), (2, 20), (3, None), (None, -1), (1, 5)]
+    return small_table(spark, amounts, "id int, amount int")
 
 
 def test_every_row_is_either_accepted_or_rejected(rows):
@@ -48,7 +49,10 @@ def test_a_fail_rule_sees_rows_that_a_drop_rule_removes(rows):
 
 
 def test_a_missing_or_unknown_action_warns(caplog):
-    entries = [{"name": "a", "constraint": "true"}, {"name": "b", "constraint": "true", "action": "dorp"}]
+    entries = [
+        {"name": "a", "constraint": "true"},
+        {"name": "b", "constraint": "true", "action": "dorp"},
+    ]
     assert [rule.action for rule in RuleSet.from_config(entries).rules] == ["warn", "warn"]
     assert "dorp" in caplog.text
 

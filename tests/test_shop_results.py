@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, plan_of, run_sql, shop_jobs
+from tests.support import assert_same_table, plan_of, run_sql, shop_jobs, without_clock
 
 JOBS = shop_jobs()
 SESSIONS = {"small_dir": "spark", "odd_dir": "strained", "empty_dir": "spark"}
@@ -16,7 +16,8 @@ SESSIONS = {"small_dir": "spark", "odd_dir": "strained", "empty_dir": "spark"}
 @pytest.fixture(scope="module")
 def results(request):
     """Start the selected jobs a few at a time; on such small tables each one mostly waits."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(job, session, folder):
         result = job(session, folder)
@@ -39,9 +40,6 @@ def results(request):
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", SESSIONS)
 def test_job_runs_and_agrees_with_its_sql(request, results, name, data):
-    actual, sql = results[name, data].result(), JOBS[name][1]
-    if "_ingested_at" in actual.column_names:
-        assert actual["_ingested_at"].null_count == 0
-        actual = actual.drop_columns("_ingested_at")
+    actual, sql = without_clock(results[name, data].result()), JOBS[name][1]
     if sql:
         assert_same_table(actual, run_sql(sql, request.getfixturevalue(data)))

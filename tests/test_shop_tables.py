@@ -28,9 +28,11 @@ def test_rule_counts_include_dropped_rows(spark, space, odd_dir):
 def test_a_purge_changes_only_the_rows_of_deleted_customers(either, space_of, odd_dir):
     space = space_of(either)
     purged = {row[0] for row in bag(feeds.purge_deleted_customers(either, odd_dir, space.root))}
-    customers, orders = (tuples(run_sql(f"FROM bronze_{t}", odd_dir)) for t in ("customers", "orders"))
+    customers = tuples(run_sql("FROM bronze_customers", odd_dir))
+    orders = tuples(run_sql("FROM bronze_orders", odd_dir))
     assert purged
-    assert_rows(space.table("customers_purged").read(), [c for c in customers if c[0] not in purged])
+    spared = [customer for customer in customers if customer[0] not in purged]
+    assert_rows(space.table("customers_purged").read(), spared)
     assert_rows(
         space.table("orders_purged").read(),
         [(key, None if buyer in purged else buyer, *rest) for key, buyer, *rest in orders],
@@ -43,17 +45,21 @@ def test_reading_a_month_opens_only_its_partitions(spark, small_dir):
 
 @pytest.mark.parametrize("name", ["dedup_latest", "dedup_apply_deletes", "dedup_soft_delete"])
 def test_a_dedup_reduces_each_key_before_its_only_shuffle(spark, small_dir, name):
-    steps = re.findall(r"Exchange|WindowGroupLimit.*Partial", plan_of(all_jobs()[name](spark, small_dir)))
+    plan = plan_of(all_jobs()[name](spark, small_dir))
+    steps = re.findall(r"Exchange|WindowGroupLimit.*Partial", plan)
     assert [step[:8] for step in steps] == ["Exchange", "WindowGr"]
 
 
-@pytest.mark.parametrize("name", ["detect_changed_versions", "sequence_conflicts", "feed_gap_audit"])
+@pytest.mark.parametrize(
+    "name", ["detect_changed_versions", "sequence_conflicts", "feed_gap_audit"]
+)
 def test_walking_versions_takes_one_shuffle_when_no_key_is_hot(spark, small_dir, name):
     assert plan_of(all_jobs()[name](spark, small_dir)).count("Exchange") == 1
 
 
 def test_a_listing_moves_its_rows_once(strained, odd_dir):
-    assert plan_of(all_jobs()["list_order_versions"](strained, odd_dir)).count("rangepartitioning") == 1
+    plan = plan_of(all_jobs()["list_order_versions"](strained, odd_dir))
+    assert plan.count("rangepartitioning") == 1
 
 
 def test_columns_and_filters_reach_the_scan(spark, small_dir):

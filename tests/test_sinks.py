@@ -49,8 +49,14 @@ def test_upserts_in_batches_give_the_newest_rows_and_their_summary(either, space
     for number, rows in enumerate(random_batches()):
         seen += rows
         for _ in range(2):
-            arguments = frame(either, *rows), BY_SEQ, summary, lambda df: df.groupBy("place").count()
-            upsert_with_summary(table, *arguments, Batch("s", number))
+            upsert_with_summary(
+                table,
+                frame(either, *rows),
+                BY_SEQ,
+                summary,
+                lambda df: df.groupBy("place").count(),
+                Batch("s", number),
+            )
         assert_rows(table.read(), newest(seen))
         assert_rows(summary.read(), Counter(place for *_, place in newest(seen)).items())
 
@@ -74,8 +80,10 @@ def test_only_folders_that_lose_a_row_are_rewritten(spark, space):
     later = frame(spark, (1, 6, "joined"), (2, 4, "elsewhere"), (4, 1, "joined"))
     upsert(table, later, BY_SEQ, on_outcomes=lambda df: outcomes.extend(bag(df)))
 
-    assert_rows(table.read(), [(1, 6, "joined"), (2, 5, "late"), (3, 5, "joined"), (4, 1, "joined")])
-    assert [name.rpartition("=")[2] for name in before - set(table.snapshot().folders)] == ["emptied"]
+    current = [(1, 6, "joined"), (2, 5, "late"), (3, 5, "joined"), (4, 1, "joined")]
+    assert_rows(table.read(), current)
+    replaced = before - set(table.snapshot().folders)
+    assert [name.rpartition("=")[2] for name in replaced] == ["emptied"]
     assert sorted(outcomes) == [
         (1, 5, "emptied", "update_preimage"),
         (1, 6, "joined", "update_postimage"),
@@ -86,6 +94,23 @@ def test_only_folders_that_lose_a_row_are_rewritten(spark, space):
     assert table.snapshot().version == 2
 
 
+def test_a_large_batch_rewrites_only_folders_that_hold_its_keys(strained, space_of):
+    table, outcomes = space_of(strained).table("t", ["place"]), []
+    upsert(table, frame(strained, (1, 5, "a"), (2, 5, "a"), (3, 5, "a"), (4, 5, "b")), BY_SEQ)
+    before = set(table.snapshot().folders)
+    later = frame(strained, (1, 6, "b"), (2, 4, "b"), (None, 1, "b"))
+    upsert(table, later, BY_SEQ, on_outcomes=lambda df: outcomes.extend(bag(df)))
+
+    assert_rows(table.read(), [(1, 6, "b"), (2, 5, "a"), (3, 5, "a"), (4, 5, "b"), (None, 1, "b")])
+    assert {name.rpartition("=")[2] for name in before - set(table.snapshot().folders)} == {"a"}
+    assert sorted(outcomes, key=lambda row: row[-1]) == [
+        (None, 1, "b", "insert"),
+        (2, 5, "a", "unchanged"),
+        (1, 6, "b", "update_postimage"),
+        (1, 5, "a", "update_preimage"),
+    ]
+
+
 def test_an_unpartitioned_table_is_rewritten_only_where_its_keys_change(spark, space):
     table = space.table("t")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

@@ -38,7 +38,8 @@ def test_an_empty_table_still_has_its_overall_row(spark, empty_dir):
 
 def test_distinct_counts_beyond_the_size_of_a_sketch(spark):
     rows = spark.range(900_000).selectExpr("id % 2 AS half", "string(id % 300001) AS value")
-    found = {row.half: row.n for row in sketches.distinct_counts(rows, "half", {"n": "value"}).collect()}
+    estimates = sketches.distinct_counts(rows, "half", {"n": "value"})
+    found = {row.half: row.n for row in estimates.collect()}
     assert found == pytest.approx(dict.fromkeys([0, 1, None], 300_001), rel=0.03)
 
 
@@ -64,8 +65,9 @@ def test_quantiles_of_a_large_group(spark):
 def test_hot_keys(spark, data_dir):
     found = {row[:2]: row[2] for row in bag(profiles.approx_hot_keys(spark, data_dir))}
     assert all(value is not None for _, value in found)
-    for table, name in [("customers", "cust_id"), ("orders", "order_id"), ("orders", "customer_id")]:
-        counts = dict(tuples(run_sql(f"SELECT {name}, count(*) FROM bronze_{table} GROUP BY 1", data_dir)))
+    for name, table in dict(cust_id="customers", order_id="orders", customer_id="orders").items():
+        exact = f"SELECT {name}, count(*) FROM bronze_{table} GROUP BY 1"
+        counts = dict(tuples(run_sql(exact, data_dir)))
         rows = sum(counts.values())
         for value, count in counts.items():
             if (name, value) in found:

@@ -1,4 +1,4 @@
-"""Hot keys: the results equal those of the plain join or window, and no task gets the hot key whole."""
+"""Hot keys: results equal those of a plain join or window, and no task gets a hot key whole."""
 
 from __future__ import annotations
 
@@ -34,13 +34,15 @@ def largest_share(df) -> float:
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_equals_a_plain_join(either, how):
     rows = skewed(either)
-    table = either.sql("FROM VALUES ('hot', 1), ('5', 2), ('absent', 3), (NULL, 4) AS t(key, found)")
+    entries = "('hot', 1), ('5', 2), ('absent', 3), (NULL, 4)"
+    table = either.sql(f"FROM VALUES {entries} AS t(key, found)")
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
 def test_lookup_spreads_a_hot_key(strained):
     copies = skewed(strained).select("key")
-    assert largest_share(lookup(copies, copies.distinct().withColumn("n", F.length("key")), ["key"])) < 0.3
+    table = copies.distinct().withColumn("n", F.length("key"))
+    assert largest_share(lookup(copies, table, ["key"])) < 0.3
 
 
 def test_lookup_refuses_joins_that_would_repeat_table_rows(spark):

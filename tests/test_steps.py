@@ -28,7 +28,10 @@ def step(kind: str, **fields) -> dict:
         ([step("trim")], ["Straße\t", "", None]),
         ([step("upper"), step("replace_null", value="none")], [" STRASSE\t", "", "none"]),
         ([step("replace_null", value="none"), step("upper")], [" STRASSE\t", "", "NONE"]),
-        ([step("derived", expression="length(v)"), step("derived", expression="v + 1")], [9, 1, None]),
+        (
+            [step("derived", expression="length(v)"), step("derived", expression="v + 1")],
+            [9, 1, None],
+        ),
     ],
 )
 def test_steps_apply_in_order(spark, steps, expected):
@@ -96,10 +99,12 @@ def test_a_table_is_typed_whole_or_not_at_all(spark, space):
     report = store_if_convertible(table, texts(spark, "1", "", "x", None), {"v": "int"})
     assert_rows(report, [("v", 3, 2, "x", False)])
     assert not table.exists()
-    assert_rows(store_if_convertible(table, texts(spark, "1"), {"v": "int"}), [("v", 1, 0, None, True)])
+    accepted = store_if_convertible(table, texts(spark, "1"), {"v": "int"})
+    assert_rows(accepted, [("v", 1, 0, None, True)])
     assert_rows(table.read(), [(1,)])
 
 
 def test_stack_matches_columns_by_name(spark):
-    top, bottom = small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(3, 4)], "c int, a int")
+    top = small_table(spark, [(1, 2)], "a int, b int")
+    bottom = small_table(spark, [(3, 4)], "c int, a int")
     assert_rows(stack(top, bottom, top), [(1, 2, None), (4, None, 3), (1, 2, None)])

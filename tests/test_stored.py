@@ -34,7 +34,8 @@ def test_any_text_survives_as_a_partition_value(spark, space):
 def test_several_typed_partition_columns(spark, space):
     rows = spark.sql("""
         FROM VALUES ('', 'a', DATE '2025-01-02', TIMESTAMP '2025-01-02 03:04:05.5', true, 1),
-            ('b', '', NULL, NULL, false, 2), (NULL, '007', NULL, NULL, NULL, 3) AS t(a, b, c, d, e, n)
+            ('b', '', NULL, NULL, false, 2), (NULL, '007', NULL, NULL, NULL, 3)
+            AS t(a, b, c, d, e, n)
     """)
     table, name = space.table("t", list("abcde")), f"{space.schema('test')}.t"
     table.append(rows)
@@ -124,7 +125,8 @@ def test_an_unknown_catalog_is_left_out(spark):
 
 def test_new_workspaces_lie_in_the_shared_folder(spark):
     first, second = Workspace(spark), Workspace(spark)
-    assert first.root != second.root and first.root.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first.root != second.root
+    assert first.root.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert all(first.root in file for file in first.materialize(spark.range(3)).inputFiles())
 
 
