@@ -9,6 +9,7 @@ from cupel.plans.spec import Configuration, TableSpec
 from cupel.session import open_session
 from cupel.sources.stored import Batch, StoredTable
 from cupel.sources.workspace import Workspace
+from cupel.streaming.ingest import FileIngest, LineFormat
 
 __all__ = [
     "FEED_DELETES",
@@ -17,6 +18,8 @@ __all__ = [
     "Configuration",
     "Dedup",
     "Deletes",
+    "FileIngest",
+    "LineFormat",
     "Prefer",
     "Refinery",
     "Rule",

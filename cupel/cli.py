@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     running = command("run", _run_job)
     running.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'jobs' lists")
     running.add_argument("data_dir", help="the folder that holds the shop's tables")
+    running.add_argument("--work-dir", help="a workspace to carry on in, for jobs that take one")
     running.add_argument("--output", help="write the result to this new folder")
     return parser
 
@@ -103,7 +106,12 @@ def _list_jobs() -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the shop's jobs."""
-    result = all_jobs()[options.job](spark, options.data_dir)
+    job = all_jobs()[options.job]
+    if options.work_dir:
+        if "work_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} takes no --work-dir")
+        job = partial(job, work_dir=options.work_dir)
+    result = job(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -33,9 +33,11 @@ def misspelt_duplicates(space: Workspace, sightings: DataFrame, max_users: int)
     accounts are alike, each is paired with the first of them rather than with all.
     """
     everyone = space.materialize(_accounts(sightings, max_users))
-    accounts = space.materialize(_with_a_near_address(everyone))
+    blocks = space.materialize(_shared_blocks(everyone))
+    accounts = space.materialize(everyone.join(blocks, "address_hash", "semi"))
+    members = accounts.select("address_hash", "account", "id", "country", "age")
     pairs = (
-        _candidates(_sharing_a_block(_in_blocks(accounts)))
+        _candidates(members.join(blocks, "address_hash"))
         .join(accounts.alias("a"), F.expr("a.account = later"))
         .join(accounts.alias("b"), F.expr("b.account = earlier"))
         .where("NOT arrays_overlap(a.spellings, b.spellings)")
@@ -81,43 +83,48 @@ def _accounts(sightings: DataFrame, max_users: int) -> DataFrame:
         )
     )
     personal = without_placeholders(accounts, "address", "id", max_users)
-    return personal.withColumn("account", F.xxhash64("id", "address"))
+    return personal.withColumns(
+        {"account": F.xxhash64("id", "address"), "address_hash": F.xxhash64("address")}
+    )
 
 
-def _with_a_near_address(accounts: DataFrame) -> DataFrame:
-    """Sift out the accounts that nothing resembles, which are most, shuffling only hashes.
+def _shared_blocks(accounts: DataFrame) -> DataFrame:
+    """Each ``address_hash`` with every ``block`` in which it meets another address or spelling.
 
-    Two addresses are at most one error apart only if dropping at most one character from each makes
-    them equal.
+    Only hashes are shuffled, once per distinct address however many accounts use it.
     """
-    shortened = _cut_everywhere(accounts).selectExpr(
-        "account", "xxhash64(head || substr(rest, 2)) AS block"
+    addresses = accounts.groupBy("address_hash", "address").agg(
+        (F.min(F.xxhash64("spellings")) < F.max(F.xxhash64("spellings"))).alias("respelt")
     )
-    near = _sharing_a_block(shortened).select("account").distinct()
-    return accounts.join(near, "account", "semi")
-
-
-def _in_blocks(accounts: DataFrame) -> DataFrame:
-    """Repeat each account for every place where a character may be missing, wrong or swapped."""
-    blocks = """array(
-        xxhash64(head, '', rest),
-        xxhash64(head, '', substr(rest, 2)),
-        xxhash64(head, least(left(rest, 2), reverse(left(rest, 2))), substr(rest, 3)))"""
-    return _cut_everywhere(accounts).selectExpr(
-        "account", "id", "country", "age", f"explode(array_distinct({blocks})) AS block"
+    # Two addresses are one error apart only if dropping at most one character from each makes them
+    # equal. That cheaper test sifts out most addresses first.
+    near = _meetings(addresses, "xxhash64(head || substr(rest, 2))").select("address_hash")
+    mistyped = _meetings(
+        addresses.join(near.distinct(), "address_hash", "semi"),
+        "xxhash64(head, '', rest)",
+        "xxhash64(head, '', substr(rest, 2))",
+        "xxhash64(head, least(left(rest, 2), reverse(left(rest, 2))), substr(rest, 3))",
     )
+    reformatted = addresses.where("respelt").selectExpr("address_hash", "address_hash AS block")
+    return mistyped.union(reformatted)
 
 
-def _cut_everywhere(accounts: DataFrame) -> DataFrame:
-    cuts = accounts.withColumn("at", F.expr("explode(sequence(0, length(address)))"))
-    return cuts.selectExpr("*", "left(address, at) AS head", "substr(address, at + 1) AS rest")
-
+def _meetings(addresses: DataFrame, *blocks: str) -> DataFrame:
+    """Cut each address everywhere into ``head`` and ``rest``, and keep the blocks that it shares.
 
-def _sharing_a_block(members: DataFrame) -> DataFrame:
-    """A block's addresses differ in one character and are no placeholders, so it stays small."""
+    The addresses of a block differ by one character, so the alphabet bounds the window.
+    """
     block = Window.partitionBy("block")
-    shared = F.min("account").over(block) < F.max("account").over(block)
-    return members.withColumn("shared", shared).where("shared").drop("shared")
+    shared = F.min("address_hash").over(block) < F.max("address_hash").over(block)
+    each_block = f"explode(array_distinct(array({', '.join(blocks)}))) AS block"
+    return (
+        addresses.withColumn("at", F.expr("explode(sequence(0, length(address)))"))
+        .selectExpr("address_hash", "left(address, at) AS head", "substr(address, at + 1) AS rest")
+        .selectExpr("address_hash", each_block)
+        .withColumn("shared", shared)
+        .where("shared")
+        .drop("shared")
+    )
 
 
 def _candidates(members: DataFrame) -> DataFrame:

@@ -1,15 +1,26 @@
-"""Approximate profiles. Each scans once and shuffles sketches of a fixed size instead of values."""
+"""Approximate profiles. Each scans once and shuffles sketches of a fixed size instead of values.
+
+A huge table has so many scan tasks that their sketches alone would swamp a single merging task.
+Sketches that Spark can merge by name are therefore merged in shards first.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 
+# About the square root of the scan tasks of a 100 TB table, which evens out the two merges.
+_MERGE_SHARDS = 1_024
+
+
+def _shard() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS))
+
 
 def distinct_counts(
     df: DataFrame, group: str, counted: Mapping[str, str], precision_bits: int = 15
@@ -25,7 +36,8 @@ def distinct_counts(
         for name, value in zip(counted, map(column, counted.values()))
     ]
     return (
-        df.groupBy(column(group))
+        df.withColumn("_shard", _shard())
+        .groupBy(column(group), "_shard")
         .agg(F.count("*").alias("total_rows"), *sketches)
         .rollup(column(group))
         .agg(
@@ -67,20 +79,19 @@ def frequent_values(
     than ``tolerance`` of the table's rows.
     """
     # The frequent-items sketch errs by at most 3.5 / tracked of the rows.
-    tracked = math.ceil(8 / tolerance)
-    most = math.ceil(1 / (share - tolerance)) + 1
-    tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function(
-                "approx_top_k", column(name).cast("string"), F.lit(most), F.lit(tracked)
-            ).alias("top"),
-        )
-        for name in columns
-    ]
+    tracked = F.lit(math.ceil(8 / tolerance))
+    most = F.lit(math.ceil(1 / (share - tolerance)) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    commonest = F.call_function("approx_top_k_estimate", merged, most)
+    texts = [column(name).cast("string").alias(name) for name in columns]
     return (
-        df.agg(F.count("*").alias("rows"), F.array(*tops).alias("tops"))
-        .select("rows", F.inline("tops"))
+        df.unpivot([], texts, "column_name", "value")
+        .withColumn("shard", _shard())
+        .groupBy("column_name", "shard")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), commonest.alias("top"))
         .select("rows", "column_name", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("rows") * (share - tolerance / 2)))
         .selectExpr("column_name", "item AS key_value", "count AS approx_rows")

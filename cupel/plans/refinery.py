@@ -96,7 +96,7 @@ class Refinery:
         """Process the rows that have arrived since the last run, stop, and return their tallies.
 
         A ``full_refresh`` ignores earlier progress and builds the tables anew, as a changed spec
-        requires. Readers keep seeing the old tables until its first batch is stored.
+        requires. Catalog names move to the new versions only when the run has succeeded.
         ``after_batch`` is called when a batch is stored but its progress is not yet recorded.
         """
         tallies, refreshes = [], self._refreshes_so_far() + full_refresh
@@ -113,26 +113,35 @@ class Refinery:
             if self._schema:
                 self._spark.catalog.refreshTable(self.catalog_name(RAW))
         runner.catch_up(_timed(source), self._stream_progress(refreshes), handle)
+        self._publish()
         return tallies
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep running, looking for new rows at an interval such as ``"1 minute"``."""
+        refreshes = self._refreshes_so_far()
+
+        def handle(rows: DataFrame, batch: Batch) -> None:
+            self._store_batch(refreshes, rows, batch)
+            self._publish()
+
         source, queries = self._stream_source(), []
         if RAW in self.spec.outputs:
             queries.append(self._start_raw_copy(source, every))
             source = self._read_raw_copy(source)
-        refreshes = self._refreshes_so_far()
-        progress, handle = self._stream_progress(refreshes), partial(self._store_batch, refreshes)
+        progress = self._stream_progress(refreshes)
         return [*queries, runner.start(_timed(source), progress, handle, every)]
 
     def load(self, raw: DataFrame, batch: Batch | None = None) -> Tally:
         """Refine a DataFrame of raw rows outside the stream. A ``batch`` makes retries harmless."""
-        return self._store(raw.withColumn(_BATCH_TIME, _now()), batch)
+        tally = self._store(raw.withColumn(_BATCH_TIME, _now()), batch)
+        self._publish()
+        return tally
 
     def replay_quarantine(self, repairs: Iterable[Step]) -> None:
         """Apply repair steps to the quarantined source rows, and refine those that now pass.
 
-        Only the rows that still fail stay in quarantine.
+        Only the rows that still fail stay in quarantine. If the call is interrupted, repeat it with
+        the same repairs before the next run, and no row is stored twice.
         """
         base = self.quarantine.snapshot()
         held = self.quarantine.read(base).select(f"{SOURCE_ROW}.*", SOURCE_ROW)
@@ -147,11 +156,10 @@ class Refinery:
 
         Returns the folders that the tables no longer use, for a retention job to remove.
         """
-        stored = [table for table in self._stored_tables().values() if table.exists()]
+        stored = self._stored_tables().values()
         for table in stored:
             table.compact(self._silver_order() if table is self.silver else ())
-        if stored:
-            self._publish()
+        self._publish()
         return [folder for table in stored for folder in table.unused_folders()]
 
     def rule_totals(self) -> DataFrame:
@@ -173,8 +181,10 @@ class Refinery:
         return _NAMES[output].format(self.spec.table_name)
 
     def _stored_tables(self) -> dict[str, StoredTable]:
-        outputs = [*self.spec.outputs, METRICS]
-        return {output: getattr(self, output) for output in outputs if output != RAW}
+        """The outputs after the raw copy that have been written so far."""
+        outputs = [output for output in (*self.spec.outputs, METRICS) if output != RAW]
+        tables = {output: getattr(self, output) for output in outputs}
+        return {output: table for output, table in tables.items() if table.exists()}
 
     def _silver_order(self) -> list[str]:
         return [*self.spec.primary_keys, *([VALID_FROM] if self.spec.scd_type == 2 else [])]
@@ -231,7 +241,6 @@ class Refinery:
             rejected = self._rules.rejected(rows).hint("rebalance")
             writers.append(partial(add, self.quarantine, rejected, batch))
         tally, *_ = concurrently(self._spark, writers)
-        self._publish()
         return tally
 
     def _valid_row_writers(

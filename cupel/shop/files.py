@@ -7,16 +7,30 @@ from pyspark.sql import functions as F
 
 from cupel.functions.json_lines import json_field_types
 from cupel.operators.history import with_overtaken
-from cupel.shop.tables import CUSTOMER_FILES, ORDER_FILES, TIME_SQL, Shop, order_time
+from cupel.operators.steps import AUDIT_COLUMNS
+from cupel.plans.refinery import Refinery
+from cupel.plans.spec import SILVER
+from cupel.shop.tables import (
+    CUSTOMER_COLUMNS_SQL,
+    CUSTOMER_FILES,
+    NEWEST_CUSTOMER_SQL,
+    ORDER_FILES,
+    TIME_SQL,
+    Shop,
+    order_time,
+)
 from cupel.sources.workspace import Workspace
 from cupel.streaming.ingest import FileIngest, LineFormat
 from cupel.streaming.replay import FileReplay
+from cupel.streaming.runner import Handler
 
 _ORDER_FIELDS = ("order_id", "customer_id", "amount", "status", "order_timestamp")
 _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
-def _ingest(lines: DataFrame, name: str, line_format: LineFormat) -> DataFrame:
+def _ingest(
+    lines: DataFrame, name: str, line_format: LineFormat, on_records: Handler | None = None
+) -> FileIngest:
     """Land the archived files of the first half of the period, ingest, and restart for the rest."""
     space, landed = Workspace(lines.sparkSession), F.unix_seconds("landed_at")
     midpoint = lines.agg((F.min(landed) + F.max(landed)) / 2).first()[0]
@@ -24,13 +38,14 @@ def _ingest(lines: DataFrame, name: str, line_format: LineFormat) -> DataFrame:
     replay = FileReplay(space, lines, due, line_format.header)
     ingest = FileIngest(space, name, replay.folder, line_format, {"lineSep": "\n"})
     for _ in replay:
-        ingest.run()
-    return ingest.all_lines()
+        ingest.run(on_records)
+    return ingest
 
 
 def ingest_order_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest JSON-lines order files as they land: their records as text, and malformed lines."""
-    return _ingest(Shop(spark, data_dir).read("order_json_lines"), "orders", ORDER_FILES)
+    lines = Shop(spark, data_dir).read("order_json_lines")
+    return _ingest(lines, "orders", ORDER_FILES).all_lines()
 
 
 _OBJECT_SQL = """
@@ -57,7 +72,8 @@ WITH {ORDER_RECORDS_SQL} SELECT * EXCLUDE (landed_at) FROM order_records
 
 def ingest_customer_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV customer files as they land: their records, and their malformed lines."""
-    return _ingest(Shop(spark, data_dir).read("customer_csv_lines"), "customers", CUSTOMER_FILES)
+    lines = Shop(spark, data_dir).read("customer_csv_lines")
+    return _ingest(lines, "customers", CUSTOMER_FILES).all_lines()
 
 
 INGEST_CUSTOMER_CSV_FILES_SQL = r"""
@@ -82,6 +98,26 @@ FROM checked
 """
 
 
+def refine_landed_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current customers after the CSV files are refined, as they land, on top of the raw table.
+
+    Their records go through the same column steps and rules as the rows of that table.
+    """
+    shop = Shop(spark, data_dir)
+    customers = Refinery(Workspace(spark), shop.spec("customers").storing(SILVER))
+    customers.run()
+    _ingest(shop.read("customer_csv_lines"), "customers", CUSTOMER_FILES, customers.load)
+    return customers.silver.read().drop(*AUDIT_COLUMNS)
+
+
+REFINE_LANDED_CUSTOMER_FILES_SQL = f"""
+WITH versions AS (FROM bronze_customers UNION ALL BY NAME FROM ({INGEST_CUSTOMER_CSV_FILES_SQL}))
+FROM (SELECT {CUSTOMER_COLUMNS_SQL} FROM versions)
+WHERE customer_id IS NOT NULL AND email IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {NEWEST_CUSTOMER_SQL}) = 1
+"""
+
+
 def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field and value type in the order files, when it began, and whether it is expected."""
     lines = Shop(spark, data_dir).read("order_json_lines")

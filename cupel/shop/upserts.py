@@ -44,9 +44,12 @@ def merge_order_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = shop.spec("orders")
     silver, log = space.table("silver_orders", spec.partition_by), space.table("merge_log")
     upsert(silver, shop.valid("orders"), spec.versioning)
-
     increment = spec.valid(ORDER_FILES.records(shop.read("order_json_lines"), "line_text"))
-    upsert(silver, increment, spec.versioning, on_outcomes=log.append)
+
+    def record(outcomes: DataFrame) -> None:
+        log.append(outcomes.hint("rebalance"))
+
+    upsert(silver, increment, spec.versioning, on_outcomes=record)
     outcome = F.col(CHANGE_TYPE)
     action = F.when(outcome == INSERT, "inserted").when(outcome == POSTIMAGE, "updated")
     merged = log.read().where(outcome != PREIMAGE).drop("order_date")

@@ -18,7 +18,7 @@ from cupel.operators.steps import stack
 from cupel.session import cached, concurrently
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
-from cupel.streaming.runner import catch_up
+from cupel.streaming.runner import Handler, catch_up
 
 FILE_NAME = "file_name"
 MALFORMED_LINE = "malformed_line"
@@ -93,19 +93,23 @@ class FileIngest:
         self._format = line_format
         self._options = {"recursiveFileLookup": "true", **(options or {})}
 
-    def run(self) -> None:
-        """Read the files that have landed since the last run, then stop."""
+    def run(self, on_records: Handler | None = None) -> None:
+        """Read the files that have landed since the last run, then stop.
+
+        ``on_records``, such as a refinery's ``load``, gets the declared columns of each batch. It
+        gets a batch again if the run is interrupted.
+        """
         files = self._spark.readStream.format("text").options(**self._options).load(self._folder)
         lines = files.selectExpr(
             "_metadata.file_path AS path", "_metadata.file_block_start = 0 AS at_start", "value"
         )
-        catch_up(lines, self._progress, self._store)
+        catch_up(lines, self._progress, partial(self._store, on_records=on_records))
 
     def all_lines(self) -> DataFrame:
         """Both stored outputs together. ``malformed_line`` is null for records."""
         return stack(self.records.read(), self.quarantine.read())
 
-    def _store(self, lines: DataFrame, batch: Batch) -> None:
+    def _store(self, lines: DataFrame, batch: Batch, on_records: Handler | None) -> None:
         if self._format.header:
             lines = _without_headers(lines)
         named = lines.where("trim(value) <> ''").select(_file_name().alias(FILE_NAME), "value")
@@ -118,6 +122,8 @@ class FileIngest:
         store_bad = partial(self.quarantine.append, bad, batch)
         with cached(parsed):
             concurrently(self._spark, [store_good, store_bad])
+            if on_records:
+                on_records(good.drop(FILE_NAME), batch)
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:

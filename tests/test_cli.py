@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from cupel.cli import main
 
 
@@ -22,3 +24,10 @@ def test_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert "profile_bronze_orders" in capsys.readouterr().out
     main(["run", "profile_bronze_orders", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).first().table_name == "orders"
+
+
+def test_a_job_keeps_its_tables_in_the_given_workspace(space, small_dir):
+    main(["run", "stream_quality_by_day", small_dir, "--work-dir", space.root])
+    assert space.table("order_quality_by_day").exists()
+    with pytest.raises(SystemExit, match="takes no --work-dir"):
+        main(["run", "row_hash", small_dir, "--work-dir", space.root])

@@ -114,6 +114,28 @@ def test_each_run_reads_only_new_rows_even_in_a_new_session(spark, space, spec,
     assert_rows(content(space.table("silver_things")), [(1, 5, 10), (2, 5, 20), (3, 1, 30)])
 
 
+def test_a_run_without_new_rows_still_publishes_the_names(spark, space, spec, land):
+    land((1, 1, "10"))
+    Refinery(space, spec).run()
+    things = Refinery(space, spec, space.schema("silver"))
+    assert things.run() == []
+    assert_rows(spark.table(things.catalog_name("silver")).drop(*AUDIT_COLUMNS), [(1, 1, 10)])
+
+
+def test_readers_by_name_never_see_half_a_full_refresh(spark, space, spec, land):
+    land((1, 1, "10"))
+    land((2, 1, "20"))
+    bounded = replace(spec, outputs="silver", source_options={"maxFilesPerTrigger": "1"})
+    things, seen = Refinery(space, bounded, space.schema("silver")), []
+    things.run()
+
+    def look(_):
+        seen.append(spark.table(things.catalog_name("silver")).count())
+
+    things.run(full_refresh=True, after_batch=look)
+    assert seen == [2, 2]
+
+
 def test_rows_loaded_before_the_first_run_stay(spark, space, spec, land):
     things = Refinery(space, spec)
     things.load(small_table(spark, [(1, 5, "10"), (2, 5, "20")], "id int, seq int, size string"))
