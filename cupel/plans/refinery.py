@@ -95,8 +95,8 @@ class Refinery:
     ) -> list[Tally]:
         """Process the rows that have arrived since the last run, stop, and return their tallies.
 
-        A ``full_refresh`` ignores earlier progress and builds the tables anew, as a changed spec
-        requires. Catalog names move to the new versions only when the run has succeeded.
+        A ``full_refresh`` ignores earlier progress and builds the tables anew, so that a changed
+        spec reaches the old rows too. Catalog names move on only when the run has succeeded.
         ``after_batch`` is called when a batch is stored but its progress is not yet recorded.
         """
         tallies, refreshes = [], self._refreshes_so_far() + full_refresh
@@ -171,7 +171,7 @@ class Refinery:
         """All rows that the spec's source holds now."""
         if self.spec.bronze_table:
             return self._spark.table(catalog.resolve(self._spark, self.spec.bronze_table))
-        return self._spark.read.parquet(self.spec.bronze_path)
+        return self._spark.read.options(**self.spec.source_options).parquet(self.spec.bronze_path)
 
     def catalog_name(self, output: str) -> str:
         """The name under which an output is published."""
@@ -204,6 +204,7 @@ class Refinery:
         if self._schema:
             name, comment = self.catalog_name(RAW), _COMMENTS[RAW].format(self.spec.table_name)
             catalog.create_table(self._spark, name, source.schema, comment, location=self.raw_path)
+            catalog.add_missing_columns(self._spark, name, source.schema)
         return runner.start_copy(source, f"{self._progress}/raw", self.raw_path, every)
 
     def _read_raw_copy(self, source: DataFrame) -> DataFrame:

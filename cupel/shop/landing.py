@@ -48,7 +48,8 @@ def load_landing(shop: Shop, space: Workspace) -> dict[str, str]:
     names = {table: f"{schemas['bronze']}.{table}" for table in LANDING_COLUMNS}
     for table, columns in LANDING_COLUMNS.items():
         create_table(shop.spark, names[table], columns, f"Every delivered version of the {table}")
-        append_rows(shop.raw(table), names[table])
+    appends = [partial(append_rows, shop.raw(table), name) for table, name in names.items()]
+    concurrently(shop.spark, appends)
     return names
 
 

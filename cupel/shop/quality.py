@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.audits import harmed_keys
-from cupel.operators.changes import CHANGE_TYPE, COMMIT_VERSION, INSERT, PREIMAGE
+from cupel.operators.changes import CHANGE_TYPE, INSERT, PREIMAGE
 from cupel.operators.rules import FAILED_RULES, RuleSet, RuleViolation
 from cupel.plans.refinery import SOURCE_ROW, Refinery
 from cupel.plans.spec import CHANGES, QUARANTINE, SILVER, STAGING, TableSpec
@@ -206,16 +206,14 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend amounts like ``$4.10`` and ``12,50`` in quarantine, and return the changed orders."""
     shop = Shop(spark, data_dir)
     raw = shop.raw("orders")
-    orders = Refinery(Workspace(spark), shop.spec("orders").storing(QUARANTINE, SILVER, CHANGES))
-    orders.load(raw)
-    loaded = orders.silver.snapshot().version
+    space, spec = Workspace(spark), shop.spec("orders")
+    Refinery(space, spec.storing(QUARANTINE, SILVER)).load(raw)
+    # The feed begins after the first load, so it holds exactly what the replay changes.
+    orders = Refinery(space, spec.storing(QUARANTINE, SILVER, CHANGES))
     orders.replay_quarantine(AMOUNT_REPAIRS)
     action = F.when(F.col(CHANGE_TYPE) == INSERT, "inserted").otherwise("updated")
-    return (
-        orders.changes.read()
-        .where((F.col(COMMIT_VERSION) > loaded) & (F.col(CHANGE_TYPE) != PREIMAGE))
-        .select(*raw.columns, action.alias("action"))
-    )
+    new_rows = orders.changes.read().where(F.col(CHANGE_TYPE) != PREIMAGE)
+    return new_rows.select(*raw.columns, action.alias("action"))
 
 
 QUARANTINE_REPAIR_REPLAY_SQL = f"""

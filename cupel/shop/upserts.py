@@ -186,12 +186,11 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     raw = shop.raw("customers")
     recent = (F.col("updated_at") >= midnight("2025-03-01")).eqNullSafe(True)
-    customers = Refinery(Workspace(spark), shop.spec("customers").storing(SILVER, CHANGES))
-    customers.load(raw.where(~recent))
-    seen = customers.silver.snapshot().version
+    space, spec = Workspace(spark), shop.spec("customers")
+    Refinery(space, spec.storing(SILVER)).load(raw.where(~recent))
+    customers = Refinery(space, spec.storing(SILVER, CHANGES))
     customers.load(raw.where(recent))
-    unseen = customers.changes.read().where(F.col(COMMIT_VERSION) > seen)
-    return unseen.drop(*AUDIT_COLUMNS, COMMIT_VERSION, COMMIT_TIMESTAMP)
+    return customers.changes.read().drop(*AUDIT_COLUMNS, COMMIT_VERSION, COMMIT_TIMESTAMP)
 
 
 SILVER_CHANGE_FEED_SQL = f"""

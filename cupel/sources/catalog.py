@@ -61,6 +61,13 @@ def create_table(
     )
 
 
+def add_missing_columns(spark: SparkSession, name: str, columns: StructType) -> None:
+    """Give a table those of the columns that it lacks."""
+    present = {known.lower() for known in spark.table(_name(name)).columns}
+    if missing := StructType([field for field in columns if field.name.lower() not in present]):
+        spark.sql(f"ALTER TABLE {_name(name)} ADD COLUMNS ({missing.toNullable().toDDL()})")
+
+
 def declare_files(
     spark: SparkSession, name: str, columns: str, path: str, comment: str = ""
 ) -> None:
@@ -106,7 +113,9 @@ def publish(
     )
     spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} {_labels(comment, properties)} AS {query}")
     for version in _registered_versions(spark, name)[:-2]:
-        spark.sql(f"DROP TABLE IF EXISTS {_name(f'{name}__v{version}')}")
+        outdated = _name(f"{name}__v{version}")
+        if spark.catalog.getTable(outdated).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {outdated}")
 
 
 def _registered_versions(spark: SparkSession, name: str) -> list[int]:

@@ -18,13 +18,13 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from cupel.functions.columns import all_quoted, column, quoted, sql_text
 from cupel.session import setting
@@ -72,6 +72,13 @@ class Snapshot:
             return False
         return batch.number <= self.last_batches[batch.stream]
 
+    def widened(self, schema: StructType) -> Snapshot:
+        """This version with the columns of ``schema``, if those only add to its own.
+
+        No file changes: the stored rows read as null in the added columns.
+        """
+        return replace(self, schema=schema.toNullable()) if _covers(schema, self.schema) else self
+
     @property
     def side_columns(self) -> dict[str, str]:
         """For each text partition column, the data column that holds values unfit for a folder."""
@@ -154,7 +161,7 @@ class StoredTable:
         return Located(rows, snapshot.folders)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless the table holds the batch already."""
+        """Add rows, which may bring new columns, unless the table holds the batch already."""
         self.write(rows, self.snapshot(), batch)
 
     def replace(
@@ -184,7 +191,7 @@ class StoredTable:
         kept = sorted(set(base.folders) - set(replacing))
         partition_by = rows.select(all_quoted(self.partition_by)).columns
         layout = Snapshot(base.version + 1, rows.schema.toNullable(), partition_by)
-        if kept and _describe(layout) != _describe(base):
+        if kept and _describe(layout) != _describe(base.widened(layout.schema)):
             raise ValueError(f"{self.path} holds {_describe(base)}, not {_describe(layout)}")
 
         applied = {batch.stream: batch.number} if batch else {}
@@ -265,5 +272,12 @@ def writing_partitions(spark: SparkSession, partition_by: Sequence[str]) -> Abst
     return setting(spark, smallest_task, "1") if partition_by else nullcontext()
 
 
+def _covers(wider: DataType, stored: DataType) -> bool:
+    if isinstance(wider, StructType) and isinstance(stored, StructType):
+        offered = {f.name: f.dataType for f in wider}
+        return all(f.name in offered and _covers(offered[f.name], f.dataType) for f in stored)
+    return wider.simpleString() == stored.simpleString()
+
+
 def _describe(snapshot: Snapshot) -> str:
     return f"{snapshot.schema.simpleString()} partitioned by {list(snapshot.partition_by)}"

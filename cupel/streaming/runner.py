@@ -25,11 +25,12 @@ def stream_parquet(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A Parquet folder or file as a stream: the rows that are there, then any that are added."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    options = options or {}
+    schema = schema or spark.read.options(**options).parquet(path).schema
     if SharedPath(spark, path).is_file():
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.options(**(options or {})).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_in_batches(space: Workspace, path: str, batches: int = 2) -> DataFrame:

@@ -31,7 +31,7 @@ from cupel.operators.changes import (
     upsert_outcomes,
 )
 from cupel.operators.dedup import Versioning
-from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, with_validity
+from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, as_open_ranges, close_ranges
 from cupel.operators.skew import fits_broadcast, lookup
 from cupel.operators.steps import stack
 from cupel.session import cached
@@ -53,7 +53,7 @@ def upsert(
     none of the batch's keys are never rewritten. ``on_outcomes`` gets the result of
     ``upsert_outcomes`` for the keys of the batch.
     """
-    base = table.snapshot()
+    base = table.snapshot().widened(rows.schema)
     if base.holds(batch):
         return
     incoming = versioning.current(rows)
@@ -118,40 +118,40 @@ def extend_history(
 ) -> None:
     """Add versions to a type 2 history. A late version splits the range that it falls into.
 
-    Only the ranges that reach past a key's earliest new version are worked out again. For rows that
-    arrive in order, that is the open range alone, however long the key's history.
+    Only the folders with a range that reaches past its key's earliest new version are rewritten.
+    For rows that arrive in order, that is the open range alone, however long the key's history.
     """
-    base = table.snapshot()
+    arrivals = as_open_ranges(rows, versioning)
+    base = table.snapshot().widened(arrivals.schema)
     if base.holds(batch):
         return
-    sort_by = [*versioning.keys, VALID_FROM]
+    store = partial(table.write, base=base, batch=batch, sort_by=[*versioning.keys, VALID_FROM])
     if not base.folders:
-        table.write(with_validity(rows, versioning), base, batch, sort_by=sort_by)
+        store(close_ranges(arrivals, versioning))
         return
 
-    # Structs make a null key match itself and a null clock sort first.
-    def moment(name: str) -> Column:
-        return F.struct(column(name).alias("at"))
+    with cached(arrivals):
+        whole = table.located(base)
+        stale = whole.holding(_reopened(whole.rows, arrivals, versioning.keys))
+        ranges = stale.rows.drop(FOLDER).unionByName(arrivals)
+        store(close_ranges(ranges, versioning), replacing=stale.folders)
 
-    key = F.struct(*all_quoted(versioning.keys)).alias("_key")
-    reopened = F.isnotnull("_since") & (F.col(IS_CURRENT) | (moment(VALID_TO) > F.col("_since")))
-    earliest = rows.groupBy(key).agg(F.min(moment(versioning.clock)).alias("_since"))
-    with cached(earliest):
-        small, whole = fits_broadcast(earliest), table.located(base)
 
-        def ranges(part: Located) -> DataFrame:
-            stored = part.rows.withColumn("_key", key)
-            if small:
-                return stored.join(F.broadcast(earliest), "_key", "left")
-            return lookup(stored, earliest, ["_key"])
+def _reopened(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored ranges that end after their key's earliest arrival begins."""
 
-        stale = whole.holding(ranges(whole).where(reopened))
-        affected = ranges(stale)
-        versions = affected.where(reopened).withColumnRenamed(VALID_FROM, versioning.clock)
-        with cached(versions.select(all_quoted(rows.columns)).union(rows)) as combined:
-            settled = affected.where(~reopened).select(all_quoted(base.schema.names))
-            history = settled.unionByName(with_validity(combined, versioning))
-            table.write(history, base, batch, stale.folders, sort_by)
+    # Structs make a null key match itself and a null clock sort first.
+    def moment(name: str) -> Column:
+        return F.struct(F.col(name).alias("at"))
+
+    key = F.struct(*all_quoted(keys))
+    earliest = arrivals.groupBy(key.alias("_key")).agg(F.min(moment(VALID_FROM)).alias("_since"))
+    stored = history.withColumn("_key", key)
+    if fits_broadcast(earliest):
+        paired = stored.join(F.broadcast(earliest), "_key")
+    else:
+        paired = lookup(stored, earliest, ["_key"], "inner")
+    return paired.where(F.col(IS_CURRENT) | (moment(VALID_TO) > F.col("_since")))
 
 
 def append_unseen(
@@ -161,7 +161,7 @@ def append_unseen(
 
     A repeat lies in the same partition as its original, so only the batch's partitions are read.
     """
-    base = table.snapshot()
+    base = table.snapshot().widened(rows.schema)
     if base.holds(batch):
         return
     unseen = rows.distinct()

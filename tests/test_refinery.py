@@ -239,6 +239,28 @@ def test_a_full_refresh_may_change_columns_and_partitioning(space, spec, land):
     assert_rows(content(things.changes), [(1, 1, 10, 5, "insert", 2)])
 
 
+@pytest.mark.parametrize(("scd_type", "extra_output"), [(1, "changes"), (2, "staging")])
+def test_a_column_that_the_source_gains_is_null_in_older_rows(
+    either, space_of, spec, land, scd_type, extra_output
+):
+    space, outputs = space_of(either), ["raw", "quarantine", "silver", extra_output]
+    growing = replace(spec, outputs=outputs, source_options={"mergeSchema": "true"})
+    partitioned = replace(growing, scd_type=scd_type, partition_by="id")
+    things = Refinery(space, partitioned, space.schema("silver"))
+    land((1, 1, "10"), (2, 1, "20"), (3, 1, "bad"))
+    things.run()
+    later = [(2, 2, "21", "red"), (4, 1, "bad", "blue")]
+    coloured = small_table(either, later, "id int, seq int, size string, colour string")
+    coloured.write.mode("append").parquet(spec.bronze_path)
+    things.run()
+
+    silver = either.table(things.catalog_name("silver"))
+    current = silver if scd_type == 1 else silver.where("is_current")
+    assert_rows(current.select(silver.columns[:4]), [(1, 1, 10, None), (2, 2, 21, "red")])
+    assert_rows(things.quarantine.read().select("_source_row.colour"), [(None,), ("blue",)])
+    assert either.table(things.catalog_name("raw")).where("colour IS NULL").count() == 3
+
+
 def test_replaying_the_quarantine_twice_equals_once(space, spec, land):
     land((1, 1, "10"), (1, 2, "11 cm"), (2, 1, "huge"))
     things = Refinery(space, spec)

@@ -136,6 +136,17 @@ def test_a_version_in_order_leaves_closed_ranges_where_they_are(spark, space):
     assert [name.rpartition("=")[2] for name in before - set(table.snapshot().folders)] == ["open"]
 
 
+def test_a_rewritten_range_keeps_its_end_when_its_successor_lies_elsewhere(either, space_of):
+    table = space_of(either).table("t", ["place"])
+    with setting(either, "spark.sql.shuffle.partitions", "1"):
+        extend_history(table, frame(either, (1, 1, "a"), (1, 3, "b"), (2, 1, "a")), BY_SEQ)
+    extend_history(table, frame(either, (2, 5, "a")), BY_SEQ)
+    assert_rows(
+        table.read().drop("place"),
+        [(1, 1, 3, False), (1, 3, None, True), (2, 1, 5, False), (2, 5, None, True)],
+    )
+
+
 def test_new_rows_are_counted_once_despite_a_crash_between_the_two_tables(either, space_of):
     space = space_of(either)
     seen, totals, batches = space.table("seen", ["place"]), space.table("totals"), random_batches()

@@ -93,6 +93,15 @@ def test_rows_with_other_columns_are_not_appended(spark, space):
         space.table("t").append(spark.range(1))
 
 
+def test_columns_may_be_added_but_not_retyped(spark, space):
+    table = space.table("t")
+    table.append(places(spark, ["a"]))
+    table.append(places(spark, ["b"]).selectExpr("place", "true AS added", "n"))
+    assert_rows(table.read(), [("a", None, 0), ("b", True, 0)])
+    with pytest.raises(ValueError, match="added:boolean"):
+        table.append(places(spark, ["c"]).selectExpr("place", "'yes' AS added", "n"))
+
+
 def test_compacting_keeps_rows_and_batches_and_lists_what_is_unused(spark, space):
     table = space.table("t", ["place"])
     for number in range(3):
