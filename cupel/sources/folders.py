@@ -48,7 +48,7 @@ class SharedPath:
         matches = self._matches(pattern)
         if not matches:
             return []
-        # The paths leave the JVM as one text. Fetched one by one, each costs several round trips.
+        # The paths leave the JVM as one text. Fetched one by one, each costs several calls.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1

@@ -228,7 +228,10 @@ class StoredTable:
         if snapshot.version == 0:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         reader = self.spark.read.schema(snapshot.file_schema).option("basePath", self.data_path)
-        files = reader.parquet(*[f"{self.data_path}/{folder}" for folder in snapshot.folders])
+        # A folder holds a file or so, which is too little to list it in a task of its own.
+        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        with setting(self.spark, listing_tasks, str(self.spark.sparkContext.defaultParallelism)):
+            files = reader.parquet(*[f"{self.data_path}/{folder}" for folder in snapshot.folders])
         parts = [
             files.where(condition).selectExpr(*columns, *extra)
             for columns, condition in snapshot.selections()
