@@ -60,7 +60,8 @@ def connected_components(space: Workspace, links: DataFrame) -> DataFrame:
     )
     links = space.materialize(downward.distinct())
     while not _only_stars(links):
-        links = space.materialize(_small_star(_large_star(links), like=links))
+        earlier, links = links, space.materialize(_small_star(_large_star(links), like=links))
+        space.release(earlier)
     return links
 
 

@@ -6,6 +6,7 @@ tasks: every row is processed, and the result is the same whatever the probe fin
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cupel.functions.columns import all_quoted
+from cupel.functions.columns import all_quoted, unused_name
 from cupel.functions.hashing import key_hash
-from cupel.session import shuffle_partitions, small_table
+from cupel.session import shuffle_partitions
 
 # One row in this many is probed, so groups of a few times this size get split. By default a session
 # with more shuffle partitions, being sized for more data, probes more thinly.
@@ -101,20 +102,38 @@ def lookup(
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     hits = Counter(key for (key,) in probe((like or rows).select(key_hash(keys))).collect())
-    hot = [(key, count) for key, count in hits.items() if count > 1]
+    hot = [{"_hot_key": key, "_shares": count} for key, count in hits.items() if count > 1]
     if not hot:
         return rows.join(table, keys, how)
 
-    shares = F.broadcast(small_table(rows.sparkSession, hot, "_hot_key bigint, _shares int"))
+    hot_key, count, salt = (unused_name(rows, stem) for stem in ("_hot_key", "_shares", "_salt"))
+    listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hot_key: bigint, _shares: int>>")
+    shares = F.broadcast(rows.sparkSession.tvf.inline(listed).toDF(hot_key, count))
 
     def with_shares(side: DataFrame) -> DataFrame:
-        joined = side.join(shares, key_hash(keys) == F.col("_hot_key"), "left")
-        return joined.fillna({"_shares": 1}).drop("_hot_key")
+        joined = side.join(shares, key_hash(keys) == F.col(hot_key), "left")
+        return joined.withColumn(count, F.coalesce(count, F.lit(1))).drop(hot_key)
 
-    # Salting by input partition parts even identical rows, and a retried task repeats its choice.
-    salted = with_shares(rows).withColumn("_salt", F.expr("pmod(spark_partition_id(), _shares)"))
-    copies = with_shares(table).withColumn("_salt", F.expr("explode(sequence(0, _shares - 1))"))
-    return salted.join(copies.drop("_shares"), [*keys, "_salt"], how).drop("_salt", "_shares")
+    # A row's values part the rows that an earlier shuffle gathered, and its input partition parts
+    # identical rows. A retried task repeats both.
+    lot = F.xxhash64(F.spark_partition_id(), F.struct(*all_quoted(rows.columns)).cast("string"))
+    share = F.when(F.col(count) > 1, F.pmod(lot, count).cast("int")).otherwise(0)
+    salted = with_shares(rows).withColumn(salt, share)
+    copies = with_shares(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+    return salted.join(copies.drop(count), [*keys, salt], how).drop(salt, count)
+
+
+def measured_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that leaves the rows unshuffled if the table proves small enough to broadcast."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how, like)
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-They go through the session's Hadoop file systems, so any path that Spark can write will do. None of
-them deletes anything.
+They go through the session's Hadoop file systems, so any path that Spark can write will do.
 """
 
 from __future__ import annotations
@@ -69,10 +68,14 @@ class SharedPath:
         return SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
 
     def create_text(self, text: str) -> None:
+        """Like ``create``, for text."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make a small file appear all at once. Raises ``FileExistsError`` if there is one."""
         draft = self.draft()
         with closing(self._files.create(draft._path, False)) as sink:
-            sink.write(bytearray(text.encode()))
+            sink.write(bytearray(content))
         draft.move_to(self)
 
     def move_to(self, target: SharedPath) -> None:
@@ -87,3 +90,14 @@ class SharedPath:
 
     def _java(self, name: str):
         return getattr(self._spark._jvm, name)
+
+
+class ScratchFolder(SharedPath):
+    """A folder under a fresh random name. It is the only kind of path that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with what has been written to it."""
+        self._files.delete(self._path, True)

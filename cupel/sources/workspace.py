@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.sources.catalog import create_schema
+from cupel.sources.folders import ScratchFolder
 from cupel.sources.stored import StoredTable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,12 +20,20 @@ class Workspace:
     """A folder that every executor can reach and that outlives any of them.
 
     Give the same ``root`` again to carry on from an earlier run. Without one, a new folder is taken
-    under the cluster's ``spark.checkpoint.dir``.
+    under the cluster's ``spark.checkpoint.dir``. Used in a ``with`` block, the workspace removes
+    the intermediate results that it wrote when the block ends. Tables and progress always stay.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{_shared_folder(spark)}/cupel-{uuid.uuid4().hex}").rstrip("/")
+        self._intermediates: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        self.release(*self._intermediates)
 
     def path(self, name: str) -> str:
         """The path of an entry in this workspace."""
@@ -46,9 +55,16 @@ class Workspace:
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write rows out and read them back. This cuts lineage and survives lost executors."""
-        path = self.path(f"intermediate/{uuid.uuid4().hex}")
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        folder = ScratchFolder(self.spark, self.path("intermediate"))
+        df.write.parquet(str(folder))
+        written = self.spark.read.schema(df.schema).parquet(str(folder))
+        self._intermediates[written] = folder
+        return written
+
+    def release(self, *written: DataFrame) -> None:
+        """Remove results of ``materialize`` that nothing will read again."""
+        for df in written:
+            self._intermediates.pop(df).remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
