@@ -130,7 +130,7 @@ def measured_lookup(
     how: str = "left",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``lookup`` that leaves the rows unshuffled if the table proves small enough to broadcast."""
+    """A ``lookup`` that leaves the rows unshuffled if the table is small enough to broadcast."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how, like)

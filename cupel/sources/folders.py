@@ -38,6 +38,10 @@ class SharedPath:
         """Whether this is a single file."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         """Create this folder and its parents if they are absent."""
         self._files.mkdirs(self._path)
