@@ -56,14 +56,25 @@ def space(spark, space_of):
     return space_of(spark)
 
 
+def _sample_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
