@@ -3,6 +3,9 @@
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` for some of them
 (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label). Every job returns one row
 per document or vector. Tokenizer files default to the folder that ``TOKENIZER_DIR`` names.
+
+Where SQL can state a job's result, or the columns that no model decides, the constant after the job
+does so in DuckDB's dialect.
 """
 
 from __future__ import annotations
@@ -112,12 +115,53 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, forest).select("doc_id", "quality.*")
 
 
+QUALITY_COUNTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+        [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^ \t-\r]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS covered
+    FROM (FROM windows WHERE len(run) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+        range(5) AS steps(step)
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document the training mix takes."""
     shares = TRAINING_MIX.allot(Workspace(spark), read_documents(spark, data_dir))
     return shares.select("doc_id", "share.*")
 
 
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+')) AS size
+    FROM documents),
+sources AS (
+    SELECT source, CAST(sum(size) AS BIGINT) AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source),
+levels AS (
+    SELECT (2 * sum(source_size) OVER unfilled - 0.5 * sum(source_size) OVER ())
+        / sum(weight) OVER unfilled AS level
+    FROM sources WINDOW unfilled AS (ORDER BY source_size / weight DESC))
+SELECT doc_id, size, source_size,
+    CAST(least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS DOUBLE) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each text's tokens, and flag the texts that exceed the model's context."""
     counter = PieceCounter.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -141,6 +185,23 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+EMBEDDING_GROUPS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+    WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x <> 0]) > 0),
+links AS (
+    SELECT a.vec_id AS here, b.vec_id AS there FROM usable a JOIN usable b USING (label)
+    WHERE here <> there
+        AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.98),
+reach (vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT vec_id, there FROM reach JOIN links ON other = here)
+SELECT vec_id, (SELECT count(*) FROM links WHERE here = vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the texts whose fingerprints differ in at most two bits, directly or in a chain."""
     groups = NEAR_COPIES.groups(Workspace(spark), read_documents(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -28,14 +29,20 @@ _BATCH_BYTES = 4 << 20
 _SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 1 << 20, 32 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and keep Arrow batches small unless their size is set."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    if spark.sparkContext in _supplied:
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            _send_library(spark)
+            _supplied.add(spark.sparkContext)
+
+
+def _send_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(files("cupel"), "cupel"):
@@ -43,7 +50,6 @@ def prepare_workers(spark: SparkSession) -> None:
     shared = SharedPath(spark, Workspace(spark).path("cupel-modules.zip"))
     shared.create(content.getvalue())
     spark.sparkContext.addPyFile(shared.qualified())
-    _supplied.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
