@@ -48,6 +48,7 @@ _PLAIN_WORD = re.compile(r"(?!.*?(?P<letter>\w)(?P=letter){2})(?P<word>[a-zß-ö
 
 _STEM_LENGTHS = range(3, 9)
 _NEARBY_WORDS = 5
+_PASSAGE_WORDS = 50
 _FOLDS = 4
 
 # A term's counts are smoothed with this many texts at the overall rate. It enters the lexicon if it
@@ -142,8 +143,14 @@ class Lexicon:
 
     @staticmethod
     def _strength(weights: np.ndarray, n_tokens: int) -> tuple[float, ...]:
-        hits = [0.0, 0.0, *np.sort(weights[weights > 0]).tolist()]
-        return sum(hits) / n_tokens, sum(hits), hits[-1], hits[-2]
+        """Density is that of the densest passage, so that no length of text can dilute abuse."""
+        places = np.flatnonzero(weights)
+        if not len(places):
+            return 0.0, 0.0, 0.0, 0.0
+        before = np.append(0, weights[places].cumsum(dtype=float))
+        passages = before[places.searchsorted(places + _PASSAGE_WORDS)] - before[:-1]
+        second, strongest = np.sort(np.append(0, weights[places]))[-2:]
+        return passages.max() / min(n_tokens, _PASSAGE_WORDS), before[-1], strongest, second
 
     @staticmethod
     def _proximity(weights: np.ndarray, addresses: np.ndarray) -> float:
