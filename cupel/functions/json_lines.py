@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -15,40 +13,61 @@ _STANDARD_JSON = {
 }
 
 # from_json stops after the first value and would accept a record followed by anything, such as a
-# second record. Each line is therefore parsed inside an array that must go on to this member.
+# second record. Each line is therefore parsed inside an array that must go on to this member. Its
+# value is the hash of the line, which the line itself cannot contain.
 _END_MARK = "__end_of_line__"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_HAS_UNQUOTED_VALUE = r'"\s*+:\s*+[-\d\[{]'
-# Values nested deeper than this keep their content but lose their original spacing.
-_VERBATIM_DEPTH = 16
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+[-\d]))*+:\s*+)({_NUMBER})'
+_BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
+
+
+def _with_numbers_quoted(line: Column) -> Column:
+    """Turn the members that are numbers into strings. A malformed line stays malformed."""
+    quoted = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.when(line.rlike(r'"\s*+:\s*+[-\d]'), quoted).otherwise(line)
 
 
-def _value_pattern() -> str:
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    return rf"{_STRING}|[-+.\w]++|{nested}"
+def _with_nested_values_quoted(line: Column) -> Column:
+    """Turn the arrays and objects in a well-formed object into strings, by a running depth."""
+
+    def note_cuts(walk: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        crossing = 2 * walk["depth"] + step == 3
+        cut_here = F.array_append(walk["cuts"], walk["place"] + (step < 0).cast("int"))
+        return F.struct(
+            (walk["place"] + 1).alias("place"),
+            (walk["depth"] + step).alias("depth"),
+            F.when(crossing, cut_here).otherwise(walk["cuts"]).alias("cuts"),
+        )
 
+    def rejoin(tokens: Column, cuts: Column) -> Column:
+        def stretch(start: Column, number: Column) -> Column:
+            end = F.ifnull(F.get(cuts, number + 1), F.size(tokens) + 1)
+            text = F.array_join(F.slice(tokens, start, end - start), "")
+            as_string = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+            return F.when(number % 2 == 1, as_string).otherwise(text)
 
-def _as_written(line: Column, name: str) -> Column:
-    """The source text of a top-level member that holds a number, an array or an object."""
-    value = _value_pattern()
-    member = rf'"{re.escape(name)}"\s*+:\s*+({value})|{_STRING}\s*+:\s*+(?:{value})'
-    text = F.regexp_extract(line, rf"\A\s*+(?:[{{,]\s*+(?:{member})\s*+)*+\}}", 1)
-    # Walking through all members is costly, so it is done only where this name may need it.
-    may_be_unquoted = line.rlike(re.escape(name) + _HAS_UNQUOTED_VALUE)
-    return F.when(may_be_unquoted, F.regexp_substr(text, F.lit(r"(?s)\A[-\d\[{].*")))
+        return F.array_join(F.transform(cuts, stretch), "")
 
+    def walked(tokens: Column) -> Column:
+        start = F.expr("CAST((1, 0, array(1)) AS struct<place: int, depth: int, cuts: array<int>>)")
+        return F.aggregate(tokens, start, note_cuts, lambda walk: rejoin(tokens, walk["cuts"]))
 
-def _sole_object(line: Column, shape: StructType | MapType) -> Column:
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    return _once(F.regexp_extract_all(line, F.lit(_BRACKET_OR_STRETCH), 0), walked)
+
+
+def _sole_object(line: Column, shape: StructType | MapType, source: Column) -> Column:
+    """Parse a line that was derived from ``source``, or give null if it is not one object."""
+    ending = (F.lit(f',{{"{_END_MARK}":"'), F.md5(source), F.lit('"}]}'))
+    wrapped = F.concat(F.lit('{"values":['), line, *ending)
     # Spark reads on after some errors, and only the error column tells that it has done so.
     wrapper = StructType().add("values", ArrayType(shape)).add("error", StringType())
 
     def first_if_alone(parsed: Column) -> Column:
         values = parsed["values"]
-        alone = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+        alone = (F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == F.md5(source))
         return F.when(parsed["error"].isNull() & alone, F.get(values, 0))
 
     return _once(F.from_json(wrapped, wrapper, _STANDARD_JSON), first_if_alone)
@@ -63,16 +82,22 @@ def json_record(line: Column, fields: list[str]) -> Column:
     """The named fields of a line as a struct of text, or null if the line is not one JSON object.
 
     Strings are decoded. Any other value keeps its spelling, so ``12.50`` does not become ``12.5``.
+    A line is parsed once, and again only if one of these fields holds an array or an object.
     """
     shape = StructType([StructField(name, StringType()) for name in [*fields, _END_MARK]])
 
-    def restore_spelling(record: Column) -> Column:
-        decoded = [record[name].alias(name) for name in fields]
-        verbatim = [F.ifnull(_as_written(line, name), record[name]).alias(name) for name in fields]
-        values = F.when(line.rlike(_HAS_UNQUOTED_VALUE), F.struct(*verbatim))
-        return F.when(record.isNotNull(), values.otherwise(F.struct(*decoded)))
+    def parse(text: Column) -> Column:
+        return _sole_object(_with_numbers_quoted(text), shape, line)
+
+    def as_written(record: Column) -> Column:
+        initials = F.concat_ws("", *(F.substring(record[name], 1, 1) for name in fields))
+        nested = initials.contains("[") | initials.contains("{")
+        return F.when(nested, _once(_with_nested_values_quoted(line), parse)).otherwise(record)
+
+    def declared(record: Column) -> Column:
+        return F.when(record.isNotNull(), F.struct(*(record[name].alias(name) for name in fields)))
 
-    return _once(_sole_object(line, shape), restore_spelling)
+    return _once(_once(parse(line), as_written), declared)
 
 
 def json_field_types(line: Column) -> Column:
@@ -82,7 +107,7 @@ def json_field_types(line: Column) -> Column:
     """
     # Every string gains a leading "s", which tells "12" from 12 after both have been read as text.
     tagged = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+")', '"s$1')
-    members = _sole_object(tagged, MapType(StringType(), StringType()))
+    members = _sole_object(tagged, MapType(StringType(), StringType()), line)
 
     def describe(entry: Column) -> Column:
         first = F.substring(entry["value"], 1, 1)

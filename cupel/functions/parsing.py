@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 # The type names that a spec may use, and the Spark type that each stands for.
 TYPE_NAMES = {
@@ -64,4 +64,8 @@ def convert(value: Column, source_type: DataType, type_name: str) -> Column:
     """Convert a value of any type to the named type, giving null where that is impossible."""
     if isinstance(source_type, StringType):
         return read_text(value, type_name)
-    return value.try_cast(spark_type(type_name))
+    target = spark_type(type_name)
+    if target == "bigint" and isinstance(source_type, DoubleType | FloatType):
+        # Spark's own range check rounds the greatest bigint up to 2^63, and so lets that through.
+        value = F.when(value < float(2**63), value)
+    return value.try_cast(target)

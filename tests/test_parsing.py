@@ -9,11 +9,12 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cupel.functions.csv_lines import csv_record
 from cupel.functions.emails import domain, tidy_address
 from cupel.functions.json_lines import json_field_types, json_record
-from cupel.functions.parsing import read_text
+from cupel.functions.parsing import convert, read_text
 from cupel.session import small_table
 from tests.support import at, tuples
 
@@ -62,6 +63,28 @@ def test_json_values_keep_their_spelling(spark):
     assert evaluate(spark, lambda line: json_record(line, ["a", "b"]), expected) == expected
 
 
+def test_neither_depth_nor_escaped_names_change_a_value(spark):
+    deep = "[ " * 100 + '1.0, "]\\"" ' + "]" * 100
+    expected = {
+        f'{{"c":{deep},"a":12.50,"b":{deep}}}': {"a": "12.50", "b": deep},
+        '{"\\u0061":12345678901234567.89,"b":"[x"}': {"a": "12345678901234567.89", "b": "[x"},
+    }
+    assert evaluate(spark, lambda line: json_record(line, ["a", "b"]), expected) == expected
+
+
+def test_a_line_cannot_forge_its_own_end(spark):
+    forged = '{"a":"A"},{"__end_of_line__":""}]} junk'
+    assert evaluate(spark, lambda line: json_record(line, ["a"]), [forged]) == {forged: None}
+
+
+def test_a_double_just_beyond_the_bigint_range_overflows(spark):
+    def via_double(text):
+        return convert(read_text(text, "double"), DoubleType(), "long")
+
+    expected = {str(2**63): None, str(-(2**63)): -(2**63), str(2**63 - 1024): 2**63 - 1024}
+    assert evaluate(spark, via_double, expected) == expected
+
+
 def test_long_json_lines_are_read_whole(spark):
     members = {f"extra{n}": n for n in range(20_000)} | {"a": 'q"\\' * 50_000}
     line = json.dumps(members)[:-1] + ',"b":1.50}'
