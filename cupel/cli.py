@@ -86,7 +86,7 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the stored tables into well-sized files, and list the folders now unused."""
+    """Fold the batches of the silver tables into one, and list the folders now unused."""
     for table in refineries(Workspace(spark, options.work_dir), _configuration(options)).values():
         for folder in table.compact():
             print(folder)

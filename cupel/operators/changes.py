@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, all_quoted, column, same_values
 from cupel.functions.hashing import per_key
-from cupel.operators.dedup import Versioning
+from cupel.operators.dedup import Deletes, Versioning
 from cupel.operators.steps import stack
 
 # The columns of a change feed, and the kinds of change.
@@ -41,6 +41,17 @@ def upsert_outcomes(stored: DataFrame, incoming: DataFrame, versioning: Versioni
     return both.withColumn(CHANGE_TYPE, outcome).where(F.isnotnull(CHANGE_TYPE)).drop("_new")
 
 
+def without_deleted(outcomes: DataFrame, keys: Sequence[str], deletes: Deletes) -> DataFrame:
+    """Outcomes as a reader sees them, for whom a row with the delete marker does not exist.
+
+    An update to such a row is a delete, and an update from one is an insert.
+    """
+    kind, alone = F.col(CHANGE_TYPE), F.count("*").over(per_key(keys)) == 1
+    seen = F.when(alone & (kind == PREIMAGE), DELETE).when(alone & (kind == POSTIMAGE), INSERT)
+    visible = outcomes.where(~deletes.marked.eqNullSafe(True))
+    return visible.withColumn(CHANGE_TYPE, seen.otherwise(kind))
+
+
 def rows_of(changes: DataFrame, *change_types: str) -> DataFrame:
     """The rows with one of the change types, without the type column."""
     return changes.where(F.col(CHANGE_TYPE).isin(*change_types)).drop(CHANGE_TYPE)

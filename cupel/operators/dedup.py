@@ -35,11 +35,13 @@ class Prefer:
         return getattr(column(self.column), f"{direction}_nulls_{nulls}")()
 
 
-Ranking = str | Prefer | Sequence[str | Prefer]
+Ranking = str | Prefer | Sequence[str | Prefer | Mapping[str, Any]]
 
 
 def _terms(ranking: Ranking) -> tuple[Prefer, ...]:
-    return tuple(Prefer(term) if isinstance(term, str) else term for term in as_tuple(ranking))
+    """Terms may be given as a column's name, or as a mapping with the fields of ``Prefer``."""
+    named = (Prefer(term) if isinstance(term, str) else term for term in as_tuple(ranking))
+    return tuple(Prefer(**term) if isinstance(term, Mapping) else term for term in named)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -128,10 +130,9 @@ class Dedup(_KeyedRanking):
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> Dedup:
         """A deduplication from JSON-style data whose fields are named as in these classes."""
-        terms = as_tuple(config.get("sequence", ()))
         return cls(
             keys=config.get("keys", ()),
-            sequence=[term if isinstance(term, str) else Prefer(**term) for term in terms],
+            sequence=config.get("sequence", ()),
             deletes=Deletes(**config["deletes"]) if "deletes" in config else None,
             fingerprint=config.get("fingerprint", True),
         )

@@ -7,7 +7,6 @@ share a key and a clock value, the winner is the version.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,19 +46,6 @@ def as_open_ranges(versions: DataFrame, versioning: Versioning) -> DataFrame:
     return ranges.withColumns({VALID_TO: no_end, IS_CURRENT: F.lit(True)})
 
 
-def close_ranges(ranges: DataFrame, versioning: Versioning) -> DataFrame:
-    """Keep one range per key and start, and end it where the next begins unless it ends sooner.
-
-    The input may therefore be only a part of a history, together with new open ranges.
-    """
-    versions = ranges.drop(IS_CURRENT).withColumnsRenamed(
-        {VALID_FROM: versioning.clock, VALID_TO: "_known_end"}
-    )
-    ranking = replace(versioning, bookkeeping=[*versioning.bookkeeping, "_known_end"])
-    closed = with_validity(versions, ranking).withColumn(VALID_TO, F.least(VALID_TO, "_known_end"))
-    return closed.withColumn(IS_CURRENT, F.isnull(VALID_TO)).drop("_known_end")
-
-
 def changed_versions(df: DataFrame, versioning: Versioning, watched: Sequence[str]) -> DataFrame:
     """The timed versions whose ``watched`` columns differ from the version before.
 

@@ -138,6 +138,11 @@ def measured_lookup(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure the rows, and say whether they are small enough to send to every executor."""
+    return df.agg(broadcast_size_fits(df)).first()[0]
+
+
+def broadcast_size_fits(df: DataFrame) -> Column:
+    """``fits_broadcast`` as an aggregate, for a caller that measures more in the same pass."""
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.struct(*all_quoted(df.columns)).cast("string"))
-    return (df.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= limit
+    return F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)) <= limit

@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column, quoted
+from cupel.functions.columns import column, quoted, unused_name
 from cupel.functions.parsing import convert
 
 Step = Mapping[str, Any]
@@ -95,6 +95,22 @@ def _refusing_unreadable(name: str, type_name: str, value: Column) -> Column:
     return F.when(column(name).isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
 
+def enforce_strict_casts(df: DataFrame, steps: Iterable[Step]) -> None:
+    """Evaluate every strict cast on every row, in one pass, and so raise for an unreadable value.
+
+    Left to itself, Spark skips the cast for rows that a filter removes and for unused columns.
+    """
+    steps, results = list(steps), []
+    if not any(step.get("strict") for step in steps):
+        return
+    for step in steps:
+        df = apply_step(df, step)
+        if step_type(step) == "cast" and step.get("strict"):
+            results.append(unused_name(df, "_strict"))
+            df = df.withColumn(results[-1], column(step["column"]))
+    df.agg(F.count("*"), *map(F.count, results)).collect()
+
+
 def conversion_report(df: DataFrame, type_names: Mapping[str, str]) -> DataFrame:
     """Say, in one pass, what converting each column to its type would lose.
 

@@ -3,43 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.columns import all_quoted
-from cupel.operators.changes import (
-    CHANGE_TYPE,
-    COMMIT_TIMESTAMP,
-    COMMIT_VERSION,
-    INSERT,
-    UNCHANGED,
-    diff_states,
-)
-from cupel.operators.history import VALID_FROM, with_validity
-from cupel.operators.rules import FAIL, Tally
-from cupel.operators.steps import AUDIT_COLUMNS, Step, clean
+from cupel.operators.rules import Tally
+from cupel.operators.steps import Step
+from cupel.plans.outputs import BATCH_TIME, METRICS, ORIGIN, Outputs
 from cupel.plans.spec import CHANGES, QUARANTINE, RAW, SILVER, STAGING, Configuration, TableSpec
-from cupel.session import concurrently, small_table
+from cupel.session import concurrently
 from cupel.sources import catalog
 from cupel.sources.folders import SharedPath
 from cupel.sources.stored import Batch, StoredTable
 from cupel.sources.workspace import Workspace
 from cupel.streaming import runner
-from cupel.streaming.sinks import extend_history, upsert
+from cupel.streaming.ingest import FILE_NAME, FileIngest
 
-METRICS = "metrics"
-
-# A quarantined row keeps its source row, as it arrived, in this struct column.
-SOURCE_ROW = "_source_row"
-_BATCH_TIME = "_batch_time"
+MALFORMED = "malformed"
 
 # The name and description of each output, given the spec's table name.
 _NAMES = {
     RAW: "{}_bronze_raw",
+    MALFORMED: "{}_bronze_malformed",
     STAGING: "{}_silver_staging",
     QUARANTINE: "{}_quarantine",
     SILVER: "silver_{}",
@@ -48,6 +35,7 @@ _NAMES = {
 }
 _COMMENTS = {
     RAW: "Every source row of {}, unchanged",
+    MALFORMED: "Lines in the files of {} that are no records",
     STAGING: "Every valid version of {}, cleaned",
     QUARANTINE: "Rows of {} that broke a drop rule",
     SILVER: "Refined {}: cleaned, checked and free of duplicates",
@@ -56,10 +44,6 @@ _COMMENTS = {
 }
 SILVER_PROPERTIES = {"quality": "silver"}
 
-_METRIC_COLUMNS = (
-    "batch_no bigint, rule_name string, action string, passed_rows bigint, failed_rows bigint"
-)
-
 
 class Refinery:
     """The stored tables of one spec, and the stream that keeps them up to date.
@@ -67,7 +51,7 @@ class Refinery:
     All outputs after the raw copy are written from the same micro-batch, and each remembers the
     batches that it holds. A run may therefore be cut off at any point and simply started again.
     With a ``schema`` the outputs also get catalog names. ``source`` is a stream to read in place of
-    the one that the spec names.
+    the one that the spec names. For a source of text files, ``files`` is their ``FileIngest``.
     """
 
     def __init__(
@@ -84,83 +68,100 @@ class Refinery:
         self.silver = space.table(self._name(SILVER), spec.partition_by)
         self.changes = space.table(self._name(CHANGES))
         self.metrics = space.table(self._name(METRICS))
+        self.files = None
+        if spec.line_format and source is None:
+            stem, options = f"{spec.table_name}_bronze", spec.source_options
+            self.files = FileIngest(space, stem, spec.bronze_path, spec.line_format, options)
+        withdrawn = space.table(f"{spec.table_name}_withdrawn")
+        self._outputs = Outputs(
+            spec, self.staging, self.quarantine, self.silver, self.changes, self.metrics, withdrawn
+        )
         self._spark = space.spark
-        self._progress = space.progress(spec.table_name)
-        self._rules = spec.rules
+        self._progress = SharedPath(space.spark, space.progress(spec.table_name))
         self._schema = schema
         self._source = source
+        self.tallies: list[Tally] = []
 
     def run(
         self, full_refresh: bool = False, after_batch: Callable[[Tally], None] | None = None
     ) -> list[Tally]:
-        """Process the rows that have arrived since the last run, stop, and return their tallies.
+        """Process the rows that have arrived since the last run, and return their ``tallies``.
 
         A ``full_refresh`` ignores earlier progress and builds the tables anew, so that a changed
-        spec reaches the old rows too. Catalog names move on only when the run has succeeded.
+        spec reaches the old rows too. They are built aside, and compared with the old ones once.
+        Readers keep the old tables until then, and the next run finishes an interrupted refresh.
         ``after_batch`` is called when a batch is stored but its progress is not yet recorded.
         """
-        tallies, refreshes = [], self._refreshes_so_far() + full_refresh
+        refresh, self.tallies = self._settle() + full_refresh, []
+        rebuilding = self._is_unfinished(refresh)
+        outputs = self._outputs.aside(refresh) if rebuilding else self._outputs
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            tallies.append(self._store_batch(refreshes, rows, batch))
+            self.tallies.append(outputs.store(rows, batch))
             if after_batch:
-                after_batch(tallies[-1])
-
-        source = self._stream_source()
-        if RAW in self.spec.outputs:
-            self._start_raw_copy(source).awaitTermination()
-            source = self._read_raw_copy(source)
-            if self._schema:
-                self._spark.catalog.refreshTable(self.catalog_name(RAW))
-        runner.catch_up(_timed(source), self._stream_progress(refreshes), handle)
+                after_batch(self.tallies[-1])
+
+        _, rows = self._open_source()
+        runner.catch_up(rows, self._stream_progress(refresh), handle)
+        if rebuilding:
+            self._rebuilt(refresh).make_folder()
+            self._outputs.adopt(refresh)
         self._publish()
-        return tallies
+        return self.tallies
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep running, looking for new rows at an interval such as ``"1 minute"``."""
-        refreshes = self._refreshes_so_far()
+        refresh = self._settle()
+        if self._is_unfinished(refresh):
+            self.run()
+        self._publish()
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            self._store_batch(refreshes, rows, batch)
-            self._publish()
+            self._outputs.store(rows, batch)
+            self._publish(batch)
 
-        source, queries = self._stream_source(), []
-        if RAW in self.spec.outputs:
-            queries.append(self._start_raw_copy(source, every))
-            source = self._read_raw_copy(source)
-        progress = self._stream_progress(refreshes)
-        return [*queries, runner.start(_timed(source), progress, handle, every)]
+        copies, rows = self._open_source(every)
+        return [*copies, runner.start(rows, self._stream_progress(refresh), handle, every)]
 
     def load(self, raw: DataFrame, batch: Batch | None = None) -> Tally:
         """Refine a DataFrame of raw rows outside the stream. A ``batch`` makes retries harmless."""
-        tally = self._store(raw.withColumn(_BATCH_TIME, _now()), batch)
+        self._settle()
+        tally = self._outputs.store(raw, batch)
         self._publish()
         return tally
 
     def replay_quarantine(self, repairs: Iterable[Step]) -> None:
         """Apply repair steps to the quarantined source rows, and refine those that now pass.
 
-        Only the rows that still fail stay in quarantine. If the call is interrupted, repeat it with
-        the same repairs before the next run, and no row is stored twice.
+        Only the rows that still fail stay in quarantine. The gates apply as to any batch. If the
+        call is interrupted, repeat it with the same repairs before the next run.
         """
-        base = self.quarantine.snapshot()
-        held = self.quarantine.read(base).select(f"{SOURCE_ROW}.*", SOURCE_ROW)
-        repaired = clean(held, [*repairs, *self.spec.transformations], _now())
-        batch = Batch("quarantine", base.version)
-        concurrently(self._spark, self._valid_row_writers(repaired, batch, start_over=False))
-        self.quarantine.write(self._rules.rejected(repaired), base, replacing=base.folders)
+        self._settle()
+        self._outputs.replay_quarantine(repairs)
+        self._publish()
+
+    def withdraw(self, origins: DataFrame) -> None:
+        """Leave silver as if the files or deliveries in this one-column frame had never come.
+
+        Their keys are restored from staging, where rows carry their ``_origin``; no source is
+        read. Later runs and refreshes leave those rows out of silver too. Withdrawing twice equals
+        withdrawing once. If the call is interrupted, repeat it before the next run.
+        """
+        if self._is_unfinished(self._settle()):
+            self.run()
+        self._outputs.withdraw(origins)
         self._publish()
 
     def compact(self) -> list[str]:
-        """Rewrite the stored tables into well-sized files, between runs.
+        """Fold the batches of the silver table into one, between runs.
 
-        Returns the folders that the tables no longer use, for a retention job to remove.
+        Returns the folders that the tables no longer use, for a retention job to remove. The other
+        outputs keep their files, since streams that read them would take rewritten ones for new.
         """
-        stored = self._stored_tables().values()
-        for table in stored:
-            table.compact(self._silver_order() if table is self.silver else ())
+        if self.silver.exists():
+            self.silver.compact()
         self._publish()
-        return [folder for table in stored for folder in table.unused_folders()]
+        return [path for table in self._stored_tables().values() for path in table.unused_folders()]
 
     def rule_totals(self) -> DataFrame:
         """The rows that have passed and failed each rule since the tables were last built anew."""
@@ -168,9 +169,11 @@ class Refinery:
         return self.metrics.read().groupBy("rule_name", "action").agg(*totals)
 
     def read_source(self) -> DataFrame:
-        """All rows that the spec's source holds now."""
+        """All rows that the spec's source holds now or, for text files, all that were ingested."""
+        if self.files:
+            return self.files.records.read().drop(FILE_NAME)
         if self.spec.bronze_table:
-            return self._spark.table(catalog.resolve(self._spark, self.spec.bronze_table))
+            return self._spark.table(catalog.checked(self._spark, self.spec.bronze_table))
         return self._spark.read.options(**self.spec.source_options).parquet(self.spec.bronze_path)
 
     def catalog_name(self, output: str) -> str:
@@ -181,146 +184,89 @@ class Refinery:
         return _NAMES[output].format(self.spec.table_name)
 
     def _stored_tables(self) -> dict[str, StoredTable]:
-        """The outputs after the raw copy that have been written so far."""
-        outputs = [output for output in (*self.spec.outputs, METRICS) if output != RAW]
-        tables = {output: getattr(self, output) for output in outputs}
+        tables = self._outputs.wanted()
+        if self.files:
+            tables |= {RAW: self.files.records, MALFORMED: self.files.quarantine}
         return {output: table for output, table in tables.items() if table.exists()}
 
-    def _silver_order(self) -> list[str]:
-        return [*self.spec.primary_keys, *([VALID_FROM] if self.spec.scd_type == 2 else [])]
+    def _open_source(self, every: str | None = None) -> tuple[list[StreamingQuery], DataFrame]:
+        """The query that keeps the raw copy, if any, and the stream to refine.
+
+        Without an interval, the copy has caught up on return. The stream carries the time of each
+        micro-batch, which is the same for all outputs and for a replay.
+        """
+        copies = []
+        if self.files:
+            if every:
+                copies.append(self.files.start(every))
+            else:
+                self.files.run()
+            rows = self.files.stream().withColumnRenamed(FILE_NAME, ORIGIN)
+        else:
+            rows = self._stream_source()
+            if RAW in self.spec.outputs:
+                copies.append(self._copy_raw(rows, every))
+                options = self.spec.source_options
+                rows = runner.stream_parquet(self._spark, self.raw_path, rows.schema, options)
+        return copies, rows.withColumn(BATCH_TIME, F.current_timestamp())
 
     def _stream_source(self) -> DataFrame:
-        spec = self.spec
+        spark, spec = self._spark, self.spec
         if self._source is not None:
             return self._source
         if spec.bronze_table:
-            reader = self._spark.readStream.options(**spec.source_options)
-            return reader.table(catalog.resolve(self._spark, spec.bronze_table))
+            name = catalog.checked(spark, spec.bronze_table)
+            return runner.stream_table(spark, name, spec.source_options)
         if spec.bronze_path:
-            return runner.stream_parquet(self._spark, spec.bronze_path, None, spec.source_options)
+            return runner.stream_parquet(spark, spec.bronze_path, None, spec.source_options)
         raise ValueError(f"table {spec.table_name} needs a bronze_table or a bronze_path")
 
-    def _start_raw_copy(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _copy_raw(self, source: DataFrame, every: str | None) -> StreamingQuery:
+        name, comment = self.catalog_name(RAW), _COMMENTS[RAW].format(self.spec.table_name)
         if self._schema:
-            name, comment = self.catalog_name(RAW), _COMMENTS[RAW].format(self.spec.table_name)
             catalog.create_table(self._spark, name, source.schema, comment, location=self.raw_path)
             catalog.add_missing_columns(self._spark, name, source.schema)
-        return runner.start_copy(source, f"{self._progress}/raw", self.raw_path, every)
-
-    def _read_raw_copy(self, source: DataFrame) -> DataFrame:
-        options = self.spec.source_options
-        return runner.stream_parquet(self._spark, self.raw_path, source.schema, options)
+        copy = runner.start_copy(source, f"{self._progress}/raw", self.raw_path, every)
+        if not every:
+            copy.awaitTermination()
+        if self._schema:
+            self._spark.catalog.refreshTable(name)
+        return copy
 
-    def _stream_progress(self, refreshes: int) -> str:
+    def _stream_progress(self, refresh: int) -> str:
         """Each full refresh takes the next progress folder, so that none has to be deleted."""
-        return f"{self._progress}/refine-{refreshes:06d}"
-
-    def _refreshes_so_far(self) -> int:
-        used = SharedPath(self._spark, self._progress).last("refine-*")
-        return int(used.removeprefix("refine-")) if used else 0
-
-    def _store_batch(self, refreshes: int, raw: DataFrame, batch: Batch) -> Tally:
-        return self._store(raw, batch, start_over=refreshes > 0 and batch.is_first)
-
-    def _store(self, raw: DataFrame, batch: Batch | None, start_over: bool = False) -> Tally:
-        """Refine rows into every output. Each reads them itself, so no batch is cached whole."""
-        if QUARANTINE in self.spec.outputs:
-            raw = raw.withColumn(SOURCE_ROW, F.struct(*all_quoted(raw.drop(_BATCH_TIME).columns)))
-        rows = clean(raw, self.spec.transformations, F.col(_BATCH_TIME)).drop(_BATCH_TIME)
-        checked = self._rules.tally(rows) if self._rules.having(FAIL) else None
-        if checked:
-            checked.enforce()
-        add = StoredTable.replace if start_over else StoredTable.append
-
-        def record_metrics() -> Tally:
-            tally = checked or self._rules.tally(rows)
-            add(self.metrics, self._metric_rows(tally, batch), batch)
-            return tally
-
-        writers = [record_metrics, *self._valid_row_writers(rows, batch, start_over)]
-        if QUARANTINE in self.spec.outputs:
-            rejected = self._rules.rejected(rows).hint("rebalance")
-            writers.append(partial(add, self.quarantine, rejected, batch))
-        tally, *_ = concurrently(self._spark, writers)
-        return tally
+        return f"{self._progress}/refine-{refresh:06d}"
 
-    def _valid_row_writers(
-        self, rows: DataFrame, batch: Batch | None, start_over: bool
-    ) -> list[Callable[[], None]]:
-        valid = self._rules.accepted(rows).drop(SOURCE_ROW)
-        writers = {
-            STAGING: self.staging.replace if start_over else self.staging.append,
-            SILVER: self._rebuild_silver if start_over else self._update_silver,
-        }
-        wanted = [write for output, write in writers.items() if output in self.spec.outputs]
-        return [partial(write, valid, batch) for write in wanted]
-
-    def _update_silver(self, valid: DataFrame, batch: Batch | None) -> None:
-        if self.spec.scd_type == 2:
-            extend_history(self.silver, valid, self.spec.versioning, batch)
-            return
-        listener = partial(self._record_changes, batch) if CHANGES in self.spec.outputs else None
-        upsert(self.silver, valid, self.spec.versioning, batch, listener)
+    def _rebuilt(self, refresh: int) -> SharedPath:
+        """The mark that a full refresh has read its whole source."""
+        return self._progress / f"rebuilt-{refresh:06d}"
 
-    def _rebuild_silver(self, valid: DataFrame, batch: Batch) -> None:
-        if not self.silver.snapshot().folders:
-            self._update_silver(valid, batch)
-            return
-        versioning = self.spec.versioning
-        if self.spec.scd_type == 2:
-            self.silver.replace(with_validity(valid, versioning), batch, self._silver_order())
-            return
-        old, rebuilt = self.silver.read(), versioning.current(valid)
-        if CHANGES in self.spec.outputs and old.dtypes == rebuilt.dtypes:
-            self._record_changes(batch, diff_states(old, rebuilt, versioning.keys, AUDIT_COLUMNS))
-        elif CHANGES in self.spec.outputs:
-            # Rows with other columns cannot be compared, so the feed starts again from nothing.
-            inserts = rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT))
-            self.changes.replace(self._as_feed(inserts), batch)
-        self.silver.replace(rebuilt, batch, self._silver_order())
-
-    def _record_changes(self, batch: Batch | None, outcomes: DataFrame) -> None:
-        self.changes.append(self._as_feed(outcomes), batch)
-
-    def _as_feed(self, outcomes: DataFrame) -> DataFrame:
-        """The real changes, numbered by the silver version that is about to be stored."""
-        commit = {
-            COMMIT_VERSION: F.lit(self.silver.snapshot().version + 1).cast("bigint"),
-            COMMIT_TIMESTAMP: F.current_timestamp(),
-        }
-        return outcomes.where(F.col(CHANGE_TYPE) != UNCHANGED).withColumns(commit).hint("rebalance")
-
-    def _metric_rows(self, tally: Tally, batch: Batch | None) -> DataFrame:
-        number = batch.number if batch else None
-        rows = [
-            (number, rule.name, rule.action, tally.rows - failed, failed)
-            for rule, failed in tally.violations.items()
-        ]
-        return small_table(self._spark, rows, _METRIC_COLUMNS).coalesce(1)
-
-    def _publish(self) -> None:
+    def _is_unfinished(self, refresh: int) -> bool:
+        return refresh > 0 and not self._rebuilt(refresh).exists()
+
+    def _settle(self) -> int:
+        """The number of the latest full refresh. An interrupted switch to it is finished."""
+        refresh = int((self._progress.last("refine-*") or "refine-0").removeprefix("refine-"))
+        if refresh and not self._is_unfinished(refresh):
+            self._outputs.adopt(refresh)
+        return refresh
+
+    def _publish(self, latest: Batch | None = None) -> None:
         if not self._schema:
             return
         for output, table in self._stored_tables().items():
             comment = _COMMENTS[output].format(self.spec.table_name)
             properties = SILVER_PROPERTIES if output == SILVER else None
-            catalog.publish(table, self.catalog_name(output), comment, properties)
-
-
-def _timed(stream: DataFrame) -> DataFrame:
-    """Add the time of each micro-batch, which is the same for all outputs and for a replay."""
-    return stream.withColumn(_BATCH_TIME, F.current_timestamp())
-
-
-def _now() -> Column:
-    return F.lit(datetime.now(timezone.utc))
+            catalog.publish(table, self.catalog_name(output), comment, properties, latest)
 
 
 def refineries(space: Workspace, config: Configuration) -> dict[str, Refinery]:
     """The refinery of each configured table, by table name. Creates the target schema if needed."""
-    schema = None
-    if config.schema:
-        schema = catalog.resolve_schema(space.spark, config.catalog, config.schema)
+    schema = config.schema
+    if schema:
+        if config.catalog:
+            catalog.require_catalog(space.spark, config.catalog)
+            schema = f"{config.catalog}.{schema}"
         catalog.create_schema(space.spark, schema, config.description or config.pipeline_name)
     return {spec.table_name: Refinery(space, spec, schema) for spec in config.tables}
 

@@ -12,34 +12,43 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cupel.functions.columns import as_tuple
-from cupel.operators.dedup import Versioning
+from cupel.operators.dedup import Deletes, Ranking, Versioning
 from cupel.operators.rules import RuleSet
 from cupel.operators.steps import Step, apply_steps
+from cupel.streaming.ingest import LineFormat
 
 RAW, STAGING, QUARANTINE, SILVER, CHANGES = "raw", "staging", "quarantine", "silver", "changes"
 OUTPUTS = (RAW, STAGING, QUARANTINE, SILVER, CHANGES)
 
+_LINE_FORMATS = {"csv": LineFormat.csv, "json": LineFormat.json}
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """One entry of a configuration's ``tables``. The fields have the names of the JSON fields.
 
-    The source is the catalog table ``bronze_table`` or the Parquet folder ``bronze_path``.
-    ``source_options`` go to the stream reader, for instance ``maxBytesPerTrigger``. ``scd_type`` 1
-    keeps the current row of each key and 2 its whole history. ``outputs`` lists what to store.
+    The source is the catalog table ``bronze_table`` or the folder ``bronze_path``. The folder holds
+    Parquet, unless ``bronze_format`` gives a ``type``, ``csv`` or ``json``, and the arguments of
+    that ``LineFormat``. ``source_options`` go to the stream reader.
+
+    A term of ``sequence_by`` is a column or has the fields of ``Prefer``. ``deletes`` has the
+    ``column`` and ``value`` that mark a delete. ``scd_type`` 1 keeps the current row of each key
+    and 2 its whole history. ``outputs`` lists what to store.
     """
 
     table_name: str
     bronze_table: str | None = None
     bronze_path: str | None = None
+    bronze_format: Mapping[str, Any] | None = None
     source_options: Mapping[str, str] = field(default_factory=dict)
     primary_keys: Sequence[str] = ()
-    sequence_by: str | Sequence[str] = ()
+    sequence_by: Ranking = ()
+    deletes: Mapping[str, Any] | None = None
     partition_by: Sequence[str] = ()
     transformations: Sequence[Step] = ()
     expectations: Sequence[Mapping[str, str]] = ()
     scd_type: int = 1
-    outputs: Sequence[str] = (RAW, STAGING, SILVER)
+    outputs: Sequence[str] = (RAW, STAGING, SILVER, CHANGES)
 
     def __post_init__(self):
         for name in ("primary_keys", "sequence_by", "partition_by", "outputs"):
@@ -53,8 +62,13 @@ class TableSpec:
             "a silver table needs primary_keys and sequence_by": (
                 SILVER not in self.outputs or (self.primary_keys and self.sequence_by)
             ),
-            "changes need a silver table of scd_type 1": (
-                CHANGES not in self.outputs or (SILVER in self.outputs and self.scd_type == 1)
+            "changes need a silver table": CHANGES not in self.outputs or SILVER in self.outputs,
+            "deletes need a column and scd_type 1": (
+                self.deletes is None or ("column" in self.deletes and self.scd_type == 1)
+            ),
+            f"bronze_format needs a bronze_path and a type among {tuple(_LINE_FORMATS)}": (
+                self.bronze_format is None
+                or (self.bronze_path and self.bronze_format.get("type") in _LINE_FORMATS)
             ),
         }
         if complaints := [complaint for complaint, holds in checks.items() if not holds]:
@@ -64,12 +78,10 @@ class TableSpec:
     def from_config(
         cls, entry: Mapping[str, Any], variables: Mapping[str, str] | None = None
     ) -> TableSpec:
-        """A spec from its JSON entry. ``variables`` fill any ``${name}`` in ``bronze_path``."""
+        """A spec from its JSON entry. ``variables`` fill any ``${name}`` in its source."""
         if unknown := set(entry) - {known.name for known in fields(cls)}:
             raise ValueError(f"table {entry.get('table_name')}: unknown fields {sorted(unknown)}")
-        if path := entry.get("bronze_path"):
-            entry = {**entry, "bronze_path": Template(path).safe_substitute(variables or {})}
-        return cls(**entry)
+        return cls(**_filled(entry, ("bronze_table", "bronze_path"), variables))
 
     @property
     def rules(self) -> RuleSet:
@@ -81,6 +93,21 @@ class TableSpec:
         """How the versions of a key are ordered."""
         return Versioning(self.primary_keys, self.sequence_by)
 
+    @property
+    def delete_marker(self) -> Deletes | None:
+        """How deletes are marked. They compete with the other versions of their key."""
+        if self.deletes is None:
+            return None
+        return Deletes(**self.deletes, remove_key=True, null_is_live=True)
+
+    @property
+    def line_format(self) -> LineFormat | None:
+        """The format of a source of text files."""
+        if self.bronze_format is None:
+            return None
+        arguments = dict(self.bronze_format)
+        return _LINE_FORMATS[arguments.pop("type")](**arguments)
+
     def storing(self, *outputs: str) -> TableSpec:
         """The same spec with other outputs."""
         return replace(self, outputs=outputs)
@@ -94,8 +121,9 @@ class TableSpec:
         return self.rules.accepted(self.cleaned(raw))
 
     def current(self, raw: DataFrame) -> DataFrame:
-        """The winning valid row of each key."""
-        return self.versioning.current(self.valid(raw))
+        """The winning valid row of each key, unless it is a delete."""
+        winners = self.versioning.current(self.valid(raw))
+        return winners.where(self.delete_marker.live) if self.delete_marker else winners
 
 
 @dataclass(frozen=True)
@@ -120,11 +148,18 @@ class Configuration:
 
     @classmethod
     def parse(cls, text: str, variables: Mapping[str, str] | None = None) -> Configuration:
-        """Read JSON text."""
+        """Read JSON text. ``variables`` fill any ``${name}`` in sources, catalog and schema."""
         config = json.loads(text)
         tables = [TableSpec.from_config(entry, variables) for entry in config["tables"]]
-        return cls(**{**config, "tables": tables})
+        return cls(**{**_filled(config, ("catalog", "schema"), variables), "tables": tables})
 
     def table(self, name: str) -> TableSpec:
         """The spec of one table."""
         return {spec.table_name: spec for spec in self.tables}[name]
+
+
+def _filled(
+    entry: Mapping[str, Any], names: Sequence[str], variables: Mapping[str, str] | None
+) -> dict[str, Any]:
+    given = [name for name in names if entry.get(name)]
+    return {**entry, **{n: Template(entry[n]).safe_substitute(variables or {}) for n in given}}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of, all_present, all_quoted, column
+from cupel.operators.changes import join_on_keys
 from cupel.operators.rules import DROP, WARN
 from cupel.operators.steps import TEXT_STEPS, clean, step_type
 from cupel.plans.spec import TableSpec
@@ -42,6 +43,10 @@ def verify(spec: TableSpec, source: DataFrame, silver: DataFrame) -> DataFrame:
     stored = silver.groupBy(F.struct(*keys).alias("key")).agg(
         F.count("*").alias("copies"), *[F.count_if(c).alias(name) for name, c in findings.items()]
     )
+    if deletes := spec.delete_marker:
+        # A key that a delete has removed is neither expected in the table nor lost.
+        removed = spec.versioning.current(spec.rules.accepted(cleaned)).where(deletes.marked)
+        cleaned = join_on_keys(cleaned, removed, spec.primary_keys, "anti")
     offered = cleaned.where(all_present(spec.primary_keys)).select(F.struct(*keys).alias("key"))
     counts = (
         stored.join(offered.distinct().withColumn("offered", F.lit(True)), "key", "full")

@@ -14,7 +14,7 @@ from cupel.shop.tables import NEWEST_CUSTOMER_SQL, Shop, midnight
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
 from cupel.streaming.runner import catch_up, stream_in_batches
-from cupel.streaming.sinks import upsert
+from cupel.streaming.sinks import apply_feed
 
 CUSTOMER_FEED = ChangeFeed(keys=["customer_id"], tie_break=["updated_at"])
 
@@ -32,7 +32,7 @@ def apply_change_feed(spark: SparkSession, data_dir: str, work_dir: str | None =
     replica = space.table("customer_replica")
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        upsert(replica, CUSTOMER_FEED.events(rows), CUSTOMER_FEED.versioning, batch)
+        apply_feed(replica, rows, CUSTOMER_FEED, batch)
 
     feed = stream_in_batches(space, shop.path("customer_feed"))
     catch_up(feed, space.progress("customer_replica"), merge)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.json_lines import json_field_types
 from cupel.operators.history import with_overtaken
+from cupel.operators.skew import measured_lookup
 from cupel.operators.steps import AUDIT_COLUMNS
 from cupel.plans.refinery import Refinery
 from cupel.plans.spec import SILVER
@@ -19,9 +20,10 @@ from cupel.shop.tables import (
     Shop,
     order_time,
 )
+from cupel.sources.folders import SharedPath
 from cupel.sources.workspace import Workspace
-from cupel.streaming.ingest import FileIngest, LineFormat
-from cupel.streaming.replay import FileReplay
+from cupel.streaming.ingest import FILE_NAME, FileIngest, LineFormat
+from cupel.streaming.replay import FileReplay, landing_folder
 from cupel.streaming.runner import Handler
 
 _ORDER_FIELDS = ("order_id", "customer_id", "amount", "status", "order_timestamp")
@@ -29,51 +31,69 @@ _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
 def _ingest(
-    lines: DataFrame, name: str, line_format: LineFormat, on_records: Handler | None = None
+    space: Workspace,
+    lines: DataFrame,
+    name: str,
+    line_format: LineFormat,
+    on_records: Handler | None = None,
 ) -> FileIngest:
-    """Land the archived files of the first half of the period, ingest, and restart for the rest."""
-    space, landed = Workspace(lines.sparkSession), F.unix_seconds("landed_at")
+    """Land the archived files of the first half of the period, ingest, and restart for the rest.
+
+    Files that an earlier call has landed in the workspace are left out.
+    """
+    folder, landed = landing_folder(space, name), F.unix_seconds("landed_at")
+    ingest = FileIngest(space, name, folder, line_format, {"lineSep": "\n"})
+    if SharedPath(space.spark, folder).exists():
+        ingest.run(on_records)
+        known = ingest.ledger.read().select(FILE_NAME).distinct()
+        lines = measured_lookup(lines, known, [FILE_NAME], "anti")
     midpoint = lines.agg((F.min(landed) + F.max(landed)) / 2).first()[0]
     due = F.when(landed <= F.lit(midpoint), 1).otherwise(2)
-    replay = FileReplay(space, lines, due, line_format.header)
-    ingest = FileIngest(space, name, replay.folder, line_format, {"lineSep": "\n"})
-    for _ in replay:
+    for _ in FileReplay(space, lines, due, line_format.header, name):
         ingest.run(on_records)
     return ingest
 
 
-def ingest_order_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_json_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Ingest JSON-lines order files as they land: their records as text, and malformed lines."""
     lines = Shop(spark, data_dir).read("order_json_lines")
-    return _ingest(lines, "orders", ORDER_FILES).all_lines()
+    return _ingest(Workspace(spark, work_dir), lines, "orders", ORDER_FILES).all_lines()
 
 
 _OBJECT_SQL = """
     CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\\s*[{]') THEN line_text END"""
 
-_FIELDS_SQL = ", ".join(
-    rf"""CASE WHEN json_type(object, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-        THEN regexp_extract(object, '"{name}"\s*:\s*([-+.\deE]+)', 1)
-        ELSE json_extract_string(object, '{name}') END AS {name}"""
-    for name in _ORDER_FIELDS
-)
 
-ORDER_RECORDS_SQL = f"""
-order_records AS (
-    SELECT file_name, landed_at, {_FIELDS_SQL},
-        if(object IS NULL, line_text, NULL) AS malformed_line
-    FROM (SELECT *, {_OBJECT_SQL} AS object FROM order_json_lines)
-    WHERE trim(line_text, ' ') <> '')"""
+def order_records_sql(*more_fields: str) -> str:
+    """SQL that defines ``order_records``: each line's declared fields, and any further ones."""
+    fields = ", ".join(
+        rf"""CASE WHEN json_type(object, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN regexp_extract(object, '"{name}"\s*:\s*([-+.\deE]+)', 1)
+            ELSE json_extract_string(object, '{name}') END AS {name}"""
+        for name in (*_ORDER_FIELDS, *more_fields)
+    )
+    return f"""
+    order_records AS (
+        SELECT file_name, landed_at, {fields}, if(object IS NULL, line_text, NULL) AS malformed_line
+        FROM (SELECT *, {_OBJECT_SQL} AS object FROM order_json_lines)
+        WHERE trim(line_text, ' ') <> '')"""
+
+
+ORDER_RECORDS_SQL = order_records_sql()
 
 INGEST_ORDER_JSON_FILES_SQL = f"""
 WITH {ORDER_RECORDS_SQL} SELECT * EXCLUDE (landed_at) FROM order_records
 """
 
 
-def ingest_customer_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customer_csv_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Ingest CSV customer files as they land: their records, and their malformed lines."""
     lines = Shop(spark, data_dir).read("customer_csv_lines")
-    return _ingest(lines, "customers", CUSTOMER_FILES).all_lines()
+    return _ingest(Workspace(spark, work_dir), lines, "customers", CUSTOMER_FILES).all_lines()
 
 
 INGEST_CUSTOMER_CSV_FILES_SQL = r"""
@@ -98,15 +118,17 @@ FROM checked
 """
 
 
-def refine_landed_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_landed_customer_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The current customers after the CSV files are refined, as they land, on top of the raw table.
 
     Their records go through the same column steps and rules as the rows of that table.
     """
-    shop = Shop(spark, data_dir)
-    customers = Refinery(Workspace(spark), shop.spec("customers").storing(SILVER))
+    shop, space = Shop(spark, data_dir), Workspace(spark, work_dir)
+    customers = Refinery(space, shop.spec("customers").storing(SILVER))
     customers.run()
-    _ingest(shop.read("customer_csv_lines"), "customers", CUSTOMER_FILES, customers.load)
+    _ingest(space, shop.read("customer_csv_lines"), "customers", CUSTOMER_FILES, customers.load)
     return customers.silver.read().drop(*AUDIT_COLUMNS)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cupel.operators.audits import harmed_keys
 from cupel.operators.changes import CHANGE_TYPE, INSERT, PREIMAGE
 from cupel.operators.rules import FAILED_RULES, RuleSet, RuleViolation
-from cupel.plans.refinery import SOURCE_ROW, Refinery
+from cupel.plans.outputs import SOURCE_ROW
+from cupel.plans.refinery import Refinery
 from cupel.plans.spec import CHANGES, QUARANTINE, SILVER, STAGING, TableSpec
 from cupel.session import concurrently, small_table
 from cupel.shop.tables import (

@@ -38,9 +38,8 @@ def _run(shop: Shop, name: str, work_dir: str | None, *outputs: str) -> Refinery
 
 
 def _run_configuration(shop: Shop, name: str, work_dir: str | None) -> dict[str, Refinery]:
-    """Publish into the workspace's own schema, so that no run takes the names of another."""
-    space, config = Workspace(shop.spark, work_dir), shop.configuration(name)
-    return refine(space, replace(config, schema=space.schema(config.schema)))
+    space = Workspace(shop.spark, work_dir)
+    return refine(space, shop.configuration(name, space))
 
 
 def refine_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

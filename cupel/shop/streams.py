@@ -22,7 +22,7 @@ from cupel.shop.tables import COUNTRY_SQL, CUSTOMERS_SQL, ORDERS_SQL, Shop, orde
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
 from cupel.streaming.runner import catch_up, stream_in_batches
-from cupel.streaming.sinks import add_counts, append_unseen, upsert, upsert_with_summary
+from cupel.streaming.sinks import accumulate, append_unseen, upsert, upsert_with_summary
 
 
 def stream_drop_redelivered_rows(
@@ -83,7 +83,7 @@ def stream_quality_by_day(
             *[F.count_if(rule.violated).alias(columns[rule.name]) for rule in spec.rules.rules],
             F.count_if(spec.rules.breaks(DROP)).alias("dropped_rows"),
         )
-        add_counts(daily, counts, ["order_date"], batch)
+        accumulate(daily, counts, ["order_date"], batch)
 
     catch_up(shop.stream("bronze_orders"), space.progress("order_quality_by_day"), count)
     return daily.read()
@@ -113,7 +113,7 @@ def stream_country_counts(
         counts = new_rows.groupBy(country).agg(
             added.alias("added"), removed.alias("removed"), (added - removed).alias("net_customers")
         )
-        add_counts(totals, counts, ["country"], batch)
+        accumulate(totals, counts, ["country"], batch)
 
     def take_in(rows: DataFrame, batch: Batch) -> None:
         dated = rows.withColumn("commit_week", F.trunc(COMMIT_TIMESTAMP, "week"))

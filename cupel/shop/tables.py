@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.parsing import read_text
 from cupel.operators.steps import stack
 from cupel.plans.spec import Configuration, TableSpec
+from cupel.sources.workspace import Workspace
 from cupel.streaming.ingest import LineFormat
 from cupel.streaming.runner import stream_parquet
 
@@ -43,10 +45,18 @@ class Shop:
         """A whole table as a stream."""
         return stream_parquet(self.spark, self.path(table))
 
-    def configuration(self, name: str = "shop") -> Configuration:
-        """One of the JSON configurations in ``config``, pointed at this data folder."""
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a raw table, as its sender would. Meant for a job's own landing folder."""
+        rows.write.mode("append").parquet(self.path(f"bronze_{name}"))
+
+    def configuration(self, name: str = "shop", space: Workspace | None = None) -> Configuration:
+        """One of the JSON configurations in ``config``, pointed at this data folder.
+
+        Given a workspace, it publishes into that one's own schema, and takes no other run's names.
+        """
         text = files(__package__).joinpath("config", f"{name}.json").read_text(encoding="utf-8")
-        return Configuration.parse(text, {"data_dir": self.data_dir})
+        config = Configuration.parse(text, {"data_dir": self.data_dir})
+        return replace(config, schema=space.schema(config.schema)) if space else config
 
     def spec(self, name: str) -> TableSpec:
         """The spec of ``customers`` or ``orders``."""

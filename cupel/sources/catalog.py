@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +11,23 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.columns import all_quoted, quoted, sql_text
 from cupel.sources.folders import SharedPath
-from cupel.sources.stored import StoredTable, by_partition, writing_partitions
+from cupel.sources.stored import Batch, StoredTable, by_partition, writing_partitions
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 500
 
 
-def resolve_schema(spark: SparkSession, catalog: str | None, schema: str) -> str:
-    """Name a schema, leaving out a catalog that the session does not have.
-
-    One configuration can then serve both a cluster with named catalogs and a plain Spark session.
-    """
-    if not catalog:
-        return schema
+def require_catalog(spark: SparkSession, catalog: str) -> None:
+    """Raise ``ValueError`` unless the session has a catalog of this name."""
     configured = spark.conf.get(f"spark.sql.catalog.{catalog}", None)
-    return f"{catalog}.{schema}" if configured or spark.catalog.listCatalogs(catalog) else schema
+    if not (configured or spark.catalog.listCatalogs(catalog)):
+        raise ValueError(f"the session has no catalog named {catalog!r}")
 
 
-def resolve(spark: SparkSession, name: str) -> str:
-    """Name a table, treating the catalog of ``catalog.schema.table`` as ``resolve_schema`` does."""
-    match name.split("."):
-        case [catalog, schema, table]:
-            return f"{resolve_schema(spark, catalog, schema)}.{table}"
+def checked(spark: SparkSession, name: str) -> str:
+    """A table name, after making sure that the catalog of ``catalog.schema.table`` is known."""
+    if name.count(".") == 2 and "`" not in name:
+        require_catalog(spark, name.partition(".")[0])
     return name
 
 
@@ -51,12 +47,13 @@ def create_table(
     properties: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
     location: str | None = None,
+    options: str = "",
 ) -> None:
     """Create a Parquet table if it is absent. ``columns`` may be DDL text with column comments."""
     ddl = columns if isinstance(columns, str) else columns.toNullable().toDDL()
     layout = f"PARTITIONED BY ({', '.join(all_quoted(partition_by))})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_name(name)} ({ddl}) USING parquet {layout} "
+        f"CREATE TABLE IF NOT EXISTS {_name(name)} ({ddl}) USING parquet {options} {layout} "
         f"{_location(spark, location)} {_labels(comment, properties)}"
     )
 
@@ -90,39 +87,58 @@ def append_rows(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 
 
 def publish(
-    table: StoredTable, name: str, comment: str = "", properties: Mapping[str, str] | None = None
+    table: StoredTable,
+    name: str,
+    comment: str = "",
+    properties: Mapping[str, str] | None = None,
+    latest: Batch | None = None,
 ) -> None:
-    """Make the latest version of a stored table readable as ``schema.name``.
+    """Make a stored table readable as ``schema.name``.
 
-    The version is registered as the partitioned external table ``<name>__v<version>``, and the name
-    itself is a view of it, so that readers switch in one step. The registration before it stays for
-    queries that are under way. Older ones are dropped from the catalog, which touches no files.
+    A table that is only appended to becomes a plain external table, which any job can stream. Any
+    other becomes a view of the partitioned external table ``<name>__files<build>``, so that readers
+    switch to a new build in one step. If only the batch ``latest`` is new since the last call, only
+    its folders are registered.
     """
-    spark, snapshot = table.spark, table.snapshot()
-    registered = f"{name}__v{snapshot.version}"
-    columns, levels = snapshot.file_schema, snapshot.levels
-    create_table(spark, registered, columns, comment, properties, levels, table.data_path)
-    if snapshot.folders:
-        root = SharedPath(spark, table.data_path).qualified()
-        partitions = " ".join(_partition(root, folder) for folder in snapshot.folders)
-        spark.sql(f"ALTER TABLE {_name(registered)} ADD IF NOT EXISTS {partitions}")
-
-    query = " UNION ALL ".join(
-        f"SELECT {', '.join(columns)} FROM {_name(registered)} WHERE {condition}"
-        for columns, condition in snapshot.selections()
-    )
+    spark, layout, folder = table.spark, table.layout(), table.folder()
+    if not layout.keys and not layout.partition_by:
+        nested = "OPTIONS (recursiveFileLookup true)"
+        if _make_way(spark, name, layout.schema, folder):
+            create_table(spark, name, layout.schema, comment, properties, (), str(folder), nested)
+        spark.catalog.refreshTable(_name(name))
+        return
+
+    files, columns = f"{name}__files{table.builds()}", layout.file_schema
+    is_new = _make_way(spark, files, columns, folder)
+    if is_new:
+        create_table(spark, files, columns, comment, properties, layout.levels, str(folder))
+    batches = latest.folder if latest and not is_new else "*=*"
+    if leaves := folder.glob(batches + "/*=*" * (len(layout.levels) - 1)):
+        root = folder.qualified()
+        for some in batched(leaves, _PARTITIONS_PER_STATEMENT):
+            partitions = " ".join(_partition(root, leaf) for leaf in some)
+            spark.sql(f"ALTER TABLE {_name(files)} ADD IF NOT EXISTS {partitions}")
+    query = layout.query(_name(files))
     spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} {_labels(comment, properties)} AS {query}")
-    for version in _registered_versions(spark, name)[:-2]:
-        outdated = _name(f"{name}__v{version}")
-        if spark.catalog.getTable(outdated).tableType == "EXTERNAL":
-            spark.sql(f"DROP TABLE {outdated}")
-
-
-def _registered_versions(spark: SparkSession, name: str) -> list[int]:
-    schema, _, stem = name.rpartition(".")
-    listed = spark.sql(f"SHOW TABLES IN {_name(schema)} LIKE {sql_text(stem + '__v*')}").collect()
-    matches = (re.fullmatch(rf"(?i){re.escape(stem)}__v(\d+)", row.tableName) for row in listed)
-    return sorted(int(match[1]) for match in matches if match)
+    # The build before this one stays registered for queries that are under way.
+    if is_new and table.builds() > 2:
+        _make_way(spark, f"{name}__files{table.builds() - 2}", columns, folder)
+
+
+def _make_way(spark: SparkSession, name: str, columns: StructType, folder: SharedPath) -> bool:
+    """Whether a table must be created. An outdated entry is dropped, which touches no files."""
+    if not spark.catalog.tableExists(_name(name)):
+        return True
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {_name(name)}").collect()}
+    same_columns = set(spark.table(_name(name)).dtypes) == {
+        (field.name, field.dataType.simpleString()) for field in columns
+    }
+    if same_columns and details.get("Location") == folder.qualified():
+        return False
+    if details["Type"] != "EXTERNAL":
+        raise ValueError(f"the name {name} is taken by a table that holds data of its own")
+    spark.sql(f"DROP TABLE {_name(name)}")
+    return True
 
 
 def _partition(root: str, folder: str) -> str:

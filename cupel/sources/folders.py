@@ -14,17 +14,21 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder in storage that the whole cluster sees."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, beside: SharedPath | None = None):
         self._spark = spark
         self._text = path
-        self._path = self._java("org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A path beside a known one spares the calls to the JVM that find its file system.
+        self._path_class = beside._path_class if beside else self._java("org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._files = (
+            beside._files if beside else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        )
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return SharedPath(self._spark, f"{self}/{name}", beside=self)
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same to readers and to the catalog."""

@@ -1,37 +1,39 @@
-"""Parquet tables that change all at once.
+"""Parquet tables that grow by one folder per batch.
 
-Overwriting partitions in place loses rows if the job dies halfway, and leaves a stale row behind
-when a partition's last key moves away. So every change is an ordinary Parquet write into a new
-folder, followed by one small file that lists the folders which now make up the table::
+A batch is an ordinary Spark write into a draft folder, which is then renamed into the table::
 
-    <table>/data/_write=<id>/_chunk=<n>/<partition folders>/part-*.parquet
-    <table>/versions/<number>.json
+    <table>/build-<n>/_batch=<name>/_kind=row/<partition folders>/part-*.parquet
 
-Readers see a change wholly or not at all, and a DataFrame that was read earlier stays valid. The
-list also names the last batch taken from each stream, which makes replays harmless. A table has one
-writer at a time. Nothing is deleted here; ``unused_folders`` tells a retention job what may go.
+A batch is thus there wholly or not at all, and a replayed one finds its folder and is skipped. An
+update rewrites nothing. It adds the new rows and, under ``_kind=superseded``, the keys of those
+that they replace, which readers leave out by an anti join. Replacing or compacting a table starts
+its next build. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass, field, replace
-from functools import reduce
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from cupel.functions.columns import all_quoted, column, quoted, sql_text
+from cupel.functions.columns import all_quoted, column, quoted
+from cupel.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
 from cupel.session import setting
 from cupel.sources.folders import SharedPath
 
-WRITE, CHUNK = "_write", "_chunk"
-FOLDER = "_folder"
+BATCH, KIND = "_batch", "_kind"
+_SUPERSEDES = "_supersedes"
+_NUMBERED_BATCH = re.compile(rf"{BATCH}=(?P<stream>.*)_[-\d]+")
+
+# A deleted key's last row is kept apart, where no reader sees it, to outrank rows that come late.
+_ROW, _DELETED, _SUPERSEDED = "row", "deleted", "superseded"
 
 # Text that survives as a folder name. Spark reads empty text back as null, file systems limit a
 # name's length, and a brace or a final underscore can make it a pattern or a reserved name.
@@ -39,10 +41,6 @@ _MAX_FOLDER_BYTES = 64
 _FOLDER_TEXT = r"\A[^}\p{Cntrl}]++(?<!_)\z"
 
 
-class ConcurrentWrite(Exception):
-    """Another writer changed the table first. Nothing of this change has become visible."""
-
-
 @dataclass(frozen=True)
 class Batch:
     """A numbered portion of a stream. Numbers rise, and a replayed batch has its old number."""
@@ -51,217 +49,238 @@ class Batch:
     number: int
 
     @property
-    def is_first(self) -> bool:
-        """Whether the stream has delivered nothing before."""
-        return self.number <= 0
+    def folder(self) -> str:
+        """The name of the batch's folder in any table."""
+        return f"{BATCH}={self.stream}_{self.number:012d}"
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. Version 0 is a table that was never written."""
+class Layout:
+    """A table's columns, its partition columns, and the keys by which rows are superseded."""
 
-    version: int = 0
-    schema: StructType = field(default_factory=StructType)
-    partition_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    last_batches: Mapping[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether the batch has been applied already."""
-        if batch is None or batch.stream not in self.last_batches:
-            return False
-        return batch.number <= self.last_batches[batch.stream]
-
-    def widened(self, schema: StructType) -> Snapshot:
-        """This version with the columns of ``schema``, if those only add to its own.
-
-        No file changes: the stored rows read as null in the added columns.
-        """
-        return replace(self, schema=schema.toNullable()) if _covers(schema, self.schema) else self
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
 
     @property
-    def side_columns(self) -> dict[str, str]:
-        """For each text partition column, the data column that holds values unfit for a folder."""
+    def text_folders(self) -> dict[str, str]:
+        """A text partition column stays in the files. This is the column that names its folder."""
         texts = [f.name for f in self.schema if isinstance(f.dataType, StringType)]
-        return {name: f"_unfiled_{name}" for name in self.partition_by if name in texts}
+        return {name: f"{name}__folder" for name in self.partition_by if name in texts}
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that name the nested folders, outermost first."""
+        return [BATCH, KIND, *(self.text_folders.get(name, name) for name in self.partition_by)]
 
     @property
     def file_schema(self) -> StructType:
         """The columns as they are stored."""
-        added = [*self.side_columns.values(), WRITE, CHUNK]
+        added = [_SUPERSEDES, BATCH, KIND, *self.text_folders.values()]
         return StructType([*self.schema, *(StructField(name, StringType()) for name in added)])
 
-    @property
-    def levels(self) -> list[str]:
-        """The columns that name the nested folders, outermost first."""
-        return [WRITE, CHUNK, *self.partition_by]
-
-    def selections(self) -> list[tuple[list[str], str]]:
-        """SQL columns and conditions whose union turns the stored columns into the table's.
+    def query(self, files: str, superseding: bool = True, for_merge: bool = False) -> str:
+        """SQL for the table's rows, given a name for its files.
 
-        Rows of named partitions are selected apart from the rest, so that filters still prune them.
+        Rows in named folders take their value from the folder, so that filters on it skip files.
         """
-        plain = all_quoted(self.schema.names)
-        if not self.side_columns:
-            return [(plain, "true")]
-        filed = " AND ".join(f"{name} IS NOT NULL" for name in all_quoted(self.side_columns))
-        restored = {
-            quoted(name): f"coalesce({quoted(name)}, {quoted(side)}) AS {quoted(name)}"
-            for name, side in self.side_columns.items()
-        }
-        return [(plain, filed), ([restored.get(name, name) for name in plain], f"NOT ({filed})")]
-
-
-@dataclass(frozen=True)
-class Located:
-    """Some folders of a snapshot, and their rows with the extra column ``_folder``."""
-
-    rows: DataFrame
-    folders: Collection[str]
-
-    def holding(self, found: DataFrame) -> Located:
-        """Only the folders that the ``found`` rows came from. No file of the others is opened."""
-        # No more names are collected than the snapshot lists.
-        names = [name for (name,) in found.select(FOLDER).dropna().distinct().collect()]
-        chosen = f"{FOLDER} IN ({', '.join(map(sql_text, names))})" if names else "false"
-        return Located(self.rows.where(chosen), [unquote(name) for name in names])
+        source = f"{files} AS held"
+        if self.keys and superseding:
+            same_key = "".join(f" AND held.{key} <=> gone.{key}" for key in all_quoted(self.keys))
+            source += (
+                f" ANTI JOIN {files} AS gone ON gone.{KIND} = '{_SUPERSEDED}'"
+                f" AND held.{BATCH} = gone.{_SUPERSEDES}{same_key}"
+            )
+        plain = all_quoted(self.schema.names) + ([BATCH, KIND] if for_merge else [])
+        wanted = f"{KIND} <> '{_SUPERSEDED}'" if for_merge else f"{KIND} = '{_ROW}'"
+
+        def select(columns: list[str], condition: str) -> str:
+            return f"SELECT {', '.join(columns)} FROM {source} WHERE {wanted} AND {condition}"
+
+        folders = {quoted(name): quoted(folder) for name, folder in self.text_folders.items()}
+        if not folders or for_merge:
+            return select(plain, "true")
+        filed = " AND ".join(f"{folder} IS NOT NULL" for folder in folders.values())
+        by_folder = [f"{folders.get(name, name)} AS {name}" for name in plain]
+        return f"{select(by_folder, filed)} UNION ALL {select(plain, f'NOT ({filed})')}"
 
 
 class StoredTable:
-    """A table in a shared folder. ``partition_by`` only matters for writing."""
+    """A table in a shared folder. ``partition_by`` only matters for writing.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    ``build`` names a folder to use in place of the latest build.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        build: str | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.data_path = f"{path}/data"
         self.partition_by = tuple(partition_by)
+        self._root = SharedPath(spark, path)
+        self._build = build
+
+    def builds(self) -> int:
+        """How often the table has been started anew."""
+        return int((self._root.last("build-*") or "build-0").removeprefix("build-"))
 
-    def snapshot(self) -> Snapshot:
-        """The latest version."""
-        versions = SharedPath(self.spark, f"{self.path}/versions")
-        latest = versions.last("*.json")
+    def folder(self) -> SharedPath:
+        """The folder of the latest build."""
+        return self._root / (self._build or f"build-{self.builds() or 1:06d}")
+
+    def layout(self) -> Layout | None:
+        """The table's columns, or None if it has never been written."""
+        notes = self.folder() / "_columns"
+        latest = notes.last("*.json")
         if not latest:
-            return Snapshot()
-        stored = json.loads((versions / latest).read_text())
-        return Snapshot(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+            return None
+        schema, partition_by, keys = json.loads((notes / latest).read_text())
+        return Layout(StructType.fromJson(schema), tuple(partition_by), tuple(keys))
 
     def exists(self) -> bool:
-        """Whether any version has been stored."""
-        return self.snapshot().version > 0
+        """Whether the table has been written."""
+        return self.folder().last("_columns/*.json") is not None
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of a snapshot, by default the latest. Later writes do not affect the result."""
-        return self._read(snapshot or self.snapshot())
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch has been applied already."""
+        return batch is not None and (self.folder() / batch.folder).exists()
 
-    def located(self, snapshot: Snapshot) -> Located:
-        """The rows of a snapshot with their folders, for deciding which of these to replace."""
-        depth = len(snapshot.levels)
-        file = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
-        rows = self._read(snapshot, f"substring_index({file}, '/', {depth}) AS {FOLDER}")
-        return Located(rows, snapshot.folders)
+    def batches(self) -> list[str]:
+        """The names of the batch folders."""
+        return self.folder().glob(f"{BATCH}=*")
+
+    def read(self) -> DataFrame:
+        """The rows that the table has now. Later writes do not affect the result."""
+        return self._read(self.layout())
+
+    def contenders(self, like: DataFrame) -> DataFrame:
+        """The rows that new ones must beat, deleted ones included, each with its ``_batch``.
+
+        The columns that ``like`` adds to the table's are null.
+        """
+        return self._read(self._widened(like), for_merge=True).drop(KIND)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, which may bring new columns, unless the table holds the batch already."""
-        self.write(rows, self.snapshot(), batch)
+        if not self.holds(batch):
+            self._add(rows, self._widened(rows), batch)
 
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, sort_by: Sequence[str] = ()
-    ) -> None:
-        """Make the rows the whole table. They may be computed from it and have other columns."""
-        base = self.snapshot()
-        self.write(rows, base, batch, base.folders, sort_by)
-
-    def write(
+    def change(
         self,
-        rows: DataFrame,
-        base: Snapshot,
+        changes: DataFrame,
+        keys: Sequence[str],
         batch: Batch | None = None,
-        replacing: Collection[str] = (),
-        sort_by: Sequence[str] = (),
+        deleted: Column | None = None,
     ) -> None:
-        """Store the version after ``base``: its folders, less ``replacing``, plus the rows.
+        """Apply a change feed whose deletes and before-images are ``contenders``, in one write.
 
-        With ``sort_by``, the rows are cut into chunks of neighbouring keys, each in a folder of its
-        own. A later change then replaces a task's worth of rows, even in a huge partition.
+        New rows for which ``deleted`` holds are stored apart.
         """
-        if base.holds(batch):
+        if self.holds(batch):
             return
-        if unknown := set(replacing) - set(base.folders):
-            raise ValueError(f"not folders of {self.path}: {sorted(unknown)}")
-        kept = sorted(set(base.folders) - set(replacing))
-        partition_by = rows.select(all_quoted(self.partition_by)).columns
-        layout = Snapshot(base.version + 1, rows.schema.toNullable(), partition_by)
-        if kept and _describe(layout) != _describe(base.widened(layout.schema)):
-            raise ValueError(f"{self.path} holds {_describe(base)}, not {_describe(layout)}")
-
-        applied = {batch.stream: batch.number} if batch else {}
-        content = {
-            "version": layout.version,
-            "schema": layout.schema.jsonValue(),
-            "partition_by": layout.partition_by,
-            "folders": kept + self._write_folders(rows, layout, sort_by),
-            "last_batches": {**base.last_batches, **applied},
-        }
-        version_file = SharedPath(self.spark, f"{self.path}/versions/{layout.version:012d}.json")
-        try:
-            version_file.create_text(json.dumps(content))
-        except FileExistsError as clash:
-            raise ConcurrentWrite(f"{self.path} changed after version {base.version}") from clash
-
-    def compact(self, sort_by: Sequence[str] = ()) -> None:
-        """Rewrite the table into few, well-sized files after many small changes."""
-        base = self.snapshot()
-        self.write(self.read(base), base, replacing=base.folders, sort_by=sort_by)
+        rows = changes.drop(CHANGE_TYPE, BATCH)
+        layout = replace(self._widened(rows), keys=tuple(rows.select(all_quoted(keys)).columns))
+        new = F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE)
+        kind = F.when(~new, _SUPERSEDED)
+        if deleted is not None:
+            kind = kind.when(deleted, _DELETED)
+        records = changes.where(new | F.col(CHANGE_TYPE).isin(PREIMAGE, DELETE)).select(
+            *(F.when(new | (c in layout.keys), column(c)).alias(c) for c in rows.columns),
+            F.when(~new, F.col(BATCH)).alias(_SUPERSEDES),
+            kind.otherwise(_ROW).alias(KIND),
+        )
+        self._add(records, layout, batch)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table. They may be computed from it and have other columns."""
+        self._rebuild(rows, self._layout_of(rows))
+
+    def compact(self) -> None:
+        """Fold all batches into one of well-sized files, without the superseded rows."""
+        layout = self.layout()
+        self._rebuild(self._read(layout, for_merge=True).drop(BATCH), layout)
+
+    def aside(self, name: str) -> StoredTable:
+        """A table to be filled where no reader looks, and then adopted."""
+        return StoredTable(self.spark, self.path, self.partition_by, f"aside-{name}")
+
+    def adopt(self, aside: StoredTable) -> None:
+        """Make a table that was filled aside the next build of this one, in a single rename."""
+        aside.folder().move_to(self._root / f"build-{self.builds() + 1:06d}")
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the latest version does not use: replaced or left by a crash."""
-        latest = self.snapshot()
-        data = SharedPath(self.spark, self.data_path)
-        in_progress = f"{WRITE}={latest.version + 1:012d}"
-        in_use = {folder.partition("/")[0] for folder in latest.folders}
-        unused = {write for write in data.glob(f"{WRITE}=*") if write < in_progress} - in_use
-        for write in in_use:
-            unused |= set(self._folders_of(write, latest))
-        return [f"{self.data_path}/{name}" for name in sorted(unused - set(latest.folders))]
-
-    def _read(self, snapshot: Snapshot, *extra: str) -> DataFrame:
-        if snapshot.version == 0:
+        """Earlier builds, and drafts left by a crash, which may be removed between runs."""
+        unused = [*self._root.glob("build-*")[:-1], *self._root.glob("draft-*")]
+        return [f"{self.path}/{name}" for name in unused]
+
+    def _read(self, layout: Layout | None, for_merge: bool = False) -> DataFrame:
+        if layout is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        reader = self.spark.read.schema(snapshot.file_schema).option("basePath", self.data_path)
+        build = self.folder()
+        leaves = build.glob("/".join(["*=*"] * len(layout.levels)))
+        reader = self.spark.read.schema(layout.file_schema).option("basePath", str(build))
         # A folder holds a file or so, which is too little to list it in a task of its own.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         with setting(self.spark, listing_tasks, str(self.spark.sparkContext.defaultParallelism)):
-            files = reader.parquet(*[f"{self.data_path}/{folder}" for folder in snapshot.folders])
-        parts = [
-            files.where(condition).selectExpr(*columns, *extra)
-            for columns, condition in snapshot.selections()
-        ]
-        return reduce(DataFrame.union, parts)
-
-    def _write_folders(
-        self, rows: DataFrame, layout: Snapshot, sort_by: Sequence[str]
-    ) -> list[str]:
-        for partition, side in layout.side_columns.items():
-            value = column(partition)
-            fits = (F.octet_length(value) <= _MAX_FOLDER_BYTES) & value.rlike(_FOLDER_TEXT)
-            rows = rows.withColumns({side: F.when(~fits, value), partition: F.when(fits, value)})
-
-        write = f"{WRITE}={layout.version:012d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.data_path}/{write}"
-        with writing_partitions(rows.sparkSession, layout.partition_by):
-            if sort_by:
-                order = all_quoted([*layout.partition_by, *sort_by])
-                chunks = rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id())
-                writer = chunks.sortWithinPartitions(CHUNK, *order).write
-                writer.parquet(target, partitionBy=[CHUNK, *layout.partition_by])
-            else:
-                writer = by_partition(rows, layout.partition_by).write
-                writer.parquet(f"{target}/{CHUNK}=0", partitionBy=list(layout.partition_by))
-        return self._folders_of(write, layout)
-
-    def _folders_of(self, write: str, layout: Snapshot) -> list[str]:
-        pattern = write + "/*=*" * (len(layout.levels) - 1)
-        return SharedPath(self.spark, self.data_path).glob(pattern)
+            files = reader.parquet(*[f"{build}/{leaf}" for leaf in leaves])
+        superseding = any(f"/{KIND}={_SUPERSEDED}" in leaf for leaf in leaves)
+        query = layout.query("\0", superseding, for_merge).replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(query.replace("\0", "{files}"), files=files)
+
+    def _layout_of(self, rows: DataFrame) -> Layout:
+        partition_by = rows.select(all_quoted(self.partition_by)).columns
+        return Layout(rows.schema.toNullable(), tuple(partition_by))
+
+    def _widened(self, rows: DataFrame) -> Layout:
+        """The layout with the columns of ``rows``, which may only add to the stored ones."""
+        stored, offered = self.layout(), self._layout_of(rows)
+        if stored is None:
+            return offered
+        same_folders = offered.partition_by == stored.partition_by
+        if not (same_folders and _covers(offered.schema, stored.schema)):
+            raise ValueError(f"{self.path} holds {_describe(stored)}, not {_describe(offered)}")
+        return replace(offered, keys=stored.keys)
+
+    def _rebuild(self, records: DataFrame, layout: Layout) -> None:
+        aside = StoredTable(self.spark, self.path, build=f"draft-{uuid.uuid4().hex}")
+        aside._add(records, layout, None)
+        # An empty folder stays for the last batch of each stream, which a restart may replay.
+        numbered = filter(None, map(_NUMBERED_BATCH.fullmatch, self.batches()))
+        for name in {match["stream"]: match[0] for match in numbered}.values():
+            (aside.folder() / name).make_folder()
+        self.adopt(aside)
+
+    def _add(self, records: DataFrame, layout: Layout, batch: Batch | None) -> None:
+        build, stored = self.folder(), self.layout()
+        if stored and stored.keys and stored.keys != layout.keys:
+            raise ValueError(f"{self.path} has the keys {stored.keys}, not {layout.keys}")
+        draft = self._root / f"draft-{uuid.uuid4().hex}"
+        _write(records, layout, str(draft))
+        if layout != stored:
+            note = build / f"_columns/{len(build.glob('_columns/*.json')):06d}.json"
+            content = [layout.schema.jsonValue(), layout.partition_by, layout.keys]
+            note.create_text(json.dumps(content))
+        draft.move_to(build / (batch.folder if batch else f"{BATCH}={uuid.uuid4().hex}"))
+
+
+def _write(records: DataFrame, layout: Layout, path: str) -> None:
+    for name, folder in layout.text_folders.items():
+        value = column(name)
+        fits = (F.octet_length(value) <= _MAX_FOLDER_BYTES) & value.rlike(_FOLDER_TEXT)
+        records = records.withColumn(folder, F.when(fits, value))
+    levels = layout.levels[1:]
+    if KIND not in records.columns:
+        levels, path = levels[1:], f"{path}/{KIND}={_ROW}"
+    records = by_partition(records, levels)
+    if layout.keys:
+        # In key order, the statistics in the files let a merge skip all but its range of keys.
+        records = records.sortWithinPartitions(all_quoted([*levels, *layout.keys]))
+    with writing_partitions(records.sparkSession, layout.partition_by):
+        records.write.parquet(path, partitionBy=levels)
 
 
 def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -282,5 +301,5 @@ def _covers(wider: DataType, stored: DataType) -> bool:
     return wider.simpleString() == stored.simpleString()
 
 
-def _describe(snapshot: Snapshot) -> str:
-    return f"{snapshot.schema.simpleString()} partitioned by {list(snapshot.partition_by)}"
+def _describe(layout: Layout) -> str:
+    return f"{layout.schema.simpleString()} partitioned by {list(layout.partition_by)}"

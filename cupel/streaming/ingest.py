@@ -6,8 +6,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cupel.functions.columns import all_of
@@ -15,10 +16,11 @@ from cupel.functions.csv_lines import csv_record
 from cupel.functions.json_lines import json_record
 from cupel.functions.parsing import read_text
 from cupel.operators.steps import stack
-from cupel.session import cached, concurrently
+from cupel.session import cached, concurrently, small_table
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
-from cupel.streaming.runner import Handler, catch_up
+from cupel.streaming import runner
+from cupel.streaming.runner import Handler
 
 FILE_NAME = "file_name"
 MALFORMED_LINE = "malformed_line"
@@ -74,7 +76,8 @@ class FileIngest:
     """Moves the lines of each new file in a folder into a raw table or, if malformed, a quarantine.
 
     Blank lines and headers are skipped. ``options`` go to Spark's text source, for instance
-    ``maxFilesPerTrigger`` or ``lineSep``.
+    ``maxFilesPerTrigger`` or ``lineSep``. The table ``ledger`` says, per batch and file, how many
+    records and malformed lines were read.
     """
 
     def __init__(
@@ -87,8 +90,10 @@ class FileIngest:
     ):
         self.records = space.table(f"{name}_raw")
         self.quarantine = space.table(f"{name}_malformed")
+        self.ledger = space.table(f"{name}_files")
         self._spark = space.spark
         self._progress = space.progress(f"{name}_ingest")
+        self._batches: list[int] = []
         self._folder = folder
         self._format = line_format
         self._options = {"recursiveFileLookup": "true", **(options or {})}
@@ -99,39 +104,68 @@ class FileIngest:
         ``on_records``, such as a refinery's ``load``, gets the declared columns of each batch. It
         gets a batch again if the run is interrupted.
         """
-        files = self._spark.readStream.format("text").options(**self._options).load(self._folder)
-        lines = files.selectExpr(
-            "_metadata.file_path AS path", "_metadata.file_block_start = 0 AS at_start", "value"
-        )
-        catch_up(lines, self._progress, partial(self._store, on_records=on_records))
+        self._batches = []
+
+        def handle(lines: DataFrame, batch: Batch) -> None:
+            self._store(lines, batch, on_records)
+            self._batches.append(batch.number)
+
+        runner.catch_up(self._lines(), self._progress, handle)
+
+    def start(self, every: str) -> StreamingQuery:
+        """Keep reading files as they land, looking for them at an interval."""
+        lines = self._lines()
+        if not self.records.exists():
+            self._store(small_table(self._spark, [], lines.schema), Batch("start", -1))
+        return runner.start(lines, self._progress, self._store, every)
+
+    def stream(self) -> DataFrame:
+        """The stored records as a stream, for the next stage."""
+        folder, schema = str(self.records.folder()), self.records.layout().schema
+        return runner.stream_parquet(self._spark, folder, schema, {"recursiveFileLookup": "true"})
+
+    def last_run(self) -> DataFrame:
+        """The entries that the latest call of ``run`` made in the ledger."""
+        return self.ledger.read().where(F.col("batch_no").isin(self._batches))
 
     def all_lines(self) -> DataFrame:
         """Both stored outputs together. ``malformed_line`` is null for records."""
         return stack(self.records.read(), self.quarantine.read())
 
-    def _store(self, lines: DataFrame, batch: Batch, on_records: Handler | None) -> None:
-        if self._format.header:
-            lines = _without_headers(lines)
-        named = lines.where("trim(value) <> ''").select(_file_name().alias(FILE_NAME), "value")
-        parsed = self._format.parse(named, "value").selectExpr(
+    def _lines(self) -> DataFrame:
+        files = runner.bounded_reader(self._spark, self._options).load(self._folder, "text")
+        return files.selectExpr(
+            "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value"
+        )
+
+    def _store(self, lines: DataFrame, batch: Batch, on_records: Handler | None = None) -> None:
+        skipped = (F.trim("value") == "") | (_is_header() if self._format.header else False)
+        named = lines.select(_file_name().alias(FILE_NAME), F.when(~skipped, F.col("value")))
+        parsed = self._format.parse(named.toDF(FILE_NAME, "value"), "value").selectExpr(
             FILE_NAME, "record", f"if(record IS NULL, value, NULL) AS {MALFORMED_LINE}"
         )
         good = parsed.where("record IS NOT NULL").select(FILE_NAME, "record.*")
-        bad = parsed.where("record IS NULL").drop("record").hint("rebalance")
-        store_good = partial(self.records.append, good, batch)
-        store_bad = partial(self.quarantine.append, bad, batch)
+        bad = parsed.where(F.isnotnull(MALFORMED_LINE)).drop("record").hint("rebalance")
+        counts = parsed.groupBy(FILE_NAME).agg(
+            F.lit(batch.number).cast("bigint").alias("batch_no"),
+            F.count("record").alias("records"),
+            F.count(MALFORMED_LINE).alias("malformed_lines"),
+        )
+        outputs = {self.records: good, self.quarantine: bad, self.ledger: counts}
         with cached(parsed):
-            concurrently(self._spark, [store_good, store_bad])
+            concurrently(self._spark, [partial(t.append, df, batch) for t, df in outputs.items()])
             if on_records:
                 on_records(good.drop(FILE_NAME), batch)
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line, whatever it holds. A scan always yields lines in file order."""
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    headers = numbered.where("at_start").groupBy("path").agg(F.min("line_id").alias("line_id"))
-    # One number per file, which is less than the list of files that Spark holds for the batch.
-    return numbered.join(F.broadcast(headers.select("line_id")), "line_id", "anti")
+def _is_header() -> Column:
+    """Whether a line is its file's first, whatever it holds.
+
+    One task reads a block of a file, in order. The lines are numbered and compared within that one
+    scan, so it does not matter how Spark packs the blocks into tasks.
+    """
+    in_block = Window.partitionBy("path", "block").orderBy(F.monotonically_increasing_id())
+    return (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
 
 
 def _file_name() -> Column:

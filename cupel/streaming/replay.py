@@ -6,6 +6,7 @@ rows are written once, unchanged, and each delivery lands by a single rename.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,20 +22,26 @@ _DELIVERY = "_delivery"
 _MIN_PIECE_LINES, _MAX_PIECE_LINES = 10_000, 1_000_000
 
 
+def landing_folder(space: Workspace, name: str) -> str:
+    """Where the replays of this name land. A later one adds to what earlier ones have brought."""
+    return space.path(f"{name}/landed")
+
+
 class Deliveries:
     """Numbered deliveries that wait beside a landing folder. Iterating lands them in order."""
 
     def __init__(self, space: Workspace, name: str):
         self.spark = space.spark
-        self.folder = space.path(f"{name}/landed")
-        self._waiting = SharedPath(space.spark, space.path(f"{name}/waiting"))
+        self.folder = landing_folder(space, name)
+        self._tag = uuid.uuid4().hex
+        self._waiting = SharedPath(space.spark, space.path(f"{name}/waiting-{self._tag}"))
         SharedPath(space.spark, self.folder).make_folder()
 
     def land(self, number: int) -> None:
         """Move a delivery into the landing folder. One without rows lands nothing."""
         delivery = self._waiting / f"{_DELIVERY}={number}"
         if delivery.exists():
-            delivery.move_to(SharedPath(self.spark, f"{self.folder}/delivery{number}"))
+            delivery.move_to(SharedPath(self.spark, f"{self.folder}/{self._tag}-{number}"))
 
     def __iter__(self) -> Iterator[int]:
         names = self._waiting.glob(f"{_DELIVERY}=*")

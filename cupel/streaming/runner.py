@@ -7,16 +7,37 @@ from collections.abc import Callable, Mapping
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cupel.session import small_table
+from cupel.session import shuffle_partitions, small_table
 from cupel.sources.folders import SharedPath
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
 
 Handler = Callable[[DataFrame, Batch], object]
 
+_BATCH_BYTES_PER_PARTITION = 128 << 20
+
+
+def bounded_reader(spark: SparkSession, options: Mapping[str, str] | None) -> DataStreamReader:
+    """A stream reader whose batches suit the session's shuffles, unless the options size them.
+
+    A failure then costs one batch, not the whole backlog.
+    """
+    reader = spark.readStream.options(**(options or {}))
+    if any(name.lower().endswith("pertrigger") for name in options or {}):
+        return reader
+    batch_bytes = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
+    return reader.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_table(
+    spark: SparkSession, name: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A named table as a stream: the rows that are there, then any that are appended."""
+    return bounded_reader(spark, options).table(name)
+
 
 def stream_parquet(
     spark: SparkSession,
@@ -30,28 +51,32 @@ def stream_parquet(
     if SharedPath(spark, path).is_file():
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return bounded_reader(spark, options).schema(schema).parquet(path)
 
 
 def stream_in_batches(space: Workspace, path: str, batches: int = 2) -> DataFrame:
-    """A Parquet table as a stream that divides its backlog, so that a failure costs only a part.
+    """A Parquet table as a stream that divides its backlog into at least so many batches.
 
-    A folder is read where it lies, some files at a time. Spark cannot divide a file between
-    batches, so a table that is a single file is first cut into pieces in the workspace.
+    The table is read where it lies, a bounded number of files at a time. Spark cannot divide a file
+    between batches, so a table of too few files passes through smaller ones in the workspace.
     """
-    spark, table = space.spark, space.spark.read.parquet(path)
-    if SharedPath(spark, path).is_file():
-        pieces = SharedPath(spark, space.path(f"pieces/{path.rpartition('/')[2]}"))
-        if not pieces.exists():
-            draft, piece_rows = pieces.draft(), math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", piece_rows).parquet(str(draft))
-            draft.move_to(pieces)
-        path = str(pieces)
+    spark, table, name = space.spark, space.spark.read.parquet(path), path.rpartition("/")[2]
+    cutting = SharedPath(spark, space.progress(f"pieces/{name}"))
+    if cutting.exists() or len(table.inputFiles()) < batches:
+        writer = _writer(stream_parquet(spark, path, table.schema), str(cutting), every=None)
+        path, piece_rows = space.path(f"pieces/{name}"), math.ceil(table.count() / batches)
+        writer.option("maxRecordsPerFile", piece_rows).start(path, "parquet").awaitTermination()
+        SharedPath(spark, path).make_folder()
         table = spark.read.schema(table.schema).parquet(path)
-    batch_files = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    batch_files = files_per_batch(spark, len(table.inputFiles()), batches)
     return stream_parquet(spark, path, table.schema, {"maxFilesPerTrigger": str(batch_files)})
 
 
+def files_per_batch(spark: SparkSession, files: int, batches: int) -> int:
+    """Few enough files to give so many batches, and at most one per shuffle partition."""
+    return min(max(files // batches, 1), shuffle_partitions(spark))
+
+
 def start(
     stream: DataFrame, progress: str, handle: Handler, every: str | None = None
 ) -> StreamingQuery:

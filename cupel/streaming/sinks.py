@@ -4,41 +4,44 @@ The table itself is the state, so there is no watermark and no row is too late.
 each sink applies it once however often it is replayed. A sink that reports to a callback does so
 before it commits: after a crash in between, the callback gets the same rows again.
 
-A batch is reduced before it meets the table. Its keys are then measured: if they are small they are
-broadcast and the table is only scanned, and otherwise both sides are shuffled.
+A batch is reduced before it meets the table, only the stored rows of its keys take part, and only
+what changes is written. The size of a batch decides nothing but whether its keys are broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from cupel.functions.columns import all_of, all_quoted, column
 from cupel.operators.changes import (
     CHANGE_TYPE,
+    DELETE,
     INSERT,
-    POSTIMAGE,
-    PREIMAGE,
     UNCHANGED,
-    UNTOUCHED,
     apply_changes,
+    diff_states,
     join_on_keys,
     rows_of,
     upsert_outcomes,
+    without_deleted,
 )
-from cupel.operators.dedup import Versioning
-from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, as_open_ranges, close_ranges
-from cupel.operators.skew import fits_broadcast, lookup
+from cupel.operators.dedup import Deletes, Versioning
+from cupel.operators.feeds import DELETED, ChangeFeed
+from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, as_open_ranges, with_validity
+from cupel.operators.skew import broadcast_size_fits, fits_broadcast, measured_lookup
 from cupel.operators.steps import stack
 from cupel.session import cached
-from cupel.sources.stored import FOLDER, Batch, Located, StoredTable
+from cupel.sources.stored import BATCH, Batch, StoredTable
 
 Listener = Callable[[DataFrame], object]
 
+_LISTED_PARTITIONS = 1_000
+
 
 def upsert(
     table: StoredTable,
@@ -46,95 +49,73 @@ def upsert(
     versioning: Versioning,
     batch: Batch | None = None,
     on_outcomes: Listener | None = None,
+    deletes: Deletes | None = None,
 ) -> None:
     """Keep the winning row of each key. A late or repeated row never replaces a newer one.
 
-    Keys are matched across partitions, since a new version may belong in another. Folders that hold
-    none of the batch's keys are never rewritten. ``on_outcomes`` gets the result of
-    ``upsert_outcomes`` for the keys of the batch.
+    Keys are matched across partitions, since a new version may belong in another. With ``deletes``,
+    a key whose winner is a delete leaves the table, and only a row that outranks the delete brings
+    it back. ``on_outcomes`` gets the result of ``upsert_outcomes`` for the keys of the batch.
     """
-    base = table.snapshot().widened(rows.schema)
-    if base.holds(batch):
+    if table.holds(batch):
         return
     incoming = versioning.current(rows)
-    store = partial(table.write, base=base, batch=batch, sort_by=versioning.keys)
-    if not base.folders:
-        with cached(incoming) if on_outcomes else nullcontext():
-            if on_outcomes:
-                on_outcomes(incoming.withColumn(CHANGE_TYPE, F.lit(INSERT)))
-            store(incoming)
+    if not table.exists():
+        _apply(table, _as_inserts(incoming), versioning.keys, batch, on_outcomes, deletes)
         return
-
     with cached(incoming):
-        few_keys = fits_broadcast(incoming.select(all_quoted(versioning.keys)))
-        merge = _merge_by_broadcast if few_keys else _merge_by_shuffle
-        merge(table.located(base), incoming, versioning, store, on_outcomes)
+        rivals = with_keys_of(table.contenders(incoming), incoming, versioning.keys)
+        outcomes = upsert_outcomes(rivals, incoming, versioning)
+        _apply(table, outcomes, versioning.keys, batch, on_outcomes, deletes)
 
 
-def _merge_by_broadcast(
-    whole: Located,
-    incoming: DataFrame,
-    versioning: Versioning,
-    store: Callable[..., None],
-    on_outcomes: Listener | None,
+def apply_feed(
+    table: StoredTable, changes: DataFrame, feed: ChangeFeed, batch: Batch | None = None
 ) -> None:
-    """Fetch the batch's rivals from the table, and rewrite only the folders where one loses."""
-    keys = versioning.keys
-
-    def rivals(part: Located) -> DataFrame:
-        return join_on_keys(part.rows, F.broadcast(incoming), keys, "semi")
-
-    # The first pass reads the key columns alone, and tells the second which folders to open.
-    stored = rivals(whole.holding(rivals(whole)) if len(whole.folders) > 1 else whole)
-    with cached(upsert_outcomes(stored, incoming, versioning)) as outcomes:
-        beaten, winners = rows_of(outcomes, PREIMAGE), rows_of(outcomes, INSERT, POSTIMAGE)
-        stale = whole.holding(beaten)
-        if on_outcomes:
-            on_outcomes(outcomes.drop(FOLDER))
-        if stale.folders or not winners.isEmpty():
-            # The beaten keys are some of the measured ones.
-            survivors = join_on_keys(stale.rows, F.broadcast(beaten), keys, "anti")
-            store(survivors.unionByName(winners).drop(FOLDER), replacing=stale.folders)
-
-
-def _merge_by_shuffle(
-    whole: Located,
-    incoming: DataFrame,
+    """Keep a replica current from a change feed, whose rows may come late or twice."""
+    upsert(table, feed.events(changes), feed.versioning, batch, deletes=Deletes(DELETED))
+
+
+def overwrite_keys(
+    table: StoredTable,
+    keys: DataFrame,
+    rows: DataFrame,
     versioning: Versioning,
-    store: Callable[..., None],
-    on_outcomes: Listener | None,
+    batch: Batch | None = None,
+    on_changes: Listener | None = None,
+    deletes: Deletes | None = None,
 ) -> None:
-    """Rank the batch together with all rows of the folders that hold its keys, in one shuffle."""
-    touched = whole.holding(join_on_keys(whole.rows, incoming, versioning.keys, "semi"))
-    outcomes = upsert_outcomes(touched.rows.drop(FOLDER), incoming, versioning)
-    if on_outcomes:
-        with cached(outcomes.where(F.col(CHANGE_TYPE) != UNTOUCHED)) as contested:
-            on_outcomes(contested)
-    store(rows_of(outcomes, INSERT, POSTIMAGE, UNCHANGED, UNTOUCHED), replacing=touched.folders)
+    """Give each of the ``keys`` its winner among ``rows``, even an older one, or else remove it."""
+    winners = versioning.current(rows)
+    stored = with_keys_of(table.contenders(winners), keys, versioning.keys)
+    changes = _differences(stored, winners, versioning.keys, versioning.bookkeeping)
+    _apply(table, changes, versioning.keys, batch, on_changes, deletes)
 
 
 def extend_history(
-    table: StoredTable, rows: DataFrame, versioning: Versioning, batch: Batch | None = None
+    table: StoredTable,
+    rows: DataFrame,
+    versioning: Versioning,
+    batch: Batch | None = None,
+    on_changes: Listener | None = None,
 ) -> None:
     """Add versions to a type 2 history. A late version splits the range that it falls into.
 
-    Only the folders with a range that reaches past its key's earliest new version are rewritten.
-    For rows that arrive in order, that is the open range alone, however long the key's history.
+    Only the ranges that reach past their key's earliest new version are walked again. For rows that
+    arrive in order, that is the open range alone, however long the key's history.
     """
-    arrivals = as_open_ranges(rows, versioning)
-    base = table.snapshot().widened(arrivals.schema)
-    if base.holds(batch):
+    if table.holds(batch):
         return
-    store = partial(table.write, base=base, batch=batch, sort_by=[*versioning.keys, VALID_FROM])
-    if not base.folders:
-        store(close_ranges(arrivals, versioning))
+    keys = [*versioning.keys, VALID_FROM]
+    if not table.exists():
+        _apply(table, _as_inserts(with_validity(rows, versioning)), keys, batch, on_changes)
         return
-
-    with cached(arrivals):
-        whole = table.located(base)
-        stale = whole.holding(_reopened(whole.rows, arrivals, versioning.keys))
-        ranges = stale.rows.drop(FOLDER).unionByName(arrivals)
-        store(close_ranges(ranges, versioning), replacing=stale.folders)
+    arrivals = as_open_ranges(rows, versioning)
+    with cached(_reopened(table.contenders(arrivals), arrivals, versioning.keys)) as reopened:
+        known = reopened.withColumnRenamed(VALID_FROM, versioning.clock)
+        ranges = with_validity(rows.union(known.select(all_quoted(rows.columns))), versioning)
+        changes = _differences(reopened, ranges, keys, versioning.bookkeeping)
+        _apply(table, changes, keys, batch, on_changes)
 
 
 def _reopened(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,12 +127,9 @@ def _reopened(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> D
 
     key = F.struct(*all_quoted(keys))
     earliest = arrivals.groupBy(key.alias("_key")).agg(F.min(moment(VALID_FROM)).alias("_since"))
-    stored = history.withColumn("_key", key)
-    if fits_broadcast(earliest):
-        paired = stored.join(F.broadcast(earliest), "_key")
-    else:
-        paired = lookup(stored, earliest, ["_key"], "inner")
-    return paired.where(F.col(IS_CURRENT) | (moment(VALID_TO) > F.col("_since")))
+    paired = measured_lookup(history.withColumn("_key", key), earliest, ["_key"], "inner")
+    still_open = F.col(IS_CURRENT) | (moment(VALID_TO) > F.col("_since"))
+    return paired.where(still_open).drop("_key", "_since")
 
 
 def append_unseen(
@@ -161,12 +139,11 @@ def append_unseen(
 
     A repeat lies in the same partition as its original, so only the batch's partitions are read.
     """
-    base = table.snapshot().widened(rows.schema)
-    if base.holds(batch):
+    if table.holds(batch):
         return
     unseen = rows.distinct()
-    if base.folders:
-        seen = table.read(base).where(_in_partitions(rows, table.partition_by))
+    if table.exists():
+        seen = table.contenders(rows).drop(BATCH).where(_in_partitions(rows, table.partition_by))
         if fits_broadcast(rows):
             seen = join_on_keys(seen, F.broadcast(rows), rows.columns, "semi")
         both = stack(rows, seen.withColumn("_seen", F.lit(True)))
@@ -175,17 +152,32 @@ def append_unseen(
     with cached(unseen) if on_new else nullcontext():
         if on_new:
             on_new(unseen)
-        table.write(unseen, base, batch)
+        table.append(unseen, batch)
 
 
-def add_counts(
-    table: StoredTable, counts: DataFrame, groups: Sequence[str], batch: Batch | None = None
+def accumulate(
+    table: StoredTable,
+    partial: DataFrame,
+    groups: Sequence[str],
+    batch: Batch | None = None,
+    combine: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> None:
-    """Add a batch's counts to the stored ones. Every column outside ``groups`` is a count."""
-    base = table.snapshot()
-    both = counts.unionByName(table.read(base)) if base.folders else counts
-    sums = [F.sum(column(name)).alias(name) for name in counts.drop(*groups).columns]
-    table.write(both.groupBy(*all_quoted(groups)).agg(*sums), base, batch, replacing=base.folders)
+    """Fold a batch's aggregates, one row per group, into the stored ones.
+
+    A column outside ``groups`` is summed, unless ``combine`` names another function, like ``min``.
+    """
+    if table.holds(batch):
+        return
+    if not table.exists():
+        table.change(_as_inserts(partial), groups, batch)
+        return
+    folds = [
+        (combine or {}).get(name, F.sum)(column(name)).alias(name)
+        for name in partial.drop(*groups).columns
+    ]
+    with cached(partial), cached(with_keys_of(table.contenders(partial), partial, groups)) as old:
+        folded = partial.unionByName(old.drop(BATCH)).groupBy(all_quoted(groups)).agg(*folds)
+        table.change(_exchange(old, folded), groups, batch)
 
 
 def upsert_with_summary(
@@ -196,30 +188,80 @@ def upsert_with_summary(
     summarize: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
 ) -> None:
-    """Upsert, and keep ``summary`` equal to ``summarize`` of the whole table.
+    """Upsert into a partitioned table, and keep ``summary`` equal to ``summarize`` of all of it.
 
     The summary must be grouped by at least the table's partition columns. It is computed afresh for
     the partitions that change; adding and taking away doubles would let errors pile up.
     """
+    if not table.partition_by:
+        raise ValueError(f"{table.path} has no partitions to summarise one by one")
 
     def refresh(outcomes: DataFrame) -> None:
         changes = outcomes.where(F.col(CHANGE_TYPE) != UNCHANGED)
-        if not table.snapshot().folders:
-            summary.replace(summarize(rows_of(changes, INSERT)), batch)
-            return
-        touched = _in_partitions(changes, table.partition_by)
-        fresh = summarize(apply_changes(table.read().where(touched), changes, versioning.keys))
-        summary.replace(summary.read().where(~touched.eqNullSafe(True)).unionByName(fresh), batch)
+        if table.exists():
+            touched = _in_partitions(changes, table.partition_by)
+            fresh = summarize(apply_changes(table.read().where(touched), changes, versioning.keys))
+            renewal = _exchange(summary.contenders(fresh).where(touched), fresh)
+        else:
+            renewal = _as_inserts(summarize(rows_of(changes, INSERT)))
+        summary.change(renewal, table.partition_by, batch)
 
     upsert(table, rows, versioning, batch, refresh)
 
 
+def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among the wanted ones, of which there is one row each.
+
+    The range of the leading key goes to the scan, which then skips the row groups outside it.
+    """
+    wanted, leading = wanted.select(all_quoted(keys)), column(keys[0])
+    ranged = isinstance(wanted.schema[0].dataType, StringType | IntegralType | DateType)
+    ends = [F.min(leading), F.max(leading), F.bool_or(leading.isNull())] if ranged else []
+    small, *ends = wanted.agg(broadcast_size_fits(wanted), *ends).first()
+    if ranged:
+        in_range = leading.between(*ends[:2])
+        stored = stored.where(in_range | leading.isNull() if ends[2] else in_range)
+    return join_on_keys(stored, F.broadcast(wanted) if small else wanted, keys, "semi")
+
+
+def _apply(
+    table: StoredTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: Batch | None,
+    listener: Listener | None,
+    deletes: Deletes | None = None,
+) -> None:
+    with cached(changes) if listener else nullcontext():
+        if listener:
+            listener((without_deleted(changes, keys, deletes) if deletes else changes).drop(BATCH))
+        table.change(changes, keys, batch, deletes.marked if deletes else None)
+
+
+def _unstored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(None).cast("string"))
+
+
+def _as_inserts(rows: DataFrame) -> DataFrame:
+    return _unstored(rows).withColumn(CHANGE_TYPE, F.lit(INSERT))
+
+
+def _exchange(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return stored.withColumn(CHANGE_TYPE, F.lit(DELETE)).unionByName(_as_inserts(fresh))
+
+
+def _differences(
+    stored: DataFrame, fresh: DataFrame, keys: Sequence[str], ignoring: Sequence[str]
+) -> DataFrame:
+    return diff_states(stored, _unstored(fresh), keys, [*ignoring, BATCH])
+
+
 def _in_partitions(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter that prunes a table to the partitions of ``rows``, of which there are few."""
-    if not partition_by:
-        return F.lit(True)
+    """A filter that keeps at least the partitions of ``rows``, and prunes if they are few."""
     texts = [column(name).cast("string") for name in partition_by]
-    found = rows.select(texts).distinct().collect()
+    found = rows.select(texts).distinct().take(_LISTED_PARTITIONS + 1) if texts else []
+    if len(found) > _LISTED_PARTITIONS:
+        return F.lit(True)
 
     def among(text: Column, values: set) -> Column:
         return text.isin(sorted(values - {None})) | (text.isNull() & F.lit(None in values))

@@ -14,7 +14,7 @@ def test_suggest_then_refine_then_verify(spark, small_dir, tmp_path, capsys):
     main(["refine", *arguments])
     assert "order_id_present" in capsys.readouterr().out
     main(["compact", *arguments])
-    assert "silver_orders/data/" in capsys.readouterr().out
+    assert "silver_orders/build-000001" in capsys.readouterr().out
     main(["verify", *arguments])
     assert "duplicate_keys" in capsys.readouterr().out
 

@@ -13,7 +13,7 @@ from cupel.session import setting, small_table
 from cupel.streaming.ingest import FileIngest, LineFormat
 from cupel.streaming.replay import FileReplay, TableReplay
 from cupel.streaming.runner import catch_up, stream_in_batches
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_csv_files_are_read_once_under_their_own_names(space, tmp_path):
@@ -42,6 +42,22 @@ def test_a_file_that_several_tasks_read_loses_only_its_header(spark, space, tmp_
     assert_rows(ingest.records.read().select("n"), zip(range(1, 2_000)))
 
 
+@pytest.mark.parametrize("task_bytes", ["7", "1g"])
+def test_headers_are_dropped_in_one_scan_under_any_packing(spark, space, tmp_path, task_bytes):
+    folder, plans = tmp_path / "landing", []
+    folder.mkdir()
+    for start in range(0, 24, 4):
+        (folder / f"{start}.csv").write_text("\n".join(map(str, range(start, start + 4))))
+    ingest = FileIngest(space, "t", str(folder), LineFormat.csv("n int"))
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        setting(spark, "spark.sql.files.minPartitionNum", "1"),
+    ):
+        ingest.run(lambda records, _: plans.append(plan_of(records)))
+    assert_rows(ingest.records.read().select("n"), [(n,) for n in range(24) if n % 4])
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_a_long_file_is_restored_in_ordered_pieces_that_each_have_the_header(spark, space):
     rows = [("f.csv", n, "n" if n == 1 else str(n)) for n in reversed(range(1, 8))]
     lines = small_table(spark, rows, "file_name string, line_no long, line_text string")
@@ -76,13 +92,15 @@ def test_a_replay_delivers_every_row_once_in_the_chosen_order(spark, space):
     assert list(batches.values()) == [list(range(70, 100)), list(range(70))]
 
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_a_backlog_comes_once_in_the_wanted_number_of_batches(spark, space, tmp_path, single_file):
+@pytest.mark.parametrize(("files", "as_folder"), [(1, False), (1, True), (6, True)])
+def test_a_backlog_comes_once_in_the_wanted_number_of_batches(
+    spark, space, tmp_path, files, as_folder
+):
     folder = tmp_path / "ids"
-    spark.range(100, numPartitions=1 if single_file else 6).write.parquet(str(folder))
-    path = str(next(folder.glob("part-*")) if single_file else folder)
+    spark.range(100, numPartitions=files).write.parquet(str(folder))
+    path = str(folder if as_folder else next(folder.glob("part-*")))
 
     batches = list(batches_of(space, stream_in_batches(space, path, batches=3)).values())
     assert len(batches) == 3 and all(batches) and sorted(sum(batches, [])) == list(range(100))
     assert batches_of(space, stream_in_batches(space, path, batches=3)) == {}
-    assert Path(space.path("pieces")).exists() == single_file
+    assert Path(space.path("pieces")).exists() == (files == 1)

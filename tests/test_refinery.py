@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cupel import Configuration, Refinery, RuleViolation, StoredTable, TableSpec, Workspace, refine
@@ -16,6 +18,7 @@ from cupel.session import small_table
 from cupel.shop.landing import LANDING_COLUMNS
 from cupel.shop.tables import Shop
 from cupel.sources.catalog import append_rows, create_table
+from cupel.streaming.runner import catch_up
 from tests.support import assert_rows, at, bag
 
 CUSTOMERS = [
@@ -47,10 +50,12 @@ def test_the_shop_configuration_from_catalog_tables(spark, space):
         create_table(spark, f"{bronze}.{name}", LANDING_COLUMNS[name])
         append_rows(small_table(spark, rows, LANDING_COLUMNS[name]), f"{bronze}.{name}")
     specs = [
-        replace(spec, bronze_path=None, bronze_table=f"elsewhere.{bronze}.{spec.table_name}")
+        replace(spec, bronze_path=None, bronze_table=f"spark_catalog.{bronze}.{spec.table_name}")
         for spec in Shop(spark, "").configuration().tables
     ]
-    tables = refine(space, Configuration(specs, catalog="elsewhere", schema=silver))
+    with pytest.raises(ValueError, match="no catalog named 'elsewhere'"):
+        refine(space, Configuration(specs, catalog="elsewhere", schema=silver))
+    tables = refine(space, Configuration(specs, catalog="spark_catalog", schema=silver))
 
     for name, sizes in {"customers": [14, 12, 9], "orders": [16, 14, 11]}.items():
         layers = [f"{name}_bronze_raw", f"{name}_silver_staging", f"silver_{name}"]
@@ -98,6 +103,10 @@ def land(spark, spec):
     return append
 
 
+def crash(*_):
+    raise OSError("lost")
+
+
 def content(table: StoredTable):
     return table.read().drop(*AUDIT_COLUMNS, "_commit_timestamp")
 
@@ -122,18 +131,143 @@ def test_a_run_without_new_rows_still_publishes_the_names(spark, space, spec, la
     assert_rows(spark.table(things.catalog_name("silver")).drop(*AUDIT_COLUMNS), [(1, 1, 10)])
 
 
-def test_readers_by_name_never_see_half_a_full_refresh(spark, space, spec, land):
-    land((1, 1, "10"))
-    land((2, 1, "20"))
-    bounded = replace(spec, outputs="silver", source_options={"maxFilesPerTrigger": "1"})
-    things, seen = Refinery(space, bounded, space.schema("silver")), []
-    things.run()
+def test_a_refresh_in_batches_shows_no_half_table_and_publishes_no_change(spark, space, spec, land):
+    for key in (1, 2, 3):
+        land((key, 1, "10"))
+    Refinery(space, spec, schema := space.schema("silver")).run()
+    bounded = replace(spec, source_options={"maxFilesPerTrigger": "1"})
+    things, seen = Refinery(space, bounded, schema), []
 
     def look(_):
-        seen.append(spark.table(things.catalog_name("silver")).count())
+        readers = [spark.table(things.catalog_name("silver")), things.silver.read()]
+        seen.append([reader.count() for reader in readers])
 
     things.run(full_refresh=True, after_batch=look)
-    assert seen == [2, 2]
+    assert seen == [[3, 3]] * 3
+    assert_rows(things.changes.read().select("_change_type"), [("insert",)] * 3)
+
+
+@pytest.mark.parametrize("moment", ["building", "switching"])
+def test_the_next_run_finishes_a_refresh_that_was_cut_off(space, spec, land, monkeypatch, moment):
+    land((1, 1, "10"), (2, 1, "900"))
+    Refinery(space, spec).run()
+    rule = {"name": "small", "constraint": "size < 100", "action": "drop"}
+    things, adopt = Refinery(space, replace(spec, expectations=[rule])), StoredTable.adopt
+
+    def adopt_or_crash(table, aside):
+        return crash() if table is things.silver else adopt(table, aside)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(StoredTable, "adopt", adopt_or_crash)
+        things.run(full_refresh=True, after_batch=crash if moment == "building" else None)
+    assert things.silver.read().count() == 2
+    land((3, 1, "30"))
+    things.run()
+    assert bag(content(things.silver)) == bag(content(things.staging))
+    assert_rows(content(things.silver), [(1, 1, 10), (3, 1, 30)])
+    later = things.changes.read().where("_commit_version > 1")
+    assert_rows(later.select("id", "_change_type"), [(2, "delete"), (3, "insert")])
+
+
+def test_staging_and_the_default_change_feed_are_streamed_by_name(spark, space, spec, land):
+    plain = TableSpec("things", bronze_path=spec.bronze_path, primary_keys="id", sequence_by="seq")
+    things = Refinery(space, plain, space.schema("silver"))
+
+    def news(output: str) -> list[int]:
+        stream, seen = spark.readStream.table(things.catalog_name(output)), []
+        catch_up(stream, space.progress(output), lambda rows, _: seen.extend(rows.collect()))
+        return sorted(row.seq for row in seen)
+
+    for seq, changed in {5: [5], 6: [5, 6], 4: []}.items():
+        land((1, seq, "10"))
+        things.run()
+        assert (news("staging"), news("changes")) == ([seq], changed)
+
+
+def test_a_deleted_key_leaves_silver_and_only_a_newer_row_revives_it(space, spec, land):
+    marked = replace(spec, deletes={"column": "size", "value": 99}, outputs=["silver", "changes"])
+
+    def run(*rows) -> Refinery:
+        land(*rows)
+        (things := Refinery(space, marked)).run()
+        return things
+
+    run((1, 1, "10"), (2, 1, "20"), (3, 5, "99"))
+    assert run((1, 5, "99"), (2, 5, "99")).silver.read().isEmpty()
+    things = run((1, 4, "11"), (2, 6, "21"), (3, 4, "30"))
+    assert_rows(content(things.silver), [(2, 6, 21)])
+    assert_rows(
+        things.changes.read().where("_commit_version > 1").select("id", "size", "_change_type"),
+        [(1, 10, "delete"), (2, 20, "delete"), (2, 21, "insert")],
+    )
+    assert verify(marked, things.read_source(), things.silver.read()).first().lost_keys == 0
+
+
+def test_a_spec_chooses_direction_and_null_placement(spark, spec):
+    oldest = replace(spec, sequence_by={"column": "seq", "highest": False, "null_wins": True})
+    rows = [(1, 1, "10"), (1, 2, "11"), (2, None, "20"), (2, 1, "21")]
+    current = oldest.current(small_table(spark, rows, "id int, seq int, size string"))
+    assert_rows(current, [(1, 1, 10), (2, None, 20)])
+
+
+@pytest.fixture
+def from_files(spec):
+    Path(spec.bronze_path).mkdir()
+    return replace(spec, bronze_format={"type": "csv", "columns": "id int, seq int, size string"})
+
+
+def test_a_withdrawn_file_stays_out_of_silver_even_in_a_refresh(spark, space, from_files):
+    Path(from_files.bronze_path, "good.csv").write_text("header\n1,1,10\n3,1,30\nbroken\n")
+    Path(from_files.bronze_path, "bad.csv").write_text("header\n1,2,11\n2,1,20\n3,1,30\n")
+    things = Refinery(space, from_files)
+    things.run()
+    assert things.silver.read().count() == 3 and things.files.quarantine.read().count() == 1
+
+    withdraw = partial(things.withdraw, small_table(spark, [("bad.csv",)], "name string"))
+    for act in (withdraw, withdraw, partial(things.run, full_refresh=True)):
+        act()
+        assert_rows(content(things.silver), [(1, 1, 10), (3, 1, 30)])
+    assert_rows(
+        things.changes.read().where("_commit_version > 1").select("size", "_change_type"),
+        [(11, "update_preimage"), (10, "update_postimage"), (20, "delete")],
+    )
+
+
+def test_a_continuous_run_picks_up_text_files(spark, space, from_files):
+    things = Refinery(space, from_files.storing("silver"), space.schema("silver"))
+    queries = things.start("200 milliseconds")
+    try:
+        draft = Path(from_files.bronze_path, ".draft")
+        draft.write_text("header\n1,1,10\n")
+        draft.rename(draft.with_name("new.csv"))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(spark.table(things.catalog_name("silver")).drop(*AUDIT_COLUMNS), [(1, 1, 10)])
+
+
+def test_a_repaired_row_that_breaks_a_fail_rule_changes_nothing(space, spec, land):
+    gate = {"name": "small", "constraint": "size IS NULL OR size < 100", "action": "fail"}
+    things = Refinery(space, replace(spec, expectations=[*spec.expectations, gate]))
+    land((1, 1, "$500"), (2, 1, "$5"))
+    things.run()
+    repair = {"type": "derived", "column": "size", "expression": "substr(size, 2)"}
+    with pytest.raises(RuleViolation, match="small"):
+        things.replay_quarantine([repair])
+    tables = [things.staging, things.silver, things.changes, things.quarantine]
+    assert [table.read().count() for table in tables] == [0, 0, 0, 2]
+
+
+def test_an_unreadable_strict_value_stops_a_batch_even_in_a_dropped_row(space, spec, land):
+    strict = [{**spec.transformations[0], "strict": True}]
+    keyed = [{"name": "has_id", "constraint": "id IS NOT NULL", "action": "drop"}]
+    things = Refinery(space, replace(spec, transformations=strict, expectations=keyed))
+    land((1, 1, "10"), (None, 1, "big"))
+    with pytest.raises(SparkRuntimeException, match="cannot read size as int: big"):
+        things.run()
+    assert not any(table.exists() for table in (things.staging, things.silver, things.metrics))
 
 
 def test_rows_loaded_before_the_first_run_stay(spark, space, spec, land):
@@ -156,7 +290,7 @@ def test_the_folders_that_compacting_lists_are_never_read_again(space, spec, lan
     before = [bag(table.read()) for table in tables]
 
     unused = things.compact()
-    assert len(unused) == 6 and [bag(table.read()) for table in tables] == before
+    assert len(unused) == 1 and [bag(table.read()) for table in tables] == before
     in_use = [file for table in tables for file in table.read().inputFiles()]
     assert not any(folder in file for folder in unused for file in in_use)
     assert things.run() == []
@@ -166,19 +300,16 @@ def test_the_folders_that_compacting_lists_are_never_read_again(space, spec, lan
 def test_a_crash_anywhere_in_a_batch_doubles_and_loses_nothing(
     space, spec, land, monkeypatch, victim
 ):
-    things, write = Refinery(space, spec), StoredTable.write
+    things, write = Refinery(space, spec), StoredTable._add
     land((1, 1, "10"))
     things.run()
     land((1, 2, "11"), (2, 1, "bad"))
 
-    def crash(*_):
-        raise OSError("lost")
-
     def write_or_crash(table, *args, **kwargs):
         return crash() if table is getattr(things, victim, None) else write(table, *args, **kwargs)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
-        patched.setattr(StoredTable, "write", write_or_crash)
+        patched.setattr(StoredTable, "_add", write_or_crash)
         things.run(after_batch=crash)
     assert [tally.rows for tally in things.run()] == [2]
 
@@ -236,7 +367,7 @@ def test_a_full_refresh_may_change_columns_and_partitioning(space, spec, land):
     things.run(full_refresh=True)
     published = space.spark.table(things.catalog_name("silver"))
     assert_rows(published.drop(*AUDIT_COLUMNS), [(1, 1, 10, 5)])
-    assert_rows(content(things.changes), [(1, 1, 10, 5, "insert", 2)])
+    assert_rows(content(things.changes), [(1, 1, 10, 5, "insert", 1)])
 
 
 @pytest.mark.parametrize(("scd_type", "extra_output"), [(1, "changes"), (2, "staging")])
@@ -308,6 +439,8 @@ def test_a_failing_table_does_not_hold_up_the_others(space, spec, land):
         ({"outputs": ["changes"]}, "changes need"),
         ({"outputs": [], "scd_type": 3}, "scd_type"),
         ({"outputs": [], "bronze_table": "a", "bronze_path": "b"}, "not both"),
+        ({"outputs": [], "deletes": {"value": True}}, "deletes need"),
+        ({"outputs": [], "bronze_path": "b", "bronze_format": {"type": "xml"}}, "bronze_format"),
         ({"outputs": [], "expectation": []}, "unknown fields"),
     ],
 )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from cupel.shop import all_jobs, feeds, quality, refine
+from cupel.shop import all_jobs, feeds, files, quality, refine
 from tests.support import assert_rows, bag, files_read, plan_of, run_sql, tuples
 
 
@@ -18,6 +20,15 @@ def test_a_rerun_in_the_same_folder_adds_nothing(spark, space, small_dir):
     assert_rows(recorded, [row[1:5] for row in tuples(expected) if row[0] == "orders"])
 
 
+def test_a_file_job_takes_in_only_the_files_that_are_new(spark, space, small_dir, tmp_path):
+    lines = pq.read_table(f"{small_dir}/order_json_lines.parquet")
+    one_file = lines.filter(pc.field("file_name") == lines["file_name"][0])
+    pq.write_table(one_file, tmp_path / "order_json_lines.parquet")
+    files.ingest_order_json_files(spark, str(tmp_path), space.root)
+    resumed = files.ingest_order_json_files(spark, small_dir, space.root)
+    assert_rows(resumed, tuples(run_sql(files.INGEST_ORDER_JSON_FILES_SQL, small_dir)))
+
+
 def test_rule_counts_include_dropped_rows(spark, space, odd_dir):
     quality.expect_rule_set(spark, odd_dir, space.root)
     stored = space.table("order_lines_rule_metrics").read().where("rule_name = 'has_sku'")

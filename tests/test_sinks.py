@@ -6,16 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cupel import Batch, Versioning
+from cupel import Batch, Deletes, Versioning
 from cupel.session import setting, small_table
 from cupel.streaming.sinks import (
-    add_counts,
+    accumulate,
     append_unseen,
     extend_history,
     upsert,
     upsert_with_summary,
+    with_keys_of,
 )
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, files_read, plan_of
 
 BY_SEQ = Versioning("id", "seq")
 
@@ -39,6 +40,12 @@ def newest(rows: list[tuple], width: int = 1) -> list[tuple]:
     return list({row[:width]: row for row in sorted(rows, key=merit)}.values())
 
 
+def written(table, batch: Batch):
+    """What a batch put into the table's files."""
+    files = table.spark.read.schema(table.layout().file_schema)
+    return files.parquet(str(table.folder() / batch.folder))
+
+
 class Crash(Exception):
     pass
 
@@ -73,52 +80,54 @@ def test_a_history_built_in_batches_equals_one_built_by_hand(either, space_of):
     assert_rows(table.read(), expected)
 
 
-def test_only_folders_that_lose_a_row_are_rewritten(spark, space):
-    table, outcomes = space.table("t", ["place"]), []
-    upsert(table, frame(spark, (1, 5, "emptied"), (2, 5, "late"), (3, 5, "joined")), BY_SEQ)
-    before = set(table.snapshot().folders)
-    later = frame(spark, (1, 6, "joined"), (2, 4, "elsewhere"), (4, 1, "joined"))
-    upsert(table, later, BY_SEQ, on_outcomes=lambda df: outcomes.extend(bag(df)))
+def test_an_upsert_writes_only_what_changes_and_a_repeat_nothing(either, space_of):
+    table, outcomes = space_of(either).table("t", ["place"]), []
+    upsert(table, frame(either, (1, 5, "emptied"), (2, 5, "late"), (3, 5, "joined")), BY_SEQ)
+    later = frame(either, (1, 6, "joined"), (2, 4, "elsewhere"), (None, 1, "joined"))
+    upsert(table, later, BY_SEQ, Batch("s", 1), lambda df: outcomes.extend(bag(df)))
+    upsert(table, later, BY_SEQ, Batch("s", 2))
 
-    current = [(1, 6, "joined"), (2, 5, "late"), (3, 5, "joined"), (4, 1, "joined")]
+    current = [(1, 6, "joined"), (2, 5, "late"), (3, 5, "joined"), (None, 1, "joined")]
     assert_rows(table.read(), current)
-    replaced = before - set(table.snapshot().folders)
-    assert [name.rpartition("=")[2] for name in replaced] == ["emptied"]
-    assert sorted(outcomes) == [
-        (1, 5, "emptied", "update_preimage"),
-        (1, 6, "joined", "update_postimage"),
+    assert sorted(outcomes, key=lambda row: row[-1]) == [
+        (None, 1, "joined", "insert"),
         (2, 5, "late", "unchanged"),
-        (4, 1, "joined", "insert"),
+        (1, 6, "joined", "update_postimage"),
+        (1, 5, "emptied", "update_preimage"),
     ]
-    upsert(table, later, BY_SEQ)
-    assert table.snapshot().version == 2
+    first = written(table, Batch("s", 1)).select("id", "_kind")
+    assert_rows(first, [(1, "row"), (None, "row"), (1, "superseded")])
+    assert written(table, Batch("s", 2)).isEmpty()
 
 
-def test_a_large_batch_rewrites_only_folders_that_hold_its_keys(strained, space_of):
-    table, outcomes = space_of(strained).table("t", ["place"]), []
-    upsert(table, frame(strained, (1, 5, "a"), (2, 5, "a"), (3, 5, "a"), (4, 5, "b")), BY_SEQ)
-    before = set(table.snapshot().folders)
-    later = frame(strained, (1, 6, "b"), (2, 4, "b"), (None, 1, "b"))
-    upsert(table, later, BY_SEQ, on_outcomes=lambda df: outcomes.extend(bag(df)))
+def test_a_few_scattered_updates_write_a_few_rows_until_they_are_folded_in(either, space_of):
+    table = space_of(either).table("t", ["day"])
+    rows = either.range(20_000).selectExpr("id", "1 AS seq", "id % 7 AS day")
+    upsert(table, rows, BY_SEQ)
+    upsert(table, rows.where("id % 200 = 0").withColumn("seq", F.lit(2)), BY_SEQ, Batch("s", 1))
+    assert written(table, Batch("s", 1)).count() == 2 * 100
+    assert_rows(table.read().groupBy("seq").count(), [(1, 19_900), (2, 100)])
+    assert files_read(table.read().where("day = 3")) == 3
 
-    assert_rows(table.read(), [(1, 6, "b"), (2, 5, "a"), (3, 5, "a"), (4, 5, "b"), (None, 1, "b")])
-    assert {name.rpartition("=")[2] for name in before - set(table.snapshot().folders)} == {"a"}
-    assert sorted(outcomes, key=lambda row: row[-1]) == [
-        (None, 1, "b", "insert"),
-        (2, 5, "a", "unchanged"),
-        (1, 6, "b", "update_postimage"),
-        (1, 5, "a", "update_preimage"),
-    ]
+    table.compact()
+    assert_rows(table.read().groupBy("seq").count(), [(1, 19_900), (2, 100)])
+    assert "Join" not in plan_of(table.read())
 
 
-def test_an_unpartitioned_table_is_rewritten_only_where_its_keys_change(spark, space):
-    table = space.table("t")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        upsert(table, spark.range(800).withColumn("seq", F.lit(1)), BY_SEQ)
-    before = set(table.snapshot().folders)
-    upsert(table, spark.range(790, 810).withColumn("seq", F.lit(2)), BY_SEQ)
-    assert len(before) == 8 and len(before - set(table.snapshot().folders)) == 1
-    assert_rows(table.read().groupBy("seq").count(), [(1, 790), (2, 20)])
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, space):
+    table, batch = space.table("t"), frame(spark, (3, 1, "a"), (7, 1, "a"))
+    upsert(table, batch, BY_SEQ)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = plan_of(with_keys_of(table.contenders(batch), batch, ["id"]))
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,7)" in plan
+
+
+def test_deletes_are_remembered_through_a_compaction(spark, space):
+    table, deletes = space.table("t", ["place"]), Deletes("place", "gone")
+    upsert(table, frame(spark, (1, 5, "gone"), (2, 5, None)), BY_SEQ, deletes=deletes)
+    table.compact()
+    upsert(table, frame(spark, (1, 4, "late")), BY_SEQ, deletes=deletes)
+    assert_rows(table.read(), [(2, 5, None)])
 
 
 def test_a_repeat_keeps_the_first_audit_stamp(spark, space):
@@ -128,12 +137,16 @@ def test_a_repeat_keeps_the_first_audit_stamp(spark, space):
     assert_rows(table.read(), [(1, 5, "a", 1)])
 
 
-def test_a_version_in_order_leaves_closed_ranges_where_they_are(spark, space):
-    table = space.table("t", ["place"])
-    extend_history(table, frame(spark, (1, 1, "closed"), (1, 3, "open")), BY_SEQ)
-    before = set(table.snapshot().folders)
-    extend_history(table, frame(spark, (1, 5, "new")), BY_SEQ)
-    assert [name.rpartition("=")[2] for name in before - set(table.snapshot().folders)] == ["open"]
+def test_a_version_in_order_touches_only_the_open_range_of_its_key(either, space_of):
+    table = space_of(either).table("t", ["place"])
+    extend_history(table, frame(either, (1, 1, "a"), (1, 3, "a"), (2, 1, "a")), BY_SEQ)
+    for number in (1, 2):
+        extend_history(table, frame(either, (1, 5, "a")), BY_SEQ, Batch("s", number))
+    assert_rows(
+        written(table, Batch("s", 1)).select("id", "valid_from", "valid_to", "_kind"),
+        [(1, 3, None, "superseded"), (1, 3, 5, "row"), (1, 5, None, "row")],
+    )
+    assert written(table, Batch("s", 2)).isEmpty()
 
 
 def test_a_rewritten_range_keeps_its_end_when_its_successor_lies_elsewhere(either, space_of):
@@ -153,7 +166,7 @@ def test_new_rows_are_counted_once_despite_a_crash_between_the_two_tables(either
 
     def store(rows: list[tuple], batch: Batch, crash: bool) -> None:
         def count(new):
-            add_counts(totals, new.groupBy("id").count(), ["id"], batch)
+            accumulate(totals, new.groupBy("id").count(), ["id"], batch)
             if crash:
                 raise Crash
 

@@ -45,6 +45,12 @@ def test_lookup_spreads_a_hot_key(strained):
     assert largest_share(lookup(copies, table, ["key"])) < 0.3
 
 
+def test_lookup_spreads_a_hot_key_that_an_earlier_shuffle_gathered(strained):
+    gathered = skewed(strained).repartition("key")
+    table = gathered.select("key").distinct().withColumn("n", F.length("key"))
+    assert largest_share(lookup(gathered, table, ["key"])) < 0.3
+
+
 def test_lookup_refuses_joins_that_would_repeat_table_rows(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed(spark), skewed(spark), ["key"], "full")

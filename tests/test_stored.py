@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cupel import Batch, Workspace
 from cupel.session import small_table
-from cupel.sources.catalog import publish, resolve
-from cupel.sources.stored import ConcurrentWrite
+from cupel.sources.catalog import checked, publish
+from cupel.sources.folders import SharedPath
 from tests.odd_shop import COUNTRIES
 from tests.support import assert_rows, bag, files_read
 
@@ -27,8 +28,7 @@ def test_any_text_survives_as_a_partition_value(spark, space):
     table.append(rows)
     publish(table, name)
     assert bag(table.read()) == bag(spark.table(name)) == bag(rows)
-    whole = table.located(table.snapshot())
-    assert sorted(whole.holding(whole.rows).folders) == sorted(whole.folders)
+    assert bag(spark.read.parquet(str(table.folder())).select("place", "n")) == bag(rows)
 
 
 def test_several_typed_partition_columns(spark, space):
@@ -47,10 +47,8 @@ def test_filters_prune_partitions(spark, space):
     table, name = space.table("t", ["place"]), f"{space.schema('test')}.t"
     table.append(places(spark, ["north", "south", "east"]))
     publish(table, name)
-    whole = table.located(table.snapshot())
     assert files_read(table.read().where("place = 'north'")) == 1
     assert files_read(spark.table(name).where("place = 'north'")) == 1
-    assert files_read(whole.holding(whole.rows.where("n = 2")).rows) == 1
 
 
 def test_a_batch_is_applied_once_per_stream(spark, space):
@@ -78,15 +76,37 @@ def test_earlier_readers_keep_their_version(spark, space):
     assert_rows(table.read(), [("b", 1, True)])
 
 
-def test_the_second_of_two_writers_is_refused(spark, space):
+def test_the_second_writer_of_a_batch_is_refused(spark, space, monkeypatch):
     table = space.table("t")
-    base = table.snapshot()
-    table.write(places(spark, ["first"]), base)
-    with pytest.raises(ConcurrentWrite):
-        table.write(places(spark, ["second"]), base)
+    table.append(places(spark, ["first"]), Batch("s", 0))
+    monkeypatch.setattr(table, "holds", lambda _: False)
+    with pytest.raises(FileExistsError):
+        table.append(places(spark, ["second"]), Batch("s", 0))
     assert_rows(table.read(), [("first", 0)])
 
 
+def test_appending_and_publishing_list_no_more_after_a_hundred_batches(spark, space, monkeypatch):
+    table, name, listed = space.table("t", ["place"]), f"{space.schema('test')}.t", []
+    matches = SharedPath._matches
+
+    def counted(path, pattern):
+        listed.append(len(found := matches(path, pattern)))
+        return found
+
+    def cost(number: int) -> int:
+        listed.clear()
+        table.append(places(spark, ["a"]), Batch("s", number))
+        publish(table, name, latest=Batch("s", number))
+        return sum(listed)
+
+    monkeypatch.setattr(SharedPath, "_matches", counted)
+    _, early = cost(0), cost(1)
+    for number in range(2, 100):
+        shutil.copytree(*(str(table.folder() / Batch("s", n).folder) for n in (1, number)))
+    publish(table, name)
+    assert cost(100) == early and spark.table(name).count() == 101
+
+
 def test_rows_with_other_columns_are_not_appended(spark, space):
     space.table("t").append(places(spark, ["a"]))
     with pytest.raises(ValueError, match="holds struct<place:string,n:int>"):
@@ -110,26 +130,35 @@ def test_compacting_keeps_rows_and_batches_and_lists_what_is_unused(spark, space
     assert table.unused_folders() == []
     table.compact()
     assert bag(table.read()) == before and files_read(table.read()) == 2
-    assert table.snapshot().holds(Batch("s", 2))
+    assert table.holds(Batch("s", 2))
     unused = table.unused_folders()
-    assert len(unused) == 3 and all(Path(folder).is_dir() for folder in unused)
+    assert len(unused) == 1 and all(Path(folder).is_dir() for folder in unused)
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
-def test_a_name_follows_its_table(spark, space):
-    table, schema = space.table("t"), space.schema("test")
+@pytest.mark.parametrize("partition_by", [[], ["place"]])
+def test_a_name_follows_its_table(spark, space, partition_by):
+    table, schema = space.table("t", partition_by), space.schema("test")
     for size in range(4):
-        table.replace(spark.range(size))
+        table.replace(places(spark, "abc"[:size]))
         publish(table, f"{schema}.t", "it's current", {"quality": "silver"})
         assert spark.table(f"{schema}.t").count() == size
     assert spark.catalog.getTable(f"{schema}.t").description == "it's current"
     assert spark.sql(f"SHOW TBLPROPERTIES {schema}.t ('quality')").first().value == "silver"
-    assert sorted(t.name for t in spark.catalog.listTables(schema)) == ["t", "t__v3", "t__v4"]
 
 
-def test_an_unknown_catalog_is_left_out(spark):
-    assert resolve(spark, "elsewhere.raw.t") == resolve(spark, "raw.t") == "raw.t"
-    assert resolve(spark, "spark_catalog.raw.t") == "spark_catalog.raw.t"
+def test_an_unknown_catalog_is_refused(spark):
+    assert checked(spark, "spark_catalog.raw.t") == "spark_catalog.raw.t"
+    with pytest.raises(ValueError, match="no catalog named 'elsewhere'"):
+        checked(spark, "elsewhere.raw.t")
+
+
+def test_a_workspace_removes_only_the_intermediates_that_it_wrote(spark, space):
+    theirs = Workspace(spark, space.root).materialize(spark.range(1))
+    with space:
+        space.table("t").append(space.materialize(spark.range(3)))
+    assert len(list(Path(space.path("intermediate")).iterdir())) == 1
+    assert (theirs.count(), space.table("t").read().count()) == (1, 3)
 
 
 def test_new_workspaces_lie_in_the_shared_folder(spark):
