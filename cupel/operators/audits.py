@@ -37,14 +37,17 @@ def harmed_keys(cleaned: DataFrame, rules: RuleSet, versioning: Versioning) -> D
 def frozen_keys(df: DataFrame, versioning: Versioning, now: Column) -> DataFrame:
     """The keys with a version dated after ``now``, which wins until that time has come.
 
-    Gives that time as ``frozen_until``, and the number and latest time of the rows that it hides.
+    Gives that time as ``frozen_until``, and the number and latest time of the versions that it
+    hides. Rows that share a key and a time, such as redeliveries, are one version.
     """
-    clock = column(versioning.clock)
+    clock, keys = column(versioning.clock), all_quoted(versioning.keys)
     return (
-        df.groupBy(all_quoted(versioning.keys))
+        df.select(*keys, clock)
+        .distinct()
+        .groupBy(keys)
         .agg(
             F.max(clock).alias("frozen_until"),
-            F.count_if(clock <= now).alias("hidden_rows"),
+            F.count_if(clock <= now).alias("hidden_versions"),
             F.max(F.when(clock <= now, clock)).alias("latest_hidden_at"),
         )
         .where(F.col("frozen_until") > now)
@@ -82,10 +85,15 @@ def unusual_days(
     Far means by more than half that value and by more than ``max_spreads`` times the ``spread``,
     the median deviation of those days. Medians keep one bad day from hiding the next. The windows
     run over one row per day and measure.
+
+    A day without rows has the aggregates of no rows, such as a count of 0. Such days count between
+    the first and the last week in which most days have rows, so a stray clock opens no long gap.
     """
+    aggregates = [measure.cast("double").alias(name) for name, measure in measures.items()]
+    observed = df.where(column(day).isNotNull()).groupBy(column(day)).agg(*aggregates)
+    of_nothing = df.limit(0).agg(*aggregates).first()
     daily = (
-        df.groupBy(column(day))
-        .agg(*[measure.cast("double").alias(name) for name, measure in measures.items()])
+        observed.union(_missing_days(observed, day).select("*", *map(F.lit, of_nothing)))
         .unpivot(column(day), list(measures), "measure", "observed")
         .dropna()
     )
@@ -103,6 +111,16 @@ def unusual_days(
     )
 
 
+def _missing_days(days: DataFrame, day: str) -> DataFrame:
+    """The calendar bounds the one list of days that this makes."""
+    seen = F.collect_list(column(day)).alias("seen")
+    weeks = days.groupBy(F.trunc(column(day), "week")).agg(seen)
+    busy = F.when(F.size("seen") > 3, F.col("seen"))
+    period = F.sequence(F.min(F.array_min(busy)), F.max(F.array_max(busy)))
+    gaps = weeks.agg(F.array_except(period, F.flatten(F.collect_list("seen"))).alias("missing"))
+    return gaps.select(F.explode("missing"))
+
+
 def _median(ascending: Column) -> Column:
     lower, upper = (F.get(ascending, F.shiftright(F.size(ascending) - n, 1)) for n in (1, 0))
     return (lower + upper) / 2

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.emails import address
 from cupel.operators import audits
 from cupel.operators.rules import DROP
+from cupel.operators.steps import step_type
 from cupel.shop.feeds import APPLY_CHANGE_FEED_SQL, CUSTOMER_FEED
-from cupel.shop.tables import COUNTRY_SQL, CUSTOMERS_SQL, ORDERS_SQL, Shop, midnight, per_table
-
-# The raw tables were closed at the end of March. A day's grace covers every time zone.
-CLOSED_ON = "2025-04-02"
+from cupel.shop.tables import (
+    AGE_SQL,
+    CUSTOMERS_SQL,
+    NEWEST_CUSTOMER_SQL,
+    ORDERS_SQL,
+    Shop,
+    per_table,
+)
 
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +42,16 @@ FROM spelt WHERE folded_key <> '' GROUP BY table_name, folded_key HAVING spellin
 """
 
 
-def future_dated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and orders that a wrong clock has frozen: no real update outranks their row."""
+def future_dated_keys(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The customers and orders that a wrong clock has frozen: no real update outranks their row.
+
+    The future begins at ``as_of``, a date or time, and by default now.
+    """
+    now = F.lit(as_of or datetime.now(timezone.utc)).cast("timestamp")
     shop = Shop(spark, data_dir)
 
     def frozen(name: str) -> DataFrame:
-        return audits.frozen_keys(shop.valid(name), shop.spec(name).versioning, midnight(CLOSED_ON))
+        return audits.frozen_keys(shop.valid(name), shop.spec(name).versioning, now)
 
     return per_table(
         {
@@ -53,9 +66,10 @@ WITH {CUSTOMERS_SQL}, {ORDERS_SQL},
 times (table_name, key_value, moment) AS (
     SELECT 'customers', customer_id, updated_at FROM valid_customers
     UNION ALL SELECT 'orders', order_id, order_timestamp FROM valid_orders),
-judged AS (SELECT *, moment > TIMESTAMPTZ '{CLOSED_ON} 00:00:00+00' AS ahead FROM times)
+judged AS (SELECT DISTINCT *, moment > now() AS ahead FROM times)
 SELECT table_name, key_value, max(moment) AS frozen_until,
-    count(*) FILTER (NOT ahead) AS hidden_rows, max(moment) FILTER (NOT ahead) AS latest_hidden_at
+    count(*) FILTER (NOT ahead) AS hidden_versions,
+    max(moment) FILTER (NOT ahead) AS latest_hidden_at
 FROM judged GROUP BY ALL HAVING bool_or(ahead)
 """
 
@@ -70,11 +84,16 @@ def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNUSUAL_ORDER_DAYS_SQL = f"""
 WITH {ORDERS_SQL},
-days AS (
+seen AS (
     SELECT order_date, CAST(count(*) AS DOUBLE) AS "rows",
         count(*) FILTER ((order_id IS NOT NULL AND amount > 0) IS NOT TRUE) / count(*)
             AS dropped_share
-    FROM cleaned_orders WHERE order_date IS NOT NULL GROUP BY order_date)
+    FROM cleaned_orders WHERE order_date IS NOT NULL GROUP BY order_date),
+calendar AS (
+    SELECT CAST(unnest(range(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) order_date
+    FROM (FROM seen QUALIFY count(*) OVER (PARTITION BY date_trunc('week', order_date)) > 3)),
+days AS (
+    FROM seen UNION ALL SELECT order_date, 0, NULL FROM calendar ANTI JOIN seen USING (order_date))
 SELECT order_date, measure, observed, median(observed) OVER weeks AS usual,
     mad(observed) OVER weeks AS spread
 FROM days UNPIVOT (observed FOR measure IN ("rows", dropped_share))
@@ -85,18 +104,32 @@ QUALIFY count(*) OVER weeks >= 7 AND abs(observed - usual) > greatest(8 * spread
 
 
 def compare_customer_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, how far current customers agree with the live customers of the feed's system."""
+    """Per column, how far current customers agree with the live customers of the feed's system.
+
+    Values are compared before any null is filled, and emails regardless of letter case.
+    """
     shop = Shop(spark, data_dir)
-    replica = CUSTOMER_FEED.current(shop.read("customer_feed"))
-    theirs = shop.spec("customers").cleaned(replica)
-    compared = ["email", "age", "country"]
-    return audits.agreement(shop.current("customers"), theirs, ["customer_id"], compared)
+    spec = shop.spec("customers")
+    steps = [step for step in spec.transformations if step_type(step) != "replace_null"]
+    unfilled = replace(spec, transformations=steps)
+    ours = unfilled.current(shop.raw("customers"))
+    theirs = unfilled.cleaned(CUSTOMER_FEED.current(shop.read("customer_feed")))
+    sides = (side.withColumn("email", address(F.col("email"))) for side in (ours, theirs))
+    return audits.agreement(*sides, ["customer_id"], ["email", "age", "country"])
 
 
 COMPARE_CUSTOMER_SYSTEMS_SQL = f"""
-WITH {CUSTOMERS_SQL},
+WITH versions AS (
+    SELECT cust_id AS customer_id, trim(email, ' ') AS email, {AGE_SQL} AS age,
+        upper(replace(country, 'ß', 'SS')) AS country, updated_at
+    FROM bronze_customers WHERE cust_id IS NOT NULL AND email IS NOT NULL),
+ours AS (
+    SELECT * REPLACE (lower(email) AS email) FROM (
+        FROM versions
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {NEWEST_CUSTOMER_SQL}) = 1)),
 theirs AS (
-    SELECT customer_id, trim(email, ' ') AS email, age, {COUNTRY_SQL} AS country
+    SELECT customer_id, lower(trim(email, ' ')) AS email, age,
+        upper(replace(country, 'ß', 'SS')) AS country
     FROM ({APPLY_CHANGE_FEED_SQL}))
 """ + "UNION ALL".join(
     f"""
@@ -108,7 +141,7 @@ theirs AS (
             WHEN o.{name} IS NULL THEN 'value_only_theirs'
             ELSE 'different' END AS outcome,
         count(*) AS key_count
-    FROM current_customers o FULL JOIN theirs t ON o.customer_id = t.customer_id GROUP BY ALL
+    FROM ours o FULL JOIN theirs t ON o.customer_id = t.customer_id GROUP BY ALL
     """
     for name in ("email", "age", "country")
 )
