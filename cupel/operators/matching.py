@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.emails import address, tidy_address
 from cupel.operators.dedup import keep_first
-from cupel.operators.linking import without_placeholders
+from cupel.operators.skew import lookup
+from cupel.operators.steps import stack
 from cupel.sources.workspace import Workspace
 
 # A repeat sign-up may come a birthday or two after the first.
@@ -28,13 +29,22 @@ def misspelt_duplicates(space: Workspace, sightings: DataFrame, max_users: int)
     the kind of ``difference`` and the evidence: ``same_country``, ``age_gap`` and a ``confidence``
     that is high if both agree, medium if one is unknown and low if both are.
 
-    Pairs whose details contradict each other are left out. Every id that has a smaller plausible
-    match is reported, unless an exact address already ties it to a smaller id. Where several
-    accounts are alike, each is paired with the first of them rather than with all.
+    Pairs whose details contradict each other are left out. Where several accounts are alike, each
+    is paired with the first of them rather than with all. The pairs still connect every id with all
+    its plausible matches, directly or through others or through an exactly shared address.
+
+    An address of more than ``max_users`` ids identifies nobody. Each of these ids is reported
+    without a partner, with the difference ``placeholder``.
     """
-    everyone = space.materialize(_accounts(sightings, max_users))
+    known = space.materialize(_accounts(sightings))
+    crowded = known.groupBy("address").count().where(F.col("count") > max_users).drop("count")
+    placeholders = lookup(known, crowded, ["address"], "semi").selectExpr(
+        "id", "spellings[0] AS email", "'placeholder' AS difference"
+    )
+    everyone = space.materialize(lookup(known, crowded, ["address"], "anti"))
     blocks = space.materialize(_shared_blocks(everyone))
     accounts = space.materialize(everyone.join(blocks, "address_hash", "semi"))
+    space.release(everyone)
     members = accounts.select("address_hash", "account", "id", "country", "age")
     pairs = (
         _candidates(members.join(blocks, "address_hash"))
@@ -59,13 +69,13 @@ def misspelt_duplicates(space: Workspace, sightings: DataFrame, max_users: int)
     unknown = F.isnull("same_country").cast("int") + F.isnull("age_gap").cast("int")
     best = keep_first(judged, ["id", "duplicate_of"], [unknown, "email", "matched_email"])
     exact_links = _exact_links(accounts)
-    return best.join(exact_links, exact_links.columns, "anti").withColumn(
-        "confidence", F.lit(["high", "medium", "low"])[unknown]
-    )
+    matches = best.join(exact_links, exact_links.columns, "anti")
+    confidence = F.lit(["high", "medium", "low"])[unknown]
+    return stack(matches.withColumn("confidence", confidence), placeholders)
 
 
-def _accounts(sightings: DataFrame, max_users: int) -> DataFrame:
-    """One row per id and tidied address, with its outermost spellings and latest known details."""
+def _accounts(sightings: DataFrame) -> DataFrame:
+    """One row per id and tidied address, with all its spellings and latest known details."""
 
     def latest(name: str) -> Column:
         known = F.when(F.isnotnull(name), F.struct("seen_at", name))
@@ -77,13 +87,12 @@ def _accounts(sightings: DataFrame, max_users: int) -> DataFrame:
         .where("id IS NOT NULL AND address LIKE '_%@_%'")
         .groupBy("id", "address")
         .agg(
-            F.array(F.min(spelling), F.max(spelling)).alias("spellings"),
+            F.sort_array(F.collect_set(spelling)).alias("spellings"),
             latest("age"),
             latest("country"),
         )
     )
-    personal = without_placeholders(accounts, "address", "id", max_users)
-    return personal.withColumns(
+    return accounts.withColumns(
         {"account": F.xxhash64("id", "address"), "address_hash": F.xxhash64("address")}
     )
 
@@ -128,7 +137,7 @@ def _meetings(addresses: DataFrame, *blocks: str) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Pair a ``later`` account with the ``earlier`` one that heads each slot it could belong in."""
+    """Pair each account with the head of every slot it could belong in, the ``later`` id first."""
     age = F.col("age").cast("bigint")
     plausible = {
         "country": F.array("country"),
@@ -146,8 +155,11 @@ def _candidates(members: DataFrame) -> DataFrame:
     heads = filed.groupBy(place).agg(F.min(F.struct("id", "account")).alias("head"))
     return (
         seeking.join(heads, place)
-        .where("id > head.id")
-        .selectExpr("account AS later", "head.account AS earlier")
+        .where("id <> head.id")
+        .selectExpr(
+            "if(id > head.id, account, head.account) AS later",
+            "if(id > head.id, head.account, account) AS earlier",
+        )
         .distinct()
     )
 

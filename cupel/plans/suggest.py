@@ -15,7 +15,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from cupel.functions.columns import column, quoted, sql_text
 from cupel.functions.parsing import read_text
@@ -24,7 +23,8 @@ from cupel.session import small_table
 
 # A property is taken to be intended when at least this share of the values has it.
 _USUAL = 0.9
-_MAX_CATEGORIES = 12
+# A value counts as a category if one row in this many has it, so there cannot be more of them.
+_ROWS_PER_CATEGORY = 1_000
 _MAX_PARTITIONS = 1_000
 _IDENTIFIER = re.compile(r"(?i)(^|_)(id|key)$")
 _ADDRESS = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
@@ -44,7 +44,10 @@ class Suggestion:
 
 
 def suggest(df: DataFrame) -> list[Suggestion]:
-    """Suggest a key, a sequence, a partitioning, column steps and rules for a raw table."""
+    """Suggest a key, a sequence, a partitioning, column steps and rules for a raw table.
+
+    An array, a map or a struct is judged only by whether it is filled.
+    """
     profiles = [profile for profile in _profile(df) if profile.filled]
     keys = _pick_keys(df, profiles)
     suggestions = list(_layout(profiles, keys))
@@ -85,7 +88,6 @@ def suggestion_report(df: DataFrame, table_name: str) -> DataFrame:
 
 def _profile(df: DataFrame) -> list[Row]:
     """One small row per column. ``type`` is the type that the column has or its text spells."""
-    fields = [field for field in df.schema if isinstance(field.dataType, AtomicType)]
     cells = [
         F.struct(
             F.lit(place).alias("place"),
@@ -93,7 +95,7 @@ def _profile(df: DataFrame) -> list[Row]:
             F.lit(field.dataType.simpleString().partition("(")[0]).alias("stored_type"),
             column(field.name).cast("string").alias("raw"),
         )
-        for place, field in enumerate(fields)
+        for place, field in enumerate(df.schema)
     ]
     text = F.nullif(F.trim("raw"), F.lit(""))
     readings = {name: read_text(F.col("raw"), name) for name in ("bigint", "double", "timestamp")}
@@ -110,7 +112,7 @@ def _profile(df: DataFrame) -> list[Row]:
         f"CASE WHEN stored_type <> 'string' THEN stored_type {spelt_type} ELSE 'string' END type",
         "hll_sketch_estimate(hll_sketch_agg(text, 14)) AS spellings",
         "hll_sketch_estimate(hll_sketch_agg(lower(text), 14)) AS values",
-        f"approx_top_k(lower(text), {_MAX_CATEGORIES + 1}) AS commonest",
+        f"approx_top_k(lower(text), {_ROWS_PER_CATEGORY + 1}) AS commonest",
         "approx_percentile(coalesce(double, year(timestamp)), array(0.02, 0.98)) AS span",
     ]
     return sorted(
@@ -208,10 +210,11 @@ def _rules(p: Row, is_key: bool) -> Iterator[Suggestion]:
         floor = "> 0" if low > 0 else ">= 0" if low == 0 else f">= {math.floor(low - margin)}"
         limits = f"{name} {floor} AND {name} <= {math.ceil(high + margin)}"
         yield if_present("plausible", f"({limits})", f"most values lie from {low:g} to {high:g}")
-    elif _mostly(p.addresses, p.filled):
+    elif p.type == "string" and _mostly(p.addresses, p.filled):
         yield if_present("is_address", f"{name} RLIKE {sql_text(_ADDRESS)}", "holds addresses")
     elif p.type == "string":
-        common = {item: n for item, n in p.commonest if item is not None and n >= p.filled / 200}
+        rarest = p.filled / _ROWS_PER_CATEGORY
+        common = {item: n for item, n in p.commonest if item is not None and n >= rarest}
         if sum(common.values()) >= 0.98 * p.filled and len(common) <= p.filled / 10:
             choices = ", ".join(map(sql_text, sorted(common)))
             yield if_present("known", f"lower({name}) IN ({choices})", "a few values cover it")

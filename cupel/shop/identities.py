@@ -39,7 +39,8 @@ FROM reach GROUP BY cust_id
 def match_misspelt_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that look like one person with a mistyped or oddly written email, for review.
 
-    Country and age must not contradict the match; ``confidence`` says how far they confirm it.
+    Country and age must not contradict the match; ``confidence`` says how far they confirm it. Ids
+    that use a placeholder address are listed without a partner.
     """
     age, country = read_text(F.col("age"), "int"), F.upper(F.trim("country"))
     sightings = Shop(spark, data_dir).raw("customers").select(

@@ -68,7 +68,8 @@ def test_each_kind_of_slip_is_found_and_weighed(spark, space):
     found = misspelt_duplicates(space, small_table(spark, rows * 2, SIGHTINGS), max_users=3)
     assert_rows(
         found.select("id", "duplicate_of", "difference", "confidence"),
-        [(f"b{n}", f"a{n}", *person[4:]) for n, person in enumerate(people) if person[4]],
+        [(f"b{n}", f"a{n}", *person[4:]) for n, person in enumerate(people) if person[4]]
+        + [(f"p{n}", None, "placeholder", None) for n in range(4)],
     )
 
 
@@ -106,6 +107,20 @@ def test_no_plausible_match_is_missed_in_a_crowded_block(spark, space):
     found = set(bag(matches.select("duplicate_of", "id")))
     assert found and found <= plausible
     assert {later for _, later in found} == {later for _, later in plausible}
+    assert components(emails, found) == components(emails, plausible)
+
+
+def test_an_id_without_details_is_paired_with_each_of_two_different_people(spark, space):
+    people = [("a", "kim1@m.test", 20, "N", 1), ("b", "kim2@m.test", 60, "S", 1)]
+    people += [("c", "kim3@m.test", None, None, 1)]
+    found = misspelt_duplicates(space, small_table(spark, people, SIGHTINGS), 50)
+    assert_rows(found.select("id", "duplicate_of"), [("c", "a"), ("c", "b")])
+
+
+def test_any_of_many_spellings_makes_an_exact_link(spark, space):
+    spellings = ["k im@m.test", "ki m@m.test", "kim@m.test"]
+    people = [("a", email, 20, "N", 1) for email in spellings] + [("b", spellings[1], 20, "N", 1)]
+    assert misspelt_duplicates(space, small_table(spark, people, SIGHTINGS), 50).isEmpty()
 
 
 def test_the_shop_job_finds_every_plausible_pair_one_edit_apart(spark, medium_dir):
@@ -121,5 +136,6 @@ def test_the_shop_job_finds_every_plausible_pair_one_edit_apart(spark, medium_di
         EXCEPT SELECT a.cust_id, b.cust_id FROM seen a JOIN seen b USING (address)
     """
     expected = set(tuples(run_sql(compared, medium_dir)))
-    found = set(bag(match_misspelt_customers(spark, medium_dir).select("cust_id", "duplicate_of")))
+    pairs = match_misspelt_customers(spark, medium_dir).where("difference <> 'placeholder'")
+    found = set(bag(pairs.select("cust_id", "duplicate_of")))
     assert expected and expected <= found and len(found) < 2 * len(expected)

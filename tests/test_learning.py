@@ -107,3 +107,9 @@ def test_suggested_rules_pass_later_rows_and_catch_spoilt_ones(spark, medium_dir
         "email_is_address",
         "updated_at_plausible",
     }
+
+
+def test_many_categories_and_nested_columns_get_rules(spark):
+    rows = spark.range(3_000).selectExpr("id", "'land ' || (id % 28) AS land", "array(id) AS tags")
+    rules = {r["name"]: r["constraint"] for r in draft_spec("t", suggest(rows))["expectations"]}
+    assert rules["land_known"].count("'land ") == 28 and "tags_present" in rules
