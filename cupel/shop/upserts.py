@@ -1,4 +1,4 @@
-"""Merging later rows into a stored table: increments, backfills, moves and second sources."""
+"""Merging later rows into a stored table: increments, backfills, moves and withdrawals."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import same_values
 from cupel.operators.changes import (
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
@@ -17,8 +18,9 @@ from cupel.operators.changes import (
     PREIMAGE,
 )
 from cupel.operators.steps import AUDIT_COLUMNS, stack
+from cupel.plans.outputs import ORIGIN
 from cupel.plans.refinery import Refinery
-from cupel.plans.spec import CHANGES, SILVER
+from cupel.plans.spec import CHANGES, SILVER, STAGING
 from cupel.shop.files import ORDER_RECORDS_SQL
 from cupel.shop.tables import (
     COUNTRY_SQL,
@@ -203,3 +205,54 @@ SELECT *, if(customer_id IN (SELECT customer_id FROM earlier), 'update_postimage
 FROM (FROM current_customers EXCEPT FROM earlier)
 UNION ALL SELECT *, 'update_preimage' FROM (FROM earlier EXCEPT FROM current_customers)
 """
+
+
+WITHDRAWN_DAY = "2025-04-03"
+
+
+def withdraw_order_files(spark: SparkSession, data_dir: str, day: str = WITHDRAWN_DAY) -> DataFrame:
+    """Merge the order files, take one day's back, and report the ``outcome`` for every order.
+
+    An order is ``reverted`` to its best version from elsewhere, ``removed`` if it has none, or
+    ``kept``.
+    """
+    shop, space = Shop(spark, data_dir), Workspace(spark)
+    lines = shop.read("order_json_lines").withColumnRenamed("file_name", ORIGIN)
+    orders = Refinery(space, shop.spec("orders").storing(STAGING, SILVER))
+    with space:
+        records = space.materialize(ORDER_FILES.records(lines, "line_text", ORIGIN))
+        orders.load(stack(shop.raw("orders"), records))
+    before = orders.silver.read().alias("old")
+
+    landings = lines.groupBy(ORIGIN).agg(F.to_date(F.min("landed_at")).alias("day"))
+    orders.withdraw(landings.where(F.col("day") == day).select(ORIGIN))
+    after = orders.silver.read().withColumn("remains", F.lit(True)).alias("new")
+
+    values = ["customer_id", "amount", "status", "order_timestamp"]
+    outcome = F.when(F.isnull("remains"), "removed").when(same_values("old", "new", values), "kept")
+    report = [*(f"new.{name}" for name in values), outcome.otherwise("reverted").alias("outcome")]
+    return before.join(after, "order_id", "left").select("order_id", *report)
+
+
+WITHDRAW_ORDER_FILES_SQL = f"""
+WITH {ORDER_RECORDS_SQL},
+withdrawn AS (
+    SELECT file_name FROM order_json_lines GROUP BY file_name
+    HAVING CAST(min(landed_at) AT TIME ZONE 'UTC' AS DATE) = DATE '{WITHDRAWN_DAY}'),
+versions AS (
+    FROM (SELECT {ORDER_COLUMNS_SQL}, file_name
+        FROM (FROM bronze_orders UNION ALL BY NAME FROM order_records))
+    WHERE order_id IS NOT NULL AND amount > 0),
+held AS (
+    FROM versions
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_ORDER_SQL}) = 1),
+remaining AS (
+    FROM versions ANTI JOIN withdrawn USING (file_name)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_ORDER_SQL}) = 1)
+SELECT h.order_id, r.customer_id, r.amount, r.status, r.order_timestamp,
+    CASE WHEN r.order_id IS NULL THEN 'removed'
+        WHEN (h.customer_id, h.amount, h.status, h.order_timestamp)
+            IS DISTINCT FROM (r.customer_id, r.amount, r.status, r.order_timestamp) THEN 'reverted'
+        ELSE 'kept' END AS outcome
+FROM held h LEFT JOIN remaining r ON h.order_id = r.order_id
+"""
