@@ -6,6 +6,8 @@ but the last return the columns that they were given, extra ones included.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cupel.llm.bpe import Vocabulary, encode_texts
 from cupel.llm.language import keep_identified, learn_profiles
 from cupel.llm.pii import redact_personal_data
 from cupel.llm.tasks import spread
+from cupel.session import open_session
 from cupel.sources.workspace import Workspace
 
 
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         space.release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(open_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
