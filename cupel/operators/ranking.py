@@ -6,11 +6,12 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_quoted
 from cupel.operators.skew import CutPoints, probe
+from cupel.session import shuffle_partitions
 
 
 def sorted_with_rank(df: DataFrame, by: Sequence[str], rank: str = "sort_rank") -> DataFrame:
@@ -35,12 +36,22 @@ def sorted_with_rank(df: DataFrame, by: Sequence[str], rank: str = "sort_rank")
     )
     # One count per stretch: at most twice as many as there are probed rows, plus one.
     sizes = dict(placed.groupBy("_stretch").count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    offset = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_stretch")
-    local_rank = F.rank().over(Window.partitionBy("_stretch", "_share").orderBy(*by))
+    counts = [sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)]
+    offset = F.get(_constant(list(accumulate(counts, initial=0))), "_stretch")
+    # The sizes also say which task gets a row, which spares the scan that a range shuffle takes.
+    among_ties = F.pmod(F.hash("_share"), F.get(_constant(counts), "_stretch"))
+    position = offset + F.when(F.col("_stretch") % 2 == 1, among_ties).otherwise(0)
+    tasks = shuffle_partitions(df.sparkSession)
+    task = (position * tasks / (sum(counts) or 1)).cast("int")
+    local_rank = F.rank().over(Window.partitionBy("_task", "_stretch").orderBy(*by))
     return (
-        placed.repartitionByRange("_stretch", "_share")
+        placed.withColumn("_task", task)
+        .repartitionById(tasks, "_task")
         .withColumn(rank, offset + local_rank)
-        .orderBy("_stretch", "_share", *by)
-        .drop("_stretch", "_share")
+        .sortWithinPartitions("_task", "_stretch", *by)
+        .drop("_task", "_stretch", "_share")
     )
+
+
+def _constant(numbers: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")

@@ -1,7 +1,7 @@
 """Approximate profiles. Each scans once and shuffles sketches of a fixed size instead of values.
 
 A huge table has so many scan tasks that their sketches alone would swamp a single merging task.
-Sketches that Spark can merge by name are therefore merged in shards first.
+Sketches are therefore merged in shards first.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from cupel.functions.columns import column
 _MERGE_SHARDS = 1_024
 
 
-def _shard() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS))
+def merge_shard() -> Column:
+    """The extra grouping key of the first of the two merges."""
+    return F.spark_partition_id() % _MERGE_SHARDS
 
 
 def distinct_counts(
@@ -36,7 +37,7 @@ def distinct_counts(
         for name, value in zip(counted, map(column, counted.values()))
     ]
     return (
-        df.withColumn("_shard", _shard())
+        df.withColumn("_shard", merge_shard())
         .groupBy(column(group), "_shard")
         .agg(F.count("*").alias("total_rows"), *sketches)
         .rollup(column(group))
@@ -59,14 +60,25 @@ def _with_overall_row(counts: DataFrame, group: str) -> DataFrame:
     return counts.union(zeros).groupBy("overall", column(group)).agg(*totals)
 
 
+def quantile_of(sketch: Column, share: float) -> Column:
+    """A quantile of a KLL sketch of doubles, or null if the sketch is empty."""
+    filled = F.kll_sketch_get_n_double(sketch) > 0
+    return F.when(filled, F.kll_sketch_get_quantile_double(sketch, F.lit(share)))
+
+
 def quantiles(
-    df: DataFrame, group: str, value: str, wanted: Mapping[str, float], accuracy: int = 5_000
+    df: DataFrame, group: str, value: str, wanted: Mapping[str, float], sketch_size: int = 16_384
 ) -> DataFrame:
-    """Per group, ``row_count`` and the named quantiles, each within rows / accuracy of its rank."""
-    estimates = F.percentile_approx(column(value), list(wanted.values()), accuracy)
-    return df.groupBy(column(group)).agg(
-        F.count("*").alias("row_count"),
-        *[estimates[place].alias(name) for place, name in enumerate(wanted)],
+    """Per group, ``row_count`` and the named quantiles, by default within 0.02% of their rank."""
+    sketch = F.kll_sketch_agg_double(column(value).cast("double"), sketch_size)
+    return (
+        df.select(column(group), column(value), merge_shard().alias("_shard"))
+        .groupBy(column(group), "_shard")
+        .agg(F.count("*").alias("_rows"), sketch.alias("_sketch"))
+        .groupBy(column(group))
+        .agg(F.sum("_rows").alias("row_count"), F.kll_merge_agg_double("_sketch").alias("_sketch"))
+        .withColumns({name: quantile_of(F.col("_sketch"), share) for name, share in wanted.items()})
+        .drop("_sketch")
     )
 
 
@@ -87,7 +99,7 @@ def frequent_values(
     texts = [column(name).cast("string").alias(name) for name in columns]
     return (
         df.unpivot([], texts, "column_name", "value")
-        .withColumn("shard", _shard())
+        .withColumn("shard", merge_shard())
         .groupBy("column_name", "shard")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("column_name")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, quoted, sql_text
 from cupel.functions.parsing import read_text
+from cupel.operators.sketches import merge_shard, quantile_of
 from cupel.plans.spec import TableSpec
 from cupel.session import small_table
 
@@ -99,27 +100,43 @@ def _profile(df: DataFrame) -> list[Row]:
     ]
     text = F.nullif(F.trim("raw"), F.lit(""))
     readings = {name: read_text(F.col("raw"), name) for name in ("bigint", "double", "timestamp")}
-    spelt_type = " ".join(f"WHEN count({t}) >= {_USUAL} * count(text) THEN '{t}'" for t in readings)
-    measures = [
-        "count(*) AS rows",
-        "count(raw) AS present",
-        "count(text) AS filled",
-        "count_if(raw <> trim(raw)) AS padded",
-        "count_if(text = lower(text)) AS lower",
-        "count_if(text = upper(text)) AS upper",
-        f"count_if(text RLIKE {sql_text(_ADDRESS)}) AS addresses",
-        "greatest(count(double), count(timestamp)) AS readable",
+    counts = {
+        "rows": "count(*)",
+        "present": "count(raw)",
+        "filled": "count(text)",
+        "padded": "count_if(raw <> trim(raw))",
+        "lower": "count_if(text = lower(text))",
+        "upper": "count_if(text = upper(text))",
+        "addresses": f"count_if(text RLIKE {sql_text(_ADDRESS)})",
+        **{name: f"count({name})" for name in readings},
+    }
+    partial = [
+        *(f"{count} AS {name}" for name, count in counts.items()),
+        "hll_sketch_agg(text, 14) AS spellings",
+        "hll_sketch_agg(lower(text), 14) AS values",
+        "approx_top_k_accumulate(lower(text)) AS tops",
+        "kll_sketch_agg_double(coalesce(double, year(timestamp)), 4096) AS spread",
+    ]
+    spelt_type = " ".join(f"WHEN sum({t}) >= {_USUAL} * sum(filled) THEN '{t}'" for t in readings)
+    merged = [
+        *(f"sum({name}) AS {name}" for name in counts),
+        "greatest(sum(double), sum(timestamp)) AS readable",
         f"CASE WHEN stored_type <> 'string' THEN stored_type {spelt_type} ELSE 'string' END type",
-        "hll_sketch_estimate(hll_sketch_agg(text, 14)) AS spellings",
-        "hll_sketch_estimate(hll_sketch_agg(lower(text), 14)) AS values",
-        f"approx_top_k(lower(text), {_ROWS_PER_CATEGORY + 1}) AS commonest",
-        "approx_percentile(coalesce(double, year(timestamp)), array(0.02, 0.98)) AS span",
+        "hll_sketch_estimate(hll_union_agg(spellings)) AS spellings",
+        "hll_sketch_estimate(hll_union_agg(values)) AS values",
+        f"approx_top_k_estimate(approx_top_k_combine(tops), {_ROWS_PER_CATEGORY + 1}) AS commonest",
+        "kll_merge_agg_double(spread) AS span",
     ]
+    span = F.array_compact(F.array(*(quantile_of(F.col("span"), share) for share in (0.02, 0.98))))
+    each_column = ["place", "name", "stored_type"]
     return sorted(
         df.select(F.inline(F.array(*cells)))
-        .withColumns({"text": text, **readings})
-        .groupBy("place", "name", "stored_type")
-        .agg(*map(F.expr, measures))
+        .withColumns({"text": text, **readings, "shard": merge_shard()})
+        .groupBy(*each_column, "shard")
+        .agg(*map(F.expr, partial))
+        .groupBy(each_column)
+        .agg(*map(F.expr, merged))
+        .withColumn("span", span)
         .collect()
     )
 

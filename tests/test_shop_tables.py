@@ -70,7 +70,7 @@ def test_walking_versions_takes_one_shuffle_when_no_key_is_hot(spark, small_dir,
 
 def test_a_listing_moves_its_rows_once(strained, odd_dir):
     plan = plan_of(all_jobs()["list_order_versions"](strained, odd_dir))
-    assert plan.count("rangepartitioning") == 1
+    assert plan.count("Exchange") == 1
 
 
 def test_columns_and_filters_reach_the_scan(spark, small_dir):
