@@ -62,6 +62,10 @@ class Outputs:
         """The tables that the spec asks for, by output."""
         return {name: getattr(self, name) for name in (*self.spec.outputs, METRICS) if name != RAW}
 
+    def resume(self) -> None:
+        """Count the commits anew, since another writer may have had its turn."""
+        self._commits = None
+
     def store(self, raw: DataFrame, batch: Batch | None) -> Tally:
         """Refine raw rows, which may carry their ``_batch_time``, into every output."""
         rules, steps = self.spec.rules, self.spec.transformations
@@ -131,7 +135,7 @@ class Outputs:
             return
         # Rows with other columns cannot be compared, so the feed starts again from nothing.
         self.changes.replace(_as_feed(rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT)), version=1))
-        self._commits = None
+        self.resume()
 
     def _check_gates(self, raw: DataFrame, steps: Iterable[Step], rows: DataFrame) -> Tally | None:
         """Raise for an unreadable strict value or a broken fail rule, even in a dropped row."""

@@ -246,6 +246,7 @@ class Refinery:
 
     def _settle(self) -> int:
         """The number of the latest full refresh. An interrupted switch to it is finished."""
+        self._outputs.resume()
         refresh = int((self._progress.last("refine-*") or "refine-0").removeprefix("refine-"))
         if refresh and not self._is_unfinished(refresh):
             self._outputs.adopt(refresh)

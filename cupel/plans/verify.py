@@ -11,6 +11,7 @@ from cupel.functions.columns import all_of, all_present, all_quoted, column
 from cupel.operators.changes import join_on_keys
 from cupel.operators.rules import DROP, WARN
 from cupel.operators.steps import TEXT_STEPS, clean, step_type
+from cupel.plans.outputs import ORIGIN
 from cupel.plans.spec import TableSpec
 from cupel.session import small_table
 
@@ -30,7 +31,7 @@ def verify(spec: TableSpec, source: DataFrame, silver: DataFrame) -> DataFrame:
     Raises ``VerificationError`` if the table has other column types than the spec gives, or a row
     that breaks a drop rule or holds uncleaned text.
     """
-    cleaned = clean(source, spec.transformations)
+    cleaned = clean(source, spec.transformations).drop(ORIGIN)
     if silver.dtypes != cleaned.dtypes:
         raise VerificationError(f"{spec.table_name} holds {silver.dtypes}, not {cleaned.dtypes}")
 

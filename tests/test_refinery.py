@@ -270,6 +270,14 @@ def test_an_unreadable_strict_value_stops_a_batch_even_in_a_dropped_row(space, s
     assert not any(table.exists() for table in (things.staging, things.silver, things.metrics))
 
 
+def test_commit_versions_rise_when_two_writers_take_turns(space, spec, land):
+    first, second = (Refinery(space, spec.storing("silver", "changes")) for _ in range(2))
+    for key, writer in enumerate([first, second, first], 1):
+        land((key, 1, "10"))
+        writer.run()
+    assert_rows(first.changes.read().select("id", "_commit_version"), [(1, 1), (2, 2), (3, 3)])
+
+
 def test_rows_loaded_before_the_first_run_stay(spark, space, spec, land):
     things = Refinery(space, spec)
     things.load(small_table(spark, [(1, 5, "10"), (2, 5, "20")], "id int, seq int, size string"))
