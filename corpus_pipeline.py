@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given, extra ones included.
+but the last return the columns that they were given, extra ones included, whatever their names. Any
+column may be null, texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import unused_name
 from cupel.llm import jobs
-from cupel.llm.bpe import Vocabulary, encode_texts
+from cupel.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from cupel.llm.language import keep_identified, learn_profiles
 from cupel.llm.pii import redact_personal_data
 from cupel.llm.tasks import spread
@@ -44,10 +45,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into ``token_ids``, of which a null or empty text has none."""
+    """Turn each row's text into ``token_ids``, of which a null or empty text has none.
+
+    ``lossless`` says whether decoding them gives the text back. Every row stays, repeats included.
+    """
     vocabulary = Vocabulary.load(jobs.tokenizer_file(jobs.BYTE_VOCABULARY))
-    return encode_texts(docs, vocabulary).selectExpr(
-        "doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids"
+    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "bigint(size(token_ids)) AS n_tokens",
+        "token_ids",
+        "decoded = coalesce(text, '') AS lossless",
     )
 
 
