@@ -1,7 +1,10 @@
 """Operators that prepare a text corpus for training language models.
 
-Each module holds one operator, and ``jobs`` applies them to a folder of corpus tables. Operators
-that judge a text by itself add one column, named by ``into``, and shuffle nothing. They treat a
-null text as empty, give repeated rows the same result, and pass all other columns through. An
-existing column of the name ``into`` is replaced.
+Each module holds one operator, and ``jobs`` applies them to a folder of corpus tables. All of them
+read a text to its end however long it is, treat a null text as empty, and give an empty table an
+empty result. Columns that they are not asked to read play no part, whatever their names.
+
+Operators that judge a text by itself shuffle nothing and add one column, named by ``into``, which
+replaces an existing column of that name. They pass all other columns through, nulls included, and
+give repeated rows the same result.
 """

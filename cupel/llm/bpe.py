@@ -337,7 +337,10 @@ class Decoder:
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids"
 ) -> DataFrame:
-    """Add each text's token ids as an array. A null or empty text has none."""
+    """Add the token ids of each text, however long, as an array. A null or empty text has none.
+
+    Every row stays, repeats included, and no column but ``into`` changes.
+    """
     prepare_workers(docs.sparkSession)
     encoder = Encoder(vocabulary)
 
@@ -350,7 +353,11 @@ def encode_texts(
 def decode_tokens(
     docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "decoded"
 ) -> DataFrame:
-    """Add the text that each array of ids spells, special tokens included. Null spells nothing."""
+    """Add the text that each array of ids spells, special tokens included.
+
+    A null or empty array spells the empty text, and null or unknown ids are skipped.
+    Every row stays, repeats included, and no column but ``into`` changes.
+    """
     prepare_workers(docs.sparkSession)
     decoder = Decoder(vocabulary)
 

@@ -135,6 +135,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no profile was
     learned. Of equally near languages, the first by name wins.
+
+    Every row stays, repeats included, and no column but ``into`` changes.
     """
     returns = "name string, score double"
     return map_texts(docs, text, into, lambda content: profiles.identify(content, top), returns)

@@ -182,6 +182,7 @@ def find_licenses(
     """Add the array of each whole text's ``Match``es, which is empty for a null or empty text.
 
     Case, punctuation and line breaks play no part. Of equally good templates, the first wins.
+    Every row stays, repeats included, and no column but ``into`` changes.
     """
     fields = "license: string, form: string, start: int, end: int, coverage: double"
     return map_texts(docs, text, into, index.scan, f"array<struct<{fields}>>")

@@ -60,6 +60,7 @@ class Mix:
 
         Null is a source like any other, and a null or empty text has size 0. Rows that repeat in
         source, key and text are treated alike: on the cut they take equal parts, rounded down.
+        Every row stays, and no column but ``into`` changes.
         """
         name, cut = unused_name(docs, "_source"), unused_name(docs, "_cut")
         cuts = self._cuts(space, docs).select(F.col("source").alias(name), F.struct("*").alias(cut))

@@ -216,6 +216,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans")
 
     An IP address has four parts up to 255. A card has 14 to 19 digits and passes the Luhn check. A
     phone number starts with a plus and has 10 to 15 digits. Spans may overlap.
+
+    Every row stays, repeats included, and no column but ``into`` changes.
     """
     returns = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
     return map_texts(docs, text, into, find_spans, returns)
@@ -225,6 +227,7 @@ def redact_personal_data(docs: DataFrame, text: str = "text", into: str = "text"
     """Replace each identifier, with its disguise, by a placeholder such as ``[EMAIL]``.
 
     Overlapping spans share the placeholder of the first. Other texts, and nulls, stay as they are.
+    Every row stays, repeats included, and no column but ``into`` changes.
     """
     changed = unused_name(docs, f"{into}_changed")
     marked = map_texts(docs, text, changed, _redacted, "string")

@@ -120,7 +120,10 @@ def learn_quality(
     max_examples: int = MAX_EXAMPLES,
     booster: Booster = Booster(),
 ) -> Forest:
-    """Fit trees to at most ``max_examples`` labelled texts, where 1 is good and 0 is junk."""
+    """Fit trees to at most ``max_examples`` labelled texts, where 1 is good and 0 is junk.
+
+    Null and contradictory labels are passed over.
+    """
     sample = labelled_sample(docs, labels, key, text, label, max_examples)
     examples = map_texts(sample, "text", "features", lambda t: measure(t)[1], "array<double>")
     features, marks = collect_examples(examples.drop("text"), len(DIRECTIONS), max_examples)
@@ -141,6 +144,8 @@ def judge_quality(
     A text fails the base rules with too few words, as null and empty ones do, or with too many in
     repeats. Any other is kept if the trees' score reaches ``min_score``. Trees that saw no label
     score 0.5 throughout, which leaves the decision to the base rules.
+
+    Every row stays, repeats included, and no column but ``into`` changes.
     """
     prepare_workers(docs.sparkSession)
 

@@ -122,6 +122,7 @@ def count_tokens(
     shuffle. All others are joined by a shuffle. The counts do not depend on that division.
 
     A null or empty text counts 0. Rows with null or repeated keys each get their own text's count.
+    An empty table gives no rows, and other columns are ignored.
     """
     table = space.materialize(pre_token_table(docs, counter, text))
     common = space.spark.sparkContext.broadcast(_most_used(table, max_common))

@@ -207,7 +207,8 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a lexicon, trees and their calibration to at most ``max_examples`` labelled texts.
 
-    Without a toxic example, the model scores every text 0.
+    Null and contradictory labels are passed over, and copies of a text count once. Without a toxic
+    example, as with empty tables, the model scores every text 0.
     """
     sample = labelled_sample(docs, labels, key, text, label, max_examples)
     with cached(_one_per_family(sample)) as examples:
@@ -297,7 +298,10 @@ def _weight(toxic: Column, clean: Column, usual: float) -> Column:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity"
 ) -> DataFrame:
-    """Add the chance, from 0 to 1, that each whole text is toxic. Null is scored like empty."""
+    """Add the chance, from 0 to 1, that each whole text is toxic. Null is scored like empty.
+
+    Every row stays, repeats included, and no column but ``into`` changes.
+    """
     prepare_workers(docs.sparkSession)
 
     def score(texts: pa.Array) -> pa.Array:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -94,3 +97,14 @@ def test_personal_data_is_that_of_the_plain_patterns(corpus, results):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((key, *counts, sha256(listed.encode()), listed, 0))
     assert tuples(results[jobs.personal_data].result()) == expected
+
+
+def test_repeated_rows_and_rows_of_nulls_each_get_a_result(spark, odd_corpus, tmp_path):
+    for name in ("documents", "embeddings", "labels"):
+        some = pq.read_table(f"{odd_corpus}/{name}.parquet")[15:25]
+        nulls = pa.Table.from_pylist([{}], some.schema)
+        pq.write_table(pa.concat_tables([some, nulls] * 2), tmp_path / f"{name}.parquet")
+    with ThreadPoolExecutor(5) as pool:
+        for rows in pool.map(lambda job: job(spark, str(tmp_path)).collect(), JOBS):
+            assert Counter(row[0] for row in rows) == Counter([*range(15, 25), None] * 2)
+            assert set(Counter(map(repr, rows)).values()) == {2}

@@ -55,5 +55,5 @@ def test_a_whole_run_leaves_no_copy_and_no_personal_data(request, spark, corpus)
     rows = corpus_pipeline.run(spark, folder).collect()
     uses = Counter(row.doc_id for row in rows)
     assert len({originals[key] for key in uses}) == len(uses) >= len(originals) / 2
-    assert max(uses.values(), default=0) <= 2
+    assert max(uses.values(), default=0) <= 2 and all(row.lossless for row in rows)
     assert not any(find_spans(library.decode(row.token_ids)) for row in rows)
