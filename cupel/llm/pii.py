@@ -28,6 +28,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# This reads the same in both directions, and needs no more than so many characters to match.
+_WHOLE_NUMBER, _WHOLE_NUMBER_REACH = re.compile(r"[0-9]{14}|(?:[0-9]{1,3}\.){3}[0-9]"), 14
 
 # The digits from zero to nine in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -80,12 +82,20 @@ class Transducer:
         def noted(match: re.Match) -> str:
             output = self.rewrite(match)
             start = match.start() + (edits[-1].end - edits[-1].source_end if edits else 0)
-            edits.append(Edit(start, start + len(output), *match.span()))
+            if output != match[0]:
+                edits.append(Edit(start, start + len(output), *match.span()))
             return output
 
         return self.pattern.sub(noted, text), edits
 
 
+def _part_numbers(space: re.Match) -> str:
+    """Keep a whole card number or IP address from running together with the number beside it."""
+    text, at = space.string, space.start()
+    backwards = text[max(at - _WHOLE_NUMBER_REACH, 0) : at][::-1]
+    return ";" if _WHOLE_NUMBER.match(text, at + 1) or _WHOLE_NUMBER.match(backwards) else " "
+
+
 # Identifiers are sought after each layer, so that a later one cannot spoil an earlier one's find.
 _LAYERS = (
     (
@@ -106,6 +116,7 @@ _LAYERS = (
         ),
         Transducer(re.compile(r"plus(?<!\wplus) ?(?=[0-9])"), lambda _: "+"),
     ),
+    (Transducer(re.compile(r" (?=[0-9])(?<=[0-9] )"), _part_numbers),),
 )
 
 

@@ -87,6 +87,12 @@ def test_a_whole_number_does_not_grow_by_the_word_after_it():
     assert find_spans("+1 (555) 555-0100 one day") == [("phone", 0, 17, False)]
 
 
+def test_numbers_that_run_together_are_found_one_by_one():
+    text = "+1 (555) 555-0100 4111111111111111 192.0.2.1 5555555555554444"
+    found = [text[span.start : span.end] for span in find_spans(text)]
+    assert found == ["+1 (555) 555-0100", "4111111111111111", "192.0.2.1", "5555555555554444"]
+
+
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for unit in ("a", "1", "a@", "1.", "+1 ", " at a.", "one ", "a@b.cd one "):
