@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import column
 
 MAX_EXAMPLES = 20_000
+_SPARE_KEYS = 100
 
 
 def labelled_sample(
@@ -22,9 +23,12 @@ def labelled_sample(
     Null keys, labels other than 0 and 1, and keys whose labels disagree are passed over. The chosen
     labels are few enough to broadcast, so no text is shuffled.
     """
+    named = labels.select(column(key).alias("key"), column(label).try_cast("int").alias("label"))
+    usable = named.where("key IS NOT NULL AND label IN (0, 1)")
+    # The lowest hashes win. Only about twice as many as are needed go on to be compared.
+    share = (2 * max_examples + _SPARE_KEYS) / max(usable.count(), 1)
     chosen = (
-        labels.select(column(key).alias("key"), column(label).try_cast("int").alias("label"))
-        .where("key IS NOT NULL AND label IN (0, 1)")
+        usable.where(F.xxhash64("key") <= 2.0**64 * (share - 0.5))
         .groupBy("key")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
