@@ -32,13 +32,14 @@ _QUERIES_AT_ONCE = 128
 class CosineLinks:
     """Vectors with one label and one length are linked if their cosine reaches ``min_cosine``.
 
-    The other fields change only the work, never the links. The index is fitted on at most
-    ``sample_rows`` vectors. It gets one list per ``list_rows`` vectors of the largest label, up to
-    ``max_lists``. A tile holds about ``tile_rows`` members and four times as many queries.
+    The other fields change only the work, never the links. The index is fitted on vectors with at
+    most ``sample_values`` components in all. It gets one list per ``list_rows`` vectors of the
+    largest label, up to ``max_lists``. A tile holds about ``tile_rows`` members and four times as
+    many queries.
     """
 
     min_cosine: float = 0.98
-    sample_rows: int = 100_000
+    sample_values: int = 8_000_000
     list_rows: int = 256
     max_lists: int = 16_384
     tile_rows: int = 4096
@@ -103,18 +104,19 @@ class CosineLinks:
         ).first()
         if not total:
             return Quantizer.fit(np.zeros((1, SUBSPACE_WIDTH)), lists=1)
+        lists = min(math.ceil(largest / self.list_rows), self.max_lists)
+        rows = max(min(Quantizer.points_needed(lists), self.sample_values // length), 1)
         drawn = (
             usable.where(F.size("vector") == length)
-            .sample(min(self.sample_rows / total, 1.0), seed=1)
+            .sample(min(rows / total, 1.0), seed=1)
             .select("node", "vector")
             .orderBy("node")
-            .limit(self.sample_rows)
+            .limit(rows)
             .toArrow()
         )
         width = math.ceil(length / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
         distinct = np.unique(drawn["node"].to_numpy(), return_index=True)[1]
         sample = _on_sphere(drawn["vector"].take(distinct).combine_chunks(), width)
-        lists = min(math.ceil(largest / self.list_rows), self.max_lists)
         return Quantizer.fit(sample if len(sample) else np.zeros((1, width)), lists)
 
     def _indexed(self, usable: DataFrame, quantizer: Quantizer) -> DataFrame:

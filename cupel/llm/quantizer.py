@@ -67,6 +67,11 @@ class Quantizer:
         residuals = some - centres[_nearest(some, centres)]
         return cls(centres, np.array([_k_means(part, _CODES) for part in _subspaces(residuals)]))
 
+    @staticmethod
+    def points_needed(lists: int) -> int:
+        """The size beyond which a sample is of no use to ``fit``."""
+        return max(lists, _CODES) * _POINTS_PER_CENTRE
+
     @property
     def width(self) -> int:
         """The number of coordinates of a point."""
