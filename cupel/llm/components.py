@@ -44,21 +44,23 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "parent": nodes.take(roots)})
 
 
-def with_components(space: Workspace, rows: DataFrame, links: DataFrame) -> DataFrame:
+def with_components(
+    space: Workspace, rows: DataFrame, links: DataFrame, facts: DataFrame | None = None
+) -> DataFrame:
     """Add ``root``, which stands for the row's group, and ``component_id``, the group's least id.
 
     ``rows`` has an ``id`` and a ``node``, which exact copies share. ``links`` connects a ``node``
-    with a ``parent``. Copies are counted as one before any shuffle, and joins split huge groups.
+    with a ``parent``. The columns of ``facts``, which has at most one row per node, are added too.
+    Copies are counted as one before any shuffle, and joins split huge groups.
     """
     prepare_workers(space.spark)
     links = links.select("node", "parent")
     members = connected_components(space, links.mapInArrow(_as_stars, links.schema.toNullable()))
-    nodes = space.materialize(
-        rows.groupBy("node")
-        .agg(F.min("id").alias("least"))
-        .join(members, "node", "left")
-        .select("node", "least", F.coalesce("parent", "node").alias("root"))
-    )
+    nodes = rows.groupBy("node").agg(F.min("id").alias("least")).join(members, "node", "left")
+    if facts is not None:
+        nodes = nodes.join(facts, "node", "left")
+    nodes = space.materialize(nodes.withColumn("root", F.coalesce("parent", "node")).drop("parent"))
     space.release(members)
-    groups = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Once written, the groups share no shuffle with the join, so Spark is free to split that.
+    groups = space.materialize(nodes.groupBy("root").agg(F.min("least").alias("component_id")))
     return lookup(rows, lookup(nodes.drop("least"), groups, ["root"]), ["node"])

@@ -21,7 +21,7 @@ from cupel.functions.columns import column
 from cupel.llm.components import numbered, unite, with_components
 from cupel.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from cupel.llm.tasks import prepare_workers
-from cupel.operators.skew import lookup, measured_lookup
+from cupel.operators.skew import measured_lookup
 from cupel.session import shuffle_partitions
 from cupel.sources.workspace import Workspace
 
@@ -89,11 +89,11 @@ class CosineLinks:
             .groupBy("node")
             .agg(F.sum("n_links").alias("n_links"))
         )
-        nodes = space.materialize(described.select("id", "node"))
-        rows = space.materialize(lookup(nodes, degrees, ["node"]).fillna({"n_links": 0}))
-        grouped = with_components(space, rows, found.select("node", "parent").distinct())
-        space.release(index, found, nodes)
-        return grouped.select(F.col("id").alias(key), "n_links", "component_id")
+        rows = space.materialize(described.select("id", "node"))
+        grouped = with_components(space, rows, found.select("node", "parent").distinct(), degrees)
+        space.release(index, found)
+        n_links = F.zeroifnull("n_links").alias("n_links")
+        return grouped.select(F.col("id").alias(key), n_links, "component_id")
 
     def _fit(self, usable: DataFrame) -> Quantizer:
         scopes = usable.groupBy("scope").agg(
