@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a session of its own. Isolated, it would compile all its plans afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the legacy default, this encoding carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
