@@ -82,13 +82,12 @@ class SimHash:
         A null key comes last. Among rows with one key, the values decide, so reruns agree.
         """
         identity, place = unused_name(docs, "_identity"), unused_name(docs, "_place")
-        first = F.min(F.struct(F.isnull("id"), F.struct("id", "digest").alias("row")))
         grouped = self._grouped(space, docs, key, text).where("id <=> component_id")
-        keepers = grouped.groupBy("root").agg(first["row"].alias(identity))
+        keepers = grouped.groupBy("root").agg(F.min("identity").alias(identity))
 
         others = F.struct(*all_quoted(docs.drop(text).columns)).cast("string")
         return (
-            docs.withColumn(identity, F.struct(*_identity(key, text)))
+            docs.withColumn(identity, _identity(key, text))
             .withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(others)))
             .where(F.col(place) == 1)
             .join(keepers, identity, "semi")
@@ -121,8 +120,9 @@ class SimHash:
         )
 
     def _grouped(self, space: Workspace, docs: DataFrame, key: str, text: str) -> DataFrame:
-        texts = docs.select(*_identity(key, text), column(text).alias("text"))
-        marked = map_texts(texts, "text", "node", self.fingerprint, "bigint")
+        texts = docs.select(column(key), _identity(key, text), column(text))
+        named = texts.toDF("id", "identity", "text")
+        marked = map_texts(named, "text", "node", self.fingerprint, "bigint")
         rows = space.materialize(marked.drop("text"))
         return with_components(space, rows, self.links(rows))
 
@@ -151,6 +151,10 @@ class SimHash:
         return points
 
 
-def _identity(key: str, text: str) -> tuple[Column, Column]:
-    """What tells rows apart even if their keys are null or repeated."""
-    return column(key).alias("id"), F.xxhash64(text_bytes(text)).alias("digest")
+def _identity(key: str, text: str) -> Column:
+    """What tells rows apart even if their keys are null or repeated.
+
+    It is text, not a struct, which a join would cast and so shuffle the documents a second time.
+    """
+    parts = (F.xxhash64(text_bytes(text)), column(key))
+    return F.concat_ws(" ", *(part.cast("string") for part in parts))
