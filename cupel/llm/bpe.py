@@ -367,3 +367,30 @@ def decode_tokens(
 
     sequences = F.coalesce(column(ids), F.array().cast("array<int>"))
     return docs.withColumn(into, F.arrow_udf(decode, "string")(sequences))
+
+
+def round_trip_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    into: str = "tokens",
+    packed: bool = False,
+) -> DataFrame:
+    """Add a struct of each text's ``ids`` and of the text ``decoded`` from them.
+
+    This equals ``encode_texts`` and then ``decode_tokens``, with one Python process per task rather
+    than two. With ``packed``, the ids are bytes: little-endian 32-bit numbers, as in token files.
+    """
+    prepare_workers(docs.sparkSession)
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(decoded(texts))
+        sequences = [row.values.to_numpy() for row in ids]
+        if packed:
+            ids = pa.array([each.astype("<u4").tobytes() for each in sequences], pa.binary())
+        back = pa.array(map(decoder.decode, sequences), pa.string())
+        return pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
+
+    returns = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+    return docs.withColumn(into, F.arrow_udf(there_and_back, returns)(text_bytes(text)))

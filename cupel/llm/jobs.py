@@ -10,14 +10,12 @@ does so in DuckDB's dialect.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from cupel.llm.bpe import Vocabulary, round_trip_texts
 from cupel.llm.embeddings import CosineLinks
 from cupel.llm.language import identify_languages, learn_profiles
 from cupel.llm.license_templates import standard_templates
@@ -64,18 +62,12 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every text, and report digests by which two runs can be compared."""
-
-    def digest(sequences: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in sequences)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = encode_texts(read_documents(spark, data_dir), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    return round_trip_texts(read_documents(spark, data_dir), vocabulary, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(digest, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(tokens.ids) div 4 AS n_tokens",
+        "sha2(tokens.ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 

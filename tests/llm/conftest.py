@@ -13,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, prose
 CLASHING = (
     "id node digest score language quality spans share size taken target token_ids decoded matches "
     "held_out kept n_tokens fingerprint component_id lot family _source _cut _share _epoch _salt "
-    "_identity _place _language _redacted _taken a.b"
+    "_identity _place _language _redacted _taken tokens a.b"
 ).split()
 
 

@@ -17,10 +17,12 @@ from cupel.llm.bpe import (
     Vocabulary,
     decode_tokens,
     encode_texts,
+    round_trip_texts,
 )
 from cupel.llm.jobs import BYTE_VOCABULARY, tokenizer_file
 from cupel.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, in_order
+from tests.support import plan_of
 
 FRAGMENTS = ["'", "s", "l", "ll", "re", " ", "  ", "\n", "\xa0", "\x1c", "a", "é", "中", "😀", "1"]
 FRAGMENTS += ["!", "<|endoftext|>", "<|end", "oftext|>", "the" * 150, " " * 300, "=" * 500]
@@ -102,6 +104,14 @@ def test_odd_texts_make_the_round_trip(spark, vocabulary, library):
     assert [row.decoded for row in rows] == [text or "" for text in ODD_TEXTS]
 
 
+def test_a_round_trip_takes_one_python_process_and_equals_its_two_halves(spark, vocabulary):
+    docs = documents(spark, ODD_TEXTS)
+    together = round_trip_texts(docs, vocabulary).select("doc_id", "tokens.*")
+    apart = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    assert plan_of(together).count("EvalPython") == 1
+    assert together.collect() == apart.select("doc_id", "token_ids", "decoded").collect()
+
+
 def test_null_and_unknown_ids_spell_nothing(spark, vocabulary):
     rows = small_table(spark, enumerate([None, [64, None, -5, 10**6, 65]]), "n int, ids array<int>")
     assert in_order(decode_tokens(rows, vocabulary, "ids"), "decoded", "n") == ["", "ab"]
