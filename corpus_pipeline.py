@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import unused_name
 from cupel.llm import jobs
-from cupel.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from cupel.llm.bpe import Vocabulary, round_trip_texts
 from cupel.llm.language import keep_identified, learn_profiles
 from cupel.llm.pii import redact_personal_data
 from cupel.llm.tasks import spread
@@ -50,13 +50,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``lossless`` says whether decoding them gives the text back. Every row stays, repeats included.
     """
     vocabulary = Vocabulary.load(jobs.tokenizer_file(jobs.BYTE_VOCABULARY))
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).selectExpr(
+    return round_trip_texts(docs, vocabulary).selectExpr(
         "doc_id",
         "lang",
         "source",
-        "bigint(size(token_ids)) AS n_tokens",
-        "token_ids",
-        "decoded = coalesce(text, '') AS lossless",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.ids AS token_ids",
+        "tokens.decoded = coalesce(text, '') AS lossless",
     )
 
 
