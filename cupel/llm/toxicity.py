@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import re
 import struct
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
@@ -51,11 +53,15 @@ _NEARBY_WORDS = 5
 _PASSAGE_WORDS = 50
 _FOLDS = 4
 
-# A term's counts are smoothed with this many texts at the overall rate. It enters the lexicon if it
-# then raises the log odds this much, with at least this log-likelihood ratio against chance.
-_PRIOR_TEXTS = 2.0
+# One text counts for at most this many uses of a term, so that no long text outweighs the others.
+_USES_PER_TEXT = 8
+# A term's counts are smoothed with this many uses at the overall rate. It enters the lexicon if it
+# then raises the log odds this much, with at least this log-likelihood ratio against chance, and
+# if this many toxic texts have it.
+_PRIOR_USES = 2.0
 _MIN_WEIGHT = 2.5
 _MIN_EVIDENCE = 6.0
+_MIN_TOXIC_TEXTS = 2
 
 # Each feature, and the only way in which it may move the score.
 DIRECTIONS = {
@@ -204,15 +210,20 @@ def learn_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 20_000,
     booster: Booster = Booster(),
+    known_terms: Iterable[str] = (),
 ) -> ToxicityModel:
     """Fit a lexicon, trees and their calibration to at most ``max_examples`` labelled texts.
 
     Null and contradictory labels are passed over, and copies of a text count once. Without a toxic
     example, as with empty tables, the model scores every text 0.
+
+    ``known_terms`` are words, or stems with a final hyphen, that enter the lexicon in any case.
+    They help where the labels hold only a handful of toxic texts in a language.
     """
     sample = labelled_sample(docs, labels, key, text, label, max_examples)
+    known = dict.fromkeys(map(str.lower, known_terms), _MIN_WEIGHT)
     with cached(_one_per_family(sample)) as examples:
-        *by_fold, whole = _learn_weights(examples, max_terms)
+        *by_fold, whole = (known | learned for learned in _learn_weights(examples, max_terms))
         lexicons = [Lexicon(weights) for weights in by_fold]
 
         def describe(content: str, fold: int) -> list[float]:
@@ -250,32 +261,33 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     )
 
 
+def _count_uses(text: str, terms_of: Mapping[str, tuple[str, ...]]) -> list[tuple[str, int]]:
+    """How often a text uses each term anew. Repeated lines and stuttered words add nothing."""
+    contexts = set(pairwise(["", *text.split()]))
+    fresh = [token for before, token in contexts if before != token]
+    return list(Counter(chain.from_iterable(map(terms_of.__getitem__, fresh))).items())
+
+
 def _learn_weights(examples: DataFrame, max_terms: int) -> list[dict[str, float]]:
     """Term weights learned without each fold in turn, and lastly from all folds."""
-    views = range(_FOLDS + 1)
-    tallies = [
-        F.expr(f"count_if(label = {mark} AND fold <> {view}) AS {name}_{view}")
-        for view in views
-        for mark, name in enumerate(("clean", "toxic"))
-    ]
-    totals = examples.agg(*tallies).first()
-    terms_of = _Memo(_terms)
-
-    def distinct_terms(content: str) -> list[str]:
-        return list(set().union(*map(terms_of.__getitem__, set(content.split()))))
+    views, terms_of = range(_FOLDS + 1), _Memo(_terms)
+    texts = examples.groupBy("fold", "label").count().collect()
 
     def weight(view: int) -> Column:
-        toxic, clean = f"toxic_{view}", f"clean_{view}"
-        usual = (totals[toxic] + 1) / (totals[toxic] + totals[clean] + 2)
-        return _weight(F.col(toxic), F.col(clean), usual)
+        seen = [(label, count) for fold, label, count in texts if fold != view]
+        usual = (sum(label * n for label, n in seen) + 1) / (sum(n for _, n in seen) + 2)
+        clean, toxic = (f"label = {mark} AND fold <> {view}" for mark in (0, 1))
+        uses = (F.expr(f"sum(if({among}, uses, 0))") for among in (toxic, clean))
+        widespread = F.expr(f"count_if({toxic}) >= {_MIN_TOXIC_TEXTS}")
+        return F.when(widespread, _weight(*uses, usual)).otherwise(0.0)
 
     strongest = (
-        map_texts(examples, "text", "terms", distinct_terms, "array<string>")
-        .select("label", "fold", F.explode_outer("terms").alias("term"))
+        map_texts(examples, "text", "terms", lambda t: _count_uses(t, terms_of), "map<string, int>")
+        .select("label", "fold", F.explode_outer("terms").alias("term", "uses"))
         .dropna()
+        .withColumn("uses", F.least("uses", F.lit(_USES_PER_TEXT)))
         .groupBy("term")
-        .agg(*tallies)
-        .select("term", F.array(*map(weight, views)).alias("weights"))
+        .agg(F.array(*map(weight, views)).alias("weights"))
         .where(F.array_max("weights") > 0)
         .orderBy(F.array_max("weights").desc(), "term")
         .take(max_terms)
@@ -285,7 +297,7 @@ def _learn_weights(examples: DataFrame, max_terms: int) -> list[dict[str, float]
 
 def _weight(toxic: Column, clean: Column, usual: float) -> Column:
     """How much a term raises the log odds of toxicity, or 0 if that is small or may be chance."""
-    odds = (toxic + _PRIOR_TEXTS * usual) / (clean + _PRIOR_TEXTS * (1 - usual))
+    odds = (toxic + _PRIOR_USES * usual) / (clean + _PRIOR_USES * (1 - usual))
     weight = F.log(odds) - math.log(usual / (1 - usual))
 
     def surprise(seen: Column, chance: float) -> Column:

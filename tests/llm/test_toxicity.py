@@ -53,6 +53,30 @@ def test_learned_insults_are_caught_anywhere_and_copies_taint_no_other_word(spar
     assert 1 >= min(scores[:2]) >= 0.5 > max(scores[2:]) >= 0
 
 
+def learn(spark, toxic: list[str], clean: list[str], **options):
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    labels = small_table(spark, marks, "doc_id long, toxic int")
+    return learn_toxicity(documents(spark, toxic + clean), labels, **options)
+
+
+def test_a_term_is_learned_from_few_texts_that_use_it_often_but_not_from_repeats(spark):
+    def sprinkled(seed: int, word: str) -> str:
+        return prose(seed).replace(". ", f" {word} ")
+
+    toxic = [sprinkled(n, "grobnik") + " pelican" * 30 + " old harbour" * 30 for n in range(2)]
+    model = learn(spark, [*toxic, sprinkled(2, "walrus")], list(map(prose, range(100, 108))))
+    assert "grobnik" in model.lexicon.weights
+    assert not {"pelican", "harbour", "walrus"} & set(model.lexicon.weights)
+
+
+def test_known_terms_make_up_for_labels_that_show_each_insult_only_once(spark):
+    insults = [f"{letter}{letter}zard" for letter in "bcdfghjpqw"]
+    *toxic, unseen = [f"{prose(n)} {insult}" for n, insult in enumerate(insults)]
+    model = learn(spark, toxic, list(map(prose, range(100, 140))), known_terms=insults)
+    scores = in_order(score_toxicity(documents(spark, [unseen, prose(500)]), model), "toxicity")
+    assert scores[0] >= 0.5 > scores[1]
+
+
 def test_held_out_documents_are_classified_and_calibrated(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).where("held_out")
     rows = scored.join(read_table(spark, large_dir, "labels"), "doc_id").toArrow()
