@@ -6,12 +6,14 @@ it rewrote, and what is found in the normalised text is mapped back to the chara
 
 from __future__ import annotations
 
+import html
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 from pyspark.sql import DataFrame
@@ -40,15 +42,32 @@ _DIGIT_NAMES = (
 )
 _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names.split())}
 _DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})(?![^\W\d])"
+_REPEATS = {None: 1, "double": 2, "triple": 3}
+_SPOKEN_DIGIT = rf"(?:(double|triple) )?({_DIGIT_NAME})"
+
+# The signs of an address, and their names in the same languages.
+_AT_NAMES = "at|ät|arobase|arroba"
+_DOT_NAMES = "dot|punkt|punto"
+_JOINERS = {"underscore": "_", "hyphen": "-", "dash": "-"}
 
 
 def _bracketed(names: str) -> str:
-    return rf" ?[\[({{<] ?(?:{names}) ?[\])}}>] ?"
+    return rf" {{0,3}}+[\[({{<]{{1,2}}+ {{0,3}}+(?:{names}) {{0,3}}+[\])}}>]{{1,2}}+ {{0,3}}+"
 
 
-_SPELLED_DOT = rf"{_bracketed(r'dot|\.')}| dot "
+# The French "point" is also an everyday English word, so it counts only in brackets.
+_SPELLED_DOT = rf"{_bracketed(rf'{_DOT_NAMES}|point|\.')}| (?:{_DOT_NAMES}) |_dot_|-dot-"
 # A bare "at" is ordinary prose, unless a domain with a disguised dot follows it.
-_SPELLED_AT = rf"{_bracketed('at|@')}| @ | at (?=[a-z0-9-]++(?:\.[a-z0-9-]++)*+(?:{_SPELLED_DOT}))"
+_DISGUISED_DOMAIN = rf"[a-z0-9](?:\.?[a-z0-9-]){{0,252}}?(?:{_SPELLED_DOT})"
+_SPELLED_AT = (
+    rf"{_bracketed(f'{_AT_NAMES}|@')}| @ |(?: (?:{_AT_NAMES}) |_at_|-at-)(?={_DISGUISED_DOMAIN})"
+)
+# An address with a space after each character. Its mailbox has at most 64 of them.
+_SPACED_OUT = r"(?<!\S)(?:[a-z0-9._+-] ){2,64}+@(?: [a-z0-9.-](?![a-z0-9])){4,}+"
+# A card number in its usual groups, with one unusual separator throughout.
+_GROUPED_CARD = (
+    r"[0-9](?<![0-9]{2})[0-9]{3}( ?[./_*·-] ?| {2,3}|\t)[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}(?![0-9])"
+)
 
 
 class Span(NamedTuple):
@@ -71,10 +90,14 @@ class Edit(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Rewrites the matches of a pattern from left to right, and notes each edit."""
+    """Rewrites the matches of a pattern from left to right, and notes each edit.
+
+    A text without the ``cue`` is passed on unread.
+    """
 
     pattern: re.Pattern
     rewrite: Callable[[re.Match], str]
+    cue: str = ""
 
     def __call__(self, text: str) -> tuple[str, list[Edit]]:
         edits: list[Edit] = []
@@ -86,7 +109,7 @@ class Transducer:
                 edits.append(Edit(start, start + len(output), *match.span()))
             return output
 
-        return self.pattern.sub(noted, text), edits
+        return self.pattern.sub(noted, text) if self.cue in text else text, edits
 
 
 def _part_numbers(space: re.Match) -> str:
@@ -96,9 +119,15 @@ def _part_numbers(space: re.Match) -> str:
     return ";" if _WHOLE_NUMBER.match(text, at + 1) or _WHOLE_NUMBER.match(backwards) else " "
 
 
+def _unescape(escape: re.Match) -> str:
+    return lowered(fold_homoglyphs(unquote(html.unescape(escape[0]))))
+
+
 # Identifiers are sought after each layer, so that a later one cannot spoil an earlier one's find.
 _LAYERS = (
     (
+        Transducer(re.compile("&(?:#[0-9]{1,6}|#x[0-9a-f]{1,5}|commat|period|plus);"), _unescape),
+        Transducer(re.compile("%[2-7][0-9a-f]"), _unescape),
         Transducer(re.compile(f"{INVISIBLE}{INVISIBLE}*"), lambda _: ""),
         Transducer(
             re.compile(r"[0-9][oil]++(?=[0-9])"),
@@ -106,17 +135,29 @@ _LAYERS = (
         ),
     ),
     (
+        Transducer(re.compile(_SPACED_OUT), lambda match: match[0].replace(" ", ""), cue=" @ "),
         Transducer(
-            re.compile(rf"(?=[ \[({{<])(?:({_SPELLED_AT})|{_SPELLED_DOT}| \. )"),
+            re.compile(
+                rf"(?=[ _\[({{<-][ \[({{<@.aädp])(?:({_SPELLED_AT})|{_SPELLED_DOT}| \. )"
+            ),
             lambda match: "@" if match[1] else ".",
         ),
         Transducer(
-            re.compile(rf"(?<![^\W\d])({_DIGIT_NAME})(?:(?:, | |-)(?={_DIGIT_NAME}))?"),
-            lambda match: _DIGITS[match[1]],
+            re.compile(f" ({'|'.join(_JOINERS)}) "), lambda match: _JOINERS[match[1]], cue="@"
+        ),
+        Transducer(
+            re.compile(rf"(?<![^\W\d]){_SPOKEN_DIGIT}(?:(?:, | |-)(?={_SPOKEN_DIGIT}))?"),
+            lambda match: _REPEATS[match[1]] * _DIGITS[match[2]],
+        ),
+        Transducer(
+            re.compile(r" oh(?<=[0-9] oh)\b(?: oh\b)*+"), lambda match: "0" * match[0].count("oh")
         ),
         Transducer(re.compile(r"plus(?<!\wplus) ?(?=[0-9])"), lambda _: "+"),
     ),
-    (Transducer(re.compile(r" (?=[0-9])(?<=[0-9] )"), _part_numbers),),
+    (
+        Transducer(re.compile(_GROUPED_CARD), lambda match: match[0].replace(match[1], "")),
+        Transducer(re.compile(r" (?=[0-9])(?<=[0-9] )"), _part_numbers),
+    ),
 )
 
 

@@ -59,12 +59,27 @@ def test_plain_spans_equal_those_of_the_patterns_whatever_else_is_found():
         ("email", "ｋｉｍ＠ｍａｉｌ．ｔｅｓｔ"),
         ("email", "kim@m\N{CYRILLIC SMALL LETTER A}il.test"),
         ("email", "kim​@​mail\xad.test"),
+        ("email", "kim%40mail%2Etest"),
+        ("email", "&#107;im&#x40;mail&period;tes&#84;"),
+        ("email", "k i m @ m a i l . t e s t"),
+        ("email", "kim  [[ at ]]  mail  [dot]  test"),
+        ("email", "kim_at_mail_dot_test"),
+        ("email", "kim-at-my-mail-dot-test"),
+        ("email", "kim underscore lee [at] my dash mail [dot] test"),
+        ("email", "kim arroba mail punto test"),
+        ("email", "kim (arobase) mail (point) test"),
+        ("email", "kim ät mail punkt test"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("card", "𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏"),
         ("card", "four one one one 1111 1111 111 one"),
         ("card", "4O12 8888 8888 1881"),
         ("phone", "plus one five five five, five five five, zero one zero zero"),
+        ("card", "4111.1111.1111.1111"),
+        ("card", "3782 / 822463 / 10005"),
+        ("card", "4111  1111  1111  1111"),
+        ("phone", "plus double four two oh seven nine four six oh triple zero"),
+        ("phone", "%2B44%2020%207946%200000"),
         ("phone", "+49 eins fünf eins 2345 678"),
         ("phone", "+٤٤ ٢٠ ٧٩٤٦ ٠٠٠٠"),
     ],
@@ -77,7 +92,16 @@ def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, written
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.test today.", "Tea @ 3.50 each.", "One, two dot the i.", "v1.2.3", prose(1)],
+    [
+        "Look at example.test today.",
+        "Tea @ 3.50 each.",
+        "One, two dot the i.",
+        "v1.2.3",
+        "We met at some point today.",
+        "Follow @kim.lee for 100%25 more, oh oh.",
+        "In 2019/2020/2021/2023 we made a dash for it.",
+        prose(1),
+    ],
 )
 def test_prose_is_left_alone(text):
     assert find_spans(text) == []
@@ -95,7 +119,8 @@ def test_numbers_that_run_together_are_found_one_by_one():
 
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "a@", "1.", "+1 ", " at a.", "one ", "a@b.cd one "):
+    units = ["a", "1", "a@", "1.", "+1 ", " at a.", "one ", "a@b.cd one "]
+    for unit in [*units, " ", "a-at-", "a b @ ", "%40", "&#64;", "1111.", "1 oh "]:
         find_spans(unit * 30_000 + "@")
     assert time.process_time() - started < 20
 
