@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -80,6 +82,27 @@ the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+_BOOST_OPENING = """
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+display, distribute, execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the
+following
+"""
+
+_APACHE_OPENING = """
+Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and
+distribution as defined by Sections 1 through 9 of this document.
+"""
+
+_MOZILLA_OPENING = """
+Mozilla Public License Version 2.0
+1. Definitions 1.1. "Contributor" means each individual or legal entity that creates, contributes to
+the creation of, or owns Covered Software.
+"""
+
 _UNLICENSE_HEADER = """
 This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
@@ -109,11 +132,11 @@ WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FI
 PARTICULAR PURPOSE. See the {name} for more details.
 """
 
-# The GNU licenses: abbreviation, name and versions.
+# The GNU licenses: abbreviation, name, and the date in the title of each version.
 _GNU = (
-    ("GPL", "GNU General Public License", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
-    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GPL", "GNU General Public License", {"2": "June 1991", "3": "29 June 2007"}),
+    ("LGPL", "GNU Lesser General Public License", {"2.1": "February 1999", "3": "29 June 2007"}),
+    ("AGPL", "GNU Affero General Public License", {"3": "19 November 2007"}),
 )
 
 # The terms of Creative Commons licenses, and the combinations in use.
@@ -124,6 +147,7 @@ _COMMONS_TERMS = {
     "SA": "ShareAlike",
 }
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # What notices call the other licenses, and how notices begin.
 _NAMES = (
@@ -135,6 +159,8 @@ _NAMES = (
     ("BSL-1.0", "the Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0"),
     ("EPL-2.0", "the Eclipse Public License 2.0"),
+    ("GFDL-1.3-only", "the GNU Free Documentation License, Version 1.3"),
+    ("GFDL-1.3-or-later", "the GNU Free Documentation License, Version 1.3 or any later version"),
     ("ISC", "the ISC License"),
     ("MIT", "the MIT License"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
@@ -149,36 +175,60 @@ _OPENINGS = (
 
 
 def standard_templates() -> list[Template]:
-    """Full texts of short licenses, file headers of long ones, and one-line notices of both."""
+    """Full texts of short licenses, openings and file headers of long ones, and short notices."""
     templates = [
         Template("MIT", "text", _MIT),
         Template("ISC", "text", _ISC),
         Template("BSD-2-Clause", "text", _BSD.format(third_clause="")),
         Template("BSD-3-Clause", "text", _BSD.format(third_clause=_BSD_THIRD_CLAUSE), "endorse"),
         Template("Zlib", "text", _ZLIB),
+        Template("BSL-1.0", "opening", _BOOST_OPENING, "organization"),
+        Template("Apache-2.0", "opening", _APACHE_OPENING, "Apache"),
+        Template("MPL-2.0", "opening", _MOZILLA_OPENING, "Mozilla"),
         Template("Unlicense", "header", _UNLICENSE_HEADER),
         Template("Apache-2.0", "header", _APACHE_HEADER, "Apache"),
         Template("MPL-2.0", "header", _MOZILLA_HEADER, "Mozilla"),
         Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved."),
+        _verbatim("CC0-1.0", "link", "creativecommons.org/publicdomain/zero/1.0"),
     ]
-    names = list(_NAMES)
+    names, old_tags = list(_NAMES), []
     for abbreviation, name, versions in _GNU:
-        for version in versions:
-            stem = f"{abbreviation}-{float(version)}"
+        for version, date in versions.items():
+            stem, short = f"{abbreviation}-{float(version)}", f"{abbreviation}v{version}"
             header = _GNU_HEADER.format(name=name, version=version)
             templates.append(Template(f"{stem}-or-later", "header", header, f"version {version}"))
-            names.append((f"{stem}-only", f"the {name}, version {version}"))
-            names.append((f"{stem}-or-later", f"the {name}, version {version} or later"))
-    for terms in _COMMONS:
+            title = f"{name} Version {version}, {date}"
+            templates.append(_verbatim(f"{stem}-only", "opening", title))
+            for called in (f"the {name}, version {version}", f"the {short}", short):
+                names += (f"{stem}-only", called), (f"{stem}-or-later", f"{called} or later")
+            old_tags.append(stem)
+    for terms, version in product(_COMMONS, _COMMONS_VERSIONS):
+        license_id = f"CC-{terms}-{version}"
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        for version in ("3.0", "4.0"):
-            names.append((f"CC-{terms}-{version}", f"CC {terms} {version}"))
-            names.append((f"CC-{terms}-{version}", f"the Creative Commons {spelled} {version}"))
+        if version != "4.0":
+            spelled = spelled.replace("NoDerivatives", "NoDerivs")
+        names.append((license_id, f"CC {terms} {version}"))
+        names.append((license_id, f"the Creative Commons {spelled} {version}"))
+        wiki_style = f"Creative Commons {spelled} License {version}"
+        link = f"creativecommons.org/licenses/{terms.lower()}/{version}"
+        templates.append(_verbatim(license_id, "notice", wiki_style))
+        templates.append(_verbatim(license_id, "link", link))
 
     for license_id, name in names:
         required = name.removeprefix("the ")
         templates += [Template(license_id, "notice", f"{o} {name}", required) for o in _OPENINGS]
-    for license_id in sorted({license_id for license_id, _ in names} | {"Unlicense", "Zlib"}):
-        tag = f"SPDX-License-Identifier: {license_id}"
-        templates.append(Template(license_id, "tag", tag, tag))
+    for license_id in sorted({*dict(names), *old_tags, "Unlicense", "Zlib"}):
+        templates.append(_verbatim(license_id, "tag", f"SPDX-License-Identifier: {license_id}"))
     return templates
+
+
+def load_templates(folder: str) -> list[Template]:
+    """Full license texts from a local folder of files named like ``MIT.txt``, as SPDX has them."""
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no license texts")
+    return [Template(file.stem, "text", file.read_text(encoding="utf-8")) for file in files]
+
+
+def _verbatim(license_id: str, form: str, text: str) -> Template:
+    return Template(license_id, form, text, required=text)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from cupel.llm.jobs import license_matches
-from cupel.llm.license_templates import Template, standard_templates
+from cupel.llm.license_templates import Template, load_templates, standard_templates
 from cupel.llm.licenses import LicenseIndex, extend, find_licenses, winnow
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, stored
 
@@ -28,6 +28,34 @@ def test_every_template_is_told_from_all_the_others():
         assert text[match.start : match.end] == commented.rstrip("./")
 
 
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("Available under the Creative Commons Attribution-ShareAlike License 4.0", "CC-BY-SA-4.0"),
+        ("Licensed under a Creative Commons Attribution-NoDerivs 3.0 License", "CC-BY-ND-3.0"),
+        ("<a href='https://creativecommons.org/licenses/by-nc/4.0/'>", "CC-BY-NC-4.0"),
+        ("This photo is licensed under CC BY-SA 2.5.", "CC-BY-SA-2.5"),
+        ("Licensed under the GPLv3 or later.", "GPL-3.0-or-later"),
+        ("Licensed under GPLv3.", "GPL-3.0-only"),
+        ("// SPDX-License-Identifier: GPL-2.0", "GPL-2.0"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "LGPL-3.0-only"),
+    ],
+)
+def test_notices_are_named_as_people_write_them(notice, expected):
+    assert [match.license for match in INDEX.scan(f"{prose(1)} {notice} {prose(2)}")] == [expected]
+
+
+def test_long_texts_from_a_folder_are_found_beside_the_standard_ones(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_templates(str(tmp_path))
+    terms = prose(7, 3_000, syllables="pa qui zo nu fex dra wim sho bly cu")
+    (tmp_path / "House-1.0.txt").write_text(terms)
+    index = LicenseIndex([*TEMPLATES, *load_templates(str(tmp_path))])
+    found = index.scan(f"{prose(8)} {terms[:9_000]} {terms[9_050:]} {MIT}")
+    assert [match.license for match in found] == ["House-1.0", "MIT"]
+    assert 0.99 < found[0].coverage < 1
+
+
 def test_an_edited_license_is_one_match_with_lower_coverage():
     words = MIT.split()
     edited = [*words[:20], "changed", *words[21:60], *prose(3, 12).split(), *words[60:]]
