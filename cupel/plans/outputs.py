@@ -154,10 +154,8 @@ class Outputs:
 
     def _update_silver(self, valid: DataFrame, batch: Batch | None) -> None:
         rows, spec = self._standing(valid), self.spec
-        if spec.scd_type == 2:
-            extend_history(self.silver, rows, spec.versioning, batch, self._feed(batch))
-        else:
-            upsert(self.silver, rows, spec.versioning, batch, self._feed(batch), spec.delete_marker)
+        sink = extend_history if spec.scd_type == 2 else upsert
+        sink(self.silver, rows, spec.versioning, batch, self._feed(batch), spec.delete_marker)
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         """The rows whose origin has not been withdrawn, without that column."""

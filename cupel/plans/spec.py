@@ -63,9 +63,7 @@ class TableSpec:
                 SILVER not in self.outputs or (self.primary_keys and self.sequence_by)
             ),
             "changes need a silver table": CHANGES not in self.outputs or SILVER in self.outputs,
-            "deletes need a column and scd_type 1": (
-                self.deletes is None or ("column" in self.deletes and self.scd_type == 1)
-            ),
+            "deletes need a column": self.deletes is None or "column" in self.deletes,
             f"bronze_format needs a bronze_path and a type among {tuple(_LINE_FORMATS)}": (
                 self.bronze_format is None
                 or (self.bronze_path and self.bronze_format.get("type") in _LINE_FORMATS)

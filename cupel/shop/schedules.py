@@ -30,27 +30,37 @@ from cupel.streaming.replay import FileReplay
 _SECOND_RUN_FROM = "2025-04-08"
 
 
-def refine_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live order lines after two runs. A row that comes after its line's delete stays out.
-
-    Everything about this table is in ``config/live_order_lines.json``.
-    """
+def _lines_in_two_runs(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
+    """Deliver the order lines in two halves that ignore their order, with a run after each."""
     lines, space = Shop(spark, data_dir).raw("order_lines"), Workspace(spark)
     landing = Shop(spark, space.path("landing"))
     config = landing.configuration("live_order_lines", space)
+    spec = replace(config.table("live_order_lines"), **changes)
     for instalment in range(2):
         landing.deliver("order_lines", lines.where(F.pmod(F.xxhash64("*"), 2) == instalment))
-        tables = refine(space, config)
-    return tables["live_order_lines"].silver.read()
+        tables = refine(space, replace(config, tables=[spec]))
+    return tables[spec.table_name].silver.read()
 
 
-REFINE_WITH_DELETES_SQL = """
-WITH lines AS (
-    SELECT * REPLACE (upper(replace(sku, 'ß', 'SS')) AS sku, is_deleted IS TRUE AS is_deleted)
-    FROM bronze_order_lines WHERE order_id IS NOT NULL AND line_item_id IS NOT NULL)
-SELECT *, CAST(quantity * CAST(unit_price AS DECIMAL(19, 2)) AS DECIMAL(21, 2)) AS line_total,
-    'bronze' AS _source_layer
-FROM lines
+_VALID_LINES_SQL = """
+lines AS (
+    SELECT * REPLACE (upper(replace(sku, 'ß', 'SS')) AS sku, is_deleted IS TRUE AS is_deleted),
+        CAST(quantity * CAST(unit_price AS DECIMAL(19, 2)) AS DECIMAL(21, 2)) AS line_total,
+        'bronze' AS _source_layer
+    FROM bronze_order_lines WHERE order_id IS NOT NULL AND line_item_id IS NOT NULL)"""
+
+
+def refine_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live order lines after two runs. A row that comes after its line's delete stays out.
+
+    Everything about this table is in ``config/live_order_lines.json``.
+    """
+    return _lines_in_two_runs(spark, data_dir)
+
+
+REFINE_WITH_DELETES_SQL = f"""
+WITH {_VALID_LINES_SQL}
+SELECT * FROM lines
 QUALIFY NOT is_deleted AND row_number() OVER (PARTITION BY order_id, line_item_id
     ORDER BY updated_at DESC NULLS LAST, version_number DESC NULLS LAST, is_deleted DESC,
         quantity ASC NULLS LAST, sku DESC NULLS LAST, unit_price DESC NULLS LAST,
@@ -58,6 +68,31 @@ QUALIFY NOT is_deleted AND row_number() OVER (PARTITION BY order_id, line_item_i
 """
 
 
+def refine_history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live version of each order line with its range of validity, which a delete closes.
+
+    A deleted line has no current row, and one that came back has a gap between its ranges. The
+    table thus tells what an order held at any moment, whichever run brought the delete.
+    """
+    sequence = ["updated_at", "version_number", "is_deleted"]
+    return _lines_in_two_runs(
+        spark, data_dir, table_name="order_line_history", scd_type=2, sequence_by=sequence
+    )
+
+
+REFINE_HISTORY_WITH_DELETES_SQL = f"""
+WITH {_VALID_LINES_SQL},
+versions AS (
+    SELECT * RENAME (updated_at AS valid_from) FROM lines
+    QUALIFY row_number() OVER (PARTITION BY order_id, line_item_id, updated_at
+        ORDER BY version_number DESC NULLS LAST, is_deleted DESC, sku DESC NULLS LAST,
+            quantity DESC NULLS LAST, unit_price DESC NULLS LAST, note DESC NULLS LAST) = 1)
+SELECT *, lead(valid_from) OVER line AS valid_to, valid_to IS NULL AS is_current
+FROM versions WINDOW line AS (PARTITION BY order_id, line_item_id ORDER BY valid_from NULLS FIRST)
+QUALIFY NOT is_deleted
+"""
+
+
 def refine_after_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders after the source has gained the column ``channel``, with no full refresh.
 

@@ -98,24 +98,29 @@ def extend_history(
     versioning: Versioning,
     batch: Batch | None = None,
     on_changes: Listener | None = None,
+    deletes: Deletes | None = None,
 ) -> None:
     """Add versions to a type 2 history. A late version splits the range that it falls into.
 
     Only the ranges that reach past their key's earliest new version are walked again. For rows that
     arrive in order, that is the open range alone, however long the key's history.
+
+    With ``deletes``, a delete ends the range before it and its own range stays hidden, so the key
+    has no row until a later version brings it back.
     """
     if table.holds(batch):
         return
     keys = [*versioning.keys, VALID_FROM]
     if not table.exists():
-        _apply(table, _as_inserts(with_validity(rows, versioning)), keys, batch, on_changes)
+        first = _as_inserts(with_validity(rows, versioning))
+        _apply(table, first, keys, batch, on_changes, deletes)
         return
     arrivals = as_open_ranges(rows, versioning)
     with cached(_reopened(table.contenders(arrivals), arrivals, versioning.keys)) as reopened:
         known = reopened.withColumnRenamed(VALID_FROM, versioning.clock)
         ranges = with_validity(rows.union(known.select(all_quoted(rows.columns))), versioning)
         changes = _differences(reopened, ranges, keys, versioning.bookkeeping)
-        _apply(table, changes, keys, batch, on_changes)
+        _apply(table, changes, keys, batch, on_changes, deletes)
 
 
 def _reopened(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:

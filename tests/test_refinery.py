@@ -203,6 +203,30 @@ def test_a_deleted_key_leaves_silver_and_only_a_newer_row_revives_it(space, spec
     assert verify(marked, things.read_source(), things.silver.read()).first().lost_keys == 0
 
 
+def test_a_delete_closes_a_range_even_of_a_version_that_comes_after_it(space, spec, land):
+    marked = replace(spec, deletes={"column": "size", "value": 99}, scd_type=2)
+    things = Refinery(space, marked.storing("silver", "changes"))
+    land((1, 1, "10"), (1, 5, "99"), (2, 1, "20"))
+    things.run()
+    things.compact()
+    land((1, 3, "11"), (1, 8, "12"), (2, 1, "99"))
+    things.run()
+    assert_rows(
+        content(things.silver), [(1, 1, 10, 3, False), (1, 3, 11, 5, False), (1, 8, 12, None, True)]
+    )
+    later = things.changes.read().where("_commit_version = 2")
+    assert_rows(
+        later.select("size", "valid_to", "_change_type"),
+        [
+            (10, 5, "update_preimage"),
+            (10, 3, "update_postimage"),
+            (11, 5, "insert"),
+            (12, None, "insert"),
+            (20, None, "delete"),
+        ],
+    )
+
+
 def test_a_spec_chooses_direction_and_null_placement(spark, spec):
     oldest = replace(spec, sequence_by={"column": "seq", "highest": False, "null_wins": True})
     rows = [(1, 1, "10"), (1, 2, "11"), (2, None, "20"), (2, 1, "21")]

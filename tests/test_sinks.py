@@ -80,6 +80,15 @@ def test_a_history_built_in_batches_equals_one_built_by_hand(either, space_of):
     assert_rows(table.read(), expected)
 
 
+def test_a_history_with_deletes_does_not_depend_on_the_batches(either, space_of):
+    space, batches = space_of(either), random_batches()
+    whole, in_parts = space.table("whole"), space.table("parts", ["place"])
+    extend_history(whole, frame(either, *sum(batches, [])), BY_SEQ)
+    for rows in batches:
+        extend_history(in_parts, frame(either, *rows), BY_SEQ, deletes=Deletes("place", "a"))
+    assert bag(in_parts.read()) == bag(whole.read().where("place IS DISTINCT FROM 'a'"))
+
+
 def test_an_upsert_writes_only_what_changes_and_a_repeat_nothing(either, space_of):
     table, outcomes = space_of(either).table("t", ["place"]), []
     upsert(table, frame(either, (1, 5, "emptied"), (2, 5, "late"), (3, 5, "joined")), BY_SEQ)
