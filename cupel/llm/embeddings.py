@@ -1,20 +1,22 @@
 """Finding near copies among embeddings by product quantisation and an exact cosine rerank.
 
 Equal vectors are first counted as one. Each distinct vector is a member of one inverted list and a
-query in all lists that it must probe. A list's queries and members are cut into tiles of bounded
-size, so that even a crowd of near copies spreads over many tasks. A tile returns one row per vector
-that it linked, with the number of links, and never the pairs.
+query in all lists that it must probe. Neighbouring lists share a shelf, and a vector travels once
+to a shelf however many of its lists it probes. A shelf's queries and members are cut into tiles of
+bounded size, so that even a crowd of near copies spreads over many tasks. A tile returns one row
+per vector that it linked, with the number of links, and never the pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
@@ -77,7 +79,7 @@ class CosineLinks:
         def compare(tile: pa.Table) -> pa.Table:
             return self._compare(tile, quantizer)
 
-        tile = ["scope", "list", "member_block", "query_block"]
+        tile = ["scope", "shelf", "member_block", "query_block"]
         tiles = self._tiles(index).repartition(shuffle_partitions(space.spark), *tile)
         found = space.materialize(
             tiles.groupBy(tile).applyInArrow(compare, "node string, parent string, n_links bigint")
@@ -120,88 +122,108 @@ class CosineLinks:
         return Quantizer.fit(sample if len(sample) else np.zeros((1, width)), lists)
 
     def _indexed(self, usable: DataFrame, quantizer: Quantizer) -> DataFrame:
+        shelf_of = quantizer.shelves(max(self.tile_rows // self.list_rows, 1))
+
         def encode(vectors: pa.Array) -> pa.Array:
             points = _on_sphere(vectors, quantizer.width)
             homes, codes, errors = quantizer.encode(points)
+            probes = quantizer.probes(points, homes, self.radius)
             fields = {
                 "home": pa.array(homes),
-                "probes": pa.array(quantizer.probes(points, homes, self.radius)),
+                "probes": pa.array(probes, pa.list_(pa.int32())),
+                "home_shelf": pa.array(shelf_of[homes]),
+                "shelves": pa.array([shelf_of[lists] for lists in probes]),
                 "codes": pa.array([code.tobytes() for code in codes]),
                 "error": pa.array(errors),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        entry = F.arrow_udf(encode, "home bigint, probes array<bigint>, codes binary, error double")
+        places = "home bigint, probes array<int>, home_shelf bigint, shelves array<bigint>"
+        entry = F.arrow_udf(encode, f"{places}, codes binary, error double")
         return (
             usable.groupBy("scope", "node")
             .agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
             .withColumn("entry", entry("vector"))
             .select("scope", "node", "copies", "vector", "entry.*")
+            .withColumn("shelves", F.array_distinct("shelves"))
         )
 
     def _tiles(self, index: DataFrame) -> DataFrame:
-        """Copy the members and queries of each list so that any two meet in exactly one tile."""
-        visits = index.withColumn("list", F.explode("probes"))
+        """Copy the members and queries of each shelf so that any two meet in exactly one tile."""
+        visits = index.withColumn("shelf", F.explode("shelves"))
         shapes = (
-            visits.groupBy("scope", "list")
-            .agg(F.expr("count_if(list = home) AS members"), F.expr("count(*) AS queries"))
+            visits.groupBy("scope", "shelf")
+            .agg(F.expr("count_if(shelf = home_shelf) AS members"), F.expr("count(*) AS queries"))
             .where("members > 0 AND queries > 1")
             .selectExpr(
                 "scope",
-                "list",
+                "shelf",
                 f"int(ceil(members / {self.tile_rows})) AS member_blocks",
                 f"int(ceil(queries / {4 * self.tile_rows})) AS query_blocks",
             )
         )
-
-        def blocks(count: str, own_side: str) -> Column:
-            own = f"array(pmod(hash(node), {count}))"
-            return F.expr(f"explode(if({own_side}, {own}, sequence(0, {count} - 1)))")
-
-        roles = "explode(if(list = home, array(false, true), array(false)))"
-        only_members = {name: F.when(F.col("member"), F.col(name)) for name in ("probes", "codes")}
+        as_member, as_query = (f"pmod(hash(node), {part}_blocks)" for part in ("member", "query"))
+        # A vector is a query in a row of tiles and, on its home shelf, a member in a column of
+        # them. Where the two cross, one copy plays both parts.
+        places = f"""inline(array_union(
+            transform(sequence(0, member_blocks - 1),
+                n -> struct(n AS member_block, {as_query} AS query_block)),
+            transform(if(shelf = home_shelf, sequence(0, query_blocks - 1), array()),
+                n -> struct({as_member} AS member_block, n AS query_block))))"""
         return (
-            measured_lookup(visits, shapes, ["scope", "list"], "inner")
-            .withColumn("member", F.expr(roles))
-            .withColumn("member_block", blocks("member_blocks", "member"))
-            .withColumn("query_block", blocks("query_blocks", "NOT member"))
-            .withColumns(only_members)
-            .drop("member_blocks", "query_blocks")
+            measured_lookup(visits, shapes, ["scope", "shelf"], "inner")
+            .selectExpr("*", places)
+            .withColumn("member", F.expr(f"shelf = home_shelf AND member_block = {as_member}"))
+            .withColumn("query", F.expr(f"query_block = {as_query}"))
+            .withColumn("codes", F.when(F.col("member"), F.col("codes")))
+            .drop("member_blocks", "query_blocks", "home_shelf", "shelves")
         )
 
     def _compare(self, tile: pa.Table, quantizer: Quantizer) -> pa.Table:
         """For each vector linked in this tile: its number of links and the least vector reached."""
-        nodes, place = numbered(tile["node"].combine_chunks())
-        vectors = tile["vector"].combine_chunks()
-        copies, homes, is_member = (tile[name].to_numpy() for name in ("copies", "home", "member"))
-        members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-        listed = tile.select(["codes", "error", "probes"]).take(members)
-        codes = np.frombuffer(b"".join(listed["codes"].to_pylist()), np.uint8)
-        coded = codes.reshape(-1, len(quantizer.codebooks)), listed["error"].to_numpy()
-        probes = listed["probes"].combine_chunks()
-        probed, prober = probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy()
+        nodes, places = numbered(tile["node"].combine_chunks())
+        (rows,) = tile.append_column("place", [places]).combine_chunks().to_batches()
+        members, queries = rows.filter(rows["member"]), rows.filter(rows["query"])
+        homes, (probed, prober) = members["home"].to_numpy(), _probes(queries)
 
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            block = queries[start : start + _QUERIES_AT_ONCE]
-            points = _on_sphere(vectors.take(block), quantizer.width)
-            near = quantizer.candidates(points, tile["list"][0].as_py(), *coded, self.radius)
-            # Two vectors that probe each other's lists meet twice. The lesser one's query counts.
-            query, probe = np.nonzero(homes[block, None] == probed)
-            near[query, prober[probe]] &= place[block[query]] < place[members[prober[probe]]]
-            if not near.any():
-                continue
-            rows, columns = near.any(axis=1), near.any(axis=0)
-            left, right = block[rows], members[columns]
-            close = _cosines(vectors.take(left), vectors.take(right)) >= self.min_cosine
-            linked = near[np.ix_(rows, columns)] & close
-            links[place[left]] += linked @ copies[right]
-            links[place[right]] += copies[left] @ linked
-            row, member = np.nonzero(linked)
-            unite(roots, place[left[row]], place[right[member]])
+        copies = rows["copies"].to_numpy()[places.argsort()]
+        for home in np.unique(homes):
+            askers, listed = queries.take(prober[probed == home]), members.filter(homes == home)
+            for left, right, linked in self._search_list(askers, listed, quantizer):
+                links[left] += linked @ copies[right]
+                links[right] += copies[left] @ linked
+                query, member = np.nonzero(linked)
+                unite(roots, left[query], right[member])
         found = pa.table({"node": nodes, "parent": nodes.take(roots), "n_links": links})
         return found.filter(links > 0)
 
+    def _search_list(
+        self, queries: pa.RecordBatch, members: pa.RecordBatch, quantizer: Quantizer
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The places of some queries and of some members of one list, and which pairs link."""
+        codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8)
+        coded = codes.reshape(len(members), -1), members["error"].to_numpy()
+        home, (probed, prober) = members["home"][0].as_py(), _probes(members)
+        right = members["place"].to_numpy()
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            block = queries.slice(start, _QUERIES_AT_ONCE)
+            left, points = block["place"].to_numpy(), _on_sphere(block["vector"], quantizer.width)
+            near = quantizer.candidates(points, home, *coded, self.radius)
+            # Two vectors that probe each other's lists meet twice. The lesser one's query counts.
+            query, probe = np.nonzero(block["home"].to_numpy()[:, None] == probed)
+            near[query, prober[probe]] &= left[query] < right[prober[probe]]
+            if near.any():
+                rows, columns = near.any(axis=1), near.any(axis=0)
+                cosines = _cosines(block["vector"].filter(rows), members["vector"].filter(columns))
+                linked = near[np.ix_(rows, columns)] & (cosines >= self.min_cosine)
+                yield left[rows], right[columns], linked
+
+
+def _probes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All lists that the rows probe, and the number of the row that probes each."""
+    return rows["probes"].flatten().to_numpy(), pc.list_parent_indices(rows["probes"]).to_numpy()
+
 
 def _described(vectors: DataFrame, key: str, vector: str, label: str | None) -> DataFrame:
     """Rows of ``id``, ``vector``, the ``scope`` within which it is compared, and its ``node``.

@@ -7,6 +7,7 @@ fitted decides how much work it saves, but never what is found.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,6 +78,11 @@ class Quantizer:
         """The number of coordinates of a point."""
         return self.centres.shape[1]
 
+    def shelves(self, lists_per_shelf: int) -> np.ndarray:
+        """A shelf for each list. Lists that lie close, and so are probed together, share one."""
+        middles = _k_means(self.centres, math.ceil(len(self.centres) / lists_per_shelf))
+        return _nearest(self.centres, middles)
+
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each point's list, its byte per subspace, and how far it is from what those stand for."""
         homes = _nearest(points, self.centres)

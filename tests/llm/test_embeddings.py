@@ -40,7 +40,11 @@ def test_the_index_misses_no_pair_however_well_it_is_fitted(fitted_on):
 
 @pytest.mark.parametrize(
     ("session", "links"),
-    [("spark", CosineLinks()), ("strained", CosineLinks(list_rows=60, tile_rows=16))],
+    [
+        ("spark", CosineLinks()),
+        ("strained", CosineLinks(list_rows=60, tile_rows=16)),
+        ("strained", CosineLinks(list_rows=8, tile_rows=32)),
+    ],
 )
 def test_links_and_groups_equal_comparing_all_with_all(request, space_of, session, links):
     spark, points = request.getfixturevalue(session), crowds(2, 20)
