@@ -79,9 +79,9 @@ def _refine(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check the stored current-state tables against their specs and sources."""
+    """Check the stored silver tables against their specs and sources."""
     for table in refineries(Workspace(spark, options.work_dir), _configuration(options)).values():
-        if SILVER in table.spec.outputs and table.spec.scd_type == 1:
+        if SILVER in table.spec.outputs:
             verify(table.spec, table.read_source(), table.silver.read()).show()
 
 

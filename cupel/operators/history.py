@@ -46,6 +46,23 @@ def as_open_ranges(versions: DataFrame, versioning: Versioning) -> DataFrame:
     return ranges.withColumns({VALID_TO: no_end, IS_CURRENT: F.lit(True)})
 
 
+def broken_ranges(history: DataFrame, keys: Sequence[str], allow_gaps: bool = False) -> DataFrame:
+    """The ranges of a history that are empty, wrongly flagged, or do not end where the next begins.
+
+    With ``allow_gaps``, as deletes leave them, a range may also end earlier or have no successor.
+    """
+    ranges = history.select(*all_quoted(keys), VALID_FROM, VALID_TO, IS_CURRENT)
+    timeline = Timeline(ranges, keys, [VALID_FROM])
+    walked = timeline.walk(ranges, _next=following(F.struct(VALID_FROM)))
+    end, next_start = F.col(VALID_TO), F.col("_next")[VALID_FROM]
+    ends_well = F.when(F.isnull("_next"), end.isNull() | allow_gaps).otherwise(
+        end <= next_start if allow_gaps else end == next_start
+    )
+    empty = (end <= F.col(VALID_FROM)).eqNullSafe(True)
+    sound = ends_well & ~empty & (F.col(IS_CURRENT) == end.isNull())
+    return walked.where(~sound.eqNullSafe(True)).drop("_next")
+
+
 def changed_versions(df: DataFrame, versioning: Versioning, watched: Sequence[str]) -> DataFrame:
     """The timed versions whose ``watched`` columns differ from the version before.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of, all_present, all_quoted, column
 from cupel.operators.changes import join_on_keys
+from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, broken_ranges
 from cupel.operators.rules import DROP, WARN
 from cupel.operators.steps import TEXT_STEPS, clean, step_type
 from cupel.plans.outputs import ORIGIN
@@ -26,11 +27,14 @@ class VerificationError(Exception):
 
 
 def verify(spec: TableSpec, source: DataFrame, silver: DataFrame) -> DataFrame:
-    """Account for every source key in a current-state table, as one row of counts.
+    """Account for every source key in a silver table, as one row of counts.
 
     Raises ``VerificationError`` if the table has other column types than the spec gives, or a row
-    that breaks a drop rule or holds uncleaned text.
+    that breaks a drop rule or holds uncleaned text. Of a history, the ranges must fit together, and
+    its current rows are then checked and counted.
     """
+    if spec.scd_type == 2:
+        silver = _current_of_sound_history(spec, silver)
     cleaned = clean(source, spec.transformations).drop(ORIGIN)
     if silver.dtypes != cleaned.dtypes:
         raise VerificationError(f"{spec.table_name} holds {silver.dtypes}, not {cleaned.dtypes}")
@@ -68,6 +72,15 @@ def verify(spec: TableSpec, source: DataFrame, silver: DataFrame) -> DataFrame:
     return small_table(silver.sparkSession, [(spec.table_name, *report)], _REPORT)
 
 
+def _current_of_sound_history(spec: TableSpec, history: DataFrame) -> DataFrame:
+    if missing := {VALID_FROM, VALID_TO, IS_CURRENT} - set(history.columns):
+        raise VerificationError(f"{spec.table_name} is no history: it lacks {sorted(missing)}")
+    if broken := broken_ranges(history, spec.primary_keys, spec.deletes is not None).count():
+        raise VerificationError(f"{spec.table_name}: {broken} ranges do not fit their neighbours")
+    current = history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT)
+    return current.withColumnRenamed(VALID_FROM, spec.versioning.clock)
+
+
 def _looks_cleaned(spec: TableSpec) -> Column:
     """Whether a row still shows what the text and fill steps did to each column."""
     effects: dict[str, dict] = defaultdict(dict)

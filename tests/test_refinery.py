@@ -502,3 +502,29 @@ def test_verification_counts_duplicate_keys(spark):
     spec = Shop(spark, "").spec("customers")
     source = small_table(spark, CUSTOMERS, LANDING_COLUMNS["customers"])
     assert verify(spec, source, clean(spec.valid(source), [])).first().duplicate_keys == 2
+
+
+@pytest.mark.parametrize(
+    ("ranges", "with_deletes", "broken"),
+    [
+        ([(None, 1, False), (1, 3, False), (3, None, True)], False, 0),
+        ([(1, 2, False), (3, None, True)], True, 0),
+        ([(1, 2, False), (3, 4, False)], False, 2),
+        ([(1, 4, False), (3, None, True)], True, 1),
+        ([(1, None, True), (3, None, True)], True, 1),
+        ([(1, 1, False), (3, None, False)], True, 2),
+    ],
+)
+def test_the_ranges_of_a_verified_history_fit_together(spark, spec, ranges, with_deletes, broken):
+    deletes = {"column": "size", "value": 99} if with_deletes else None
+    source = small_table(spark, [(1, 3, "10")], "id int, seq int, size string")
+    spans = small_table(spark, ranges, "valid_from int, valid_to int, is_current boolean")
+    history = clean(spans, []).selectExpr(
+        "1 AS id", "valid_from", "10 AS size", *AUDIT_COLUMNS, "valid_to", "is_current"
+    )
+    check = partial(verify, replace(spec, scd_type=2, deletes=deletes), source, history)
+    if broken:
+        with pytest.raises(VerificationError, match=f"{broken} ranges"):
+            check()
+    else:
+        assert_rows(check(), [("things", 1, 1, 0, 0, 0)])
