@@ -98,6 +98,8 @@ class Refinery:
 
         def handle(rows: DataFrame, batch: Batch) -> None:
             self.tallies.append(outputs.store(rows, batch))
+            if not rebuilding:
+                self._compact_if_due(batch)
             if after_batch:
                 after_batch(self.tallies[-1])
 
@@ -119,6 +121,7 @@ class Refinery:
         def handle(rows: DataFrame, batch: Batch) -> None:
             self._outputs.store(rows, batch)
             self._publish(batch)
+            self._compact_if_due(batch)
 
         copies, rows = self._open_source(every)
         return [*copies, runner.start(rows, self._stream_progress(refresh), handle, every)]
@@ -153,7 +156,7 @@ class Refinery:
         self._publish()
 
     def compact(self) -> list[str]:
-        """Fold the batches of the silver table into one, between runs.
+        """Fold the batches of the silver table into one, while no batch is being written.
 
         Returns the folders that the tables no longer use, for a retention job to remove. The other
         outputs keep their files, since streams that read them would take rewritten ones for new.
@@ -180,6 +183,10 @@ class Refinery:
         """The name under which an output is published."""
         return f"{self._schema}.{self._name(output)}"
 
+    def _compact_if_due(self, batch: Batch) -> None:
+        if self.spec.compact_every and (batch.number + 1) % self.spec.compact_every == 0:
+            self.compact()
+
     def _name(self, output: str) -> str:
         return _NAMES[output].format(self.spec.table_name)
 

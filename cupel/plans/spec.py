@@ -33,7 +33,8 @@ class TableSpec:
 
     A term of ``sequence_by`` is a column or has the fields of ``Prefer``. ``deletes`` has the
     ``column`` and ``value`` that mark a delete. ``scd_type`` 1 keeps the current row of each key
-    and 2 its whole history. ``outputs`` lists what to store.
+    and 2 its whole history. ``outputs`` lists what to store. With ``compact_every``, the silver
+    table is compacted after each so many batches, which keeps a continuous run from slowing down.
     """
 
     table_name: str
@@ -49,6 +50,7 @@ class TableSpec:
     expectations: Sequence[Mapping[str, str]] = ()
     scd_type: int = 1
     outputs: Sequence[str] = (RAW, STAGING, SILVER, CHANGES)
+    compact_every: int | None = None
 
     def __post_init__(self):
         for name in ("primary_keys", "sequence_by", "partition_by", "outputs"):
@@ -63,6 +65,10 @@ class TableSpec:
                 SILVER not in self.outputs or (self.primary_keys and self.sequence_by)
             ),
             "changes need a silver table": CHANGES not in self.outputs or SILVER in self.outputs,
+            "compact_every must be a positive number of batches": (
+                self.compact_every is None
+                or (isinstance(self.compact_every, int) and self.compact_every > 0)
+            ),
             "deletes need a column": self.deletes is None or "column" in self.deletes,
             f"bronze_format needs a bronze_path and a type among {tuple(_LINE_FORMATS)}": (
                 self.bronze_format is None

@@ -453,6 +453,27 @@ def test_a_continuous_run_picks_up_rows_in_bounded_batches(spark, space, spec, l
     assert_rows(things.metrics.read().select("batch_no"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("continuous", [False, True])
+def test_a_run_compacts_silver_as_it_goes(spark, space, spec, land, continuous):
+    for seq in range(5):
+        land((seq % 2, seq, "10"))
+    tidy = replace(spec, source_options={"maxFilesPerTrigger": "1"}, compact_every=2)
+    things = Refinery(space, tidy.storing("silver", "changes"), space.schema("silver"))
+    if continuous:
+        (query,) = things.start("200 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        with pytest.raises(OSError, match="lost"):
+            things.run(after_batch=lambda _: things.silver.builds() > 1 and crash())
+        things.run()
+    published = spark.table(things.catalog_name("silver"))
+    assert_rows(published.drop(*AUDIT_COLUMNS), [(0, 4, 10), (1, 3, 10)])
+    assert len(things.silver.batches()) == 3 and len(things.changes.batches()) == 5
+
+
 def test_a_failing_table_does_not_hold_up_the_others(space, spec, land):
     land((1, 1, "10"))
     never = {"name": "never", "constraint": "false", "action": "fail"}
@@ -470,6 +491,7 @@ def test_a_failing_table_does_not_hold_up_the_others(space, spec, land):
         ({"outputs": ["gold"]}, "outputs must be among"),
         ({"outputs": ["changes"]}, "changes need"),
         ({"outputs": [], "scd_type": 3}, "scd_type"),
+        ({"outputs": [], "compact_every": 0}, "compact_every"),
         ({"outputs": [], "bronze_table": "a", "bronze_path": "b"}, "not both"),
         ({"outputs": [], "deletes": {"value": True}}, "deletes need"),
         ({"outputs": [], "bronze_path": "b", "bronze_format": {"type": "xml"}}, "bronze_format"),
