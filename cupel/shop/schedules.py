@@ -30,10 +30,10 @@ from cupel.streaming.replay import FileReplay
 _SECOND_RUN_FROM = "2025-04-08"
 
 
-def _lines_in_two_runs(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
+def _lines_in_two_runs(shop: Shop, **changes) -> DataFrame:
     """Deliver the order lines in two halves that ignore their order, with a run after each."""
-    lines, space = Shop(spark, data_dir).raw("order_lines"), Workspace(spark)
-    landing = Shop(spark, space.path("landing"))
+    lines, space = shop.raw("order_lines"), Workspace(shop.spark)
+    landing = Shop(shop.spark, space.path("landing"))
     config = landing.configuration("live_order_lines", space)
     spec = replace(config.table("live_order_lines"), **changes)
     for instalment in range(2):
@@ -55,7 +55,7 @@ def refine_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Everything about this table is in ``config/live_order_lines.json``.
     """
-    return _lines_in_two_runs(spark, data_dir)
+    return _lines_in_two_runs(Shop(spark, data_dir))
 
 
 REFINE_WITH_DELETES_SQL = f"""
@@ -76,7 +76,7 @@ def refine_history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame
     """
     sequence = ["updated_at", "version_number", "is_deleted"]
     return _lines_in_two_runs(
-        spark, data_dir, table_name="order_line_history", scd_type=2, sequence_by=sequence
+        Shop(spark, data_dir), table_name="order_line_history", scd_type=2, sequence_by=sequence
     )
 
 
