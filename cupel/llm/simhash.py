@@ -98,7 +98,8 @@ class SimHash:
         """Every pair of a ``node`` and a smaller ``parent`` within the distance, from ``node``s.
 
         Two points are in range exactly if they can meet in a cell after each has walked half of the
-        distance, which makes the range join an equi-join on cells.
+        distance, which makes the range join an equi-join on cells. That join is always shuffled:
+        Spark sizes a side as if each point had one cell, not dozens, and would broadcast gigabytes.
         """
         points = (
             fingerprints.select("node")
@@ -112,7 +113,7 @@ class SimHash:
         # Fingerprints on one point meet in all the cells around it, but count only in their own.
         home = self._point("node")
         return (
-            visitors.join(hosts, "cell")
+            visitors.join(hosts.hint("merge"), "cell")
             .where(f"node > parent AND bit_count(node ^ parent) <= {self.max_distance}")
             .where((home != self._point("parent")) | (home == F.col("cell")))
             .select("node", "parent")

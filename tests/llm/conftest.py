@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cupel import Workspace
 from tests.llm.support import ODD_TEXTS, prose
+from tests.support import plan_of
 
 # Names that the operators use for their results and for scratch columns.
 CLASHING = (
@@ -58,3 +61,16 @@ def odd_corpus(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory):
     return _write_corpus(tmp_path_factory.mktemp("empty_corpus"), keep_rows=False)
+
+
+@pytest.fixture
+def grid_joins(monkeypatch):
+    """Collects the kind of every join on grid cells that is planned for an intermediate result."""
+    kinds, materialize = [], Workspace.materialize
+
+    def noting(space, df):
+        kinds.extend(re.findall(r"(\w+Join) \[cell#", plan_of(df)))
+        return materialize(space, df)
+
+    monkeypatch.setattr(Workspace, "materialize", noting)
+    return kinds

@@ -13,7 +13,7 @@ from cupel.llm import jobs
 from cupel.llm.pii import find_spans
 from cupel.session import small_table
 from tests.llm.conftest import CLASHING
-from tests.llm.support import DOCUMENTS, prose, stored
+from tests.llm.support import DOCUMENTS, documents, prose, stored
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, space):
@@ -57,3 +57,10 @@ def test_a_whole_run_leaves_no_copy_and_no_personal_data(request, spark, corpus)
     assert len({originals[key] for key in uses}) == len(uses) >= len(originals) / 2
     assert max(uses.values(), default=0) <= 2 and all(row.lossless for row in rows)
     assert not any(find_spans(library.decode(row.token_ids)) for row in rows)
+
+
+def test_dropping_near_copies_never_broadcasts_the_grid(spark, odd_corpus, grid_joins):
+    docs = documents(spark, [prose(1), prose(2), prose(1)])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, odd_corpus)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert grid_joins == ["SortMergeJoin"]
