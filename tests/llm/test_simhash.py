@@ -72,3 +72,9 @@ def test_the_job_equals_comparing_all_with_all(spark, small_dir):
     marks = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     expected = [(key, f"{marks[key]:016x}", least) for key, least in plain_groups(marks).items()]
     assert_rows(simhash_groups(spark, small_dir), expected)
+
+
+def test_grouping_never_broadcasts_the_grid(spark, space, grid_joins):
+    found = SimHash().groups(space, documents(spark, [prose(1), prose(2), prose(1)]))
+    assert_rows(found.drop("fingerprint"), [(0, 0), (1, 1), (2, 0)])
+    assert grid_joins == ["SortMergeJoin"]
