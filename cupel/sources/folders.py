@@ -43,8 +43,8 @@ class SharedPath:
         return self._files.isFile(self._path)
 
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         """Create this folder and its parents if they are absent."""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from cupel.functions.columns import all_quoted, column, quoted
+from cupel.functions.hashing import key_hash
 from cupel.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
 from cupel.session import setting
 from cupel.sources.folders import SharedPath
@@ -35,6 +36,11 @@ _NUMBERED_BATCH = re.compile(rf"{BATCH}=(?P<stream>.*)_[-\d]+")
 # A deleted key's last row is kept apart, where no reader sees it, to outrank rows that come late.
 _ROW, _DELETED, _SUPERSEDED = "row", "deleted", "superseded"
 
+# Superseded keys have no partition, and compress too well for Spark to see their bulk. They are
+# dealt to the writing tasks in shares, one for so many bytes of the table that they may supersede.
+_SHARE = "_superseded_share"
+_STORED_BYTES_PER_SHARE = 4 << 20
+
 # Text that survives as a folder name. Spark reads empty text back as null, file systems limit a
 # name's length, and a brace or a final underscore can make it a pattern or a reserved name.
 _MAX_FOLDER_BYTES = 64
@@ -188,10 +194,13 @@ class StoredTable:
         kind = F.when(~new, _SUPERSEDED)
         if deleted is not None:
             kind = kind.when(deleted, _DELETED)
+        shares = 1 + (self.folder().size() // _STORED_BYTES_PER_SHARE if self.exists() else 0)
+        share = F.pmod(key_hash(layout.keys), F.lit(shares)) if layout.keys else F.lit(0)
         records = changes.where(new | F.col(CHANGE_TYPE).isin(PREIMAGE, DELETE)).select(
             *(F.when(new | (c in layout.keys), column(c)).alias(c) for c in rows.columns),
             F.when(~new, F.col(BATCH)).alias(_SUPERSEDES),
             kind.otherwise(_ROW).alias(KIND),
+            F.when(~new, share).alias(_SHARE),
         )
         self._add(records, layout, batch)
 
@@ -275,7 +284,8 @@ def _write(records: DataFrame, layout: Layout, path: str) -> None:
     levels = layout.levels[1:]
     if KIND not in records.columns:
         levels, path = levels[1:], f"{path}/{KIND}={_ROW}"
-    records = by_partition(records, levels)
+    shares = [_SHARE] if _SHARE in records.columns else []
+    records = by_partition(records, [*levels, *shares]).drop(_SHARE)
     if layout.keys:
         # In key order, the statistics in the files let a merge skip all but its range of keys.
         records = records.sortWithinPartitions(all_quoted([*levels, *layout.keys]))

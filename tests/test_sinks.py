@@ -123,6 +123,19 @@ def test_a_few_scattered_updates_write_a_few_rows_until_they_are_folded_in(eithe
     assert "Join" not in plan_of(table.read())
 
 
+def test_no_task_writes_most_of_the_superseded_keys(strained, space_of):
+    table = space_of(strained).table("t", ["day"])
+    bulk = "concat_ws('', transform(sequence(1, 12), n -> sha2(string(99 * id + n), 512))) AS note"
+    rows = strained.range(20_000).selectExpr("id", "1 AS seq", "id % 7 AS day", bulk)
+    upsert(table, rows, BY_SEQ)
+    moved = rows.selectExpr("id", "2 AS seq", "day + 1 AS day", "'' AS note")
+    upsert(table, moved, BY_SEQ, Batch("s", 1))
+    superseded = written(table, Batch("s", 1)).where("_kind = 'superseded'")
+    sizes = bag(superseded.select(F.input_file_name())).values()
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
+    assert_rows(table.read(), [(n, 2, n % 7 + 1, "") for n in range(20_000)])
+
+
 def test_the_key_range_of_a_batch_reaches_the_scan(spark, space):
     table, batch = space.table("t"), frame(spark, (3, 1, "a"), (7, 1, "a"))
     upsert(table, batch, BY_SEQ)
