@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_quoted
@@ -15,6 +15,9 @@ FINGERPRINT = "_dedup_row_hash"
 SEPARATOR = "||"
 NULL_TEXT = "NULL"
 
+# The scratch column in which rows keep the hash that they were shuffled by.
+ROUTE = "_key_route"
+
 
 def fingerprint(names: Sequence[str]) -> Column:
     """The hex MD5 of the named columns, written as text and joined in the given order.
@@ -38,6 +41,15 @@ def per_key(keys: Sequence[str]) -> WindowSpec:
     """A window over the rows of each key.
 
     Spark sorts by the first eight bytes of a row where it can. Ids such as ``OR000001234`` mostly
-    share those, so leading with the hash spares it most comparisons of whole rows.
+    share those, so leading with the hash spares it most comparisons of whole rows. Keys that
+    include ``ROUTE`` bring their own hash.
+    """
+    return Window.partitionBy(*([] if ROUTE in keys else [key_hash(keys)]), *all_quoted(keys))
+
+
+def routed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``ROUTE``, so that successive windows over it and the keys can share one shuffle.
+
+    A hash does not compress, so it has only the three bytes that it takes to sort a task's rows.
     """
-    return Window.partitionBy(key_hash(keys), *all_quoted(keys))
+    return df.withColumn(ROUTE, F.shiftrightunsigned(key_hash(keys), 40))

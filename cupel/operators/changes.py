@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_present, all_quoted, column, same_values
+from cupel.functions.columns import all_present, all_quoted, column, same_values, unused_name
 from cupel.functions.hashing import per_key
 from cupel.operators.dedup import Deletes, Versioning
 from cupel.operators.steps import stack
@@ -70,14 +70,30 @@ def apply_changes(state: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 
 
 def diff_states(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], ignoring: Sequence[str] = ()
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    ignoring: Sequence[str] = (),
+    unchanged: bool = False,
 ) -> DataFrame:
-    """The feed that turns one state into another. A change in ``ignoring`` alone gives nothing."""
-    key, row = F.struct(*all_quoted(keys)).alias("_key"), F.struct(*all_quoted(after.columns))
-    pairs = before.select(key, row.alias("_old")).join(
-        after.select(key, row.alias("_new")), "_key", "full"
-    )
-    return _feed_rows(pairs.drop("_key"), after.drop(*ignoring).columns)
+    """The feed that turns one state into another. A change in ``ignoring`` alone gives nothing.
+
+    With ``unchanged``, the other rows of ``after`` come too, marked as that. The rows are joined
+    flat and on their own keys, so a side that was last joined on those is not shuffled again.
+    """
+    held = unused_name(after, "_held")
+
+    def side(state: DataFrame, name: str) -> DataFrame:
+        return state.select(*all_quoted(after.columns), F.lit(True).alias(held)).alias(name)
+
+    def row(name: str) -> Column:
+        fields = (f"{name}.{field}" for field in all_quoted(after.columns))
+        return F.when(F.col(f"{name}.{held}"), F.struct(*fields)).alias(name)
+
+    same_key = same_values("_old", "_new", keys)
+    pairs = side(before, "_old").join(side(after, "_new"), same_key, "full")
+    watched = after.drop(*ignoring).columns
+    return _feed_rows(pairs.select(row("_old"), row("_new")), watched, unchanged)
 
 
 def diff_exports(
@@ -112,7 +128,7 @@ def diff_exports(
     return _feed_rows(pairs.withColumnRenamed("_date", export_date), watched)
 
 
-def _feed_rows(pairs: DataFrame, watched: Sequence[str]) -> DataFrame:
+def _feed_rows(pairs: DataFrame, watched: Sequence[str], unchanged: bool = False) -> DataFrame:
     """Turn the structs ``_old`` and ``_new``, either of which may be null, into feed rows."""
 
     def image(side: str, change_type: str):
@@ -126,4 +142,6 @@ def _feed_rows(pairs: DataFrame, watched: Sequence[str]) -> DataFrame:
             F.array(image("_old", PREIMAGE), image("_new", POSTIMAGE)),
         )
     )
+    if unchanged:
+        images = images.otherwise(F.array(image("_new", UNCHANGED)))
     return pairs.select("*", F.inline(images)).drop("_old", "_new")

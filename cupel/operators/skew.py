@@ -29,6 +29,10 @@ BROADCAST_BYTES_SETTING = "spark.cupel.broadcastBytes"
 _BROADCAST_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 32
 
+# Twelve keys that set three of a word's 64 bits each let about one stranger in twelve pass.
+_KEYS_PER_WORD, _BITS_PER_KEY = 12, 3
+_BROADCAST_BYTES_PER_WORD = 64
+
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -136,6 +140,27 @@ def measured_lookup(
     return lookup(rows, table, keys, how, like)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Every row whose key is among the ``count`` wanted ones, and some others, without a shuffle.
+
+    The wanted keys are broadcast as a Bloom filter, in rows of 64 bits. It never outgrows the limit
+    for broadcasts; beyond that, more of the other rows pass. Null is a key value like any other.
+    """
+    tasks, names = shuffle_partitions(rows.sparkSession), ", ".join(all_quoted(keys))
+    most = _broadcast_bytes(rows) // _BROADCAST_BYTES_PER_WORD
+    # With a multiple of the tasks, keys that were shuffled before fill each word in a single task.
+    words = min(count // _KEYS_PER_WORD + tasks, most) // tasks * tasks
+    if not words:
+        return rows
+    word = F.expr(f"pmod(hash({names}), {words})")
+    places = (f"int(shiftright(xxhash64({names}), {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    at, marks = unused_name(rows, "_word"), unused_name(rows, "_marks")
+    bloom = wanted.groupBy(word.alias(at)).agg(F.bit_or(bits).alias(marks))
+    marked = (F.col(at) == word) & (F.col(marks).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), marked, "semi")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure the rows, and say whether they are small enough to send to every executor."""
     return df.agg(broadcast_size_fits(df)).first()[0]
@@ -143,6 +168,9 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def broadcast_size_fits(df: DataFrame) -> Column:
     """``fits_broadcast`` as an aggregate, for a caller that measures more in the same pass."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.struct(*all_quoted(df.columns)).cast("string"))
-    return F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)) <= limit
+    return F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)) <= _broadcast_bytes(df)
+
+
+def _broadcast_bytes(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))

@@ -123,18 +123,20 @@ class Outputs:
         """Publish what a finished refresh changes, then switch to its tables. May be repeated."""
         rebuilt = {name: t for name, t in self.aside(refresh).wanted().items() if t.exists()}
         if SILVER in rebuilt and CHANGES in self.spec.outputs:
-            self._record_refresh(rebuilt[SILVER].read(), Batch("refresh", refresh))
+            self._record_refresh(rebuilt[SILVER].read(by_key=True), Batch("refresh", refresh))
         for name, table in rebuilt.items():
             getattr(self, name).adopt(table)
 
     def _record_refresh(self, rebuilt: DataFrame, batch: Batch) -> None:
-        old = self.silver.read() if self.silver.exists() else rebuilt.limit(0)
+        old = self.silver.read(by_key=True) if self.silver.exists() else rebuilt.limit(0)
         if old.dtypes == rebuilt.dtypes:
             keys = [*self.spec.primary_keys, *([VALID_FROM] if self.spec.scd_type == 2 else [])]
-            self._record_changes(batch, diff_states(old, rebuilt, keys, AUDIT_COLUMNS))
+            differences = diff_states(old, rebuilt, keys, AUDIT_COLUMNS)
+            self._record_changes(batch, differences.hint("rebalance"))
             return
         # Rows with other columns cannot be compared, so the feed starts again from nothing.
-        self.changes.replace(_as_feed(rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT)), version=1))
+        inserts = rebuilt.withColumn(CHANGE_TYPE, F.lit(INSERT)).hint("rebalance")
+        self.changes.replace(_as_feed(inserts, version=1))
         self.resume()
 
     def _check_gates(self, raw: DataFrame, steps: Iterable[Step], rows: DataFrame) -> Tally | None:
@@ -184,7 +186,7 @@ class Outputs:
 
 def _as_feed(outcomes: DataFrame, version: int) -> DataFrame:
     commit = {COMMIT_VERSION: F.lit(version).cast("bigint"), COMMIT_TIMESTAMP: _now()}
-    return outcomes.where(F.col(CHANGE_TYPE) != UNCHANGED).withColumns(commit).hint("rebalance")
+    return outcomes.where(F.col(CHANGE_TYPE) != UNCHANGED).withColumns(commit)
 
 
 def _now() -> Column:

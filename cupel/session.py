@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -64,14 +64,25 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache for the length of a block. Lineage is kept, so a lost block is computed again."""
+def cached(df: DataFrame, merged: bool = False) -> Iterator[DataFrame]:
+    """Cache for the length of a block. Lineage is kept, so a lost block is computed again.
+
+    With ``merged``, Spark merges the small partitions of the last shuffle, as it would uncached.
+    """
+    merging = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with setting(df.sparkSession, merging, "true") if merged else nullcontext():
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The compression of lasting tables: Zstandard, unless the session names another."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

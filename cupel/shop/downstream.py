@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, diff_states
+from cupel.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, UNCHANGED, diff_states
 from cupel.operators.feeds import ChangeFeed
 from cupel.operators.steps import AUDIT_COLUMNS
 from cupel.plans.refinery import Refinery, refine
@@ -27,7 +27,7 @@ from cupel.shop.tables import (
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
 from cupel.streaming.runner import catch_up, files_per_batch, stream_table
-from cupel.streaming.sinks import accumulate, apply_feed
+from cupel.streaming.sinks import accumulate, apply_feed, exchanged_since
 
 _SECOND_RUN_FROM = "2025-03-01"
 
@@ -116,17 +116,20 @@ def _mirror(space: Workspace, run_no: int, table: Refinery) -> tuple:
         consumed.append(changes.count())
         apply_feed(mirror, changes, ChangeFeed(keys), batch)
 
-    before = mirror.read() if mirror.exists() else None
+    earlier = mirror.batches()
     feed = stream_table(space.spark, table.catalog_name(CHANGES))
     catch_up(feed, space.progress(f"mirror_{name}"), apply)
 
-    silver = table.silver.read().drop(*AUDIT_COLUMNS)
-    after = mirror.read().select(silver.columns)
-    changes = diff_states(before or after.limit(0), after, keys)
+    silver = table.silver.read(by_key=True).drop(*AUDIT_COLUMNS)
+    after = mirror.read(by_key=True).select(silver.columns)
+    same = F.col(CHANGE_TYPE) == UNCHANGED
+    compared = diff_states(after, silver, keys, unchanged=True)
+    left, entered = exchanged_since(mirror, earlier)
+    changes = diff_states(left, entered.select(silver.columns), keys)
     kinds = [F.count_if(F.col(CHANGE_TYPE) == kind) for kind in (INSERT, POSTIMAGE, DELETE)]
-    checks = [diff_states(after, silver, keys).isEmpty, changes.agg(*kinds).first, after.count]
-    equal, counts, rows = concurrently(space.spark, checks)
-    if not equal:
+    checks = [compared.agg(F.count_if(same), F.count_if(~same)).first, changes.agg(*kinds).first]
+    (rows, differences), counts = concurrently(space.spark, checks)
+    if differences:
         raise VerificationError(f"after run {run_no}, the mirror of {name} differs from silver")
     return name, run_no, *counts, rows, sum(consumed)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.parsing import read_text
 from cupel.operators.steps import stack
 from cupel.plans.spec import Configuration, TableSpec
+from cupel.session import parquet_codec
 from cupel.sources.workspace import Workspace
 from cupel.streaming.ingest import LineFormat
 from cupel.streaming.runner import stream_parquet
@@ -47,7 +48,8 @@ class Shop:
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Append rows to a raw table, as its sender would. Meant for a job's own landing folder."""
-        rows.write.mode("append").parquet(self.path(f"bronze_{name}"))
+        codec = parquet_codec(self.spark)
+        rows.write.mode("append").parquet(self.path(f"bronze_{name}"), compression=codec)
 
     def configuration(self, name: str = "shop", space: Workspace | None = None) -> Configuration:
         """One of the JSON configurations in ``config``, pointed at this data folder.

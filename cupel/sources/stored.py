@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
@@ -26,9 +26,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from cupel.functions.columns import all_quoted, column, quoted
 from cupel.functions.hashing import key_hash
 from cupel.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from cupel.session import setting
+from cupel.session import parquet_codec, setting
 from cupel.sources.folders import SharedPath
 
+ScanFilter = Callable[[DataFrame], DataFrame]
+
 BATCH, KIND = "_batch", "_kind"
 _SUPERSEDES = "_supersedes"
 _NUMBERED_BATCH = re.compile(rf"{BATCH}=(?P<stream>.*)_[-\d]+")
@@ -85,7 +87,9 @@ class Layout:
         added = [_SUPERSEDES, BATCH, KIND, *self.text_folders.values()]
         return StructType([*self.schema, *(StructField(name, StringType()) for name in added)])
 
-    def query(self, files: str, superseding: bool = True, for_merge: bool = False) -> str:
+    def query(
+        self, files: str, superseding: bool = True, for_merge: bool = False, by_key: bool = False
+    ) -> str:
         """SQL for the table's rows, given a name for its files.
 
         Rows in named folders take their value from the folder, so that filters on it skip files.
@@ -93,9 +97,11 @@ class Layout:
         source = f"{files} AS held"
         if self.keys and superseding:
             same_key = "".join(f" AND held.{key} <=> gone.{key}" for key in all_quoted(self.keys))
+            # As a range, the batch is no part of what the join shuffles by.
+            same_batch = f"BETWEEN gone.{_SUPERSEDES} AND" if by_key else "="
             source += (
                 f" ANTI JOIN {files} AS gone ON gone.{KIND} = '{_SUPERSEDED}'"
-                f" AND held.{BATCH} = gone.{_SUPERSEDES}{same_key}"
+                f" AND held.{BATCH} {same_batch} gone.{_SUPERSEDES}{same_key}"
             )
         plain = all_quoted(self.schema.names) + ([BATCH, KIND] if for_merge else [])
         wanted = f"{KIND} <> '{_SUPERSEDED}'" if for_merge else f"{KIND} = '{_ROW}'"
@@ -159,16 +165,28 @@ class StoredTable:
         """The names of the batch folders."""
         return self.folder().glob(f"{BATCH}=*")
 
-    def read(self) -> DataFrame:
-        """The rows that the table has now. Later writes do not affect the result."""
-        return self._read(self.layout())
+    def read(self, by_key: bool = False, only: ScanFilter | None = None) -> DataFrame:
+        """The rows that the table has now. Later writes do not affect the result.
+
+        ``by_key`` suits a table with one row per key that goes on to ``diff_states``: one shuffle
+        then serves both that and leaving out the superseded rows. ``only`` picks keys or batches
+        straight from the files, so that the others reach no shuffle.
+        """
+        return self._read(self.layout(), by_key=by_key, only=only)
 
-    def contenders(self, like: DataFrame) -> DataFrame:
+    def superseded_keys(self, batches: Column) -> DataFrame:
+        """Each key that has lost a row to a batch for whose ``_batch`` the condition holds."""
+        layout = self.layout()
+        files, _ = self._files(layout)
+        gone = files.where(batches & (F.col(KIND) == _SUPERSEDED))
+        return gone.select(all_quoted(layout.keys)).distinct()
+
+    def contenders(self, like: DataFrame, only: ScanFilter | None = None) -> DataFrame:
         """The rows that new ones must beat, deleted ones included, each with its ``_batch``.
 
-        The columns that ``like`` adds to the table's are null.
+        The columns that ``like`` adds to the table's are null. ``only`` is as in ``read``.
         """
-        return self._read(self._widened(like), for_merge=True).drop(KIND)
+        return self._read(self._widened(like), for_merge=True, only=only).drop(KIND)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, which may bring new columns, unless the table holds the batch already."""
@@ -194,7 +212,8 @@ class StoredTable:
         kind = F.when(~new, _SUPERSEDED)
         if deleted is not None:
             kind = kind.when(deleted, _DELETED)
-        shares = 1 + (self.folder().size() // _STORED_BYTES_PER_SHARE if self.exists() else 0)
+        dealt = layout.partition_by and self.exists()
+        shares = 1 + (self.folder().size() // _STORED_BYTES_PER_SHARE if dealt else 0)
         share = F.pmod(key_hash(layout.keys), F.lit(shares)) if layout.keys else F.lit(0)
         records = changes.where(new | F.col(CHANGE_TYPE).isin(PREIMAGE, DELETE)).select(
             *(F.when(new | (c in layout.keys), column(c)).alias(c) for c in rows.columns),
@@ -226,9 +245,22 @@ class StoredTable:
         unused = [*self._root.glob("build-*")[:-1], *self._root.glob("draft-*")]
         return [f"{self.path}/{name}" for name in unused]
 
-    def _read(self, layout: Layout | None, for_merge: bool = False) -> DataFrame:
+    def _read(
+        self,
+        layout: Layout | None,
+        for_merge: bool = False,
+        by_key: bool = False,
+        only: ScanFilter | None = None,
+    ) -> DataFrame:
         if layout is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
+        files, superseding = self._files(layout)
+        query = layout.query("\0", superseding, for_merge, by_key)
+        query = query.replace("{", "{{").replace("}", "}}").replace("\0", "{files}")
+        return self.spark.sql(query, files=only(files) if only else files)
+
+    def _files(self, layout: Layout) -> tuple[DataFrame, bool]:
+        """All that the files hold, and whether any of it supersedes a row."""
         build = self.folder()
         leaves = build.glob("/".join(["*=*"] * len(layout.levels)))
         reader = self.spark.read.schema(layout.file_schema).option("basePath", str(build))
@@ -236,9 +268,7 @@ class StoredTable:
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         with setting(self.spark, listing_tasks, str(self.spark.sparkContext.defaultParallelism)):
             files = reader.parquet(*[f"{build}/{leaf}" for leaf in leaves])
-        superseding = any(f"/{KIND}={_SUPERSEDED}" in leaf for leaf in leaves)
-        query = layout.query("\0", superseding, for_merge).replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(query.replace("\0", "{files}"), files=files)
+        return files, any(f"/{KIND}={_SUPERSEDED}" in leaf for leaf in leaves)
 
     def _layout_of(self, rows: DataFrame) -> Layout:
         partition_by = rows.select(all_quoted(self.partition_by)).columns
@@ -284,13 +314,18 @@ def _write(records: DataFrame, layout: Layout, path: str) -> None:
     levels = layout.levels[1:]
     if KIND not in records.columns:
         levels, path = levels[1:], f"{path}/{KIND}={_ROW}"
-    shares = [_SHARE] if _SHARE in records.columns else []
-    records = by_partition(records, [*levels, *shares]).drop(_SHARE)
+    if _SHARE not in records.columns:
+        records = by_partition(records, levels)
+    else:
+        # Changes come spread by key, which is all that a table without partitions needs.
+        gathered_by = [*levels, _SHARE] if layout.partition_by else []
+        records = by_partition(records, gathered_by).drop(_SHARE)
     if layout.keys:
         # In key order, the statistics in the files let a merge skip all but its range of keys.
         records = records.sortWithinPartitions(all_quoted([*levels, *layout.keys]))
     with writing_partitions(records.sparkSession, layout.partition_by):
-        records.write.parquet(path, partitionBy=levels)
+        codec = parquet_codec(records.sparkSession)
+        records.write.parquet(path, partitionBy=levels, compression=codec)
 
 
 def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

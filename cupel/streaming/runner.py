@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cupel.session import shuffle_partitions, small_table
+from cupel.session import parquet_codec, shuffle_partitions, small_table
 from cupel.sources.folders import SharedPath
 from cupel.sources.stored import Batch
 from cupel.sources.workspace import Workspace
@@ -128,7 +128,8 @@ def start_copy(
     stream: DataFrame, progress: str, path: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each row exactly once to a Parquet folder that can itself be read as a stream."""
-    return _writer(stream, progress, every).format("parquet").start(path)
+    codec = parquet_codec(stream.sparkSession)
+    return _writer(stream, progress, every).format("parquet").start(path, compression=codec)
 
 
 def _writer(stream: DataFrame, progress: str, every: str | None) -> DataStreamWriter:

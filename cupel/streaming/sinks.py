@@ -5,24 +5,27 @@ each sink applies it once however often it is replayed. A sink that reports to a
 before it commits: after a crash in between, the callback gets the same rows again.
 
 A batch is reduced before it meets the table, only the stored rows of its keys take part, and only
-what changes is written. The size of a batch decides nothing but whether its keys are broadcast.
+what changes is written. The size of a batch decides nothing but how those stored rows are found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from cupel.functions.columns import all_of, all_quoted, column
+from cupel.functions.hashing import ROUTE, routed
 from cupel.operators.changes import (
     CHANGE_TYPE,
     DELETE,
     INSERT,
     UNCHANGED,
+    UNTOUCHED,
     apply_changes,
     diff_states,
     join_on_keys,
@@ -33,9 +36,9 @@ from cupel.operators.changes import (
 from cupel.operators.dedup import Deletes, Versioning
 from cupel.operators.feeds import DELETED, ChangeFeed
 from cupel.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, as_open_ranges, with_validity
-from cupel.operators.skew import broadcast_size_fits, fits_broadcast, measured_lookup
+from cupel.operators.skew import broadcast_size_fits, fits_broadcast, measured_lookup, sieve
 from cupel.operators.steps import stack
-from cupel.session import cached
+from cupel.session import cached, shuffle_partitions
 from cupel.sources.stored import BATCH, Batch, StoredTable
 
 Listener = Callable[[DataFrame], object]
@@ -59,14 +62,35 @@ def upsert(
     """
     if table.holds(batch):
         return
-    incoming = versioning.current(rows)
+    keys = versioning.keys
+    by_route = replace(versioning, keys=[ROUTE, *keys])
+    incoming = by_route.current(routed(rows, keys))
     if not table.exists():
-        _apply(table, _as_inserts(incoming), versioning.keys, batch, on_outcomes, deletes)
+        _apply(table, _as_inserts(incoming.drop(ROUTE)), keys, batch, on_outcomes, deletes)
         return
     with cached(incoming):
-        rivals = with_keys_of(table.contenders(incoming), incoming, versioning.keys)
-        outcomes = upsert_outcomes(rivals, incoming, versioning)
-        _apply(table, outcomes, versioning.keys, batch, on_outcomes, deletes)
+        outcomes = upsert_outcomes(_rivals(table, incoming, keys), incoming, by_route)
+        touched = outcomes.where(F.col(CHANGE_TYPE) != UNTOUCHED).drop(ROUTE)
+        _apply(table, touched, keys, batch, on_outcomes, deletes)
+
+
+def _rivals(table: StoredTable, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows that share a key with an incoming one, with their route.
+
+    Few keys are broadcast to the scan. Many stay where they were reduced, and the stored rows that
+    pass their sieve are sent to them, so that a large batch is shuffled only once.
+    """
+    count, small, in_range = _measure_keys(incoming, keys)
+
+    def candidates(stored: DataFrame) -> DataFrame:
+        if small:
+            return join_on_keys(stored.where(in_range), F.broadcast(incoming), keys, "semi")
+        return sieve(routed(stored.where(in_range), keys), incoming, [ROUTE, *keys], count)
+
+    rivals = routed(table.contenders(incoming.drop(ROUTE), candidates), keys)
+    if small:
+        return rivals
+    return rivals.repartition(shuffle_partitions(incoming.sparkSession), ROUTE, *all_quoted(keys))
 
 
 def apply_feed(
@@ -219,14 +243,33 @@ def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
     The range of the leading key goes to the scan, which then skips the row groups outside it.
     """
+    _, small, in_range = _measure_keys(wanted, keys)
+    stored = stored.where(in_range)
+    return join_on_keys(stored, F.broadcast(wanted) if small else wanted, keys, "semi")
+
+
+def exchanged_since(table: StoredTable, batches: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have left and entered an upserted table since it had just these ``batches``.
+
+    All other rows are the very same, so comparing these two compares the whole states. The table
+    must not have been compacted or replaced in between.
+    """
+    earlier = F.col(BATCH).isin([name.removeprefix(f"{BATCH}=") for name in batches])
+    gone, keys = table.superseded_keys(~earlier), table.layout().keys
+    left = table.read(by_key=True, only=lambda rows: with_keys_of(rows.where(earlier), gone, keys))
+    return left, table.read(by_key=True, only=lambda rows: rows.where(~earlier))
+
+
+def _measure_keys(wanted: DataFrame, keys: Sequence[str]) -> tuple[int, bool, Column]:
+    """The number of keys, whether they fit a broadcast, and a filter for the first one's range."""
     wanted, leading = wanted.select(all_quoted(keys)), column(keys[0])
     ranged = isinstance(wanted.schema[0].dataType, StringType | IntegralType | DateType)
     ends = [F.min(leading), F.max(leading), F.bool_or(leading.isNull())] if ranged else []
-    small, *ends = wanted.agg(broadcast_size_fits(wanted), *ends).first()
-    if ranged:
-        in_range = leading.between(*ends[:2])
-        stored = stored.where(in_range | leading.isNull() if ends[2] else in_range)
-    return join_on_keys(stored, F.broadcast(wanted) if small else wanted, keys, "semi")
+    count, small, *ends = wanted.agg(F.count("*"), broadcast_size_fits(wanted), *ends).first()
+    if not ranged:
+        return count, small, F.lit(True)
+    in_range = leading.between(*ends[:2])
+    return count, small, in_range | leading.isNull() if ends[2] else in_range
 
 
 def _apply(
@@ -237,7 +280,7 @@ def _apply(
     listener: Listener | None,
     deletes: Deletes | None = None,
 ) -> None:
-    with cached(changes) if listener else nullcontext():
+    with cached(changes, merged=True) if listener else nullcontext():
         if listener:
             listener((without_deleted(changes, keys, deletes) if deletes else changes).drop(BATCH))
         table.change(changes, keys, batch, deletes.marked if deletes else None)

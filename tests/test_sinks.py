@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel import Batch, Deletes, Versioning
+from cupel.operators.changes import diff_states
+from cupel.operators.skew import BROADCAST_BYTES_SETTING
 from cupel.session import setting, small_table
 from cupel.streaming.sinks import (
     accumulate,
     append_unseen,
+    exchanged_since,
     extend_history,
     upsert,
     upsert_with_summary,
@@ -136,6 +139,38 @@ def test_no_task_writes_most_of_the_superseded_keys(strained, space_of):
     assert_rows(table.read(), [(n, 2, n % 7 + 1, "") for n in range(20_000)])
 
 
+def test_a_batch_too_large_to_broadcast_meets_all_its_rivals(spark, space):
+    table, kinds = space.table("t"), Counter()
+    upsert(table, spark.range(3_000).selectExpr("nullif(id, 0) AS id", "1L AS seq"), BY_SEQ)
+    later = spark.range(0, 4_000, 5).selectExpr("nullif(id, 0) AS id", "2 - id % 2 * 2 AS seq")
+    with setting(spark, BROADCAST_BYTES_SETTING, "10000"):
+        upsert(table, later, BY_SEQ, None, lambda df: kinds.update(row[-1] for row in df.collect()))
+    assert kinds == dict(insert=200, unchanged=300, update_preimage=300, update_postimage=300)
+    assert_rows(table.read().groupBy("seq").count(), [(0, 100), (1, 2_700), (2, 400)])
+
+
+def test_comparing_stored_states_shuffles_each_scan_once(strained, space_of):
+    table, states = space_of(strained).table("t"), []
+    for seq in range(3):
+        upsert(table, frame(strained, (None, seq, "a"), (2, 0, "a")), BY_SEQ)
+        states.append(table.read(by_key=True))
+    compared = diff_states(*states[1:], ["id"], unchanged=True).drop("place")
+    assert plan_of(compared).count("Exchange") == plan_of(compared).count("FileScan") == 4
+    images = [(None, 1, "update_preimage"), (None, 2, "update_postimage")]
+    assert_rows(compared, [*images, (2, 0, "unchanged")])
+
+
+def test_the_exchanged_rows_differ_as_the_whole_states_do(either, space_of):
+    table, deletes = space_of(either).table("t"), Deletes("place", "a")
+    first, *later = random_batches()
+    upsert(table, frame(either, *first), BY_SEQ, deletes=deletes)
+    before, batches = table.read(), table.batches()
+    for rows in later:
+        upsert(table, frame(either, *rows), BY_SEQ, deletes=deletes)
+    whole = bag(diff_states(before, table.read(), ["id"]))
+    assert whole and bag(diff_states(*exchanged_since(table, batches), ["id"])) == whole
+
+
 def test_the_key_range_of_a_batch_reaches_the_scan(spark, space):
     table, batch = space.table("t"), frame(spark, (3, 1, "a"), (7, 1, "a"))
     upsert(table, batch, BY_SEQ)

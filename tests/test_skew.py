@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cupel.operators.ranking import sorted_with_rank
-from cupel.operators.skew import BROADCAST_BYTES_SETTING, fits_broadcast, lookup, probe
+from cupel.operators.skew import BROADCAST_BYTES_SETTING, fits_broadcast, lookup, probe, sieve
 from cupel.operators.timeline import Timeline, following, max_before, previous, sum_before
 from cupel.session import setting
 from tests.support import bag
@@ -107,3 +107,12 @@ def test_broadcasts_are_measured_in_bytes(spark):
     with setting(spark, BROADCAST_BYTES_SETTING, "10000"):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000)"))
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(1 << 20, 1_000), (600, ROWS), (0, ROWS)])
+def test_a_sieve_of_any_size_keeps_every_wanted_row(spark, limit, most_others):
+    rows = skewed(spark)
+    with setting(spark, BROADCAST_BYTES_SETTING, str(limit)):
+        passed = bag(sieve(rows, rows.where("id < 1000"), ["key", "at"], 1_000).select("id"))
+    assert all(passed[(n,)] == 1 for n in range(1_000))
+    assert passed.total() - 1_000 <= most_others
