@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.tasks import prepare_workers
 from cupel.operators.linking import connected_components
-from cupel.operators.skew import lookup
+from cupel.operators.skew import lookup, never_broadcast
 from cupel.sources.workspace import Workspace
 
 _BATCHES_IN_MEMORY = 32
@@ -51,16 +51,19 @@ def with_components(
 
     ``rows`` has an ``id`` and a ``node``, which exact copies share. ``links`` connects a ``node``
     with a ``parent``. The columns of ``facts``, which has at most one row per node, are added too.
-    Copies are counted as one before any shuffle, and joins split huge groups.
+    Copies are counted as one before any shuffle, and joins split huge groups. Nodes, links and
+    groups can be as many as the rows, so none of them is ever broadcast.
     """
     prepare_workers(space.spark)
     links = links.select("node", "parent")
     members = connected_components(space, links.mapInArrow(_as_stars, links.schema.toNullable()))
-    nodes = rows.groupBy("node").agg(F.min("id").alias("least")).join(members, "node", "left")
+    nodes = rows.groupBy("node").agg(F.min("id").alias("least"))
+    nodes = nodes.join(never_broadcast(members), "node", "left")
     if facts is not None:
-        nodes = nodes.join(facts, "node", "left")
+        nodes = nodes.join(never_broadcast(facts), "node", "left")
     nodes = space.materialize(nodes.withColumn("root", F.coalesce("parent", "node")).drop("parent"))
     space.release(members)
     # Once written, the groups share no shuffle with the join, so Spark is free to split that.
     groups = space.materialize(nodes.groupBy("root").agg(F.min("least").alias("component_id")))
-    return lookup(rows, lookup(nodes.drop("least"), groups, ["root"]), ["node"])
+    named = lookup(nodes.drop("least"), groups, ["root"], shuffled=True)
+    return lookup(rows, named, ["node"], shuffled=True)

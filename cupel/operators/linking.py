@@ -60,8 +60,10 @@ def connected_components(space: Workspace, links: DataFrame) -> DataFrame:
     )
     links = space.materialize(downward.distinct())
     while not _only_stars(links):
-        earlier, links = links, space.materialize(_small_star(_large_star(links), like=links))
-        space.release(earlier)
+        # Once written, these share no shuffle with the join, so Spark is free to split that.
+        earlier, least = links, space.materialize(_least_parents(links))
+        links = space.materialize(_small_star(_large_star(links, least), like=links))
+        space.release(earlier, least)
     return links
 
 
@@ -69,16 +71,16 @@ def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, least_parents: DataFrame) -> DataFrame:
     """Move each link down to its parent's least parent."""
-    below = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup(links, below, ["parent"])
+    below = least_parents.withColumnRenamed("node", "parent")
+    moved = lookup(links, below, ["parent"], shuffled=True)
     return moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
     """Link each node, and its other parents, to its least parent."""
-    compared = lookup(links, _least_parents(links), ["node"], like=like)
+    compared = lookup(links, _least_parents(links), ["node"], like=like, shuffled=True)
     moved = compared.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
     return moved.distinct()
 

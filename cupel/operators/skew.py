@@ -89,18 +89,29 @@ class CutPoints:
         return F.from_json(F.lit(f"[{','.join(points)}]"), self._type, _EXACT_TIMES)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Make the next join with this table a shuffled one, whatever size Spark estimates.
+
+    Spark goes by the size of files, and a broadcast of narrow rows takes many times that, all of it
+    in the one process that submits the job.
+    """
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     like: DataFrame | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a table of any size that has one row per key.
 
     The rows of a hot key are spread over several tasks, and only that key's table row is copied to
     each. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A null key matches nothing.
     ``like`` is a cheaper frame with the same hot keys, to be probed in place of ``rows``.
+    With ``shuffled``, the table is never broadcast; only the short list of hot keys is.
     """
     keys = list(keys)
     if how not in ("left", "inner", "semi", "anti"):
@@ -108,7 +119,7 @@ def lookup(
     hits = Counter(key for (key,) in probe((like or rows).select(key_hash(keys))).collect())
     hot = [{"_hot_key": key, "_shares": count} for key, count in hits.items() if count > 1]
     if not hot:
-        return rows.join(table, keys, how)
+        return rows.join(never_broadcast(table) if shuffled else table, keys, how)
 
     hot_key, count, salt = (unused_name(rows, stem) for stem in ("_hot_key", "_shares", "_salt"))
     listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hot_key: bigint, _shares: int>>")
@@ -124,6 +135,7 @@ def lookup(
     share = F.when(F.col(count) > 1, F.pmod(lot, count).cast("int")).otherwise(0)
     salted = with_shares(rows).withColumn(salt, share)
     copies = with_shares(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+    copies = never_broadcast(copies) if shuffled else copies
     return salted.join(copies.drop(count), [*keys, salt], how).drop(salt, count)
 
 
