@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of
+from cupel.session import aggregate_while_writing
 
 log = logging.getLogger(__name__)
 
@@ -105,13 +106,18 @@ class RuleSet:
         """Add ``warnings``: the names of the warn rules that a row breaks, or empty text."""
         return df.withColumn(WARNINGS, self._broken_names(WARN))
 
-    def tally(self, df: DataFrame) -> Tally:
-        """Count rows and violations, in one pass over the columns that the rules use."""
-        rows, dropped, *counts = df.agg(
+    def tally(self, df: DataFrame, write: Callable[[DataFrame], object] | None = None) -> Tally:
+        """Count rows and violations, in one pass over the columns that the rules use.
+
+        With ``write``, that is the pass in which it writes the rows, which it must not shuffle.
+        """
+        totals = [
             F.count("*"),
             F.count_if(self.breaks(DROP)),
             *[F.count_if(rule.violated) for rule in self.rules],
-        ).first()
+        ]
+        found = aggregate_while_writing(df, totals, write) if write else df.agg(*totals).first()
+        rows, dropped, *counts = found
         return Tally(rows, dropped, dict(zip(self.rules, counts)))
 
     def metrics(self, df: DataFrame) -> DataFrame:

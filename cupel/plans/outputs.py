@@ -45,8 +45,8 @@ _METRIC_COLUMNS = (
 class Outputs:
     """The tables after the raw copy. Each skips a batch that it holds, so any call may be retried.
 
-    Gates are checked before the first write. Each table then reads the rows itself, side by side
-    with the others, so no batch is cached whole.
+    Gates are checked before the first write. Staging comes first, in the pass that counts the
+    rules' violations, and silver takes the cleaned rows from there, so no batch is cached whole.
     """
 
     spec: TableSpec
@@ -73,14 +73,19 @@ class Outputs:
         if QUARANTINE in self.spec.outputs:
             raw = raw.withColumn(SOURCE_ROW, F.struct(*all_quoted(raw.drop(BATCH_TIME).columns)))
         rows = clean(raw, steps, now).drop(BATCH_TIME)
-        checked = self._check_gates(raw, steps, rows)
+        counted = self._check_gates(raw, steps, rows)
+        if STAGING in self.spec.outputs and batch and not self.staging.holds(batch):
+            counted = self._stage(raw.drop(SOURCE_ROW), now, batch)
+            valid = self.staging.appended_by(batch)
+        else:
+            valid = rules.accepted(rows)
 
         def record_metrics() -> Tally:
-            tally = checked or rules.tally(rows)
+            tally = counted or rules.tally(rows)
             self.metrics.append(self._metric_rows(tally, batch), batch)
             return tally
 
-        writers = [record_metrics, *self._valid_row_writers(rows, batch)]
+        writers = [record_metrics, *self._valid_row_writers(valid, batch)]
         if QUARANTINE in self.spec.outputs:
             rejected = rules.rejected(rows).hint("rebalance")
             writers.append(partial(self.quarantine.append, rejected, batch))
@@ -94,7 +99,8 @@ class Outputs:
         repaired = clean(held, steps, _now())
         self._check_gates(held, steps, repaired)
         batch = Batch("quarantine", self.quarantine.builds())
-        concurrently(self.silver.spark, self._valid_row_writers(repaired, batch))
+        valid = self.spec.rules.accepted(repaired)
+        concurrently(self.silver.spark, self._valid_row_writers(valid, batch))
         self.quarantine.replace(self.spec.rules.rejected(repaired))
 
     def withdraw(self, origins: DataFrame) -> None:
@@ -148,11 +154,22 @@ class Outputs:
         tally.enforce()
         return tally
 
-    def _valid_row_writers(self, rows: DataFrame, batch: Batch | None) -> list[Callable[[], None]]:
-        valid = self.spec.rules.accepted(rows).drop(SOURCE_ROW)
+    def _stage(self, raw: DataFrame, now: Column, batch: Batch) -> Tally:
+        """Append the valid rows to staging, and count what the rules find in the same pass."""
+        rules, steps = self.spec.rules, self.spec.transformations
+
+        # A step may fail on a row that is dropped, so valid rows are cleaned from their source row.
+        # For the others, Spark then computes only the columns that the rules use.
+        def write(rows: DataFrame) -> None:
+            accepted = rules.accepted(rows).select(f"{SOURCE_ROW}.*")
+            self.staging.append(clean(accepted, steps, now).drop(BATCH_TIME), batch)
+
+        return rules.tally(clean(raw.withColumn(SOURCE_ROW, F.struct("*")), steps, now), write)
+
+    def _valid_row_writers(self, valid: DataFrame, batch: Batch | None) -> list[Callable[[], None]]:
         writers = {STAGING: self.staging.append, SILVER: self._update_silver}
         wanted = [write for output, write in writers.items() if output in self.spec.outputs]
-        return [partial(write, valid, batch) for write in wanted]
+        return [partial(write, valid.drop(SOURCE_ROW), batch) for write in wanted]
 
     def _update_silver(self, valid: DataFrame, batch: Batch | None) -> None:
         rows, spec = self._standing(valid), self.spec

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
@@ -10,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,7 @@ _DEFAULTS = {
 }
 
 _MAX_CONCURRENT_JOBS = 16
+_OBSERVATION_WAIT_SECONDS = 10
 
 # The values that open ``setting`` blocks have displaced, by session and key.
 _displaced: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -78,6 +80,34 @@ def cached(df: DataFrame, merged: bool = False) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def aggregate_while_writing(
+    df: DataFrame, aggregates: Sequence[Column], write: Callable[[DataFrame], object]
+) -> tuple:
+    """Pass the rows to ``write``, and return aggregates of them that were taken on the way.
+
+    ``write`` must read all rows in one action, and not shuffle them: Spark counts a retried task
+    once only in the last stage. If the figures do not come, they are taken in a pass of their own.
+    """
+    observation = Observation()
+    named = {f"value_{n}": aggregate for n, aggregate in enumerate(aggregates)}
+    write(df.observe(observation, *(value.alias(name) for name, value in named.items())))
+    if not _has_figures(observation):
+        return tuple(df.agg(*aggregates).first())
+    figures = observation.get
+    return tuple(figures[name] for name in named)
+
+
+def _has_figures(observation: Observation) -> bool:
+    """Whether a finished action has reported figures, which it does not if it skipped the rows.
+
+    Spark may also drop the report under load, and ``Observation.get`` would wait for it for ever.
+    """
+    report, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while not report.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.01)
+    return report.isCompleted() and observation._jo.getRow().size() > 0
+
+
 def parquet_codec(spark: SparkSession) -> str:
     """The compression of lasting tables: Zstandard, unless the session names another."""
     return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"

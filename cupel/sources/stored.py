@@ -174,6 +174,12 @@ class StoredTable:
         """
         return self._read(self.layout(), by_key=by_key, only=only)
 
+    def appended_by(self, batch: Batch) -> DataFrame:
+        """The rows that a batch has appended. No other batch's folder is listed."""
+        layout, folder = self.layout(), self.folder() / batch.folder
+        files = self.spark.read.schema(layout.schema).parquet(str(folder))
+        return files.select(all_quoted(layout.schema.names))
+
     def superseded_keys(self, batches: Column) -> DataFrame:
         """Each key that has lost a row to a batch for whose ``_batch`` the condition holds."""
         layout = self.layout()

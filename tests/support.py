@@ -56,6 +56,17 @@ def files_read(df: DataFrame) -> int:
     return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
 
 
+def counting_reads(df: DataFrame):
+    """The same rows, and an accumulator of how many of them tasks have read so far."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def note(row):
+        reads.add(1)
+        return row
+
+    return df.rdd.map(note).toDF(df.schema), reads
+
+
 def shop_jobs() -> dict[str, tuple[Callable, str | None]]:
     """Every job of the shop, with the SQL that states its result if there is any."""
     return {
