@@ -151,9 +151,11 @@ class FileIngest:
             F.count("record").alias("records"),
             F.count(MALFORMED_LINE).alias("malformed_lines"),
         )
-        outputs = {self.records: good, self.quarantine: bad, self.ledger: counts}
+        others = {self.quarantine: bad, self.ledger: counts}
         with cached(parsed):
-            concurrently(self._spark, [partial(t.append, df, batch) for t, df in outputs.items()])
+            # One write fills the cache. Writes that start together may each parse the same lines.
+            self.records.append(good, batch)
+            concurrently(self._spark, [partial(t.append, df, batch) for t, df in others.items()])
             if on_records:
                 on_records(good.drop(FILE_NAME), batch)
 

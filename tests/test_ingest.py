@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel import Batch
 from cupel.session import setting, small_table
+from cupel.sources.stored import StoredTable
 from cupel.streaming.ingest import FileIngest, LineFormat
 from cupel.streaming.replay import FileReplay, TableReplay
 from cupel.streaming.runner import catch_up, stream_in_batches
@@ -32,6 +33,26 @@ def test_csv_files_are_read_once_under_their_own_names(space, tmp_path):
     assert_rows(ingest.quarantine.read().drop("file_name"), [("z,big",), ("name,size",)])
 
 
+def test_lines_are_parsed_before_a_second_output_asks_for_them(space, tmp_path, monkeypatch):
+    folder, append, found_parsed = tmp_path / "landing", StoredTable.append, []
+    folder.mkdir()
+    (folder / "a.json").write_text('{"id": "1"}\n{"id": "1"}\n{"id": null}\n\n  \n{"id"\n')
+    (folder / "blank.json").write_text("\n")
+
+    def noting(table, rows, batch):
+        source = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+        found_parsed.append(source.cacheBuilder().isCachedColumnBuffersLoaded())
+        append(table, rows, batch)
+
+    monkeypatch.setattr(StoredTable, "append", noting)
+    ingest = FileIngest(space, "t", str(folder), LineFormat.json("id string"))
+    ingest.run()
+    assert found_parsed == [False, True, True]
+    lines = [("1", None), ("1", None), (None, None), (None, '{"id"')]
+    assert_rows(ingest.all_lines().drop("file_name"), lines)
+    assert_rows(ingest.last_run(), [("a.json", 0, 3, 1), ("blank.json", 0, 0, 0)])
+
+
 def test_a_file_that_several_tasks_read_loses_only_its_header(spark, space, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
