simhash_groups: keep fingerprints without a partner off the grid

Symptom: Shuffle grew faster than the corpus, from 53 MB on 0.10 GB to 379 MB on 0.51 GB, a power of 1.23.
Evidence: Each of 235,850 distinct fingerprints walked about 49 cells on both sides of the grid join, though few have a near copy. Those 23.1 million rows were 353 MB of the shuffle, and they compress worse over more partitions.
Fix: An exact filter first drops fingerprints that share no three of five blocks of bits with any other, since those cannot be within two bits of one. The grid range join still finds and verifies every link.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 358 -> 368 s, shuffle 0.64 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 1784 -> 1144 s, shuffle 6.34 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.45 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 0.6 GB of input CPU 344 -> 378 s, shuffle 0.71 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 110 MB.

@@ -9,7 +9,7 @@ the bits removes the others.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,9 @@ _BITS = 64
 _SEED = 42
 _HASHES_AT_ONCE = 60_000
 
+# At a distance of 2, three blocks are 38 bits, which few among a billion strangers share by chance.
+_SHARED_BLOCKS = 3
+
 
 def shingle_hashes(text: str, length: int) -> np.ndarray:
     """The XXH64 of every run of ``length`` words, or of all the words if there are fewer.
@@ -102,8 +105,7 @@ class SimHash:
         Spark sizes a side as if each point had one cell, not dozens, and would broadcast gigabytes.
         """
         points = (
-            fingerprints.select("node")
-            .distinct()
+            self._without_loners(fingerprints.select("node").distinct())
             .repartition(shuffle_partitions(fingerprints.sparkSession), F.xxhash64("node"))
             .withColumn("cell", self._point("node"))
         )
@@ -127,6 +129,24 @@ class SimHash:
         rows = space.materialize(marked.drop("text"))
         return with_components(space, rows, self.links(rows))
 
+    def _without_loners(self, nodes: DataFrame) -> DataFrame:
+        """Leave out distinct fingerprints that can have no partner, so that they walk no cells.
+
+        The bits are dealt into ``_SHARED_BLOCKS`` more blocks than bits may differ. Partners thus
+        agree in so many whole blocks, and no link is lost.
+        """
+        count = self.max_distance + _SHARED_BLOCKS
+        blocks = [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
+        masks = np.array([*map(sum, combinations(blocks, _SHARED_BLOCKS))], np.uint64)
+        parts = [F.col("node").bitwiseAND(mask) for mask in masks.view(np.int64).tolist()]
+        return (
+            nodes.withColumn("part", F.explode(F.array(*parts)))
+            .withColumn("sharers", F.count("*").over(Window.partitionBy("part")))
+            .where("sharers > 1")
+            .select("node")
+            .distinct()
+        )
+
     def _point(self, fingerprint: str) -> Column:
         """The fingerprint with each segment replaced by its number of set bits."""
         width = _BITS // self.segments

@@ -47,6 +47,30 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segments):
     assert_rows(links, [(b, a) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance])
 
 
+def test_fingerprints_far_from_all_others_walk_no_cells(spark, monkeypatch):
+    lots, walk, walkers = random.Random(1), SimHash._walk, []
+
+    def noting(simhash, points, steps):
+        walkers.append(points.dropna().count())
+        return walk(simhash, points, steps)
+
+    monkeypatch.setattr(SimHash, "_walk", noting)
+    marks = [lots.getrandbits(63) | 3 for _ in range(2_000)]
+    nodes = small_table(spark, zip([*marks, marks[0] - 3, None] * 2), "node long")
+    assert_rows(SimHash().links(nodes), [(marks[0], marks[0] - 3)])
+    assert walkers == [2, 2]
+    assert SimHash().links(nodes.limit(0)).isEmpty()
+
+
+def test_a_pair_on_its_own_is_linked_whichever_bits_differ(spark):
+    lots = random.Random(2)
+    flips = [1 << a | 1 << b for a in range(64) for b in range(a + 1)]
+    marks = [(mark := lots.getrandbits(64), mark ^ flip) for flip in flips]
+    pairs = np.array(marks, np.uint64).view(np.int64)
+    links = SimHash().links(small_table(spark, zip(pairs.ravel().tolist()), "node long"))
+    assert_rows(links, [(max(pair), min(pair)) for pair in pairs.tolist()])
+
+
 def test_groups_follow_chains_of_edits_and_crowds_of_copies(either, space_of):
     words, texts = prose(1, 1_500).split(), [*ODD_TEXTS[:-2], *[prose(2)] * 60]
     for edit in range(40):
